@@ -1,0 +1,58 @@
+"""Reading and writing JSON messages."""
+
+from collections.abc import Iterable, Mapping
+
+from tillhouse.functions.text import literal
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _only_value(text: str, sql_type: str, opening: str, closing: str, read_seal: str) -> str:
+    """``text`` parsed as ``sql_type``; null unless it is exactly one JSON value.
+
+    ``from_json`` stops after the first value and overlooks what follows. The text is therefore
+    parsed inside a list, ahead of an element that holds its checksum between ``opening`` and
+    ``closing``. Only after exactly one value does ``read_seal`` find that checksum in second place.
+    """
+    seal = f"CAST(xxhash64({text}) AS string)"
+    sealed = f"concat('[', {text}, ',{opening}', {seal}, '{closing}]')"
+    parsed = f"from_json({sealed}, 'array<{sql_type}>', {_STRICT})"
+    return f"transform(array({parsed}), pair -> IF({read_seal} = {seal}, pair[0], NULL))[0]"
+
+
+def json_object(text: str, fields: Mapping[str, str]) -> str:
+    """One complete JSON object as a struct of ``fields``; null for any other text.
+
+    Names are exact, unknown ones are ignored and the last of a repeated one counts. A string field
+    takes any value, as its compact JSON text.
+    """
+    schema = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in fields.items())
+    return _only_value(text, f"struct<{schema}, _seal: string>", '{"_seal":', "}", "get(pair, 1)._seal")
+
+
+def json_list(text: str) -> str:
+    """One complete JSON list as an array of text; null for any other text."""
+    return _only_value(text, "array<string>", "[", "]", "get(get(pair, 1), 0)")
+
+
+def quote_numbers(text: str) -> str:
+    """JSON text with its numbers in quotes if a field holds a fraction or exponent; else null.
+
+    Spark reads such a number through a double, so that 12500000.50 comes out as ``1.25000005E7``.
+    Parsing the quoted copy recovers the digits that were sent.
+    """
+    quoted = f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
+    return f"CASE WHEN {text} RLIKE {literal(_FRACTION)} THEN {quoted} END"
+
+
+def as_sent(value: str, quoted_value: str) -> str:
+    """A parsed value, with a number's digits taken from the ``quote_numbers`` copy if there is one."""
+    return f"IF({quoted_value} IS NULL OR left({value}, 1) IN ('{{', '['), {value}, {quoted_value})"
+
+
+def json_line(columns: Iterable[str]) -> str:
+    """The wire form of a row: one JSON object with sorted keys and without its null fields."""
+    fields = ", ".join(f"`{name}`" for name in sorted(columns))
+    return f"to_json(struct({fields}), map('ignoreNullFields', 'true'))"
