@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from tillhouse.functions.text import literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
+_FRACTION = r":\s*+-?[0-9]++[.eE]"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
@@ -26,10 +26,11 @@ def json_object(text: str, fields: Mapping[str, str]) -> str:
     """One complete JSON object as a struct of ``fields``; null for any other text.
 
     Names are exact, unknown ones are ignored and the last of a repeated one counts. A string field
-    takes any value, as its compact JSON text.
+    takes any value, as its compact JSON text. The first field must be a string.
     """
     schema = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in fields.items())
-    return _only_value(text, f"struct<{schema}, _seal: string>", '{"_seal":', "}", "get(pair, 1)._seal")
+    first = next(iter(fields))
+    return _only_value(text, f"struct<{schema}>", f'{{"{first}":', "}", f"get(pair, 1).`{first}`")
 
 
 def json_list(text: str) -> str:
@@ -37,14 +38,18 @@ def json_list(text: str) -> str:
     return _only_value(text, "array<string>", "[", "]", "get(get(pair, 1), 0)")
 
 
-def quote_numbers(text: str) -> str:
-    """JSON text with its numbers in quotes if a field holds a fraction or exponent; else null.
+def may_hold_fraction(text: str) -> str:
+    """Whether a field of the JSON text may be a number with a fraction or an exponent.
 
     Spark reads such a number through a double, so that 12500000.50 comes out as ``1.25000005E7``.
-    Parsing the quoted copy recovers the digits that were sent.
+    Parsing the ``quote_numbers`` copy as well recovers the digits that were sent.
     """
-    quoted = f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
-    return f"CASE WHEN {text} RLIKE {literal(_FRACTION)} THEN {quoted} END"
+    return f"({text} RLIKE {literal(_FRACTION)})"
+
+
+def quote_numbers(text: str) -> str:
+    """JSON text with all its numbers in quotes."""
+    return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
 
 
 def as_sent(value: str, quoted_value: str) -> str:

@@ -8,7 +8,7 @@ import re
 
 from tillhouse.functions.text import captured, literal
 
-_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?+([^/?#]*?)(?::[0-9]*)?(?:[/?#]|\z)"
+_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*+://(?:[^/?#@]*+@)*+((?:[^/?#:]++|:(?![0-9]*+(?:[/?#]|\z)))*+)"
 _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 

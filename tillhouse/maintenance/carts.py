@@ -30,7 +30,8 @@ def dwd_cart_backfill(
     """Rebuild ``days`` of wide cart adds, or all days, with the prices and names of their own time.
 
     A cart add has no log position, so it takes the last one committed by the time it happened.
-    Messages that are no cart add belong to no day; each run replaces their quarantine table.
+    Messages that are no cart add belong to no day; each run replaces their quarantine table. The
+    result is the whole stored table.
     """
     shop, warehouse = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, root)
     carts = extend(
@@ -50,4 +51,4 @@ def dwd_cart_backfill(
     wide = screen_carts(extend(timed, cut_seq="coalesce(cut_seq, 0)"), lookup, shop.places(), time_zone, *_ORIGIN)
     table = DailyTable(spark, warehouse.path(_NAME), _ORIGIN | WIDE_CART, "add_day")
     table.rebuild(accepted(wide), days)
-    return table.read(days)
+    return table.read()

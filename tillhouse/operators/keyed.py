@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.frames import extend, summarize
+from tillhouse.frames import extend, project, summarize
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -38,7 +39,13 @@ def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
     Spark splits an oversized partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. An aggregate on the same keys, before or after the join,
-    rules that out. Joining on the keys' hash as well gives the join shuffles of its own.
+    rules that out. Joining on the keys' hash as well gives the join shuffles of its own. The keys
+    must have the same types on both sides.
     """
-    spread = {"_spread": f"xxhash64({', '.join(keys)})"}
-    return extend(many, **spread).join(extend(other, **spread), [*keys, "_spread"], how).drop("_spread")
+    left, right = (project(side, "*", _spread=f"xxhash64({', '.join(keys)})") for side in (many, other))
+    return left.join(right, [*keys, "_spread"], how).drop("_spread")
+
+
+def attach_skewed(many: DataFrame, other: DataFrame, reference: str, key: str) -> DataFrame:
+    """A left ``join_skewed`` on two integer expressions: ``reference`` and ``other``'s ``key``."""
+    return many.join(other, F.expr(f"{reference} = {key} AND ~({reference}) = ~({key})"), "left")

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend, project, summarize
-from tillhouse.operators.keyed import join_skewed
+from tillhouse.operators.keyed import attach_skewed
 from tillhouse.sinks.scratch import materialize
 
 _BLOCK_BITS = 12
@@ -35,12 +35,11 @@ class RangeIndex:
         """The same index, built once for many lookups."""
         return replace(self, blocks=materialize(self.blocks))
 
-    def attach(self, rows: DataFrame, number: str, alias: str) -> DataFrame:
-        """Add ``alias``: the value of the last-starting range that holds ``number``, else null."""
-        numbered = extend(extend(rows, _number=number), _block=_block("_number"))
-        joined = join_skewed(numbered, self.blocks, ["_block"], "left")
+    def attach(self, rows: DataFrame, number: str, alias: str, default: str = "NULL") -> DataFrame:
+        """Add ``alias``: the value of the last-starting range that holds ``number``, or ``default``."""
+        joined = attach_skewed(project(rows, "*", _number=number), self.blocks, _block("_number"), "_block")
         found = "get(filter(_ranges, range -> _number >= range.low AND _number <= range.high), 0).value"
-        return extend(joined, **{alias: found}).drop("_number", "_block", "_ranges")
+        return project(joined, "* EXCEPT (_number, _block, _ranges)", **{alias: f"coalesce({found}, {default})"})
 
 
 def _block(number: str) -> str:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import extend, project, summarize
+from tillhouse.frames import extend, project, shape, summarize
 from tillhouse.operators.ordered import with_neighbours
+from tillhouse.sinks.scratch import materialize
 
 # A fact is compared with all versions of its key up to this number. Beyond it the key is busy.
 QUIET_VERSIONS = 64
@@ -61,48 +63,49 @@ class Timeline:
 
     def at(self, facts: DataFrame, reference: str, position: str, alias: str) -> DataFrame:
         """Add ``alias``: the row that ``reference`` named at ``position``, null if there was none."""
-        facts = self._with_grid(extend(facts, _key=reference, _at=position))
+        layout = [*facts.columns, alias]
+        condition = f"{reference} = _key AND {position} >= _first AND {position} <= _last"
         if self.busy is not None:
-            facts = extend(facts, _slice=_slice("_at"))
-        return self._join(facts, "_at BETWEEN _first AND _last", alias).drop("_at", "_first", "_last")
+            facts, condition = self._with_grid(facts, reference), f"{condition} AND _slice = {_slice(position)}"
+        return project(self._join(facts, condition, alias), *layout)
 
     def during(self, facts: DataFrame, reference: str, alias: str) -> DataFrame:
         """Like ``at`` for facts that last from ``seq`` to ``valid_to``, split where the row changes."""
-        facts = self._with_grid(extend(facts, _key=reference, _until=f"coalesce(valid_to - 1, {_END})"))
-        overlap = "_first <= _until AND seq <= _last"
+        layout, until = [*facts.columns, alias], f"coalesce(valid_to - 1, {_END})"
+        condition = f"{reference} = _key AND _first <= {until} AND seq <= _last"
+        start, end = "greatest(seq, _first)", f"least(valid_to, nullif(_last, {_END}) + 1)"
         if self.busy is not None:
-            facts = extend(facts, _slice=f"explode(sequence({_slice('seq')}, {_slice('_until')}))")
-            overlap += f" AND _slice = {_slice('greatest(seq, _first)')}"
-        return extend(
-            self._join(facts, overlap, alias),
-            seq="greatest(seq, _first)",
-            valid_to=f"least(valid_to, nullif(_last, {_END}) + 1)",
-        ).drop("_until", "_first", "_last")
-
-    def _with_grid(self, rows: DataFrame) -> DataFrame:
-        if self.busy is None:
-            return rows
-        return rows.join(project(self.busy, "_grid", _key=self.key), "_key", "left")
+            covered = f"explode(sequence({_slice('seq')}, {_slice(until)}))"
+            facts = extend(self._with_grid(facts, reference), _covered=covered)
+            joined = self._join(facts, f"{condition} AND _slice = _covered", alias)
+            # A pair may meet in several slices. It counts in the one where the overlap starts.
+            joined = joined.where(f"_covered = {_slice(start)}")
+        else:
+            joined = self._join(facts, condition, alias)
+        return shape(joined, layout, seq=start, valid_to=end)
 
     def _join(self, facts: DataFrame, condition: str, alias: str) -> DataFrame:
-        spans = self._with_grid(self._spans(alias))
-        condition = f"_key = _row_key AND {condition}"
-        if self.busy is not None:
-            spans = extend(spans, _row_slice=f"explode(sequence({_slice('_first')}, {_slice('_last')}))")
-            condition = f"_slice = _row_slice AND {condition}"
-        spans = spans.withColumnRenamed("_key", "_row_key").drop("_grid")
-        return facts.join(spans, F.expr(condition), "left").drop("_key", "_row_key", "_grid", "_slice", "_row_slice")
+        return facts.join(self._spans.withColumnRenamed("_row", alias), F.expr(condition), "left")
 
-    def _spans(self, alias: str) -> DataFrame:
+    def _with_grid(self, rows: DataFrame, reference: str) -> DataFrame:
+        grids = project(self.busy, "_grid", _busy_key=self.key)
+        return rows.join(grids, F.expr(f"{reference} = _busy_key"), "left").drop("_busy_key")
+
+    @cached_property
+    def _spans(self) -> DataFrame:
         """Inclusive ranges that cover every position from 0 on, with a null row during absence."""
         sides = extend(self.periods, _before="explode(IF(initial AND seq > 0, array(true, false), array(false)))")
-        return project(
+        spans = project(
             sides,
             _key=self.key,
             _first="IF(_before, 0, seq)",
             _last=f"IF(_before, seq - 1, coalesce(valid_to - 1, {_END}))",
-            **{alias: f"IF(_before OR deleted, NULL, {self.row})"},
+            _row=f"IF(_before OR deleted, NULL, {self.row})",
         )
+        if self.busy is None:
+            return spans
+        slices = f"explode(sequence({_slice('_first')}, {_slice('_last')}))"
+        return materialize(project(self._with_grid(spans, "_key"), *spans.columns, _slice=slices))
 
 
 def _slice(position: str) -> str:

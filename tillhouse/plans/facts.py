@@ -29,7 +29,7 @@ def typed_changes(
     ``committed`` (the commit time in seconds), ``created`` (an order's ``createTime`` in seconds,
     null if it is no real time) or ``amount`` (a line's quantity times its price).
     """
-    known = typed_fields(table, money=MONEY) | _DERIVED
+    known = typed_fields(table, (table.key, *fields), MONEY) | _DERIVED
     sound = route(records, [table], events).where(is_sound(table))
     return project(sound, "seq", "event_type", **{name: known.get(name, name) for name in (table.key, *fields)})
 

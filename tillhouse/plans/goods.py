@@ -15,7 +15,7 @@ from tillhouse.plans.lookups import (
     with_shop_path,
 )
 from tillhouse.plans.screening import screened_records
-from tillhouse.sources.changes import route
+from tillhouse.sources.changes import field_texts, route
 
 GOODS_DIMENSIONS = (GOODS_CATS, SHOPS, ORG, SHOP_CATS)
 
@@ -54,5 +54,5 @@ def shop_category_columns(legacy: bool = False) -> dict[str, str]:
 def screen_goods(records: DataFrame, lookup: Lookup, legacy: bool = False) -> DataFrame:
     """Every goods record as 50 fields and its ``event_type``."""
     found = with_shop_path(judge_goods(records, lookup), lookup, plain_id("cols['shopId']"))
-    fields = {name: f"cols['{name}']" for name in OWN_GOODS_FIELDS} | _HOP_COLUMNS | shop_category_columns(legacy)
+    fields = field_texts(OWN_GOODS_FIELDS) | _HOP_COLUMNS | shop_category_columns(legacy)
     return screened_records(with_shop_categories(found, lookup), [*WIDE_GOODS, "event_type"], **fields)

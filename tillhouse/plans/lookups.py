@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend, project
+from tillhouse.frames import project
 from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.places import city_of, ipv4_number, province_of
 from tillhouse.model import DIMENSION_KEY, DIMENSION_VALUES, GOODS_CATS, ORG, SHOPS, Dimension
-from tillhouse.operators.keyed import join_skewed
+from tillhouse.operators.keyed import attach_skewed
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.operators.temporal import Timeline, busy_keys, versions
 from tillhouse.sinks.scratch import materialize, materialize_by
@@ -34,8 +34,8 @@ def lookup_in(tables: Mapping[str, DataFrame]) -> Lookup:
     """A lookup in one version of the dimensions, given as a frame per dimension name."""
 
     def lookup(facts: DataFrame, dimension: Dimension, reference: str, alias: str) -> DataFrame:
-        rows = project(tables[dimension.name], _key="dim_key", **{alias: _row(dimension)})
-        return join_skewed(extend(facts, _key=reference), rows, ["_key"], "left").drop("_key")
+        rows = project(tables[dimension.name], **{alias: _row(dimension)})
+        return attach_skewed(facts, rows, reference, f"{alias}.id")
 
     return lookup
 
@@ -118,8 +118,7 @@ def place_index(ip_ranges: DataFrame) -> RangeIndex:
 
 def with_client_place(facts: DataFrame, places: RangeIndex, address: str) -> DataFrame:
     """Add ``client``: the ``province`` and ``city`` of an address, both empty if it is unknown."""
-    located = places.attach(facts, ipv4_number(address), "client")
-    return extend(located, client="coalesce(client, struct('' AS province, '' AS city))")
+    return places.attach(facts, ipv4_number(address), "client", default="struct('' AS province, '' AS city)")
 
 
 def _row(dimension: Dimension) -> str:

@@ -22,8 +22,8 @@ class DailyTable:
         """Each stored day's folder."""
         return {part["day"]: self._folder / part["folder"] for part in self._log.head().parts}
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        paths = [path for day, path in self.folders().items() if days is None or day in days]
+    def read(self) -> DataFrame:
+        paths = self.folders().values()
         if not paths:
             return empty(self._spark, self._layout)
         return self._spark.read.schema(ddl(self._layout)).parquet(*paths)

@@ -9,9 +9,9 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.frames import summarize
 from tillhouse.sinks.folder import Folder, WorkFolder, unique_name
 
 _scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
@@ -62,10 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """``materialize``, also giving aggregates over all rows, which are gathered during the write."""
-    observation = Observation()
-    stored = write_table(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
-    return stored, observation.get
+    """``materialize``, also giving aggregates over all rows.
+
+    They are read from the stored table. An ``Observation`` would save that small job, but leaves
+    the session unserialisable, which breaks MLlib models.
+    """
+    stored = write_table(rows)
+    return stored, summarize(stored, **measures).first().asDict()
 
 
 def materialize_by(rows: DataFrame, column: str, values: Iterable[str]) -> tuple[DataFrame, dict[str, DataFrame]]:

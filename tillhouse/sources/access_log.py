@@ -5,58 +5,53 @@ user comes first. The extended format adds ``"cookie" "addr"``. A *hit* is a lin
 format whose time is real.
 """
 
-from collections.abc import Mapping
+import re
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import compute_once, extend
-from tillhouse.functions.text import captured, literal, matches
+from tillhouse.frames import compute_once, extend, project
+from tillhouse.functions.text import captured, literal
 from tillhouse.functions.times import parse_log_time
 from tillhouse.functions.urls import url_path, url_query
 
 SHOP_HOST = "www.mall.example"
 
-_WORD = r"(\S++)"
-_QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
-STANDARD_FORMAT = {
-    "uid": _WORD,
-    "address": _WORD,
-    "logname": _WORD,
-    "logged": r"\[([^\]]++)\]",
-    "request": _QUOTED,
-    "status": r"([0-9]{3})",
-    "bytes": r"([0-9]++|-)",
-    "referer": _QUOTED,
-    "agent": _QUOTED,
-}
-EXTENDED_FORMAT = STANDARD_FORMAT | {"cookie": _QUOTED, "addr": _QUOTED}
+_ESCAPED = r'(?:[^"\\]++|\\.)*+'
+_PIECE = r'(?:[^"\\ ]++|\\[^ ]?+)++'
+STANDARD_FORMAT = (
+    r"(?<uid>\S++) (?<address>\S++) (?<logname>\S++) \[(?<logged>[^\]]++)\] "
+    rf'(?:"(?<method>{_PIECE}) (?<url>{_PIECE}) (?<protocol>{_PIECE})"|"{_ESCAPED}") '
+    rf'(?<status>[0-9]{{3}}) (?<bytes>[0-9]++|-) "(?<referer>{_ESCAPED})" "(?<agent>{_ESCAPED})"'
+)
+EXTENDED_FORMAT = rf'{STANDARD_FORMAT} "(?<cookie>{_ESCAPED})" "(?<addr>{_ESCAPED})"'
 
 # No field can hold this text: words have no space, the time has no bracket, and quoted fields have
 # no unescaped quote.
-_SEPARATOR = ' ]"'
-_ID = r"([1-9][0-9]{0,17})"
+_SAFE_SEPARATOR = ' ]"'
+_ID = r"([1-9][0-9]{0,17}+)"
 
 
-def split_lines(messages: DataFrame, log_format: Mapping[str, str] = STANDARD_FORMAT) -> DataFrame:
-    """Add the fields of ``log_format`` as written, the request's pieces and ``well_formed``.
+def split_lines(messages: DataFrame, log_format: str = STANDARD_FORMAT) -> DataFrame:
+    """Add ``well_formed`` and a column for each named group of the pattern ``log_format``.
 
     ``regexp_extract`` would run the pattern once per field. One replacement that strings the groups
-    together runs it once per line, and leaves all fields empty if the line has another form.
+    together runs it once per line, and leaves all fields empty if the line has another form. A
+    single character is much the fastest to split at, so a newline is used unless the line has one.
     """
-    pattern = rf"(?s)\A(?:{' '.join(log_format.values())}\z|.*)"
-    groups = _SEPARATOR.join(f"${number}" for number in range(1, len(log_format) + 1))
-    joined = f"regexp_replace(coalesce(log_line, ''), {literal(pattern)}, {literal(groups)})"
-    split = compute_once(messages, _fields=f"split({joined}, {literal(_SEPARATOR)})")
-    fields = extend(split, **{name: f"_fields[{index}]" for index, name in enumerate(log_format)})
-    three_pieces = matches("request", "[^ ]++ [^ ]++ [^ ]++")
-    return extend(
-        fields.drop("_fields"),
-        well_formed="uid != ''",
-        status="CAST(nullif(status, '') AS int)",
-        method=f"IF({three_pieces}, substring_index(request, ' ', 1), NULL)",
-        url=f"IF({three_pieces}, substring_index(substring_index(request, ' ', 2), ' ', -1), NULL)",
-        protocol=f"IF({three_pieces}, substring_index(request, ' ', -1), NULL)",
-    )
+    names = re.findall(r"\(\?<(\w+)>", log_format)
+    pattern = literal(rf"(?s)\A(?:{log_format}\z|.*)")
+
+    def fields(separator: str) -> str:
+        groups = separator.join(f"${number}" for number in range(1, len(names) + 1))
+        return f"split(regexp_replace(coalesce(log_line, ''), {pattern}, {literal(groups)}), {literal(separator)})"
+
+    newline = "\n"
+    chosen = f"IF(contains(log_line, {literal(newline)}), {fields(_SAFE_SEPARATOR)}, {fields(newline)})"
+    texts = {name: f"_fields[{index}]" for index, name in enumerate(names)}
+    pieces = {name: f"nullif({texts[name]}, '')" for name in ("method", "url", "protocol")}
+    status = {"status": f"int(nullif({texts['status']}, ''))"}
+    split = compute_once(messages, _fields=chosen)
+    return project(split, *messages.columns, **texts | pieces | status, well_formed=f"{texts['uid']} != ''")
 
 
 def parse_lines(messages: DataFrame) -> DataFrame:
@@ -71,13 +66,13 @@ def hits(messages: DataFrame) -> DataFrame:
     ``visitor`` is the user, or the address for guests. ``userId`` is set if the user is signed in,
     and ``goodsId`` if the hit is a successful GET of a goods page.
     """
-    goods_page = captured("request", rf"\AGET /goods/{_ID}(?:[?#][^ ]*+)? [^ ]++\z")
+    goods_page = captured("url", rf"\A/goods/{_ID}(?:[?#]|\z)")
     signed_in = captured("uid", rf"\Au{_ID}\z")
     return extend(
         parse_lines(messages).where("second IS NOT NULL"),
         visitor="IF(uid = '-', address, uid)",
         userId=f"CAST({signed_in} AS bigint)",
-        goodsId=f"IF(status < 400, CAST({goods_page} AS bigint), NULL)",
+        goodsId=f"IF(method = 'GET' AND status < 400, CAST({goods_page} AS bigint), NULL)",
         path=url_path("url"),
         query=url_query("url"),
     )

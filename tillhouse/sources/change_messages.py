@@ -8,40 +8,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.protobuf.functions import from_protobuf
 
 from tillhouse.frames import compute_once, extend, project
-from tillhouse.functions.documents import as_sent, json_object, quote_numbers
+from tillhouse.functions.documents import as_sent, json_object, may_hold_fraction, quote_numbers
 from tillhouse.functions.numbers import integer
 from tillhouse.settings import BinaryEncoding
 from tillhouse.sinks.folder import Folder
 
-_ENVELOPE = dict.fromkeys(("seq", "tableName", "eventType", "columns"), "string")
-_COLUMNS = {"columns": "map<string,string>"}
+_ENVELOPE = {"seq": "string", "tableName": "string", "eventType": "string", "columns": "map<string,string>"}
 _DECODED = "seq bigint, src_table string, event_type string, cols map<string,string>"
 _CONNECTOR = "org.apache.spark.sql.protobuf.ProtobufDataToCatalyst"
 
 
 def decode_json(messages: DataFrame) -> DataFrame:
-    """Change records from JSON objects with ``seq``, ``tableName``, ``eventType`` and ``columns``."""
+    """Change records from JSON objects with ``seq``, ``tableName``, ``eventType`` and ``columns``.
+
+    Most messages are parsed once. One whose ``columns`` gave no map is read again with that field
+    as text, to tell a record without columns from one with something else in their place.
+    """
     parsed = compute_once(
         messages,
         envelope=json_object("body", _ENVELOPE),
-        plain=f"{json_object('body', _COLUMNS)}.columns",
-        quoted=f"{json_object(quote_numbers('body'), _COLUMNS)}.columns",
+        quoted=f"IF({may_hold_fraction('body')}, {json_object(quote_numbers('body'), _ENVELOPE)}.columns, NULL)",
     )
     # A parsed map keeps repeated keys. Searching it backwards makes the last of them count.
+    repeats = "size(array_distinct(map_keys(envelope.columns))) < size(envelope.columns)"
     backwards = compute_once(
-        parsed,
-        names="reverse(map_keys(plain))",
-        texts=f"""reverse(zip_with(map_values(plain), coalesce(map_values(quoted), array()),
+        compute_once(parsed, untidy=f"IF(quoted IS NOT NULL OR {repeats}, envelope.columns, NULL)"),
+        names="reverse(map_keys(untidy))",
+        texts=f"""reverse(zip_with(map_values(untidy), coalesce(map_values(quoted), array()),
                                    (text, digits) -> {as_sent("text", "digits")}))""",
+        loose=f"IF(envelope.columns IS NULL, {json_object('body', dict.fromkeys(_ENVELOPE, 'string'))}, NULL)",
     )
-    entry = "struct(name, element_at(texts, CAST(array_position(names, name) AS int)))"
-    decoded = f"""IF(envelope.columns IS NOT NULL AND plain IS NULL, NULL, struct(
+    entry = "struct(name, element_at(texts, int(array_position(names, name))))"
+    decoded = f"""IF(loose.columns IS NOT NULL, NULL, struct(
         {integer("envelope.seq")} AS seq,
         envelope.tableName AS src_table,
         envelope.eventType AS event_type,
-        map_from_entries(transform(sort_array(array_distinct(names)), name -> {entry})) AS cols))"""
-    records = compute_once(backwards, decoded=decoded)
-    return _screen(records, raw="body", reason="IF(envelope IS NULL, 'json', 'envelope')")
+        coalesce(map_from_entries(transform(array_distinct(names), name -> {entry})), envelope.columns) AS cols))"""
+    reason = "IF(envelope IS NULL AND loose IS NULL, 'json', 'envelope')"
+    return _screen(compute_once(backwards, decoded=decoded), raw="body", reason=reason)
 
 
 def decode_binary(messages: DataFrame, encoding: BinaryEncoding) -> DataFrame:

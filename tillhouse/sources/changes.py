@@ -9,12 +9,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend
-from tillhouse.functions.numbers import DECIMAL_TEXT, integer
+from tillhouse.functions.numbers import DECIMAL_TEXT, integer, typed
 from tillhouse.functions.text import choose, literals, matches
 from tillhouse.model import SOURCE_TABLES, SourceTable
 
 CHANGE_EVENTS = ("insert", "update", "delete")
 
+_SURELY_FITS = {"int": r"[+-]?[0-9]{1,9}+", "bigint": r"[+-]?[0-9]{1,18}+", "double": DECIMAL_TEXT}
+_LOOKUPS_PER_METHOD = 16
+
 
 def with_standard_names(records: DataFrame, source_tables: Mapping[str, str]) -> DataFrame:
     """Replace the database's table names by ours. Other tables get a null name."""
@@ -41,27 +44,34 @@ def is_sound(*tables: SourceTable) -> str:
 
 
 def _is_sound(table: SourceTable) -> str:
-    """One loop per type. Spelled out, an order's 32 tests make a method too long for the JIT."""
-    tests = {
-        "bigint": f"{integer('text', 'bigint')} IS NOT NULL",
-        "int": f"{integer('text', 'int')} IS NOT NULL",
-        "double": f"text IS NOT NULL AND {matches('text', DECIMAL_TEXT)}",
-    }
-    loops = ["true"]
-    for sql_type, test in tests.items():
-        texts = [f"cols['{name}']" for name, own in table.fields.items() if own == sql_type and name != table.key]
-        if texts:
-            loops.append(f"forall(array({', '.join(texts)}), text -> {test})")
+    """One match over all numbers passes nearly every record. Only the rest is checked field by field."""
+    numeric = {name: sql_type for name, sql_type in table.fields.items() if sql_type != "string"}
+    joined = ", ',', ".join(f"cols['{name}']" for name in numeric)
+    at_a_glance = matches(f"concat({joined})", ",".join(_SURELY_FITS[sql_type] for sql_type in numeric.values()))
+    one_by_one = " AND ".join(
+        f"forall(array({literals(name for name in numeric if numeric[name] == sql_type)}),"
+        f" field -> {typed('cols[field]', sql_type)} IS NOT NULL)"
+        for sql_type in dict.fromkeys(numeric.values())
+    )
     key = integer(f"cols['{table.key}']")
-    return f"({key} IS NOT NULL AND (event_type = 'delete' OR {' AND '.join(loops)}))"
+    return f"CASE WHEN event_type = 'delete' THEN {key} IS NOT NULL WHEN {at_a_glance} THEN true ELSE {one_by_one} END"
+
+
+def field_texts(names: Sequence[str]) -> dict[str, str]:
+    """Expressions for the text of some fields of a record.
+
+    Whole-stage code generation puts a projection into one method, and the JVM does not compile a
+    method with dozens of map lookups. A lambda opts the projection out, so that it is split up.
+    """
+    cols = "cols" if len(names) <= _LOOKUPS_PER_METHOD else "transform(array(cols), same -> same)[0]"
+    return {name: f"{cols}['{name}']" for name in names}
 
 
-def typed_fields(table: SourceTable, money: str = "double") -> dict[str, str]:
+def typed_fields(table: SourceTable, only: Sequence[str] | None = None, money: str = "double") -> dict[str, str]:
     """Expressions for the fields of a sound record, with its decimal fields in the type ``money``."""
-    return {
-        name: f"try_cast(cols['{name}'] AS {money if sql_type == 'double' else sql_type})"
-        for name, sql_type in table.fields.items()
-    }
+    types = {name: money if sql_type == "double" else sql_type for name, sql_type in table.fields.items()}
+    texts = field_texts([name for name in types if only is None or name in only])
+    return {name: f"try_cast({text} AS {types[name]})" for name, text in texts.items()}
 
 
 def keyed_changes(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:

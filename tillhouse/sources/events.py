@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import compute_once, extend
-from tillhouse.functions.documents import as_sent, json_object, quote_numbers
+from tillhouse.frames import compute_once, project
+from tillhouse.functions.documents import as_sent, json_object, may_hold_fraction, quote_numbers
 from tillhouse.functions.numbers import integer
 from tillhouse.functions.times import parse_epoch_millis
 
@@ -28,9 +28,11 @@ def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> Data
     Senders differ in whether they quote numbers, so every field is read as text and checked later.
     """
     fields = dict.fromkeys(names, "string")
-    parsed = compute_once(rows, _plain=json_object(column, fields), _quoted=json_object(quote_numbers(column), fields))
-    exact = ", ".join(f"{as_sent(f'_plain.{name}', f'_quoted.{name}')} AS `{name}`" for name in names)
-    return extend(parsed, json=f"IF(_plain IS NULL, NULL, struct({exact}))").drop("_plain", "_quoted")
+    plain, quoted = json_object(column, fields), json_object(quote_numbers(column), fields)
+    exact = ", ".join(f"{as_sent(f'plain.{name}', f'quoted.{name}')} AS `{name}`" for name in names)
+    merge = f"(plain, quoted) -> IF(plain IS NULL, NULL, struct({exact}))"
+    merged = f"zip_with(array({plain}), array({quoted}), {merge})[0]"
+    return compute_once(rows, json=f"IF({may_hold_fraction(column)}, {merged}, {plain})")
 
 
 def parse_carts(messages: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ def parse_reviews(messages: DataFrame) -> DataFrame:
 
 
 def _parse(messages: DataFrame, names: Sequence[str], typed: dict[str, str], unusable: str) -> DataFrame:
-    fields = {name: typed.get(name, f"json.{name}") for name in names}
-    parsed = extend(with_json_fields(messages, "body", names), **fields)
-    return extend(parsed, reason=f"CASE WHEN json IS NULL THEN 'json' WHEN {unusable} THEN 'number' END").drop("json")
+    texts = {name: f"json.{name}" for name in names if name not in typed}
+    parsed = compute_once(with_json_fields(messages, "body", names), **typed)
+    reason = f"CASE WHEN json IS NULL THEN 'json' WHEN {unusable} THEN 'number' END"
+    return project(parsed, *messages.columns, *typed, **texts, reason=reason)

@@ -10,7 +10,7 @@ from tillhouse.plans.goods import OWN_GOODS_FIELDS
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted
 from tillhouse.plans.shop_data import ShopData
-from tillhouse.sources.changes import CHANGE_EVENTS, is_sound, route, row_key, typed_fields
+from tillhouse.sources.changes import CHANGE_EVENTS, field_texts, is_sound, route, row_key, typed_fields
 
 
 def cdc_route_table(spark: SparkSession, data_dir: str, table: str = LINES.name) -> DataFrame:
@@ -52,7 +52,7 @@ def project_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every goods record with a usable id: its own 35 fields and the three category references."""
     goods = extend(route(ShopData(spark, data_dir).log(), [GOODS]), goodsId=row_key(GOODS))
-    texts = {name: f"cols['{name}']" for name in (*OWN_GOODS_FIELDS, "goodsCatId", "shopCatId1", "shopCatId2")}
+    texts = field_texts([*OWN_GOODS_FIELDS, "goodsCatId", "shopCatId1", "shopCatId2"])
     return project(goods.where("goodsId IS NOT NULL"), "seq", "event_type", "goodsId", **texts)
 
 

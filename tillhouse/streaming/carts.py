@@ -26,8 +26,11 @@ class CartDedupJob(DetailJob):
         keyed = extend(screened.drop("record"), position="IF(reason IS NULL, NULL, position)")
         return extend(keyed.dropDuplicates(), record=f"CAST(NULL AS {REJECT['record']})")
 
+    def adds(self) -> DataFrame:
+        """The published adds, with their time as the timestamp ``added_at``."""
+        return extend(self.output.read(), addTime="timestamp_millis(addTime)").withColumnRenamed("addTime", "added_at")
+
 
 def stream_cart_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart add once, however often and however late it was resent."""
-    adds = CartDedupJob(Warehouse.over(spark, data_dir)).catch_up().output.read()
-    return extend(adds, addTime="timestamp_millis(addTime)").withColumnRenamed("addTime", "added_at")
+    return CartDedupJob(Warehouse.over(spark, data_dir)).catch_up().adds()

@@ -29,6 +29,10 @@ class DimensionSync(Job):
         names = literals(dimension.name for dimension in DIMENSIONS)
         return self.warehouse.change_stream().where(f"src_table IN ({names}) OR reason IS NOT NULL")
 
+    def position_path(self) -> str:
+        """Each load of the tables has its own, so that changes newer than a load are applied again."""
+        return f"{super().position_path()}/load-{self.warehouse.dimensions.head.notes['load']}"
+
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         table = self.warehouse.dimensions
         with cached(rows):

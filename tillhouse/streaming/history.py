@@ -38,13 +38,12 @@ class StoredHistory:
 
     def lookup(self, goods: DataFrame | None = None) -> Lookup:
         """A lookup as of each fact's ``seq``. A large catalogue is narrowed to the keys in ``goods``."""
-
-        def read(dimension: Dimension) -> DataFrame:
-            if dimension is GOODS and self._table.size(GOODS.name) > self._warehouse.settings.narrow_above_bytes:
-                return materialize(self._table.lookup(goods, GOODS.name))
-            return self._table.read(dimension.name)
-
-        changes = stack(*map(read, self._dimensions)).withColumnRenamed("removed", "deleted")
+        if self._table.size(GOODS.name) > self._warehouse.settings.narrow_above_bytes:
+            others = (self._table.read(dimension.name) for dimension in self._dimensions if dimension is not GOODS)
+            stored = stack(materialize(self._table.lookup(goods, GOODS.name)), *others)
+        else:
+            stored = self._table.read()
+        changes = stored.withColumnRenamed("removed", "deleted")
         return DimensionHistory.of(changes, self._dimensions, position_stretch(changes)).at("seq")
 
     def _snapshots(self) -> DataFrame:

@@ -61,12 +61,16 @@ class Job(ABC):
         """Quarantine the rejects of a screened frame."""
         self.warehouse.publish(screened, {"reason IS NOT NULL": self.quarantine}, batch)
 
+    def position_path(self) -> str:
+        """Where Spark saves the job's progress."""
+        return self.warehouse.path(f"positions/{self.name}")
+
     def start(self, follow: bool = False) -> StreamingQuery:
         """Go on from the saved position, up to the input's present end or, with ``follow``, for good."""
         trigger = {"processingTime": f"{self.settings.trigger_seconds} seconds"} if follow else {"availableNow": True}
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         with _state_on_disk(self.warehouse.spark) if self.uses_state_store else nullcontext():
-            return writer.trigger(**trigger).start(checkpointLocation=self.warehouse.path(f"positions/{self.name}"))
+            return writer.trigger(**trigger).start(checkpointLocation=self.position_path())
 
     def catch_up(self) -> Self:
         """Process all input that has arrived since the last run."""

@@ -115,7 +115,8 @@ class Warehouse:
 
     def replace_dimensions(self, rows: DataFrame, position: int) -> None:
         """Store the dimensions as of a log position. The sync goes on with the changes after it."""
-        self.dimensions.replace(extend(rows, msg_id="NULL"), position=position)
+        load = self.dimensions.head.notes.get("load", 0) + 1
+        self.dimensions.replace(extend(rows, msg_id="NULL"), position=position, load=load)
 
     def ensure_dimensions(self) -> None:
         """Load the dimension tables unless an earlier run has done so."""
