@@ -59,7 +59,7 @@ def with_neighbours(
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: str, stretch: str | None, **measures: tuple[str, str]
+    rows: DataFrame, keys: Sequence[str], order: str, stretch: str | None, /, **measures: tuple[str, str]
 ) -> DataFrame:
     """Add each measure's running value, up to and including the row, within its key.
 
@@ -87,7 +87,7 @@ def with_running(
 
 
 def accumulated_at(
-    points: DataFrame, events: DataFrame, keys: Sequence[str], stretch: str, **measures: tuple[str, str]
+    points: DataFrame, events: DataFrame, keys: Sequence[str], stretch: str, /, **measures: tuple[str, str]
 ) -> DataFrame:
     """Add to each point the measures of its key's events up to and including the point.
 
