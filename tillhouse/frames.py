@@ -2,12 +2,20 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import Columns
 
+_COLUMNS_PER_GENERATOR = 13
+
+
+def quoted(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list that is safe for reserved words."""
+    return ", ".join(f"`{name}`" for name in names)
+
 
 def project(frame: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     """The ``kept`` columns followed by the ``computed`` ones."""
@@ -35,9 +43,12 @@ def compute_once(frame: DataFrame, /, **computed: str) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expressions into it, and so
     would parse a message again for every field that is tested. It does not look inside a generator.
+    Each generator also gets a method of its own, which keeps the code for many columns within the
+    size that the JVM is willing to compile.
     """
-    fields = ", ".join(f"{sql} AS `{name}`" for name, sql in computed.items())
-    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+    for names in batched(computed, _COLUMNS_PER_GENERATOR):
+        frame = frame.selectExpr("*", f"stack(1, {', '.join(map(computed.get, names))}) AS ({quoted(names)})")
+    return frame
 
 
 def stack(*frames: DataFrame) -> DataFrame:

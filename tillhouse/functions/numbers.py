@@ -13,6 +13,8 @@ PLAIN_ID = r"0|-?[1-9][0-9]*"
 # Money is summed in this type, so that totals do not depend on the order of addition.
 MONEY = "decimal(38,6)"
 
+_INTEGER_BITS = {"int": 32, "bigint": 64}
+
 
 def integer(text: str, sql_type: str = "bigint") -> str:
     """A sign and digits as ``sql_type``; null for other text and for numbers that do not fit."""
@@ -28,7 +30,20 @@ def typed(text: str, sql_type: str) -> str:
     """``text`` read strictly as a value of ``sql_type``."""
     if sql_type == "string":
         return text
-    return integer(text, sql_type) if sql_type in ("int", "bigint") else decimal(text, sql_type)
+    return integer(text, sql_type) if sql_type in _INTEGER_BITS else decimal(text, sql_type)
+
+
+def number_pattern(sql_type: str) -> str:
+    """A regular expression for exactly the texts that ``typed`` reads as a number of ``sql_type``."""
+    if sql_type not in _INTEGER_BITS:
+        return DECIMAL_TEXT
+    limit = str(2 ** (_INTEGER_BITS[sql_type] - 1))
+    smaller = [f"[0-9]{{1,{len(limit) - 1}}}"] + [
+        f"{limit[:place]}[0-{int(digit) - 1}][0-9]{{{len(limit) - place - 1}}}"
+        for place, digit in enumerate(limit)
+        if digit != "0"
+    ]
+    return f"(?:[+-]?(?:0(?=[0-9]))*+(?:{'|'.join(smaller)})|-0*+{limit})"
 
 
 def plain_id(text: str) -> str:

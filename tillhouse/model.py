@@ -31,6 +31,11 @@ class SourceTable:
     def key(self) -> str:
         return next(iter(self.fields))
 
+    @property
+    def numbers(self) -> Columns:
+        """The fields that are not text."""
+        return {name: sql_type for name, sql_type in self.fields.items() if sql_type != "string"}
+
 
 @dataclass(frozen=True)
 class Dimension(SourceTable):

@@ -5,30 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import extend, project, summarize
+from tillhouse.frames import extend, project
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the greatest ``order``."""
-    return _pick(rows, keys, "max_by", order)
+def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Each key's row that comes last by the expressions ``order``."""
+    return earliest(rows, keys, *(f"{part} DESC" for part in order))
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the least ``order``."""
-    return _pick(rows, keys, "min_by", order)
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], aggregate: str, order: str) -> DataFrame:
-    """An aggregate rather than a window, so each task sends one row per key into the shuffle."""
-    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    picked = summarize(rows, *keys, _row=f"{aggregate}(struct({others}), {order})")
-    return picked.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns))
+def earliest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Each key's row that comes first by the expressions ``order``."""
+    return top(rows, keys, ", ".join(order), 1, "_rank").drop("_rank")
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
     """Each key's first ``limit`` rows, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit within each task before the shuffle, so no group is gathered whole.
+    Spark plans this as a ``WindowGroupLimit`` ahead of the shuffle, so each task sends on at most
+    ``limit`` rows of a key and a hot key is never gathered whole.
     """
     ranked = extend(rows, **{rank: f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"})
     return ranked.where(f"{rank} <= {limit}")

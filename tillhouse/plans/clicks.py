@@ -12,7 +12,7 @@ from tillhouse.model import WIDE_CLICK
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.plans.lookups import with_client_place
 from tillhouse.plans.screening import screened_messages
-from tillhouse.sources.access_log import EXTENDED_FORMAT, parse_lines, split_lines
+from tillhouse.sources.access_log import EXTENDED_HEADERS, parse_lines, split_lines
 
 # The query parameters whose values are URLs themselves.
 URL_PARAMETERS = ("g", "r")
@@ -65,7 +65,7 @@ def published_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def extended_requests(messages: DataFrame, fields: Sequence[str] = EXTENDED_FIELDS) -> DataFrame:
     """The lines of the extended format, as ``msg_id`` and ``fields``."""
-    return published_fields(split_lines(messages, EXTENDED_FORMAT).where("well_formed"), fields)
+    return published_fields(split_lines(messages, EXTENDED_HEADERS).where("well_formed"), fields)
 
 
 def query_parameters(hits: DataFrame, name: str | None = None) -> DataFrame:

@@ -19,7 +19,15 @@ from tillhouse.model import (
 )
 from tillhouse.operators.keyed import latest
 from tillhouse.plans.screening import screened_records
-from tillhouse.sources.changes import CHANGE_EVENTS, is_sound, route, typed_fields
+from tillhouse.sources.changes import (
+    CHANGE_EVENTS,
+    field_by_table,
+    route,
+    row_key,
+    sound_records,
+    typed_fields,
+    with_soundness,
+)
 from tillhouse.sources.events import with_json_fields
 
 DUMP_ROW = columns("dim_name string, dim_key string, status string, id string") | DIMENSION_VALUES
@@ -38,14 +46,13 @@ def snapshot_rows(table: DataFrame, dimension: Dimension, position: int = 0) ->
 
 def dimension_changes(records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The changes of ``dimensions``. An insert or update sets the whole row and a delete removes it."""
-    sound = route(records, dimensions, CHANGE_EVENTS).where(is_sound(*dimensions))
-    return shape(sound, DIMENSION_CHANGE, **_change_columns(dimensions))
+    return shape(sound_records(records, dimensions), DIMENSION_CHANGE, **_change_columns(dimensions))
 
 
 def screen_dimension_changes(records: DataFrame, *kept: str) -> DataFrame:
     """``dimension_changes`` with the unsound records as rejects, and any ``kept`` columns."""
     routed = route(records, DIMENSIONS, CHANGE_EVENTS)
-    judged = compute_once(routed, reason=f"IF({is_sound(*DIMENSIONS)}, NULL, 'number')")
+    judged = extend(with_soundness(routed, DIMENSIONS), reason="IF(sound, NULL, 'number')")
     return screened_records(judged, [*DIMENSION_CHANGE, *kept], **_change_columns(DIMENSIONS))
 
 
@@ -98,7 +105,12 @@ def decode_dump(dump: DataFrame) -> DataFrame:
 
 def _change_columns(dimensions: Sequence[Dimension]) -> dict[str, str]:
     values = {dimension.name: _by_role(dimension, typed_fields(dimension)) for dimension in dimensions}
-    return {**_common_layout(values, "src_table"), "dim_name": "src_table", "deleted": "event_type = 'delete'"}
+    return _common_layout(values, "src_table") | {
+        "dim_name": "src_table",
+        "dim_key": row_key(*dimensions),
+        "name": field_by_table({dimension.name: dimension.name_field for dimension in dimensions}),
+        "deleted": "event_type = 'delete'",
+    }
 
 
 def _by_role(dimension: Dimension, fields: Mapping[str, str]) -> dict[str, str]:

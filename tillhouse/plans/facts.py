@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from tillhouse.frames import project
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.times import parse_time_text
-from tillhouse.model import LINES, SourceTable
+from tillhouse.model import LINES, ORDERS, SourceTable
 from tillhouse.operators.keyed import earliest
-from tillhouse.sources.changes import CHANGE_EVENTS, is_sound, route, typed_fields
+from tillhouse.sources.changes import CHANGE_EVENTS, field_text, sound_records, typed_fields
 
 LINE_AMOUNT = "try_multiply({goodsNum}, {goodsPrice})".format(**typed_fields(LINES, money=MONEY))
 
 _DERIVED = {
     "amount": LINE_AMOUNT,
-    "created": parse_time_text("cols['createTime']"),
+    "created": parse_time_text(field_text(ORDERS, "createTime")),
     "committed": "unix_seconds(commit_time)",
 }
 
@@ -29,8 +29,8 @@ def typed_changes(
     ``committed`` (the commit time in seconds), ``created`` (an order's ``createTime`` in seconds,
     null if it is no real time) or ``amount`` (a line's quantity times its price).
     """
-    known = typed_fields(table, (table.key, *fields), MONEY) | _DERIVED
-    sound = route(records, [table], events).where(is_sound(table))
+    known = typed_fields(table, MONEY) | _DERIVED
+    sound = sound_records(records, [table], events)
     return project(sound, "seq", "event_type", **{name: known.get(name, name) for name in (table.key, *fields)})
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend
+from tillhouse.frames import compute_once, extend
 from tillhouse.functions.numbers import integer, plain_id
 from tillhouse.model import GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS, WIDE_GOODS
 from tillhouse.plans.lookups import (
@@ -15,15 +15,14 @@ from tillhouse.plans.lookups import (
     with_shop_path,
 )
 from tillhouse.plans.screening import screened_records
-from tillhouse.sources.changes import field_texts, route
+from tillhouse.sources.changes import field_text, route
 
 GOODS_DIMENSIONS = (GOODS_CATS, SHOPS, ORG, SHOP_CATS)
 
 _HOP_COLUMNS = {
     name: sql for name, sql in hop_columns(CATEGORY_HOPS | SHOP_HOPS, defaults=True).items() if name != "shopId"
 }
-# The fields that pass from the record to the output as unchecked text.
-OWN_GOODS_FIELDS = tuple(
+_OWN_FIELDS = tuple(
     name for name in WIDE_GOODS if name not in ("goodsId", *_HOP_COLUMNS) and not name.startswith("shopCat")
 )
 
@@ -35,6 +34,11 @@ def judge_goods(records: DataFrame, lookup: Lookup) -> DataFrame:
     return extend(placed, reason="CASE WHEN goodsId IS NULL THEN 'number' WHEN first IS NULL THEN 'category' END")
 
 
+def with_own_fields(goods: DataFrame, *further: str) -> DataFrame:
+    """Add the fields that pass from a record to the output as unchecked text, and any ``further`` ones."""
+    return compute_once(goods, **{name: field_text(GOODS, name) for name in (*_OWN_FIELDS, *further)})
+
+
 def with_shop_categories(goods: DataFrame, lookup: Lookup) -> DataFrame:
     """Add ``shelf1`` and ``shelf2``: the two categories that the shop itself files the goods under."""
     for level in (1, 2):
@@ -54,5 +58,5 @@ def shop_category_columns(legacy: bool = False) -> dict[str, str]:
 def screen_goods(records: DataFrame, lookup: Lookup, legacy: bool = False) -> DataFrame:
     """Every goods record as 50 fields and its ``event_type``."""
     found = with_shop_path(judge_goods(records, lookup), lookup, plain_id("cols['shopId']"))
-    fields = field_texts(OWN_GOODS_FIELDS) | _HOP_COLUMNS | shop_category_columns(legacy)
-    return screened_records(with_shop_categories(found, lookup), [*WIDE_GOODS, "event_type"], **fields)
+    whole = with_own_fields(with_shop_categories(found, lookup))
+    return screened_records(whole, [*WIDE_GOODS, "event_type"], **_HOP_COLUMNS, **shop_category_columns(legacy))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import compute_once, extend
+from tillhouse.frames import extend
 from tillhouse.functions.numbers import plain_id
 from tillhouse.model import GOODS, GOODS_CATS, LINES, ORG, SHOPS, WIDE_LINE, Dimension
 from tillhouse.operators.keyed import latest
@@ -20,7 +20,7 @@ from tillhouse.plans.lookups import (
     with_shop_path,
 )
 from tillhouse.plans.screening import accepted, screened_records
-from tillhouse.sources.changes import is_sound, route, typed_fields
+from tillhouse.sources.changes import route, typed_fields, with_soundness
 
 GOODS_REFERENCE = plain_id("cols['goodsId']")
 
@@ -55,7 +55,7 @@ def screen_lines(records: DataFrame, lookup: Lookup, fields: Iterable[str] = WID
 
     A delete needs only its key, so it passes even if its goods has gone in the meantime.
     """
-    lines = compute_once(route(records, [LINES]), sound=is_sound(LINES))
+    lines = with_soundness(route(records, [LINES]), [LINES])
     reason = "CASE WHEN NOT sound THEN 'number' WHEN event_type != 'delete' THEN missing END"
     judged = extend(widen_lines(lines, lookup, GOODS_REFERENCE, fields), reason=reason)
     return screened_records(judged, [*fields, "seq", "event_type"], **typed_fields(LINES), amount=LINE_AMOUNT)

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import compute_once
+from tillhouse.frames import compute_once, extend
 from tillhouse.model import ORDERS
 from tillhouse.plans.screening import screened_records
-from tillhouse.sources.changes import is_sound, route, typed_fields
+from tillhouse.sources.changes import route, typed_fields, with_soundness
 
 
 def screen_orders(records: DataFrame, events: Sequence[str] = ("insert",)) -> DataFrame:
@@ -15,6 +15,6 @@ def screen_orders(records: DataFrame, events: Sequence[str] = ("insert",)) -> Da
 
     Only inserts pass by default, because consumers that add up orders would count every update.
     """
-    judged = compute_once(route(records, [ORDERS], events), reason=f"IF({is_sound(ORDERS)}, NULL, 'number')")
-    layout = [*ORDERS.fields, "seq", "deleted"]
-    return screened_records(judged, layout, **typed_fields(ORDERS), deleted="event_type = 'delete'")
+    typed = compute_once(with_soundness(route(records, [ORDERS], events), [ORDERS]), **typed_fields(ORDERS))
+    judged = extend(typed, reason="IF(sound, NULL, 'number')")
+    return screened_records(judged, [*ORDERS.fields, "seq", "deleted"], deleted="event_type = 'delete'")

@@ -44,9 +44,10 @@ class ShopData:
         """How to cut the log's order into stretches for the operators of ``ordered``."""
         return position_stretch(self.log())
 
-    def hits(self, like: str = "%") -> DataFrame:
-        """The hits whose line is ``like`` a pattern, a cheap test that spares parsing the others."""
-        return hits(self.table("access_log").where(f"log_line LIKE {literal(like)}"))
+    def hits(self, like: str | None = None) -> DataFrame:
+        """The hits, or those whose line is ``like`` a pattern: a cheap test that spares parsing the others."""
+        lines = self.table("access_log")
+        return hits(lines.where(f"log_line LIKE {literal(like)}") if like else lines)
 
     def goods_views(self) -> DataFrame:
         return goods_views(self.table("access_log"))

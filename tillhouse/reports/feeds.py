@@ -11,21 +11,20 @@ from tillhouse.operators.keyed import join_skewed
 from tillhouse.operators.ordered import with_neighbours, with_running
 from tillhouse.plans.shop_data import ShopData
 from tillhouse.sinks.scratch import materialize
-from tillhouse.sources.changes import is_sound, keyed_changes
+from tillhouse.sources.changes import is_of, keyed_changes, with_soundness
 
 
 def change_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, redeliveries and unsound records per day, table and event type."""
     groups = ("commit_day", "src_table", "event_type")
-    log = extend(
-        ShopData(spark, data_dir).log(), commit_day=day_of("unix_seconds(commit_time)"), sound=is_sound(*SOURCE_TABLES)
-    )
+    judged = with_soundness(ShopData(spark, data_dir).log(), SOURCE_TABLES)
+    log = extend(judged, commit_day=day_of("unix_seconds(commit_time)"))
     return summarize(
         summarize(log, *groups, "seq", "sound", copies="count(*)"),
         *groups,
         records="sum(copies)",
         redelivered="sum(copies - 1)",
-        unsound="sum(int(NOT sound))",
+        unsound=f"IF({is_of(SOURCE_TABLES)}, count_if(NOT sound), NULL)",
         first_seq="min(seq)",
         last_seq="max(seq)",
     )

@@ -52,7 +52,7 @@ def goods_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         has_video="exists(media, url -> lower(right(url, 4)) = '.mp4')",
     )
     summary = summarize(
-        latest(opinions, ["goodsId", "userId", "orderGoodsId"], "struct(timestamp, msg_id)"),
+        latest(opinions, ["goodsId", "userId", "orderGoodsId"], "timestamp", "msg_id"),
         "goodsId",
         reviews="count(*)",
         positive="count_if(starScore >= 4)",

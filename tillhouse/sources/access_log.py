@@ -1,57 +1,78 @@
 """The web server's access log.
 
-A line is ``user address logname [time] "request" status bytes "referer" "agent"``; note that the
-user comes first. The extended format adds ``"cookie" "addr"``. A *hit* is a line of the standard
-format whose time is real.
+A line is ``user address logname [time] "request" status bytes`` followed by quoted request headers;
+note that the user comes first. A *hit* is a line with the standard headers whose time is real.
 """
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import compute_once, extend, project
-from tillhouse.functions.text import captured, literal
+from tillhouse.functions.text import literal, matches
 from tillhouse.functions.times import parse_log_time
 from tillhouse.functions.urls import url_path, url_query
 
 SHOP_HOST = "www.mall.example"
 
-_ESCAPED = r'(?:[^"\\]++|\\.)*+'
-_PIECE = r'(?:[^"\\ ]++|\\[^ ]?+)++'
-STANDARD_FORMAT = (
-    r"(?<uid>\S++) (?<address>\S++) (?<logname>\S++) \[(?<logged>[^\]]++)\] "
-    rf'(?:"(?<method>{_PIECE}) (?<url>{_PIECE}) (?<protocol>{_PIECE})"|"{_ESCAPED}") '
-    rf'(?<status>[0-9]{{3}}) (?<bytes>[0-9]++|-) "(?<referer>{_ESCAPED})" "(?<agent>{_ESCAPED})"'
-)
-EXTENDED_FORMAT = rf'{STANDARD_FORMAT} "(?<cookie>{_ESCAPED})" "(?<addr>{_ESCAPED})"'
+STANDARD_HEADERS = ("referer", "agent")
+EXTENDED_HEADERS = (*STANDARD_HEADERS, "cookie", "addr")
 
-# No field can hold this text: words have no space, the time has no bracket, and quoted fields have
-# no unescaped quote.
-_SAFE_SEPARATOR = ' ]"'
-_ID = r"([1-9][0-9]{0,17}+)"
+# The text before the request, the text after it, and what may stand within quotes.
+_CLIENT_AND_TIME = r"\S+ \S+ \S+ \[[^\]]+\] "
+_RESPONSE = r" [0-9]{3} (?:[0-9]+|-) "
+_QUOTED = r'(?:[^"\\]++|\\.)*+'
 
+# No part of a line can hold this: quoted text has no bare quote, and the time is followed by a space.
+_SEPARATOR = '  ]"'
+_ID = "[1-9][0-9]{0,17}"
 
-def split_lines(messages: DataFrame, log_format: str = STANDARD_FORMAT) -> DataFrame:
-    """Add ``well_formed`` and a column for each named group of the pattern ``log_format``.
 
-    ``regexp_extract`` would run the pattern once per field. One replacement that strings the groups
-    together runs it once per line, and leaves all fields empty if the line has another form. A
-    single character is much the fastest to split at, so a newline is used unless the line has one.
+def split_lines(messages: DataFrame, headers: Sequence[str] = STANDARD_HEADERS) -> DataFrame:
+    """Add ``well_formed`` and a column per field and header. All are null in a line of another form."""
+    words = compute_once(
+        _with_parts(messages, len(headers)), _client="split(_parts[0], ' ', 4)", _request="split(_parts[1], ' ')"
+    )
+    three_pieces = "size(_request) = 3 AND NOT array_contains(_request, '')"
+    return project(
+        words,
+        *messages.columns,
+        well_formed="_parts IS NOT NULL",
+        uid="_client[0]",
+        address="_client[1]",
+        logname="_client[2]",
+        logged="substr(substring_index(_client[3], ']', 1), 2)",
+        method=f"IF({three_pieces}, _request[0], NULL)",
+        url=f"IF({three_pieces}, _request[1], NULL)",
+        protocol=f"IF({three_pieces}, _request[2], NULL)",
+        status="int(substr(_parts[2], 2, 3))",
+        bytes="rtrim(substr(_parts[2], 6))",
+        **{header: f"_parts[{3 + 2 * index}]" for index, header in enumerate(headers)},
+    )
+
+
+def _with_parts(messages: DataFrame, header_count: int) -> DataFrame:
+    """Add ``_parts``: a well-formed line's texts outside and inside quotes, in turn.
+
+    Nearly every line has no quotes but those around its fields. Cutting at them and checking only
+    the short unquoted parts is about three times as fast as matching the whole line, which is left
+    to the lines with further or escaped quotes.
     """
-    names = re.findall(r"\(\?<(\w+)>", log_format)
-    pattern = literal(rf"(?s)\A(?:{log_format}\z|.*)")
+    unquoted = [_CLIENT_AND_TIME, _RESPONSE, *[" "] * (header_count - 1), ""]
+    count = 2 * len(unquoted) - 1
+    cuts = [f"_cuts[{index}]" for index in range(count)]
+    quote, backslash = literal('"'), literal("\\")
 
-    def fields(separator: str) -> str:
-        groups = separator.join(f"${number}" for number in range(1, len(names) + 1))
-        return f"split(regexp_replace(coalesce(log_line, ''), {pattern}, {literal(groups)}), {literal(separator)})"
+    plain = " AND ".join([f"size(_cuts) = {count}", *(f"NOT endswith({cut}, {backslash})" for cut in cuts[1::2])])
+    fits = matches(f"concat_ws({quote}, {', '.join(cuts[::2])})", '"'.join(unquoted))
 
-    newline = "\n"
-    chosen = f"IF(contains(log_line, {literal(newline)}), {fields(_SAFE_SEPARATOR)}, {fields(newline)})"
-    texts = {name: f"_fields[{index}]" for index, name in enumerate(names)}
-    pieces = {name: f"nullif({texts[name]}, '')" for name in ("method", "url", "protocol")}
-    status = {"status": f"int(nullif({texts['status']}, ''))"}
-    split = compute_once(messages, _fields=chosen)
-    return project(split, *messages.columns, **texts | pieces | status, well_formed=f"{texts['uid']} != ''")
+    line = "(?s)" + f'"({_QUOTED})"'.join(f"({part})" for part in unquoted)
+    groups = _SEPARATOR.join(f"${number}" for number in range(1, count + 1))
+    separated = f"regexp_replace(log_line, {literal(rf'\A{line}\z')}, {literal(groups)})"
+    parts = f"""CASE WHEN size(_cuts) < {count} THEN NULL
+                     WHEN {plain} THEN IF({fits}, _cuts, NULL)
+                     WHEN {matches("log_line", line)} THEN split({separated}, {literal(_SEPARATOR)}) END"""
+    return compute_once(extend(messages, _cuts=f"split(log_line, {quote})"), _parts=parts)
 
 
 def parse_lines(messages: DataFrame) -> DataFrame:
@@ -66,14 +87,11 @@ def hits(messages: DataFrame) -> DataFrame:
     ``visitor`` is the user, or the address for guests. ``userId`` is set if the user is signed in,
     and ``goodsId`` if the hit is a successful GET of a goods page.
     """
-    goods_page = captured("url", rf"\A/goods/{_ID}(?:[?#]|\z)")
-    signed_in = captured("uid", rf"\Au{_ID}\z")
     return extend(
-        parse_lines(messages).where("second IS NOT NULL"),
+        compute_once(parse_lines(messages).where("second IS NOT NULL"), path=url_path("url")),
         visitor="IF(uid = '-', address, uid)",
-        userId=f"CAST({signed_in} AS bigint)",
-        goodsId=f"IF(method = 'GET' AND status < 400, CAST({goods_page} AS bigint), NULL)",
-        path=url_path("url"),
+        userId=_id_after("u", "uid"),
+        goodsId=f"IF(method = 'GET' AND status < 400, {_id_after('/goods/', 'path')}, NULL)",
         query=url_query("url"),
     )
 
@@ -81,3 +99,7 @@ def hits(messages: DataFrame) -> DataFrame:
 def goods_views(messages: DataFrame) -> DataFrame:
     """The hits that show a goods page."""
     return hits(messages.where("contains(log_line, 'GET /goods/')")).where("goodsId IS NOT NULL")
+
+
+def _id_after(prefix: str, text: str) -> str:
+    return f"IF({matches(text, prefix + _ID)}, bigint(substr({text}, {len(prefix) + 1})), NULL)"

@@ -8,72 +8,112 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend
-from tillhouse.functions.numbers import DECIMAL_TEXT, integer, typed
-from tillhouse.functions.text import choose, literals, matches
+from tillhouse.frames import compute_once, extend
+from tillhouse.functions.numbers import DECIMAL_TEXT, integer, number_pattern
+from tillhouse.functions.text import choose, literal, literals, matches
 from tillhouse.model import SOURCE_TABLES, SourceTable
 
 CHANGE_EVENTS = ("insert", "update", "delete")
 
-_SURELY_FITS = {"int": r"[+-]?[0-9]{1,9}+", "bigint": r"[+-]?[0-9]{1,18}+", "double": DECIMAL_TEXT}
-_LOOKUPS_PER_METHOD = 16
+# Numbers that are short enough to fit their type whatever their digits are.
+_SURELY_FITS = {"int": r"[+-]?[0-9]{1,9}", "bigint": r"[+-]?[0-9]{1,18}", "double": DECIMAL_TEXT}
 
 
 def with_standard_names(records: DataFrame, source_tables: Mapping[str, str]) -> DataFrame:
     """Replace the database's table names by ours. Other tables get a null name."""
     if not source_tables:
         return records
-    names = {source_tables.get(table.name, table.name): f"'{table.name}'" for table in SOURCE_TABLES}
+    names = {source_tables.get(table.name, table.name): literal(table.name) for table in SOURCE_TABLES}
     return extend(records, src_table=choose("src_table", names))
 
 
+def is_of(tables: Iterable[SourceTable]) -> str:
+    """Whether a record belongs to one of ``tables``. Names match exactly."""
+    return f"src_table IN ({literals(table.name for table in tables)})"
+
+
 def route(records: DataFrame, tables: Iterable[SourceTable], events: Sequence[str] = ()) -> DataFrame:
-    """The records of ``tables`` and, if any are named, of ``events``. Names match exactly."""
-    condition = f"src_table IN ({literals(table.name for table in tables)})"
-    return records.where(f"{condition} AND event_type IN ({literals(events)})" if events else condition)
+    """The records of ``tables`` and, if any are named, of ``events``."""
+    return records.where(f"{is_of(tables)} AND event_type IN ({literals(events)})" if events else is_of(tables))
+
+
+def field_by_table(fields: Mapping[str, str]) -> str:
+    """The text of the field that ``fields`` names for the record's table."""
+    return f"cols[{choose('src_table', {table: literal(field) for table, field in fields.items()})}]"
 
 
 def row_key(*tables: SourceTable) -> str:
     """The key of a record of any of ``tables``, as a number."""
-    return integer(choose("src_table", {table.name: f"cols['{table.key}']" for table in tables}))
+    return integer(field_by_table({table.name: table.key for table in tables}))
 
 
-def is_sound(*tables: SourceTable) -> str:
-    """Whether a record is sound; null for records of other tables."""
-    return choose("src_table", {table.name: _is_sound(table) for table in tables})
+def with_soundness(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Add ``sound``, which is false for records of other tables."""
+    has_numbers = {}
+    for table in tables:
+        if _is_wide(table):
+            test = f"{is_of([table])} AND ({_has_numbers_in_place(table)} OR {_has_numbers_anywhere(table)})"
+            has_numbers[table.name] = f"_{table.name}"
+            records = compute_once(records, **{f"_{table.name}": test})
+        else:
+            has_numbers[table.name] = _has_numbers(table)
+    sound = f"{row_key(*tables)} IS NOT NULL AND (event_type = 'delete' OR {choose('src_table', has_numbers)} IS TRUE)"
+    return compute_once(records, sound=sound).drop(*(f"_{table.name}" for table in tables))
 
 
-def _is_sound(table: SourceTable) -> str:
-    """One match over all numbers passes nearly every record. Only the rest is checked field by field."""
-    numeric = {name: sql_type for name, sql_type in table.fields.items() if sql_type != "string"}
-    joined = ", ',', ".join(f"cols['{name}']" for name in numeric)
-    at_a_glance = matches(f"concat({joined})", ",".join(_SURELY_FITS[sql_type] for sql_type in numeric.values()))
-    one_by_one = " AND ".join(
-        f"forall(array({literals(name for name in numeric if numeric[name] == sql_type)}),"
-        f" field -> {typed('cols[field]', sql_type)} IS NOT NULL)"
-        for sql_type in dict.fromkeys(numeric.values())
-    )
-    key = integer(f"cols['{table.key}']")
-    return f"CASE WHEN event_type = 'delete' THEN {key} IS NOT NULL WHEN {at_a_glance} THEN true ELSE {one_by_one} END"
+def sound_records(
+    records: DataFrame, tables: Sequence[SourceTable], events: Sequence[str] = CHANGE_EVENTS
+) -> DataFrame:
+    """The sound records of ``tables`` and ``events``: by default, their changes."""
+    return with_soundness(route(records, tables, events), tables).where("sound").drop("sound")
 
 
-def field_texts(names: Sequence[str]) -> dict[str, str]:
-    """Expressions for the text of some fields of a record.
+def keyed_changes(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """The changes of several tables, with each one's key as the number ``row_key``."""
+    return extend(sound_records(records, tables), row_key=row_key(*tables))
 
-    Whole-stage code generation puts a projection into one method, and the JVM does not compile a
-    method with dozens of map lookups. A lambda opts the projection out, so that it is split up.
-    """
-    cols = "cols" if len(names) <= _LOOKUPS_PER_METHOD else "transform(array(cols), same -> same)[0]"
-    return {name: f"{cols}['{name}']" for name in names}
 
+def field_text(table: SourceTable, name: str) -> str:
+    """The text of a record's field. A wide table's field is first looked for in its usual place."""
+    if not _is_wide(table):
+        return f"cols['{name}']"
+    place = list(table.fields).index(name)
+    return f"IF(get(map_keys(cols), {place}) = '{name}', get(map_values(cols), {place}), cols['{name}'])"
 
-def typed_fields(table: SourceTable, only: Sequence[str] | None = None, money: str = "double") -> dict[str, str]:
+
+def typed_fields(table: SourceTable, money: str = "double") -> dict[str, str]:
     """Expressions for the fields of a sound record, with its decimal fields in the type ``money``."""
-    types = {name: money if sql_type == "double" else sql_type for name, sql_type in table.fields.items()}
-    texts = field_texts([name for name in types if only is None or name in only])
-    return {name: f"try_cast({text} AS {types[name]})" for name, text in texts.items()}
+    return {
+        name: f"try_cast({field_text(table, name)} AS {money if sql_type == 'double' else sql_type})"
+        for name, sql_type in table.fields.items()
+    }
 
 
-def keyed_changes(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """The changes of several tables, with each one's key as the number ``row_key``."""
-    return extend(route(records, tables, CHANGE_EVENTS).where(is_sound(*tables)), row_key=row_key(*tables))
+def _is_wide(table: SourceTable) -> bool:
+    """Whether it matters that Spark searches a map from its start for every field that is read by name."""
+    return len(table.fields) > 16
+
+
+def _has_numbers(table: SourceTable) -> str:
+    """Whether the numeric fields hold numbers. They are strung together so that one match tests them all."""
+    patterns = {f"cols['{name}']": number_pattern(kind) for name, kind in table.numbers.items() if name != table.key}
+    joined = ", ',', ".join(patterns)
+    return matches(f"concat({joined})", ",".join(patterns.values())) if patterns else "true"
+
+
+def _has_numbers_in_place(table: SourceTable) -> str:
+    """A quick test that nearly every sound record passes: fields in the table's order, and short numbers."""
+    names = list(table.fields)
+    in_order = f"slice(map_keys(cols), 1, {len(names)}) = array({literals(names)})"
+    numbers = ", ".join(f"get(map_values(cols), {names.index(name)})" for name in table.numbers)
+    joined = f"array_join(array({numbers}), ',', '')"
+    return f"{in_order} AND {matches(joined, ','.join(map(_SURELY_FITS.get, table.numbers.values())))}"
+
+
+def _has_numbers_anywhere(table: SourceTable) -> str:
+    """The test for any record: in its JSON text, count the fields that hold a number of their type."""
+    entries = []
+    for kind in dict.fromkeys(table.numbers.values()):
+        names = "|".join(name for name in table.numbers if table.numbers[name] == kind)
+        entries.append(f'[{{,]"(?:{names})":"{number_pattern(kind)}"')
+    return f"regexp_count(to_json(cols), {literal('|'.join(entries))}) = {len(table.numbers)}"

@@ -6,11 +6,11 @@ from tillhouse.frames import extend, project, shape
 from tillhouse.functions.documents import json_line
 from tillhouse.model import DIMENSIONS, GOODS, LINES, ORDERS, SOURCE_TABLES
 from tillhouse.plans.dimensions import dimension_changes
-from tillhouse.plans.goods import OWN_GOODS_FIELDS
+from tillhouse.plans.goods import with_own_fields
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted
 from tillhouse.plans.shop_data import ShopData
-from tillhouse.sources.changes import CHANGE_EVENTS, field_texts, is_sound, route, row_key, typed_fields
+from tillhouse.sources.changes import CHANGE_EVENTS, route, row_key, sound_records, typed_fields
 
 
 def cdc_route_table(spark: SparkSession, data_dir: str, table: str = LINES.name) -> DataFrame:
@@ -43,7 +43,7 @@ def project_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound line record with its five typed fields. A delete gives only its key."""
-    lines = route(ShopData(spark, data_dir).log(), [LINES]).where(is_sound(LINES))
+    lines = sound_records(ShopData(spark, data_dir).log(), [LINES], events=())
     fields = typed_fields(LINES)
     values = {name: f"IF(event_type = 'delete', NULL, {sql})" for name, sql in fields.items() if name != LINES.key}
     return project(lines, "seq", "event_type", **fields | values)
@@ -52,8 +52,8 @@ def project_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every goods record with a usable id: its own 35 fields and the three category references."""
     goods = extend(route(ShopData(spark, data_dir).log(), [GOODS]), goodsId=row_key(GOODS))
-    texts = field_texts([*OWN_GOODS_FIELDS, "goodsCatId", "shopCatId1", "shopCatId2"])
-    return project(goods.where("goodsId IS NOT NULL"), "seq", "event_type", "goodsId", **texts)
+    fields = with_own_fields(goods.where("goodsId IS NOT NULL"), "goodsCatId", "shopCatId1", "shopCatId2")
+    return fields.drop("src_table", "cols", "commit_time")
 
 
 def project_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

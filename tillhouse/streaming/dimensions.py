@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import project, shape, stack
-from tillhouse.functions.text import literals
 from tillhouse.model import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES, DIMENSIONS
 from tillhouse.plans.dimensions import screen_dimension_changes
 from tillhouse.plans.screening import accepted, screened_messages
 from tillhouse.settings import Endpoint
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.scratch import scratch_path
+from tillhouse.sources.changes import is_of
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.job import Job, cached
 from tillhouse.streaming.warehouse import Warehouse
@@ -26,8 +26,7 @@ class DimensionSync(Job):
 
     def stream(self) -> DataFrame:
         self.warehouse.ensure_dimensions()
-        names = literals(dimension.name for dimension in DIMENSIONS)
-        return self.warehouse.change_stream().where(f"src_table IN ({names}) OR reason IS NOT NULL")
+        return self.warehouse.change_stream().where(f"{is_of(DIMENSIONS)} OR reason IS NOT NULL")
 
     def position_path(self) -> str:
         """Each load of the tables has its own, so that changes newer than a load are applied again."""
