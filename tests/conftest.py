@@ -42,3 +42,9 @@ def large_sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_shop(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["awkward_dir", "large_sample_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """In turn, a folder full of odd rows and one that is large enough to judge an estimate or a model by."""
+    return request.getfixturevalue(request.param)

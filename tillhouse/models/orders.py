@@ -65,8 +65,9 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = D
     shop, first_day = ShopData(spark, data_dir), epoch_second(cutoff) // DAY
     lines = shop.placed(LINES, "goodsId", "committed")
     sold = summarize(lines, "goodsId", f"{floor_div('committed', DAY)} AS day", lines="count(*)")
+    goods = shop.goods_by_top_category().where("goodsFirstCatId IS NOT NULL")
     daily, seen = materialize_measured(
-        summarize(sold.join(shop.goods_by_top_category(), "goodsId"), "goodsFirstCatId", "day", actual="sum(lines)"),
+        summarize(sold.join(goods, "goodsId"), "goodsFirstCatId", "day", actual="sum(lines)"),
         lines=f"coalesce(sum(IF(day < {first_day}, actual, NULL)), 1)",
     )
     history = daily.where(f"day < {first_day}")
