@@ -8,7 +8,7 @@ import json
 import random
 from decimal import Decimal
 
-from tests.shop import Shop, log_line, millis, time_text
+from tests.shop import Shop, log_line, time_text
 from tillhouse.model import DIMENSIONS
 
 _DAY = 24 * 60

@@ -113,7 +113,8 @@ def test_linked_groups_span_chains_and_crowds(spark, chance):
     assert rows(linked_groups(spark.createDataFrame(marks, "node bigint, mark string"))) == expected
 
 
-def test_walk_shares_match_the_exact_solution(spark, chance):
+@pytest.mark.parametrize("hub_degree", [1, 1000])
+def test_walk_shares_match_the_exact_solution(spark, chance, hub_degree):
     size = 60
     weights = Counter((chance.randrange(50), chance.choice([0, chance.randrange(57)])) for _ in range(150))
     weights.update([(55, 56), (56, 55)])
@@ -124,7 +125,7 @@ def test_walk_shares_match_the_exact_solution(spark, chance):
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
     edges = spark.createDataFrame([(*edge, n) for edge, n in weights.items()], "source bigint, target bigint, weight int")
-    found = rows(walk_shares(spark.range(size).toDF("node"), edges, 0.85, 0.001))
+    found = rows(walk_shares(spark.range(size).toDF("node"), edges, 0.85, 0.001, hub_degree))
     assert [share for _, share in found] == pytest.approx(exact, rel=0.001)
 
 

@@ -21,7 +21,7 @@ def changes(spark, listed):
 
 
 def open_table(spark, folder):
-    return KeyedTable(spark, str(folder), LAYOUT, ["key"], order="seq")
+    return KeyedTable(spark, str(folder), LAYOUT, ["key"], order="seq DESC")
 
 
 def test_shuffled_and_repeated_changes_end_like_a_dictionary(spark, tmp_path):
@@ -38,7 +38,7 @@ def test_shuffled_and_repeated_changes_end_like_a_dictionary(spark, tmp_path):
     assert rows(table.lookup(spark.range(5, 9).toDF("key"))) == [row for row in live if 5 <= row[0] < 9]
     assert rows(table.lookup(spark.sql("SELECT 'x' AS value"))) == [row for row in live if row[2] == "x"]
     assert len(table.head.parts) == 3
-    assert len(table.obsolete_folders()) == 8
+    assert len(CommitLog(Folder(spark, str(tmp_path))).obsolete_folders()) == 8
 
 
 def test_a_batch_applies_once_per_stream(spark, tmp_path):

@@ -5,7 +5,7 @@ Instants travel through the library as whole seconds since 1970. Days, weeks and
 
 from datetime import UTC, datetime
 
-from tillhouse.functions.numbers import floor_div, integer
+from tillhouse.functions.numbers import INTEGER_TEXT, floor_div
 from tillhouse.functions.text import choose, literal, matches
 
 MINUTE = 60
@@ -59,8 +59,8 @@ def log_month_name(text: str) -> str:
 
 def parse_epoch_millis(text: str) -> str:
     """Milliseconds since 1970 written as an integer; null outside the years 1970 to 9999."""
-    millis = integer(text)
-    return f"CASE WHEN {millis} BETWEEN 0 AND {_LAST_MILLISECOND_OF_9999} THEN {millis} END"
+    millis = f"try_cast({text} AS bigint)"
+    return f"IF({matches(text, INTEGER_TEXT)} AND {millis} BETWEEN 0 AND {_LAST_MILLISECOND_OF_9999}, {millis}, NULL)"
 
 
 def format_second(second: str, time_zone: str = "UTC") -> str:

@@ -34,16 +34,11 @@ def dwd_cart_backfill(
     result is the whole stored table.
     """
     shop, warehouse = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, root)
-    carts = extend(
-        parse_carts(shop.table("cart_events")),
-        at="addTime div 1000",
-        add_day=day_of("addTime div 1000"),
-        body="IF(reason IS NULL, NULL, body)",
-    )
+    carts = extend(parse_carts(shop.table("cart_events")), at="addTime div 1000", add_day=day_of("addTime div 1000"))
     if days is not None:
         carts = carts.where(carts.reason.isNotNull() | carts.add_day.isin(*days))
     carts = materialize(carts)
-    warehouse.table(f"rejects/{_NAME}", REJECT, ["position"]).replace(rejected(screened_messages(carts, [], "body")))
+    warehouse.table(f"rejects/{_NAME}", REJECT, ["position"]).replace(rejected(screened_messages(carts)))
 
     commits = project(shop.log(), "seq", at="unix_seconds(commit_time)")
     timed = accumulated_at(carts.where("reason IS NULL"), commits, [], f"at div {DAY}", cut_seq=("max", "seq"))

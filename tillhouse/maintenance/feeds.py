@@ -46,9 +46,9 @@ def warehouse_rejects(spark: SparkSession, data_dir: str, target: str | None = N
         "dwd_order": screen_orders(log),
         "order_detail_current": screen_lines(log, lookup, fields=[]),
         "dwd_goods": screened_records(judge_goods(log, lookup), []),
-        "dwd_cart": screened_messages(parse_carts(shop.table("cart_events")), [], "body"),
-        "dwd_comments": screened_messages(parse_reviews(shop.table("comment_events")), [], "body"),
-        "dwd_click_log": screened_messages(parse_lines(shop.table("access_log")), [], "log_line"),
+        "dwd_cart": screened_messages(parse_carts(shop.table("cart_events"))),
+        "dwd_comments": screened_messages(parse_reviews(shop.table("comment_events"))),
+        "dwd_click_log": screened_messages(parse_lines(shop.table("access_log"))),
     }
     rejects = stack(*(extend(rejected(rows), job=f"'{job}'") for job, rows in screened.items()))
     return write_table(rejects, target, partition_by=["job"]).select("job", "position", "reason", "raw")

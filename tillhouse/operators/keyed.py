@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import extend, project
+from tillhouse.frames import extend, project, summarize
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -28,6 +28,17 @@ def top(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str)
     return ranked.where(f"{rank} <= {limit}")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. The query must run in update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines the copies
+    before the shuffle, and a row is new as long as all of them carry the time of the same batch.
+    """
+    stamped = extend(stream, _batch="current_timestamp()")
+    seen = summarize(stamped, *stream.columns, _new="min(_batch) = max(_batch)")
+    return seen.where("_new").drop("_new")
+
+
 def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is free to split the rows of a hot key.
 
@@ -42,4 +53,5 @@ def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 def attach_skewed(many: DataFrame, other: DataFrame, reference: str, key: str) -> DataFrame:
     """A left ``join_skewed`` on two integer expressions: ``reference`` and ``other``'s ``key``."""
-    return many.join(other, F.expr(f"{reference} = {key} AND ~({reference}) = ~({key})"), "left")
+    condition = F.expr(f"_reference = {key} AND ~_reference = ~({key})")
+    return project(many, "*", _reference=reference).join(other, condition, "left").drop("_reference")

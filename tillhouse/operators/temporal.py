@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import extend, project, shape, summarize
-from tillhouse.operators.ordered import with_neighbours
 from tillhouse.sinks.scratch import materialize
 
 # A fact is compared with all versions of its key up to this number. Beyond it the key is busy.
@@ -27,10 +26,26 @@ def versions(changes: DataFrame, keys: Sequence[str], values: Sequence[str], str
     """
     state = f"struct(IF(deleted, NULL, struct({', '.join(values)})) AS state)"
     distinct = changes.select(*keys, "seq", "deleted", *values).distinct()
-    compared = with_neighbours(distinct, keys, "seq", state, stretch)
-    turns = compared.where(f"NOT (previous <=> {state})").drop("previous", "following")
-    bounded = with_neighbours(turns, keys, "seq", "struct(seq)", stretch)
-    return project(bounded, *keys, "seq", "deleted", *values, valid_to="following.seq", initial="previous IS NULL")
+    periods = extend(distinct, valid_to="CAST(NULL AS bigint)", initial="true")
+    if stretch is None:
+        return _chain(periods, keys, state).drop("_place")
+    # A stretch's first period may turn out to continue an earlier one, which then ends at the second.
+    # So the first two and the last go on to meet the key's other stretches, and the rest stay apart.
+    pieces = _chain(extend(periods, _stretch=stretch), [*keys, "_stretch"], state)
+    ends_together = extend(pieces, _stretch="IF(_place > 2 AND valid_to IS NOT NULL, _stretch, NULL)")
+    return _chain(ends_together, [*keys, "_stretch"], state).drop("_place", "_stretch")
+
+
+def _chain(periods: DataFrame, partition: Sequence[str], state: str) -> DataFrame:
+    """Link up the loose ends within each partition, dropping periods that merely continue the one before."""
+    window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY seq)"
+    turns = extend(periods, _before=f"lag({state}) {window}").where(f"NOT (initial AND _before <=> {state})")
+    return extend(
+        turns,
+        valid_to=f"coalesce(valid_to, lead(seq) {window})",
+        initial="initial AND _before IS NULL",
+        _place=f"row_number() {window}",
+    ).drop("_before")
 
 
 def busy_keys(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,19 +79,21 @@ class Timeline:
     def at(self, facts: DataFrame, reference: str, position: str, alias: str) -> DataFrame:
         """Add ``alias``: the row that ``reference`` named at ``position``, null if there was none."""
         layout = [*facts.columns, alias]
-        condition = f"{reference} = _key AND {position} >= _first AND {position} <= _last"
+        facts = extend(facts, _reference=reference)
+        condition = f"_reference = _key AND {position} >= _first AND {position} <= _last"
         if self.busy is not None:
-            facts, condition = self._with_grid(facts, reference), f"{condition} AND _slice = {_slice(position)}"
+            facts, condition = self._with_grid(facts, "_reference"), f"{condition} AND _slice = {_slice(position)}"
         return project(self._join(facts, condition, alias), *layout)
 
     def during(self, facts: DataFrame, reference: str, alias: str) -> DataFrame:
         """Like ``at`` for facts that last from ``seq`` to ``valid_to``, split where the row changes."""
         layout, until = [*facts.columns, alias], f"coalesce(valid_to - 1, {_END})"
-        condition = f"{reference} = _key AND _first <= {until} AND seq <= _last"
+        facts = extend(facts, _reference=reference)
+        condition = f"_reference = _key AND _first <= {until} AND seq <= _last"
         start, end = "greatest(seq, _first)", f"least(valid_to, nullif(_last, {_END}) + 1)"
         if self.busy is not None:
             covered = f"explode(sequence({_slice('seq')}, {_slice(until)}))"
-            facts = extend(self._with_grid(facts, reference), _covered=covered)
+            facts = extend(self._with_grid(facts, "_reference"), _covered=covered)
             joined = self._join(facts, f"{condition} AND _slice = _covered", alias)
             # A pair may meet in several slices. It counts in the one where the overlap starts.
             joined = joined.where(f"_covered = {_slice(start)}")

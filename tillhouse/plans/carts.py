@@ -46,7 +46,6 @@ def screen_carts(carts: DataFrame, lookup: Lookup, places: RangeIndex, time_zone
     return screened_messages(
         with_client_place(with_goods_details(carts, lookup), places, "ip"),
         [*kept, *WIDE_CART],
-        "body",
         addTime=format_second("addTime div 1000", time_zone),
         clientProvince=_if_complete("client.province"),
         clientCity=_if_complete("client.city"),

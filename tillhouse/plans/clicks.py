@@ -48,7 +48,6 @@ def screen_clicks(messages: DataFrame, places: RangeIndex, time_zone: str = "UTC
     return screened_messages(
         with_client_place(parse_lines(messages), places, "address"),
         WIDE_CLICK,
-        "log_line",
         **_PUBLISHED | status_and_time_columns(time_zone, legacy),
         referDomain=url_host("referer"),
         province="client.province",

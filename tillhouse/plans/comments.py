@@ -14,7 +14,6 @@ def screen_comments(reviews: DataFrame, lookup: Lookup, time_zone: str = "UTC")
     return screened_messages(
         lookup(reviews, GOODS, plain_id("goodsId"), "goods"),
         WIDE_COMMENT,
-        "body",
         createTime=format_second("timestamp div 1000", time_zone),
         goodsName=text_or_empty("goods"),
         shopId=id_or_zero("goods", "shopId"),

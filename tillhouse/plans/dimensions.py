@@ -82,19 +82,20 @@ def decode_dump(dump: DataFrame) -> DataFrame:
     """
     names = list(dict.fromkeys(name for dimension in DIMENSIONS for name in dimension.fields))
     known = dump.where(f"dim_name IN ({literals(dimension.name for dimension in DIMENSIONS)})")
-    usable, values = {}, {}
+    numbers, usable, values = {}, {}, {}
     for dimension in DIMENSIONS:
         types = dict(dimension.fields) | ({"catId": "string"} if dimension in (GOODS_CATS, SHOP_CATS) else {})
-        read = {name: typed(f"json.{name}", sql_type) for name, sql_type in types.items()}
-        numbers = [f"{read[name]} IS NOT NULL" for name, sql_type in types.items() if sql_type != "string"]
-        usable[dimension.name] = " AND ".join(["json IS NOT NULL", *numbers])
+        own = {f"_{name}": typed(f"json.{name}", sql_type) for name, sql_type in types.items() if sql_type != "string"}
+        read = {name: f"_{name}" if f"_{name}" in own else f"json.{name}" for name in types}
+        numbers |= own
+        usable[dimension.name] = " AND ".join(f"{column} IS NOT NULL" for column in ("json", *own))
         fields = {
             name: choose("status", {"ok": read[name], "default": "''" if sql_type == "string" else "0"})
             for name, sql_type in types.items()
         }
         values[dimension.name] = _by_role(dimension, fields)
     status = f"CASE WHEN doc IS NULL THEN 'default' WHEN {choose('dim_name', usable)} THEN 'ok' ELSE 'rejected' END"
-    judged = compute_once(with_json_fields(known, "doc", names), status=status)
+    judged = compute_once(compute_once(with_json_fields(known, "doc", names), **numbers), status=status)
     decoded = _common_layout(values, "dim_name", key_type="string")
     reject = {
         "reason": "IF(status = 'rejected', IF(json IS NULL, 'json', 'number'), NULL)",

@@ -19,6 +19,10 @@ from tillhouse.sources.changes import field_text, route
 
 GOODS_DIMENSIONS = (GOODS_CATS, SHOPS, ORG, SHOP_CATS)
 
+SHOP_REFERENCE = plain_id("cols['shopId']")
+CATEGORY_REFERENCE = plain_id("cols['goodsCatId']")
+SHELF_REFERENCES = {"shelf1": plain_id("cols['shopCatId1']"), "shelf2": plain_id("cols['shopCatId2']")}
+
 _HOP_COLUMNS = {
     name: sql for name, sql in hop_columns(CATEGORY_HOPS | SHOP_HOPS, defaults=True).items() if name != "shopId"
 }
@@ -30,7 +34,7 @@ _OWN_FIELDS = tuple(
 def judge_goods(records: DataFrame, lookup: Lookup) -> DataFrame:
     """Goods records of any event type with their category path, ``goodsId`` and ``reason``."""
     goods = extend(route(records, [GOODS]), goodsId=integer("cols['goodsId']"))
-    placed = with_category_path(goods, lookup, plain_id("cols['goodsCatId']"))
+    placed = with_category_path(goods, lookup, CATEGORY_REFERENCE)
     return extend(placed, reason="CASE WHEN goodsId IS NULL THEN 'number' WHEN first IS NULL THEN 'category' END")
 
 
@@ -41,8 +45,8 @@ def with_own_fields(goods: DataFrame, *further: str) -> DataFrame:
 
 def with_shop_categories(goods: DataFrame, lookup: Lookup) -> DataFrame:
     """Add ``shelf1`` and ``shelf2``: the two categories that the shop itself files the goods under."""
-    for level in (1, 2):
-        goods = lookup(goods, SHOP_CATS, plain_id(f"cols['shopCatId{level}']"), f"shelf{level}")
+    for shelf, reference in SHELF_REFERENCES.items():
+        goods = lookup(goods, SHOP_CATS, reference, shelf)
     return goods
 
 
@@ -57,6 +61,6 @@ def shop_category_columns(legacy: bool = False) -> dict[str, str]:
 
 def screen_goods(records: DataFrame, lookup: Lookup, legacy: bool = False) -> DataFrame:
     """Every goods record as 50 fields and its ``event_type``."""
-    found = with_shop_path(judge_goods(records, lookup), lookup, plain_id("cols['shopId']"))
+    found = with_shop_path(judge_goods(records, lookup), lookup, SHOP_REFERENCE)
     whole = with_own_fields(with_shop_categories(found, lookup))
     return screened_records(whole, [*WIDE_GOODS, "event_type"], **_HOP_COLUMNS, **shop_category_columns(legacy))

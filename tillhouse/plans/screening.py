@@ -14,14 +14,9 @@ from tillhouse.model import CHANGE_RECORD, ddl
 REJECT = {"position": "bigint", "reason": "string", "raw": "string", "record": f"struct<{ddl(CHANGE_RECORD)}>"}
 
 
-def screened_messages(rows: DataFrame, layout: Iterable[str], content: str, /, **computed: str) -> DataFrame:
-    """Shape rows made from messages. A reject keeps its ``msg_id`` and its text, ``content``."""
-    reject = {
-        "position": "msg_id",
-        "raw": f"IF(reason IS NULL, NULL, {content})",
-        "record": f"CAST(NULL AS {REJECT['record']})",
-    }
-    return shape(rows, [*layout, *REJECT], **computed, **reject)
+def screened_messages(rows: DataFrame, layout: Iterable[str] = (), /, **computed: str) -> DataFrame:
+    """Shape rows made from parsed messages. A reject keeps its ``msg_id`` and its text."""
+    return shape(rows, [*layout, *REJECT], **computed, position="msg_id", record=f"CAST(NULL AS {REJECT['record']})")
 
 
 def screened_records(rows: DataFrame, layout: Iterable[str], /, **computed: str) -> DataFrame:

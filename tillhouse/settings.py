@@ -63,7 +63,7 @@ class Settings:
         legacy: Keep three faults that older consumers may rely on; see ``legacy_output_diff``.
         trigger_seconds: How often a running job takes new input and saves its progress.
         retries: How often a failed job is restarted before the run gives up.
-        narrow_above_bytes: The stored size from which a batch reads only the goods that it names.
+        narrow_above_bytes: The stored size from which a batch reads only the rows that it names.
         payment_minutes: How long an order may stay unpaid.
         order_wait_minutes: How far apart a line and its order may be committed and still be joined.
         alert_min_errors: The server errors in an hour from which an alert can be raised.

@@ -5,6 +5,8 @@ from dataclasses import asdict, dataclass, field, replace
 
 from tillhouse.sinks.folder import Folder, unique_name
 
+_COMMITS = "_commits"
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -17,14 +19,36 @@ class BatchId:
         return f"batch-{self.number:010d}-{self.stream}"
 
 
+@dataclass(frozen=True)
+class Part:
+    """The folder of one write.
+
+    Attributes:
+        sizes: The bytes in each of its live subfolders, or under the empty name if it is not divided.
+        level: How often its rows have been combined with those of other writes.
+    """
+
+    folder: str
+    sizes: dict[str, int]
+    level: int = 0
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its live folders, the last batch of each stream, and free notes."""
+    """One version of a table.
+
+    Attributes:
+        parts: The folders that hold its rows.
+        loaded: The folders of the last full load, which are kept even after they have been combined.
+        batches: The last batch that each stream has written.
+        notes: Whatever the writer has to remember together with the rows.
+    """
 
     version: int = 0
-    parts: list[dict] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
+    loaded: list[Part] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, object] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 class CommitLog:
@@ -32,28 +56,42 @@ class CommitLog:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._head = Commit()
+        self._known = Commit()
 
     def head(self) -> Commit:
         """The newest commit, found in doubling steps because a listing would grow without end."""
-        version, step = self._head.version, 1
+        commit = self._known
+        version, step = commit.version, 1
         while step:
             if self._folder.holds(_file_name(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        if version != self._head.version:
-            self._head = Commit(**json.loads(self._folder.read(_file_name(version))))
-        return self._head
+        if version != commit.version:
+            stored = json.loads(self._folder.read(_file_name(version)))
+            parts = {name: [Part(**part) for part in stored[name]] for name in ("parts", "loaded")}
+            self._known = commit = Commit(**stored | parts)
+        return commit
 
     def append(self, base: Commit, **changed) -> None:
         """Publish the successor of ``base``. Fails if another writer has published one meanwhile."""
         commit = replace(base, version=base.version + 1, **changed)
-        draft = f"_commits/{unique_name('draft')}"
+        draft = f"{_COMMITS}/{unique_name('draft')}"
         self._folder.write(draft, json.dumps(asdict(commit)).encode())
         self._folder.adopt(self._folder / draft, _file_name(commit.version))
-        self._head = commit
+        self._known = commit
+
+    def new_folder(self) -> str:
+        """A name for a folder that the next commit is to list."""
+        return unique_name(f"part-{self.head().version + 1:012d}")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier versions and failed writes. A write that is under way is not among them."""
+        head = self.head()
+        used = {part.folder for part in (*head.parts, *head.loaded)}
+        older = [name for name in self._folder.names() if "part-" < name < f"part-{head.version + 1:012d}"]
+        return [self._folder / name for name in older if name not in used]
 
 
 def _file_name(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    return f"{_COMMITS}/{version:012d}.json"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import empty, project
 from tillhouse.model import Columns, ddl
-from tillhouse.sinks.commits import CommitLog
-from tillhouse.sinks.folder import Folder, unique_name
+from tillhouse.sinks.commits import CommitLog, Part
+from tillhouse.sinks.folder import Folder
 
 
 class DailyTable:
@@ -20,7 +20,11 @@ class DailyTable:
 
     def folders(self) -> dict[str, str]:
         """Each stored day's folder."""
-        return {part["day"]: self._folder / part["folder"] for part in self._log.head().parts}
+        return {
+            entry.removeprefix("day="): self._folder / f"{part.folder}/{entry}"
+            for part in self._log.head().parts
+            for entry in part.sizes
+        }
 
     def read(self) -> DataFrame:
         paths = self.folders().values()
@@ -30,9 +34,13 @@ class DailyTable:
 
     def rebuild(self, rows: DataFrame, days: Sequence[str] | None = None) -> None:
         """Replace ``days``, or all days, by ``rows`` in one step. A day without rows becomes empty."""
-        head, name = self._log.head(), unique_name("build")
+        head, name = self._log.head(), self._log.new_folder()
         by_day = project(rows, *self._layout, day=f"CAST({self._day} AS string)").hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(self._folder / name)
-        built = [entry.removeprefix("day=") for entry in self._folder.names(name) if entry.startswith("day=")]
-        kept = [] if days is None else [part for part in head.parts if part["day"] not in (*days, *built)]
-        self._log.append(head, parts=kept + [{"day": day, "folder": f"{name}/day={day}"} for day in built])
+        parts = [Part(name, self._folder.partition_sizes(name))]
+        if days is not None:
+            replaced = {*parts[0].sizes, *(f"day={day}" for day in days)}
+            for part in head.parts:
+                if kept := {entry: size for entry, size in part.sizes.items() if entry not in replaced}:
+                    parts.append(Part(part.folder, kept))
+        self._log.append(head, parts=parts)

@@ -29,6 +29,10 @@ class Folder:
         """The bytes stored under ``name``."""
         return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
 
+    def partition_sizes(self, name: str) -> dict[str, int]:
+        """The bytes in each ``column=value`` folder that a partitioned write has made under ``name``."""
+        return {entry: self.size(f"{name}/{entry}") for entry in self.names(name) if "=" in entry}
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._hadoop_path(self / name))
         try:

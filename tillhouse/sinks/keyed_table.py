@@ -1,16 +1,21 @@
 """Upserts and deletes on plain Parquet, which has no ``MERGE``."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import empty, extend, shape, stack, summarize
+from tillhouse.frames import empty, extend, project, stack, summarize
 from tillhouse.model import Columns, ddl
-from tillhouse.operators.keyed import join_skewed, latest
-from tillhouse.sinks.commits import BatchId, Commit, CommitLog
-from tillhouse.sinks.folder import Folder, unique_name
+from tillhouse.operators.keyed import earliest, join_skewed
+from tillhouse.sinks.commits import BatchId, Commit, CommitLog, Part
+from tillhouse.sinks.folder import Folder
 
 _PARTS_PER_LEVEL = 8
+# How wanted values of each type are grouped into ranges for Parquet's statistics, and how many ranges a scan takes.
+_CLUSTERS = {"bigint": "shiftright({}, 16)", "date": "unix_date({})"}
+_MAX_RANGES = 64
 
 
 class KeyedTable:
@@ -24,8 +29,9 @@ class KeyedTable:
     A frame read from the table shows the version of that moment, whatever is committed later.
 
     Args:
-        order: The expression whose greatest value wins. By default the newest write does.
+        order: The ``ORDER BY`` clause by which a key's first row wins. By default the newest write does.
         section: A key column whose values get folders of their own and can be read one by one.
+        small_bytes: The size up to which scanning everything is cheaper than working out what to skip.
     """
 
     def __init__(
@@ -34,18 +40,29 @@ class KeyedTable:
         path: str,
         layout: Columns,
         keys: Sequence[str],
-        order: str = "version",
+        order: str = "version DESC",
         section: str | None = None,
+        small_bytes: int = 0,
     ):
         self.layout, self.keys = layout, list(keys)
-        self._spark, self._order, self._section = spark, order, section
+        self._spark, self._order, self._section, self._small_bytes = spark, order, section, small_bytes
         self._stored_layout = {**layout, "deleted": "boolean", "version": "bigint"}
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
+        self._pinned: Commit | None = None
 
     @property
     def head(self) -> Commit:
-        return self._log.head()
+        return self._pinned or self._log.head()
+
+    def pinned(self) -> Self:
+        """The table as it is now, for several reads that have to agree while another job writes."""
+        view = copy(self)
+        view._pinned = self.head
+        return view
+
+    def is_small(self, section: str | None = None) -> bool:
+        return sum(self._sizes(self.head.parts, section).values()) <= self._small_bytes
 
     def read(self, section: str | None = None) -> DataFrame:
         """The live rows."""
@@ -53,7 +70,7 @@ class KeyedTable:
 
     def read_loaded(self) -> DataFrame:
         """The rows of the last ``replace``, without the merges since."""
-        return self._live(self._scan(self.head.notes.get("loaded", [])))
+        return self._live(self._scan(self.head.loaded))
 
     def read_changes(self, since: int) -> DataFrame:
         """The rows and tombstones, marked ``deleted``, that have won their key after version ``since``."""
@@ -62,55 +79,45 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, section: str | None = None) -> DataFrame:
         """The live rows that equal a row of ``wanted`` in all of its columns.
 
-        Other rows are dropped during the scan and never shuffled. The range of the first column is
+        Other rows are dropped during the scan and never shuffled. The first column's values are
         pushed down to the files, so put the one first that follows time most closely.
         """
+        if not self.head.parts:
+            return empty(self._spark, self.layout)
         if set(wanted.columns) <= set(self.keys):
-            return self._live(self._winners_among(wanted, section))
+            return self._live(self._reduce(self._matching(wanted, section)))
         keys = self._matching(wanted, section).select(*self.keys)
-        return join_skewed(self.lookup(keys, section), wanted.distinct(), wanted.columns, "semi").select(*self.layout)
+        return self._among(self.lookup(keys, section), wanted)
 
     def keys_where(self, condition: str) -> DataFrame:
         """The keys of which any stored row, live or not, meets a condition that is pushed to the files."""
         return self._scan(self.head.parts).where(condition).select(*self.keys)
 
-    def keys_last_merged(self) -> DataFrame:
-        """The keys that the last merge may have changed."""
-        head = self.head
-        return self._scan(head.parts[-1:]).where(f"version = {head.version}").select(*self.keys)
-
-    def size(self, section: str | None = None) -> int:
-        """The bytes that a read would scan."""
-        return sum(map(self._folder.size, self._folders(self.head.parts, section)))
-
-    def has_applied(self, batch: BatchId) -> bool:
-        return batch.number <= self.head.batches.get(batch.stream, -1)
-
-    def merge(self, rows: DataFrame, batch: BatchId | None = None, **notes: object) -> None:
+    def merge(self, rows: DataFrame, batch: BatchId | None = None, **notes: int) -> None:
         """Upsert ``rows``, or delete those whose column ``deleted`` is true. A batch applies once."""
-        if batch and self.has_applied(batch):
-            return
         head = self.head
-        parts = [*head.parts, self._write(self._reduce(self._stamped(rows)), level=0)]
-        while len(parts) >= _PARTS_PER_LEVEL and parts[-_PARTS_PER_LEVEL]["level"] == parts[-1]["level"]:
+        if batch and batch.number <= head.batches.get(batch.stream, -1):
+            return
+        parts = [*head.parts, self._write(self._reduce(self._stamped(rows)))]
+        while len(parts) >= _PARTS_PER_LEVEL and parts[-_PARTS_PER_LEVEL].level == parts[-1].level:
             combined = self._winners(parts[-_PARTS_PER_LEVEL:])
-            parts[-_PARTS_PER_LEVEL:] = [self._write(combined, level=parts[-1]["level"] + 1)]
+            parts[-_PARTS_PER_LEVEL:] = [self._write(combined, level=parts[-1].level + 1)]
         batches = head.batches | ({batch.stream: batch.number} if batch else {})
         self._log.append(head, parts=parts, batches=batches, notes=head.notes | notes)
 
-    def revise(self, old: DataFrame, new: DataFrame, batch: BatchId | None = None, **notes: object) -> None:
+    def revise(self, old: DataFrame, new: DataFrame, batch: BatchId | None = None, **notes: int) -> None:
         """Upsert the ``new`` rows and delete those ``old`` ones whose keys are not among them."""
         self.merge(stack(extend(old, deleted="true"), extend(new, deleted="false")), batch, **notes)
 
-    def replace(self, rows: DataFrame, **notes: object) -> None:
+    def replace(self, rows: DataFrame, **notes: int) -> None:
         """Make ``rows``, which must have one row per key, the whole table."""
         head = self.head
-        parts = [self._write(self._stamped(rows), level=0)]
-        self._log.append(head, parts=parts, notes={**notes, "loaded": parts})
+        parts = [self._write(self._stamped(rows))]
+        self._log.append(head, parts=parts, loaded=parts, notes=notes)
 
     def net_effect(self, rows: DataFrame) -> DataFrame:
         """What merging ``rows`` would do: live rows before with ``weight`` -1, and after with 1."""
-        before = self._winners_among(rows.select(*self.keys))
+        before = self._reduce(self._matching(rows.select(*self.keys)))
         after = self._reduce(stack(before, self._stamped(rows)))
         return stack(extend(self._live(before), weight="-1"), extend(self._live(after), weight="1"))
 
@@ -120,56 +127,66 @@ class KeyedTable:
         added = summarize(stack(self.lookup(deltas.select(*self.keys)), deltas), *self.keys, **sums)
         return extend(added, deleted=f"{count} = 0")
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that the newest version does not use, for housekeeping while no writer runs."""
-        used = {part["folder"] for part in (*self.head.parts, *self.head.notes.get("loaded", []))}
-        return [self._folder / name for name in self._folder.names() if name.startswith("part-") and name not in used]
+    def _typed(self, names: Sequence[str]) -> dict[str, str]:
+        return {name: f"CAST(`{name}` AS {self.layout[name]})" for name in names}
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        given = {name: f"CAST(`{name}` AS {sql_type})" for name, sql_type in self.layout.items()}
         deleted = "deleted" if "deleted" in rows.columns else "false"
-        return shape(rows, self._stored_layout, **given, deleted=deleted, version=f"{self.head.version + 1}L")
+        return project(rows, **self._typed(list(self.layout)), deleted=deleted, version=f"{self.head.version + 1}L")
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, f"struct({self._order}, NOT deleted)")
+        return earliest(rows, self.keys, self._order, "deleted")
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return shape(rows.where("NOT deleted"), self.layout)
+        return rows.where("NOT deleted").drop("deleted", "version")
 
-    def _winners(self, parts: list[dict], section: str | None = None) -> DataFrame:
+    def _winners(self, parts: list[Part], section: str | None = None) -> DataFrame:
         rows = self._scan(parts, section)
-        return self._reduce(rows) if len(self._folders(parts, section)) > 1 else rows
-
-    def _winners_among(self, wanted: DataFrame, section: str | None = None) -> DataFrame:
-        return self._reduce(self._matching(wanted, section))
-
-    def _matching(self, wanted: DataFrame, section: str | None) -> DataFrame:
-        parts = self.head.parts
-        rows = self._scan(parts, section)
-        if not parts:
-            return rows
-        lead = wanted.columns[0]
-        low, high = wanted.selectExpr(f"CAST(min({lead}) AS string)", f"CAST(max({lead}) AS string)").first()
-        nearby = rows.where(rows[lead].between(low, high)) if self.layout[lead] in ("bigint", "date") else rows
-        return nearby.join(wanted.distinct(), wanted.columns, "semi")
-
-    def _folders(self, parts: list[dict], section: str | None) -> list[str]:
-        if section is None:
-            return [part["folder"] for part in parts]
-        return [f"{part['folder']}/section={section}" for part in parts if f"section={section}" in part["sections"]]
-
-    def _scan(self, parts: list[dict], section: str | None = None) -> DataFrame:
-        paths = [self._folder / name for name in self._folders(parts, section)]
+        return self._reduce(rows) if sum(bool(self._sizes([part], section)) for part in parts) > 1 else rows
+
+    def _matching(self, wanted: DataFrame, section: str | None = None) -> DataFrame:
+        rows, lead = self._scan(self.head.parts, section), wanted.columns[0]
+        if self.layout[lead] in _CLUSTERS and not self.is_small(section):
+            rows = rows.where(_covering(wanted, lead, self.layout[lead]))
+        return self._among(rows, wanted)
+
+    def _among(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        distinct = project(wanted, **self._typed(wanted.columns)).distinct()
+        return join_skewed(rows, distinct, wanted.columns, "semi").select(*rows.columns)
+
+    def _sizes(self, parts: list[Part], section: str | None) -> dict[str, int]:
+        """The paths that hold a section, or the whole table, with their bytes."""
+        return {
+            self._folder / f"{part.folder}/{name}": size
+            for part in parts
+            for name, size in part.sizes.items()
+            if section is None or name == f"section={section}"
+        }
+
+    def _scan(self, parts: list[Part], section: str | None = None) -> DataFrame:
+        paths = self._sizes(parts, section)
         if not paths:
             return empty(self._spark, self._stored_layout)
         return self._spark.read.schema(ddl(self._stored_layout)).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, level: int) -> dict:
-        name = unique_name(f"part-{self.head.version + 1:08d}")
+    def _write(self, rows: DataFrame, level: int = 0) -> Part:
+        name = self._log.new_folder()
         if self._section is None:
             rows.sortWithinPartitions(*self.keys).write.parquet(self._folder / name)
-            return {"folder": name, "level": level}
+            return Part(name, {"": self._folder.size(name)}, level)
         ordered = extend(rows, section=self._section).sortWithinPartitions("section", *self.keys)
         ordered.write.partitionBy("section").parquet(self._folder / name)
-        sections = [entry for entry in self._folder.names(name) if entry.startswith("section=")]
-        return {"folder": name, "level": level, "sections": sections}
+        return Part(name, self._folder.partition_sizes(name), level)
+
+
+def _covering(wanted: DataFrame, column: str, sql_type: str) -> str:
+    """A condition that all wanted values of ``column`` meet and that Parquet can skip data by.
+
+    It names a range per cluster of values, so that one late key does not drag in everything since.
+    """
+    ends = {"low": f"string(min({column}))", "high": f"string(max({column}))"}
+    ranges = summarize(wanted, _CLUSTERS[sql_type].format(column), **ends).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = [summarize(wanted, **ends).first()]
+    terms = [f"{column} >= '{each.low}' AND {column} <= '{each.high}'" for each in ranges if each.low is not None]
+    return " OR ".join(terms) or "false"

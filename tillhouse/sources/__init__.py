@@ -1,5 +1,5 @@
 """Readers and parsers for the warehouse's inputs.
 
 Parsers work on batch and streaming frames alike and keep every row. Rows that cannot be used get a
-``reason``, which is null for the others.
+``reason`` and keep their text in ``raw``. Both are null for the others.
 """

@@ -78,7 +78,8 @@ def _with_parts(messages: DataFrame, header_count: int) -> DataFrame:
 def parse_lines(messages: DataFrame) -> DataFrame:
     """``split_lines`` with the logged instant as ``second``, and a ``reason`` unless it is a hit."""
     timed = compute_once(split_lines(messages), second=parse_log_time("logged"))
-    return extend(timed, reason="CASE WHEN NOT well_formed THEN 'format' WHEN second IS NULL THEN 'time' END")
+    reason = "CASE WHEN NOT well_formed THEN 'format' WHEN second IS NULL THEN 'time' END"
+    return extend(timed, reason=reason, raw="IF(second IS NULL, log_line, NULL)")
 
 
 def hits(messages: DataFrame) -> DataFrame:

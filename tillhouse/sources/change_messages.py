@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.protobuf.functions import from_protobuf
@@ -89,9 +89,11 @@ def _has_connector(spark: SparkSession) -> bool:
 def _decode_in_python(descriptors: bytes, encoding: BinaryEncoding) -> Column:
     message_name, seq, table = encoding.message, encoding.seq, encoding.table
     event, columns = encoding.event, encoding.columns
+    text = pa.string()
+    record_type = pa.struct({"seq": pa.int64(), "src_table": text, "event_type": text, "cols": pa.map_(text, text)})
 
-    @F.pandas_udf(_DECODED)
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(_DECODED)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
         from google.protobuf.message import DecodeError
 
@@ -105,9 +107,10 @@ def _decode_in_python(descriptors: bytes, encoding: BinaryEncoding) -> Column:
                 sent = {field.name: value for field, value in message_type.FromString(body or b"").ListFields()}
             except DecodeError:
                 sent = {}
-            return sent.get(seq), sent.get(table), sent.get(event), dict(sent.get(columns, {}))
+            cells = sent.get(columns, {})
+            return sent.get(seq), sent.get(table), sent.get(event), [(name, cells[name]) for name in cells]
 
         for bodies in batches:
-            yield pd.DataFrame(map(record, bodies), columns=["seq", "src_table", "event_type", "cols"], dtype=object)
+            yield pa.array([record(body) for body in bodies.to_pylist()], record_type)
 
     return decode("body")

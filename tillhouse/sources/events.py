@@ -51,4 +51,5 @@ def _parse(messages: DataFrame, names: Sequence[str], typed: dict[str, str], unu
     texts = {name: f"json.{name}" for name in names if name not in typed}
     parsed = compute_once(with_json_fields(messages, "body", names), **typed)
     reason = f"CASE WHEN json IS NULL THEN 'json' WHEN {unusable} THEN 'number' END"
-    return project(parsed, *messages.columns, *typed, **texts, reason=reason)
+    raw = f"IF(json IS NULL OR {unusable}, body, NULL)"
+    return project(parsed, "msg_id", "received_at", *typed, **texts, reason=reason, raw=raw)

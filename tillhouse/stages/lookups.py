@@ -8,7 +8,7 @@ from tillhouse.functions.places import city_of, ipv4_number, province_of
 from tillhouse.model import GOODS, GOODS_CATS, LINES, ORG, SHOP_CATS, SHOPS
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.plans.carts import CART_DIMENSIONS, GOODS_DETAILS, with_goods_details
-from tillhouse.plans.goods import shop_category_columns, with_shop_categories
+from tillhouse.plans.goods import CATEGORY_REFERENCE, SHOP_REFERENCE, shop_category_columns, with_shop_categories
 from tillhouse.plans.lookups import CATEGORY_HOPS, SHOP_HOPS, hop_columns, with_category_path, with_shop_path
 from tillhouse.plans.order_lines import GOODS_REFERENCE
 from tillhouse.plans.shop_data import ShopData
@@ -21,7 +21,6 @@ _GOODS_ROW = {
     "goodsCatId": "goods.goodsCatId",
     "shopPrice": "goods.shopPrice",
 }
-_SHOP_REFERENCE = plain_id("cols['shopId']")
 
 
 def lookup_goods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +41,21 @@ def lookup_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current shop that each goods record names."""
     shop = ShopData(spark, data_dir)
     lookup = shop.lookup(SHOPS)
-    found = lookup(route(shop.log(), [GOODS]), SHOPS, _SHOP_REFERENCE, "shop")
+    found = lookup(route(shop.log(), [GOODS]), SHOPS, SHOP_REFERENCE, "shop")
     return project(found, "seq", **hop_columns({"shop": "shop"}), shopCompany="shop.shopCompany", areaId="shop.areaId")
 
 
 def lookup_category_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three current category levels of each goods record."""
     shop = ShopData(spark, data_dir)
-    found = with_category_path(route(shop.log(), [GOODS]), shop.lookup(GOODS_CATS), plain_id("cols['goodsCatId']"))
+    found = with_category_path(route(shop.log(), [GOODS]), shop.lookup(GOODS_CATS), CATEGORY_REFERENCE)
     return project(found, "seq", **hop_columns(CATEGORY_HOPS))
 
 
 def lookup_org_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current shop, city and region of each goods record."""
     shop = ShopData(spark, data_dir)
-    found = with_shop_path(route(shop.log(), [GOODS]), shop.lookup(SHOPS, ORG), _SHOP_REFERENCE)
+    found = with_shop_path(route(shop.log(), [GOODS]), shop.lookup(SHOPS, ORG), SHOP_REFERENCE)
     return project(found, "seq", **hop_columns(SHOP_HOPS))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend
 from tillhouse.model import columns
+from tillhouse.operators.keyed import first_sightings
 from tillhouse.plans.screening import REJECT, screened_messages
 from tillhouse.sources.events import parse_carts
 from tillhouse.streaming.job import DetailJob
@@ -18,13 +19,14 @@ class CartDedupJob(DetailJob):
 
     name = "cart_adds_once"
     layout = columns("goodsId string, userId string, count int, guid string, addTime bigint, ip string")
+    output_mode = "update"
     uses_state_store = True
 
     def stream(self) -> DataFrame:
-        screened = screened_messages(parse_carts(self.warehouse.topic("cart_events")), self.layout, "body")
+        screened = screened_messages(parse_carts(self.warehouse.topic("cart_events")), self.layout)
         # Rejects keep their position and so all pass; adds are told apart by their content alone.
         keyed = extend(screened.drop("record"), position="IF(reason IS NULL, NULL, position)")
-        return extend(keyed.dropDuplicates(), record=f"CAST(NULL AS {REJECT['record']})")
+        return extend(first_sightings(keyed), record=f"CAST(NULL AS {REJECT['record']})")
 
     def adds(self) -> DataFrame:
         """The published adds, with their time as the timestamp ``added_at``."""

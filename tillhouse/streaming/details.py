@@ -10,6 +10,8 @@ from tillhouse.model import (
     GOODS,
     LINES,
     ORDERS,
+    SHOP_CATS,
+    SHOPS,
     WIDE_CART,
     WIDE_CLICK,
     WIDE_COMMENT,
@@ -20,7 +22,8 @@ from tillhouse.model import (
 from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
 from tillhouse.plans.clicks import screen_clicks
 from tillhouse.plans.comments import screen_comments
-from tillhouse.plans.goods import GOODS_DIMENSIONS, screen_goods
+from tillhouse.plans.goods import GOODS_DIMENSIONS, SHELF_REFERENCES, SHOP_REFERENCE, screen_goods
+from tillhouse.plans.lookups import Lookup
 from tillhouse.plans.order_lines import GOODS_REFERENCE, line_dimensions, screen_lines
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted, screened_messages
@@ -60,12 +63,16 @@ class OrderLineJob(DetailJob):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
             self._history.record(rows, batch)
-            lookup = self._history.lookup(goods=project(route(rows, [LINES]), dim_key=GOODS_REFERENCE))
+            lookup = self._lookup_for(route(rows, [LINES]))
             with cached(screen_lines(rows, lookup)) as screened:
                 self.publish(screened, batch, "event_type = 'insert'")
                 changes = extend(accepted(screened), deleted="event_type = 'delete'", revision="0")
                 self.warehouse.lines.merge(changes, batch)
 
+    def _lookup_for(self, lines: DataFrame) -> Lookup:
+        goods = self._history.changes(GOODS, lines, GOODS_REFERENCE)
+        return self._history.lookup(goods=goods, shops=self._history.changes(SHOPS, goods, "shopId"))
+
 
 class GoodsJob(DetailJob):
     """Publishes every goods change, deletes included."""
@@ -83,7 +90,13 @@ class GoodsJob(DetailJob):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
             self._history.record(rows, batch)
-            self.publish(screen_goods(rows, self._history.lookup(), self.settings.legacy), batch)
+            self.publish(screen_goods(rows, self._lookup_for(route(rows, [GOODS])), self.settings.legacy), batch)
+
+    def _lookup_for(self, goods: DataFrame) -> Lookup:
+        return self._history.lookup(
+            shops=self._history.changes(SHOPS, goods, SHOP_REFERENCE),
+            shop_cats=self._history.changes(SHOP_CATS, goods, *SHELF_REFERENCES.values()),
+        )
 
 
 class CartJob(DetailJob):
@@ -151,7 +164,7 @@ class DecodeJob(DetailJob):
     layout = {"msg_id": "bigint", **CHANGE_RECORD}
 
     def stream(self) -> DataFrame:
-        return screened_messages(self.warehouse.decoded_change_messages(), self.layout, "raw")
+        return screened_messages(self.warehouse.decoded_change_messages(), self.layout)
 
     def outcomes(self) -> DataFrame:
         """One row per message: whether it could be decoded and, if so, to what."""

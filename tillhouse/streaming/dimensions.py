@@ -36,7 +36,7 @@ class DimensionSync(Job):
         table = self.warehouse.dimensions
         with cached(rows):
             screened = screen_dimension_changes(rows.drop("reason", "raw"), "msg_id")
-            undecodable = screened_messages(rows.where("reason IS NOT NULL"), [], "raw")
+            undecodable = screened_messages(rows.where("reason IS NOT NULL"))
             self.set_aside(stack(screened, undecodable), batch)
             # The snapshot already reflects the log up to its own position, deletes included.
             table.merge(accepted(screened).where(f"seq > {table.head.notes['position']}"), batch)

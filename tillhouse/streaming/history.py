@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend, stack
 from tillhouse.functions.text import literals
-from tillhouse.model import DIMENSION_KEY, DIMENSION_ROW, GOODS, Dimension, columns
+from tillhouse.model import DIMENSION_KEY, DIMENSION_ROW, Dimension, columns
 from tillhouse.operators.ordered import position_stretch
 from tillhouse.plans.dimensions import dimension_changes
 from tillhouse.plans.lookups import DimensionHistory, Lookup
 from tillhouse.sinks.commits import BatchId
-from tillhouse.sinks.scratch import materialize
 from tillhouse.streaming.warehouse import Warehouse
 
 _LAYOUT = DIMENSION_ROW | columns("seq bigint, removed boolean")
@@ -36,14 +35,14 @@ class StoredHistory:
             changes = stack(self._snapshots(), changes)
         self._table.merge(changes.withColumnRenamed("deleted", "removed"), batch)
 
-    def lookup(self, goods: DataFrame | None = None) -> Lookup:
-        """A lookup as of each fact's ``seq``. A large catalogue is narrowed to the keys in ``goods``."""
-        if self._table.size(GOODS.name) > self._warehouse.settings.narrow_above_bytes:
-            others = (self._table.read(dimension.name) for dimension in self._dimensions if dimension is not GOODS)
-            stored = stack(materialize(self._table.lookup(goods, GOODS.name)), *others)
-        else:
-            stored = self._table.read()
-        changes = stored.withColumnRenamed("removed", "deleted")
+    def changes(self, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
+        """The stored changes of a dimension that are needed to resolve ``references`` in ``facts``."""
+        return self._warehouse.needed_rows(self._table, dimension, facts, *references)
+
+    def lookup(self, **chosen: DataFrame) -> Lookup:
+        """A lookup as of each fact's ``seq``, in the ``chosen`` changes of some dimensions and all of the others."""
+        others = (self._table.read(dimension.name) for dimension in self._dimensions if dimension.name not in chosen)
+        changes = stack(*chosen.values(), *others).withColumnRenamed("removed", "deleted")
         return DimensionHistory.of(changes, self._dimensions, position_stretch(changes)).at("seq")
 
     def _snapshots(self) -> DataFrame:

@@ -21,6 +21,9 @@ _log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.05
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For a stream's own copy of the session. A batch fans out to a few folders, which is not worth a
+# sort, and is cached for a few seconds, which is not worth compression.
+_BATCH_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": 8, "spark.sql.inMemoryColumnarStorage.compressed": False}
 
 
 class Job(ABC):
@@ -80,6 +83,8 @@ class Job(ABC):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         spark = self.warehouse.spark
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        for setting, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(setting, value)
         with scratch_scope(spark):
             self.process(rows, BatchId(stream_id, number))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import extend, project, shape, stack, summarize
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.times import MINUTE, day_of, hour_of
-from tillhouse.model import CANCELLED, CHANGE_RECORD, LINES, ORDERS, UNPAID, columns
+from tillhouse.model import CANCELLED, LINES, ORDERS, UNPAID, columns
 from tillhouse.operators.keyed import earliest, join_skewed
 from tillhouse.plans.facts import typed_changes
 from tillhouse.plans.orders import screen_orders
@@ -21,7 +21,7 @@ from tillhouse.sources.changes import CHANGE_EVENTS
 from tillhouse.streaming.job import Job, cached
 from tillhouse.streaming.warehouse import Warehouse
 
-_FIRST_WINS = "~seq"
+_FIRST_WINS, _LAST_WINS = "seq", "seq DESC"
 
 
 class CurrentOrdersJob(Job):
@@ -31,7 +31,7 @@ class CurrentOrdersJob(Job):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, {**ORDERS.fields, "seq": "bigint"}, ["orderId"], order="seq")
+        self.table = warehouse.table(self.name, {**ORDERS.fields, "seq": "bigint"}, ["orderId"], order=_LAST_WINS)
 
     def stream(self) -> DataFrame:
         return screen_orders(self.warehouse.change_records(ORDERS), CHANGE_EVENTS)
@@ -60,18 +60,20 @@ class OrderTimeoutJob(Job):
         self._events = self.state("events", event, ["orderId", "seq"])
 
     def stream(self) -> DataFrame:
-        return shape(self.warehouse.change_stream(), CHANGE_RECORD, cols=f"IF(src_table = '{ORDERS.name}', cols, NULL)")
+        ticks = project(self.warehouse.change_stream().where("reason IS NULL"), committed="unix_seconds(commit_time)")
+        return stack(self._placings_and_closings(self.warehouse.change_records(ORDERS)), ticks)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         allowed = self.settings.payment_minutes * MINUTE
         with cached(rows):
-            self._events.merge(self._placings_and_closings(rows), batch)
+            new = rows.where("orderId IS NOT NULL")
             since = self.table.head.notes.get("clock", 0)
-            clock = max(since, rows.selectExpr("coalesce(max(unix_seconds(commit_time)), 0)").first()[0])
+            clock = max(since, rows.selectExpr("coalesce(max(committed), 0)").first()[0])
             due = self._events.keys_where(f"committed >= {since - allowed} AND committed < {clock - allowed}")
-            touched = stack(due, self._events.keys_last_merged()).select("orderId")
-            timed_out = self._timed_out(self._events.lookup(touched), allowed, clock)
+            touched = stack(due, new).select("orderId")
+            timed_out = self._timed_out(stack(self._events.lookup(touched), new), allowed, clock)
             self.table.revise(self.table.lookup(touched), timed_out, batch, clock=clock)
+            self._events.merge(new, batch)
 
     @staticmethod
     def _placings_and_closings(records: DataFrame) -> DataFrame:
@@ -117,22 +119,23 @@ class LineOrderJoinJob(Job):
         self._orders = self.state("orders", order, ["orderId"], order=_FIRST_WINS)
 
     def stream(self) -> DataFrame:
-        return self.warehouse.change_records(ORDERS, LINES).where("event_type = 'insert'")
+        inserts = self.warehouse.change_records(ORDERS, LINES).where("event_type = 'insert'")
+        lines = typed_changes(inserts, LINES, "orderId", "goodsId", "amount", "commit_time")
+        orders = typed_changes(inserts, ORDERS, "committed", *self._header)
+        return stack(lines.withColumnRenamed("commit_time", "line_time"), orders)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
-            self._orders.merge(typed_changes(rows, ORDERS, "committed", *self._header), batch)
-            new = typed_changes(rows, LINES, "orderId", "goodsId", "amount", "commit_time")
-            known = stack(
-                extend(new, line_time="commit_time"),
-                self.table.lookup(new.select("ogId")),
-                self.table.lookup(self._orders.keys_last_merged()),
-            )
-            lines = materialize(earliest(known.select("seq", *self._line), ["ogId"], "seq"))
-            orders = self._orders.lookup(lines.select("orderId")).drop("seq")
-            in_time = f"abs(committed - unix_seconds(line_time)) <= {self.settings.order_wait_minutes * MINUTE}"
-            joined = extend(join_skewed(lines, orders, ["orderId"], "left"), matched=f"coalesce({in_time}, false)")
-            self.table.merge(extend(joined, **{name: f"IF(matched, {name}, NULL)" for name in self._header}), batch)
+            new_orders, new_lines = rows.where("ogId IS NULL"), rows.where("ogId IS NOT NULL")
+            self._orders.merge(new_orders, batch)
+            stored = (self.table.lookup(new_lines.select("ogId")), self.table.lookup(new_orders.select("orderId")))
+            lines = materialize(earliest(stack(new_lines, *stored).select("seq", *self._line), ["ogId"], "seq"))
+            self.table.merge(self._joined(lines, self._orders.lookup(lines.select("orderId"))), batch)
+
+    def _joined(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        in_time = f"abs(committed - unix_seconds(line_time)) <= {self.settings.order_wait_minutes * MINUTE}"
+        joined = extend(join_skewed(lines, orders.drop("seq"), ["orderId"], "left"), matched=f"({in_time}) IS TRUE")
+        return extend(joined, **{name: f"IF(matched, {name}, NULL)" for name in self._header})
 
 
 class OrderDashboardJob(Job):
@@ -212,7 +215,7 @@ class NetSalesJob(Job):
         totals = columns(f"goodsId bigint, lines bigint, units bigint, amount {MONEY}")
         self.table = warehouse.table(self.name, totals, ["goodsId"])
         line = columns(f"ogId bigint, seq bigint, goodsId bigint, goodsNum bigint, amount {MONEY}")
-        self._lines = self.state("lines", line, ["ogId"], order="seq")
+        self._lines = self.state("lines", line, ["ogId"], order=_LAST_WINS)
 
     def stream(self) -> DataFrame:
         changes = typed_changes(self.warehouse.change_records(LINES), LINES, "goodsId", "goodsNum", "amount")

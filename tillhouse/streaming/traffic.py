@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import extend, project, stack, summarize
 from tillhouse.functions.times import HOUR, MINUTE, day_of
 from tillhouse.model import columns
-from tillhouse.operators.keyed import top
+from tillhouse.operators.keyed import first_sightings, top
 from tillhouse.plans.sessions import IDLE_SECONDS, fragments, with_session
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.scratch import materialize, materialize_measured
@@ -108,19 +108,21 @@ class TrendingGoodsJob(Job):
 
     def stream(self) -> DataFrame:
         views = goods_views(self.warehouse.topic("access_log"))
-        viewers = project(views, "goodsId", "visitor", view_day=day_of("second")).dropDuplicates()
-        return summarize(viewers, "view_day", "goodsId", visitors="count(*)")
+        return first_sightings(project(views, "goodsId", "visitor", view_day=day_of("second")))
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self._audiences.merge(rows, batch)
-        changed = self._audiences.keys_last_merged()
-        days = materialize(project(changed, view_day="explode(array(view_day, view_day + 1))").distinct())
-        audiences = self._audiences.lookup(project(days, view_day="explode(array(view_day - 1, view_day))"))
-        day_before = project(audiences, "goodsId", view_day="view_day + 1", previous_visitors="visitors")
-        compared = audiences.join(days, "view_day", "semi").join(day_before, ["view_day", "goodsId"], "left")
-        grown = extend(compared.fillna(0), growth="visitors - previous_visitors").where("growth > 0")
-        ranking = top(grown, ["view_day"], "growth DESC, goodsId", self.places, "trend_rank")
-        self.table.revise(self.table.lookup(days), ranking, batch)
+        gained = materialize(summarize(rows, *self._audiences.keys, visitors="count(*)"))
+        days = project(gained, view_day="explode(array(view_day, view_day + 1))").distinct()
+        stored = self._audiences.lookup(project(days, view_day="explode(array(view_day - 1, view_day))"))
+        audiences = summarize(stack(stored, gained), *self._audiences.keys, visitors="sum(visitors)")
+        self.table.revise(self.table.lookup(days), self._ranking(audiences).join(days, "view_day", "semi"), batch)
+        self._audiences.merge(self._audiences.plus(gained, "visitors"), batch)
+
+    def _ranking(self, audiences: DataFrame) -> DataFrame:
+        day_before = "OVER (PARTITION BY goodsId ORDER BY view_day RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+        compared = extend(audiences, previous_visitors=f"coalesce(sum(visitors) {day_before}, 0)")
+        grown = extend(compared, growth="visitors - previous_visitors").where("growth > 0")
+        return top(grown, ["view_day"], "growth DESC, goodsId", self.places, "trend_rank")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.model import (
     DIMENSION_ROW,
     DIMENSIONS,
     GOODS,
+    SHOPS,
     WIDE_LINE,
     Columns,
     Dimension,
@@ -27,7 +28,7 @@ from tillhouse.settings import Settings
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.json_output import JsonOutput, publish
 from tillhouse.sinks.keyed_table import KeyedTable
-from tillhouse.sinks.scratch import scratch_path
+from tillhouse.sinks.scratch import materialize, scratch_path
 from tillhouse.sources.change_messages import decode_binary, decode_json
 from tillhouse.sources.changes import route, with_standard_names
 from tillhouse.sources.tables import LAYOUTS, read_input
@@ -82,7 +83,8 @@ class Warehouse:
         return stack(*map(load, dimensions))
 
     def table(self, name: str, layout: Columns, keys: Sequence[str], **options: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), layout, keys, **options)
+        small = self.settings.narrow_above_bytes
+        return KeyedTable(self.spark, self.path(name), layout, keys, small_bytes=small, **options)
 
     def output(self, name: str, layout: Columns) -> JsonOutput:
         return JsonOutput(self.spark, self.path(name), layout, self.settings.forward.get(name))
@@ -100,14 +102,14 @@ class Warehouse:
         At equal positions a record of the decoded log beats a message, and an earlier message a later.
         """
         layout = DIMENSION_ROW | columns("seq bigint, msg_id bigint")
-        order = "seq, msg_id IS NULL, ~msg_id"
+        order = "seq DESC, msg_id NULLS FIRST"
         return self.table("dimensions", layout, list(DIMENSION_KEY), order=order, section="dim_name")
 
     @cached_property
     def lines(self) -> KeyedTable:
         """The current wide order lines. A restatement raises ``revision`` and so outlasts redeliveries."""
         layout = WIDE_LINE | columns("seq bigint, revision int")
-        return self.table("order_detail_current", layout, ["ogId"], order="seq, revision")
+        return self.table("order_detail_current", layout, ["ogId"], order="seq DESC, revision DESC")
 
     def load_dimensions(self) -> None:
         """Replace the dimension tables by the source's snapshots."""
@@ -124,12 +126,20 @@ class Warehouse:
             self.load_dimensions()
 
     def newest_lookup(self, dimensions: Sequence[Dimension], facts: DataFrame, goods: str) -> Lookup:
-        """A lookup for ``facts`` in the stored dimensions as they are now.
-
-        A catalogue that is too large to broadcast is first narrowed to the ids that the expression
-        ``goods`` takes in ``facts``. A small batch then costs a scan of it instead of a shuffle.
+        """A lookup in the dimensions as they are now, for facts whose goods is the expression ``goods``."""
+        stored = self.dimensions.pinned()
+        tables = {GOODS.name: self.needed_rows(stored, GOODS, facts, goods)}
+        if SHOPS in dimensions:
+            tables[SHOPS.name] = self.needed_rows(stored, SHOPS, tables[GOODS.name], "shopId")
+        others = {each.name: stored.read(each.name) for each in dimensions if each.name not in tables}
+        return lookup_in(tables | others)
+
+    def needed_rows(self, table: KeyedTable, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
+        """A dimension's rows in ``table``: all if they are few, else those that ``references`` name in ``facts``.
+
+        A small batch then costs a scan of a large dimension instead of a shuffle.
         """
-        tables = {dimension.name: self.dimensions.read(dimension.name) for dimension in dimensions}
-        if self.dimensions.size(GOODS.name) > self.settings.narrow_above_bytes:
-            tables[GOODS.name] = self.dimensions.lookup(project(facts, dim_key=goods), GOODS.name)
-        return lookup_in(tables)
+        if table.is_small(dimension.name):
+            return table.read(dimension.name)
+        keys = project(facts, dim_key=f"explode(array({', '.join(references)}))")
+        return materialize(table.lookup(materialize(keys.distinct()), dimension.name))
