@@ -6,9 +6,11 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
+from tillhouse.frames import summarize
+from tillhouse.maintenance.order_lines import replay_rejects, restate
 from tillhouse.settings import Settings
 from tillhouse.streaming import app
 from tillhouse.streaming.warehouse import Warehouse
@@ -34,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     command("bootstrap", _bootstrap)
     command("run", _run).add_argument("--once", action="store_true", help="stop at the present end of the inputs")
     command("status", _status)
+    command("replay", _replay)
+    command("restate", _restate)
+    command("obsolete", _obsolete)
     command("list", _list, takes_settings=False)
     query = command("query", _query, takes_settings=False)
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="a name from the command 'list'")
@@ -55,8 +60,26 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _status(arguments: argparse.Namespace) -> None:
     """Count the rows of the stored outputs."""
-    for name, count in app.row_counts(_warehouse(arguments)).collect():
-        print(f"{name:24}{count:>16,}")
+    _print_counts(app.row_counts(_warehouse(arguments)))
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    """Publish the quarantined order lines that the stored dimensions can widen by now."""
+    warehouse = _warehouse(arguments)
+    outcomes = replay_rejects(warehouse, warehouse.whole_lookup())
+    _print_counts(summarize(outcomes, "IF(recovered, 'recovered', 'still rejected')", lines="count(*)"))
+
+
+def _restate(arguments: argparse.Namespace) -> None:
+    """Widen the stored order lines again with the stored dimensions, and count the changed values."""
+    warehouse = _warehouse(arguments)
+    _print_counts(summarize(restate(warehouse.lines, warehouse.whole_lookup()), "field", values="count(*)"))
+
+
+def _obsolete(arguments: argparse.Namespace) -> None:
+    """List the folders that can be deleted once the reads now running have ended."""
+    for folder in _warehouse(arguments).obsolete_folders():
+        print(folder)
 
 
 def _list(_arguments: argparse.Namespace) -> None:
@@ -76,6 +99,11 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _print_counts(counts: DataFrame) -> None:
+    for name, count in sorted(counts.collect()):
+        print(f"{name:24}{count:>16,}")
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """``key=value``, where the value is JSON if it can be read as such and otherwise text."""
     key, separator, value = text.partition("=")

@@ -1,8 +1,11 @@
 """The record of which folders make up a table."""
 
 import json
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.sql import SparkSession
+
 from tillhouse.sinks.folder import Folder, unique_name
 
 _COMMITS = "_commits"
@@ -93,5 +96,12 @@ class CommitLog:
         return [self._folder / name for name in older if name not in used]
 
 
+def commit_logs(spark: SparkSession, patterns: Iterable[str]) -> Iterator[CommitLog]:
+    """The logs of the tables whose paths match any of the glob ``patterns``."""
+    for pattern in patterns:
+        for path in Folder(spark, pattern).glob(_COMMITS):
+            yield CommitLog(Folder(spark, path.removesuffix(_COMMITS)))
+
+
 def _file_name(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"

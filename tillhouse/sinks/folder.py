@@ -25,6 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self / name)))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths that match ``pattern`` within this folder."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._hadoop_path(self / pattern)) or ()]
+
     def size(self, name: str) -> int:
         """The bytes stored under ``name``."""
         return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()

@@ -25,7 +25,7 @@ from tillhouse.plans.dimensions import snapshot_rows
 from tillhouse.plans.lookups import Lookup, lookup_in, place_index
 from tillhouse.plans.screening import REJECT
 from tillhouse.settings import Settings
-from tillhouse.sinks.commits import BatchId
+from tillhouse.sinks.commits import BatchId, commit_logs
 from tillhouse.sinks.json_output import JsonOutput, publish
 from tillhouse.sinks.keyed_table import KeyedTable
 from tillhouse.sinks.scratch import materialize, scratch_path
@@ -95,6 +95,11 @@ class Warehouse:
     def publish(self, rows: DataFrame, routes: dict[str, JsonOutput], batch: BatchId) -> None:
         publish(rows, routes, batch, self.path("staging"))
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the newest version of no table uses."""
+        places = [*(self.settings.root + "/*" * depth for depth in (1, 2, 3)), *self.settings.outputs.values()]
+        return sorted({folder for log in commit_logs(self.spark, places) for folder in log.obsolete_folders()})
+
     @cached_property
     def dimensions(self) -> KeyedTable:
         """The five dimension tables, a section each. They commit together, so they always agree.
@@ -125,6 +130,11 @@ class Warehouse:
         if not self.dimensions.head.version:
             self.load_dimensions()
 
+    def whole_lookup(self) -> Lookup:
+        """A lookup in all rows of the dimensions as they are now."""
+        stored = self.dimensions.pinned()
+        return lookup_in({dimension.name: stored.read(dimension.name) for dimension in DIMENSIONS})
+
     def newest_lookup(self, dimensions: Sequence[Dimension], facts: DataFrame, goods: str) -> Lookup:
         """A lookup in the dimensions as they are now, for facts whose goods is the expression ``goods``."""
         stored = self.dimensions.pinned()
