@@ -9,7 +9,7 @@ import random
 from decimal import Decimal
 
 from tests.shop import Shop, log_line, time_text
-from tillhouse.model import DIMENSIONS
+from tillhouse.schemas import DIMENSIONS
 
 _DAY = 24 * 60
 _NAMES = ["甲", "乙 ", "", None, 'say "hi"\n\\', "😀/é"]
@@ -31,6 +31,7 @@ _URLS = [
     "*",
     "/two words",
 ]
+_MEDIA = ["[]", '["a.jpg"]', '[1,"b.MP4"]', ["c.mp4"], '["d.mp4"', '["e.mp4"]]', None]
 _REFERERS = ["-", "", "https://www.mall.example/", "HTTP://Seek.test?q", "app://a@b.test:80/", "https://", 'x\\" \\"y']
 
 
@@ -59,7 +60,8 @@ class _Generator:
         return self.shop
 
     def minute(self) -> int:
-        return self.pick([0, 1, 3, 4, 6, 7, 8, 10, 22]) * _DAY + self.pick([0, 120, 420]) + 5 * self.random.randrange(10)
+        day = self.pick([0, 1, 3, 4, 6, 7, 8, 10, 22])
+        return day * _DAY + self.pick([0, 120, 420]) + 5 * self.random.randrange(10)
 
     def number(self, *values: object) -> object:
         """Usually one of ``values``, sometimes with a leading zero, and sometimes no number at all."""
@@ -132,8 +134,8 @@ class _Generator:
         key = self.pick([1] * 10 + [2, 3, 4]) if table == "shops" else self.pick([2, 3, 4, 6, 13])
         fields = {name: self.pick(_NAMES) for name in ("shopName", "shopCompany", "orgName", "catName", "catSort")}
         fields |= dict.fromkeys(("shopId", "orgId", "catId"), self.number(key))
-        fields |= {"areaId": self.number(2, 3, 5, 12, 99), "parentId": self.number(key - 1, key - 1, 10, 0), "orgLevel": 2}
-        self.shop.change(table, self.pick(["update"] * 20 + _EVENTS), minute, **fields)
+        fields |= {"areaId": self.number(2, 3, 5, 12, 99), "parentId": self.number(key - 1, key - 1, 10, 0)}
+        self.shop.change(table, self.pick(["update"] * 20 + _EVENTS), minute, **fields, orgLevel=2)
 
     def large_baskets(self) -> None:
         for order_id, goods in ((901, range(1, 90)), (902, range(3, 160, 2)), (903, [*range(1, 5), *range(100, 170)])):
@@ -151,9 +153,11 @@ class _Generator:
     def backlog(self) -> None:
         for seq, table, event, cols, _ in self.random.sample(self.shop.tables["change_log"], 90):
             position = self.pick([seq, str(seq), self.shop.seq + self.random.randrange(1, 9)])
-            self.shop.message("change_backlog", {"seq": position, "tableName": table, "eventType": event, "columns": cols})
+            envelope = {"seq": position, "tableName": table, "eventType": event, "columns": cols}
+            self.shop.message("change_backlog", envelope)
         head = '{"seq":99999,"tableName":"users","eventType":"update"'
-        for rest in ("", ',"columns":[]}', ',"columns":"{}"}', "} x", ',"columns":{"b":1.5,"a":[1,"x"],"b":2.5,"c":{"d":1.5}}}'):
+        untidy = ',"columns":{"b":1.5,"a":[1,"x"],"b":2.5,"c":{"d":1.5}}}'
+        for rest in ("", ',"columns":[]}', ',"columns":"{}"}', "} x", untidy):
             self.shop.message("change_backlog", head + rest)
         for body in (None, "", "[]", '{"seq":1.5,"tableName":"a","eventType":"b"}', '{"seq":1,"tableName":"a"}'):
             self.shop.message("change_backlog", body)
@@ -163,7 +167,8 @@ class _Generator:
             for row in self.shop.tables[dimension.snapshot_name]:
                 text = json.dumps(dict(zip(dimension.fields, row, strict=False)), default=self.pick([float, str]))
                 key = self.pick([str(row[0])] * 9 + [f"0{row[0]}"])
-                self.shop.tables["dim_cache"].append((dimension.name, key, self.pick([text] * 5 + [None, text[:-1], "{}"])))
+                doc = self.pick([text] * 5 + [None, text[:-1], "{}"])
+                self.shop.tables["dim_cache"].append((dimension.name, key, doc))
         self.shop.tables["dim_cache"].append(("users", "1", "{}"))
 
     def hits(self) -> None:
@@ -205,7 +210,7 @@ class _Generator:
                 goodsId=cols["goodsId"],
                 starScore=self.number(1, "2", 3, 4, 5, 5, 0, 6),
                 comments=self.pick([*_NAMES, "tab\tbell\u0007 unit\u001f"]),
-                assetsViedoJSON=self.pick(["[]", '["a.jpg"]', '[1,"b.MP4"]', ["c.mp4"], '["d.mp4"', '["e.mp4"]]', None]),
+                assetsViedoJSON=self.pick(_MEDIA),
             )
         for topic in ("cart_events", "comment_events"):
             bodies = [row[2] for row in self.random.sample(self.shop.tables[topic], 20)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import TABLES
-from tillhouse.model import ORDERS
+from tillhouse.schemas import ORDERS
 from tillhouse.sources.tables import LAYOUTS
 
 START = datetime(2024, 3, 4, tzinfo=UTC)

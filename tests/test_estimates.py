@@ -41,8 +41,8 @@ def test_daily_and_weekly_reach(spark, data_dir):
 def test_stored_summaries_answer_any_range_of_days(spark, sample_dir, tmp_path):
     approx_visitor_reach(spark, sample_dir, target=str(tmp_path / "summaries"))
     reach = reach_between(spark.read.parquet(str(tmp_path / "summaries")), "2024-02-10", "2024-03-01")
-    exact = "SELECT count(*), count(DISTINCT visitor) FROM hits WHERE instant::DATE BETWEEN '2024-02-10' AND '2024-03-01'"
-    [(hits, visitors)] = sql_rows(sample_dir, exact)
+    in_range = "FROM hits WHERE instant::DATE BETWEEN '2024-02-10' AND '2024-03-01'"
+    [(hits, visitors)] = sql_rows(sample_dir, f"SELECT count(*), count(DISTINCT visitor) {in_range}")
     overall = reach.where("province IS NULL").first()
     assert overall.hits == hits
     assert near(overall.visitors, visitors)
@@ -50,7 +50,8 @@ def test_stored_summaries_answer_any_range_of_days(spark, sample_dir, tmp_path):
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     values = defaultdict(list)
-    orders = "SELECT date_trunc('week', created)::DATE, orderSrc, realTotalMoney FROM placed_orders WHERE created NOTNULL"
+    orders = """SELECT date_trunc('week', created)::DATE, orderSrc, realTotalMoney
+                FROM placed_orders WHERE created NOTNULL"""
     for week, channel, money in sql_rows(data_dir, orders):
         values[week, channel].append(money)
     found = rows(approx_order_value_quantiles(spark, data_dir))

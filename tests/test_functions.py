@@ -5,14 +5,15 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import evaluate
-from tillhouse.functions import documents, numbers, places, times, urls
+from tillhouse.functions import json_text, numbers, places, times, urls
 from tillhouse.functions.text import literal, lower_ascii
 
 CASES = {
     "integer": (
         numbers.integer("text", "int"),
-        {"+7": 7, "007": 7, "-2147483648": -(2**31), "2147483648": None, " 3": None, "3\n": None, "1.0": None, "٣": None},
+        {"+7": 7, "007": 7, "-2147483648": -(2**31), "2147483648": None},
     ),
+    "no integer": (numbers.integer("text"), dict.fromkeys([" 3", "3\n", "1.0", "٣", "", "-"])),
     "decimal": (
         numbers.decimal("text"),
         {"-1.50": -1.5, "3": 3.0, "1.": None, ".5": None, "1e3": None, "NaN": None, "1,299.00": None, "": None},
@@ -83,7 +84,7 @@ CASES = {
         },
     ),
     "object": (
-        f"{documents.json_object('text', {'a': 'string'})}.a",
+        f"{json_text.json_object('text', {'a': 'string'})}.a",
         {
             ' {"a": 3} ': "3",
             '{"a":1,"a":2}': "2",
@@ -98,7 +99,7 @@ CASES = {
             '{"a":1,}': None,
         },
     ),
-    "list": (documents.json_list("text"), {'[1,"b"]': ["1", "b"], "[]": [], '["a"': None, '["a"]]': None, "{}": None}),
+    "list": (json_text.json_list("text"), {'[1,"b"]': ["1", "b"], "[]": [], '["a"': None, '["a"]]': None, "{}": None}),
     "lower case": (lower_ascii("text"), {"AÉz": "aÉz"}),
     "literal": (f"concat(text, {literal('''it's \\d''')})", {"": "it's \\d"}),
 }
@@ -115,7 +116,7 @@ def test_function(spark, name, ansi):
 
 def test_json_line_sorts_keys_and_leaves_out_nulls(spark):
     row = spark.sql("SELECT 1 AS b, '' AS a, CAST(NULL AS string) AS c, '中/\"' AS Z")
-    assert row.selectExpr(documents.json_line(row.columns)).first()[0] == '{"Z":"中/\\"","a":"","b":1}'
+    assert row.selectExpr(json_text.json_line(row.columns)).first()[0] == '{"Z":"中/\\"","a":"","b":1}'
 
 
 def test_moments_are_utc_unless_they_name_an_offset():

@@ -13,6 +13,7 @@ from tillhouse.maintenance.feeds import cdc_latest_per_key
 from tillhouse.maintenance.order_lines import replay_rejects, restate
 from tillhouse.plans.order_lines import line_dimensions
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import GOODS
 from tillhouse.settings import Endpoint
 from tillhouse.streaming.details import CommentJob, OrderJob, OrderLineJob, dwd_click_log, dwd_goods
 from tillhouse.streaming.dimensions import DimensionSync, dim_bootstrap, dim_sync
@@ -53,7 +54,8 @@ def test_lines_get_the_dimensions_of_their_own_position(spark, tmp_path):
     shop.change("order_goods", "delete", ogId=1)
 
     job = OrderLineJob(Warehouse.over(spark, shop.write(tmp_path))).catch_up()
-    assert rows(job.output.read().select("ogId", "goodsName", "goodsFirstCatName", "shopId", "cityName", "regionId")) == [
+    published = job.output.read().select("ogId", "goodsName", "goodsFirstCatName", "shopId", "cityName", "regionId")
+    assert rows(published) == [
         (1, "Kettle", "Home", 5, "City", 10),
         (2, None, "Home", 5, "City", 0),
         (3, None, "Home", 0, "", 0),
@@ -112,7 +114,7 @@ def test_a_following_job_takes_input_as_it_arrives_under_the_source_s_names(spar
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(feed.warehouse.dimensions.read("goods").select("dim_key")) == [(7,), (9,)]
+    assert rows(feed.warehouse.dimension(GOODS)) == [(7, "Kettle", 5, 3, 20.0), (9, None, 5, 3, 1.0)]
 
 
 def test_a_failing_job_is_retried_and_then_given_up(spark, tmp_path):
@@ -193,4 +195,5 @@ def test_the_compacted_log_keeps_whole_records(spark, tmp_path):
     shop.goods("insert", 7)
     shop.goods("update", "007", goodsName="Urn")
     cdc_latest_per_key(spark, shop.write(tmp_path), target)
-    assert rows(spark.read.parquet(target).selectExpr("src_table", "cols['goodsName']", "changes")) == [("goods", "Urn", 2)]
+    stored = spark.read.parquet(target).selectExpr("src_table", "cols['goodsName']", "changes")
+    assert rows(stored) == [("goods", "Urn", 2)]

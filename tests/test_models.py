@@ -47,7 +47,8 @@ def test_payment_risk(spark, data_dir):
 
 
 def test_complaint_scores(spark, data_dir):
-    later = f"SELECT msg_id, starScore <= 2, comments FROM reviews WHERE starScore BETWEEN 1 AND 5 AND instant >= '{CUTOFF}'"
+    later = f"""SELECT msg_id, starScore <= 2, comments FROM reviews
+                WHERE starScore BETWEEN 1 AND 5 AND instant >= '{CUTOFF}'"""
     reviews, found = sql_rows(data_dir, later), rows(review_complaint_model(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in reviews]
     by_text = {}

@@ -45,9 +45,8 @@ def test_neighbours_do_not_depend_on_stretches(spark, series, stretches):
 
 @pytest.mark.parametrize("stretch", [None, "at div 50"])
 def test_running_values_do_not_depend_on_stretches(spark, series, stretch):
-    found = with_running(
-        series_frame(spark, series), ["key"], "at", stretch, total=("sum", "value"), seen=("max", "IF(value = 3, at, NULL)")
-    )
+    measures = {"total": ("sum", "value"), "seen": ("max", "IF(value = 3, at, NULL)")}
+    found = with_running(series_frame(spark, series), ["key"], "at", stretch, **measures)
     expected = []
     for key in "abc":
         own = [row for row in series if row[0] == key]
@@ -124,7 +123,7 @@ def test_walk_shares_match_the_exact_solution(spark, chance, hub_degree):
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
-    edges = spark.createDataFrame([(*edge, n) for edge, n in weights.items()], "source bigint, target bigint, weight int")
+    edges = spark.createDataFrame([(*edge, n) for edge, n in weights.items()], ["source", "target", "weight"])
     found = rows(walk_shares(spark.range(size).toDF("node"), edges, 0.85, 0.001, hub_degree))
     assert [share for _, share in found] == pytest.approx(exact, rel=0.001)
 

@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import awkward_shop
 from tests.shop import write_rows
 from tests.support import assert_meets_specification, assert_same_rows, sql_result
-from tillhouse.model import DIMENSION_ROW, WIDE_LINE
+from tillhouse.schemas import DIMENSION_ROW, WIDE_LINE
 from tillhouse.settings import TOPICS, Endpoint, Settings
 from tillhouse.sinks.commits import CommitLog
 from tillhouse.sinks.json_output import JsonOutput
@@ -46,6 +46,16 @@ def crash_after(patch, owner, method, when):
     patch.setattr(owner, method, write_and_crash)
 
 
+def in_order_with_late_copies(log):
+    """Each record in its place, and all redeliveries at the very end."""
+    firsts, copies = {}, []
+    for record in sorted(log, key=lambda record: record[0]):
+        if record[0] in firsts:
+            copies.append(record)
+        firsts[record[0]] = record
+    return [*firsts.values(), *copies]
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark, awkward_dir, tmp_path_factory):
     folder, tables = tmp_path_factory.mktemp("restarts"), awkward_shop(seed=1).tables
@@ -58,12 +68,9 @@ def warehouse(spark, awkward_dir, tmp_path_factory):
         retry_delay_seconds=0,
         narrow_above_bytes=0,
     )
-    ordered = replace(shuffled, jobs=NEED_ORDER, inputs=shuffled.inputs | {"change_log": Endpoint(str(folder / "ordered"))})
-
-    # In the ordered log, each record comes in its place and all redeliveries come at the very end.
-    firsts = {row[0]: index for index, row in enumerate(tables["change_log"])}
-    places = sorted(range(len(tables["change_log"])), key=lambda i: (firsts[seq := tables["change_log"][i][0]] != i, seq))
-    in_order = [tables["change_log"][index] for index in places]
+    ordered_inputs = shuffled.inputs | {"change_log": Endpoint(str(folder / "ordered"))}
+    ordered = replace(shuffled, jobs=NEED_ORDER, inputs=ordered_inputs)
+    in_order = in_order_with_late_copies(tables["change_log"])
     share = len(in_order) // INSTALMENTS + 1
 
     with pytest.MonkeyPatch.context() as patch:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows
-from tillhouse.model import columns
+from tillhouse.schemas import columns
 from tillhouse.sinks import scratch
 from tillhouse.sinks.commits import BatchId, CommitLog
 from tillhouse.sinks.daily_table import DailyTable

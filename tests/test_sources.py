@@ -1,16 +1,22 @@
 """Connectors and codecs. The damaged messages are made up for the tests."""
 
+import random
+import re
 from datetime import datetime
+from itertools import product
 from unittest.mock import MagicMock
 
 import pytest
 
 from tests.shop import Shop, log_line
 from tests.support import rows
-from tillhouse.model import GOODS
+from tillhouse.frames import extend
 from tillhouse.plans.dimensions import decode_dump
+from tillhouse.schemas import GOODS, SOURCE_TABLES
 from tillhouse.settings import BinaryEncoding, Endpoint
+from tillhouse.sources.access_log import split_lines
 from tillhouse.sources.change_messages import decode_binary, decode_json
+from tillhouse.sources.changes import with_soundness
 from tillhouse.sources.tables import MESSAGE, read_input
 from tillhouse.sources.topics import kafka_messages
 from tillhouse.stages.messages import parse_access_log_extended, url_query_params
@@ -62,12 +68,62 @@ def test_binary_changes_survive_a_round_trip(spark, tmp_path):
 
 
 def test_unquoted_numbers_keep_their_digits(spark):
-    body = '{"seq":"5","tableName":"goods","eventType":"update","columns":{"a":12500000.50,"b":"1.50","c":[1.5],"d":null}}'
-    assert decode_json(messages(spark, [body])).first().cols == {"a": "12500000.50", "b": "1.50", "c": "[1.5]", "d": None}
+    columns = '{"a":12500000.50,"b":"1.50","c":[1.5],"d":null}'
+    body = '{"seq":"5","tableName":"goods","eventType":"update","columns":' + columns + "}"
+    record = decode_json(messages(spark, [body])).first()
+    assert record.cols == {"a": "12500000.50", "b": "1.50", "c": "[1.5]", "d": None}
 
-    docs = [("goods", "1", f'{{"goodsId":1,"shopId":2,"goodsCatId":3,"shopPrice":{price}}}') for price in ("12500000.5", "1e3")]
+    up_to_price = '{"goodsId":1,"shopId":2,"goodsCatId":3,"shopPrice":'
+    docs = [("goods", "1", up_to_price + rest) for rest in ("12500000.5}", "1e3}")]
     decoded = decode_dump(spark.createDataFrame(docs, "dim_name string, dim_key string, doc string"))
-    assert rows(decoded.select("status", "shopPrice", "reason")) == [("ok", 12500000.5, None), ("rejected", None, "number")]
+    assert rows(decoded.select("status", "shopPrice", "reason")) == [
+        ("ok", 12500000.5, None),
+        ("rejected", None, "number"),
+    ]
+
+
+def is_number(text, sql_type):
+    if sql_type == "double":
+        return bool(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text or ""))
+    limit = 2 ** {"int": 31, "bigint": 63}[sql_type]
+    return bool(re.fullmatch("[+-]?[0-9]+", text or "")) and -limit <= int(text) < limit
+
+
+def test_soundness_depends_on_neither_field_order_nor_text_fields(spark):
+    chance = random.Random(5)
+    limits = [sign * (2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (-100, -1, 0, 1, 10**8)]
+    texts = [*map(str, limits), "0" * 30 + "7", "-02147483648", "-0", "+00", "1.50", "1,2", "1.", "", "-", None]
+    records, expected = [], []
+    for table, text, shuffled in product(SOURCE_TABLES, texts, (False, True)):
+        for name, sql_type in table.numbers.items():
+            decoy = f'1,"{name}":"1"'
+            cols = {field: "1" if field in table.numbers else decoy for field in table.fields} | {name: text}
+            entries = chance.sample(list(cols.items()), len(cols)) if shuffled else list(cols.items())
+            records.append((len(records), table.name, "update", entries))
+            expected.append((len(expected), is_number(text, sql_type)))
+    listed = spark.createDataFrame(
+        records, "seq bigint, src_table string, event_type string, entries array<struct<name:string,text:string>>"
+    )
+    judged = with_soundness(extend(listed, cols="map_from_entries(entries)"), SOURCE_TABLES)
+    assert rows(judged.select("seq", "sound")) == expected
+
+
+def test_damaged_lines_are_split_as_one_pattern_would_split_them(spark):
+    chance, quoted = random.Random(5), r'"((?:[^"\\]|\\.)*)"'
+    pattern = re.compile(rf"(?as)(\S+) (\S+) (\S+) \[([^\]]+)\] {quoted} \d\d\d (\d+|-) {quoted} {quoted}")
+    lines = []
+    for _ in range(5000):
+        line = 'us ad lo [ti me] "GET /a H" 200 15 "re f" "ag e"'
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.randrange(len(line) + 1)
+            line = line[:cut] + chance.choice(['"', "\\", '\\"', "\\\\", " ", "]", "\n", ']"', "  "]) + line[cut:]
+        lines.append(line)
+    split = split_lines(messages(spark, lines).withColumnRenamed("body", "log_line")).where("well_formed")
+    assert rows(split.select("msg_id", "uid", "address", "logname", "logged", "bytes", "referer", "agent")) == [
+        (number, *match.group(1, 2, 3, 4, 6, 7, 8))
+        for number, match in enumerate(map(pattern.fullmatch, lines))
+        if match
+    ]
 
 
 def test_undecodable_messages_keep_their_text_and_a_reason(spark):
@@ -87,7 +143,8 @@ def test_a_database_table_is_read_in_ranges_of_its_key(spark):
     session = MagicMock()
     table = spark.sql("SELECT 3 goods_id, 'x' goods_name, 1 shop_id, 2 goods_cat_id, 1.5 shop_price, 1 unused")
     session.read.load.side_effect = [spark.sql("SELECT 3, 900"), table]
-    loaded = read_input(session, "src_goods", Endpoint("shop.goods", "jdbc", {"url": "jdbc:made-up", "numPartitions": "4"}))
+    source = Endpoint("shop.goods", "jdbc", {"url": "jdbc:made-up", "numPartitions": "4"})
+    loaded = read_input(session, "src_goods", source)
     assert dict(loaded.dtypes) == GOODS.snapshot_columns
     assert session.read.load.call_args.kwargs == {
         "format": "jdbc",

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import Columns
+from tillhouse.schemas import Columns
 
 _COLUMNS_PER_GENERATOR = 13
 
@@ -51,7 +51,7 @@ def compute_once(frame: DataFrame, /, **computed: str) -> DataFrame:
     return frame
 
 
-def stack(*frames: DataFrame) -> DataFrame:
+def union(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls for columns that a frame lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 

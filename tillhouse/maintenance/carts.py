@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project
 from tillhouse.functions.times import DAY, day_of
-from tillhouse.model import WIDE_CART, columns
 from tillhouse.operators.ordered import accumulated_at
 from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
 from tillhouse.plans.screening import REJECT, accepted, rejected, screened_messages
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import WIDE_CART, columns
 from tillhouse.sinks.daily_table import DailyTable
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.events import parse_carts

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape
 from tillhouse.functions.times import epoch_second
-from tillhouse.model import DIMENSION_ROW, DIMENSION_VALUES, GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS
 from tillhouse.operators.graphs import ancestors
 from tillhouse.operators.ordered import with_running
 from tillhouse.operators.temporal import versions
@@ -19,6 +18,7 @@ from tillhouse.plans.lookups import (
     with_shop_path,
 )
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import DIMENSION_ROW, DIMENSION_VALUES, GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS
 from tillhouse.sinks.scratch import materialize, write_table
 from tillhouse.streaming.warehouse import Warehouse
 
@@ -27,7 +27,10 @@ _DESCRIPTIONS = [name for name in DIMENSION_VALUES if name not in ("shopId", "go
 
 
 def dim_goods_wide(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Each current goods with its category path, shop, city and region, null from where a chain breaks."""
+    """Each current goods with its category path, shop, city and region, null from where a chain breaks.
+
+    Consumers get with one join what otherwise takes six. ``complete`` tells whether every hop found a row.
+    """
     tables = ShopData(spark, data_dir).dimension_tables(*_PLACEMENT_DIMENSIONS)
     lookup = lookup_in(tables)
     found = with_shop_path(with_category_path(tables[GOODS.name], lookup, "goodsCatId"), lookup, "shopId")
@@ -43,7 +46,11 @@ def dim_goods_wide(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def dim_goods_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Every version of every goods, with the log positions between which it held."""
+    """Every version of every goods, with the log positions between which it held.
+
+    A version opens when the name, shop, category or price changes or the goods reappears, and so not on stock
+    updates. ``valid_to`` is exclusive, and null for a current goods.
+    """
     shop = ShopData(spark, data_dir)
     stretch, (key, *values) = shop.log_stretch(), GOODS.fields
     periods = versions(own_layout(shop.dimension_changes(GOODS), GOODS, "seq", "deleted"), [key], values, stretch)
@@ -53,7 +60,11 @@ def dim_goods_history(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def goods_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of log positions in which each goods kept its top category, shop, city and region."""
+    """The ranges of log positions in which each goods kept its top category, shop, city and region.
+
+    Moving or deleting a category, shop or organisation splits the ranges of all goods below it. An id is null
+    from where its chain breaks.
+    """
     shop = ShopData(spark, data_dir)
     stretch = shop.log_stretch()
     # With only the references left, renames and price changes open no period.
@@ -69,7 +80,11 @@ def goods_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ancestor of every category and organisation, at any depth and safe against cycles."""
+    """Every ancestor of every category and organisation, at any depth and safe against cycles.
+
+    Each node is its own ancestor at distance 0. A root is a row whose parent finds nothing, so a walk that
+    runs into a cycle has none.
+    """
     rows = current_rows(ShopData(spark, data_dir).dimension_changes(GOODS_CATS, SHOP_CATS, ORG))
     paths = ancestors(materialize(tree_nodes(rows)))
     return project(paths, "tree AS dim_name", "node AS node_id", "ancestor AS ancestor_id", "distance", "is_root")

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
-from tillhouse.model import GOODS, GOODS_CATS, SOURCE_TABLES
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.plans.dimensions import screen_dimension_changes
 from tillhouse.plans.goods import judge_goods
 from tillhouse.plans.order_lines import screen_lines
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import rejected, screened_messages, screened_records
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import GOODS, GOODS_CATS, SOURCE_TABLES
 from tillhouse.sinks.scratch import write_table
 from tillhouse.sources.access_log import parse_lines
-from tillhouse.sources.changes import keyed_changes
+from tillhouse.sources.changes import as_decoded, keyed_changes
 from tillhouse.sources.events import parse_carts, parse_reviews
 
 
@@ -42,7 +42,7 @@ def warehouse_rejects(spark: SparkSession, data_dir: str, target: str | None = N
     shop = ShopData(spark, data_dir)
     log, lookup = shop.log(), shop.history(GOODS, GOODS_CATS).at("seq")
     screened = {
-        "dim_sync": screen_dimension_changes(log),
+        "dim_sync": screen_dimension_changes(as_decoded(log)),
         "dwd_order": screen_orders(log),
         "order_detail_current": screen_lines(log, lookup, fields=[]),
         "dwd_goods": screened_records(judge_goods(log, lookup), []),
@@ -50,5 +50,5 @@ def warehouse_rejects(spark: SparkSession, data_dir: str, target: str | None = N
         "dwd_comments": screened_messages(parse_reviews(shop.table("comment_events"))),
         "dwd_click_log": screened_messages(parse_lines(shop.table("access_log"))),
     }
-    rejects = stack(*(extend(rejected(rows), job=f"'{job}'") for job, rows in screened.items()))
+    rejects = union(*(extend(rejected(rows), job=f"'{job}'") for job, rows in screened.items()))
     return write_table(rejects, target, partition_by=["job"]).select("job", "position", "reason", "raw")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import differences, extend, project, shape
 from tillhouse.functions.text import literal
-from tillhouse.model import LINES, WIDE_LINE
 from tillhouse.operators.keyed import earliest
 from tillhouse.plans.lookups import Lookup
 from tillhouse.plans.order_lines import line_dimensions, screen_lines, widen_lines
 from tillhouse.plans.screening import accepted
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import LINES, WIDE_LINE
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.keyed_table import KeyedTable
 from tillhouse.sinks.scratch import materialize, write_table
@@ -73,13 +73,20 @@ def as_cells(lines: DataFrame, family: str = "detail") -> DataFrame:
 
 
 def order_detail_reject_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Retry, with today's dimensions, the new lines that were rejected for a missing dimension row."""
+    """Retry, with today's dimensions, the new lines that were rejected for a missing dimension row.
+
+    The result has one row per rejected position, with the reason at the time and whether it is recovered now.
+    Recovered lines are appended to the detail output, and the others stay in quarantine.
+    """
     warehouse = OrderLineJob(Warehouse.over(spark, data_dir, root)).catch_up().warehouse
     return replay_rejects(warehouse, ShopData(spark, data_dir).lookup(*line_dimensions()))
 
 
 def order_detail_restatement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Restate the line table with today's dimensions. If there is no table yet, it is built first."""
+    """Restate the line table with today's dimensions. If there is no table yet, it is built first.
+
+    The result lists every value that renames and reorganisations have changed, old and new, as text.
+    """
     shop, table = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, root).lines
     if not table.head.version:
         table.replace(extend(shop.wide_lines(), revision="0"))
@@ -89,5 +96,8 @@ def order_detail_restatement(spark: SparkSession, data_dir: str, root: str | Non
 def order_detail_cells(
     spark: SparkSession, data_dir: str, family: str = "detail", target: str | None = None
 ) -> DataFrame:
-    """Export the current wide lines as one text cell per line and column."""
+    """Export the current wide lines as one text cell per line and column.
+
+    The row key is the line's id. A null value has no cell, while empty text has one.
+    """
     return write_table(as_cells(ShopData(spark, data_dir).wide_lines(), family), target)

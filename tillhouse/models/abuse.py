@@ -6,7 +6,7 @@ is returned beside the score for whoever has to act on it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.text import literal
 from tillhouse.functions.times import HOUR, MINUTE
@@ -65,7 +65,7 @@ def bot_traffic_score(spark: SparkSession, data_dir: str, threshold: float = 0.5
     days = summarize(minutes, "visitor", "minute div 1440 AS day", **sums, peak="max(hits)", hours=active_hours)
     adds = project(shop.cart_adds(), visitor="IF(userId != '', concat('u', userId), ip)", cart_add="1")
     visitors = summarize(
-        stack(days, adds),
+        union(days, adds),
         "visitor",
         signed_in="any(signed_in)",
         hits="sum(hits)",
@@ -98,7 +98,9 @@ def review_fraud_rings(spark: SparkSession, data_dir: str, min_accounts: int = 2
         evidence="array_join(sort_array(collect_set(mark.kind)), ',')",
         unbacked_share="avg(int(unbacked))",
     ).where(f"ring_accounts >= {min_accounts}")
-    innocent = " * ".join(f"IF(contains(evidence, '{kind}'), {1 - weight}D, 1)" for kind, weight in _LINK_WEIGHTS.items())
+    innocent = " * ".join(
+        f"IF(contains(evidence, '{kind}'), {1 - weight}D, 1)" for kind, weight in _LINK_WEIGHTS.items()
+    )
     scored = extend(rings, score=f"(1 - pow({innocent}, log2(ring_accounts))) * (1 + unbacked_share) / 2")
     return join_skewed(members.select("ring_id", "userId").distinct(), scored, ["ring_id"])
 
@@ -115,7 +117,8 @@ def _shared_clues(shop: ShopData) -> DataFrame:
     mark = "struct(goodsId, intent, kind, trace) AS mark"
     clues = materialize(summarize(listed, "userId", "goodsId", "intent", mark, unbacked="any(doubt IS NOT NULL)"))
 
-    shared = summarize(clues.where("mark.trace IS NOT NULL"), "goodsId", "mark", accounts="count(*)").where("accounts > 1")
+    traced = clues.where("mark.trace IS NOT NULL")
+    shared = summarize(traced, "goodsId", "mark", accounts="count(*)").where("accounts > 1")
     sized = join_skewed(shared, summarize(clues, "goodsId", reviewers="count(DISTINCT userId)"), ["goodsId"])
     telling = sized.where(f"mark.kind IN ('device', 'purchase') OR accounts >= {_MIN_SHARE_OF_REVIEWERS} * reviewers")
     return materialize(join_skewed(clues, telling.select("mark"), ["mark"]))

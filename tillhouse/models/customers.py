@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.times import epoch_second
 from tillhouse.models import DEFAULT_CUTOFF
 from tillhouse.operators.keyed import join_skewed, top
@@ -22,7 +22,10 @@ _TIE_BUCKETS = 64
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Buyers clustered by k-means on the standardised logarithms of recency, frequency and spending."""
+    """Buyers clustered by k-means on the standardised logarithms of recency, frequency and spending.
+
+    The measures are those of ``customer_rfm``. The numbers of the segments carry no meaning.
+    """
     buyers, count = buyer_measures(ShopData(spark, data_dir))
     logs = project(buyers, "userId", **{axis: f"log1p(greatest({measure}, 0))" for axis, measure in _AXES.items()})
     moments = summarize(logs, **{axis: f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES}).first()
@@ -55,7 +58,7 @@ def recommend_goods(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
     seen = views.select("userId", "goodsId").distinct()
     ties = _ranked_ties(views, seen)
     shoppers = summarize(seen, "userId", needed=f"count(*) + {places}")
-    anchors = stack(join_skewed(seen.toDF("userId", "anchor"), shoppers, ["userId"]), extend(shoppers, anchor="0L"))
+    anchors = union(join_skewed(seen.toDF("userId", "anchor"), shoppers, ["userId"]), extend(shoppers, anchor="0L"))
     depths = join_skewed(anchors, summarize(ties, "anchor", known="count(*)"), ["anchor"])
     wanted = project(depths, "userId", "anchor", place="explode(sequence(1, least(needed, known)))")
     scores = summarize(join_skewed(wanted, ties, ["anchor", "place"]), "userId", "goodsId", score="max(strength)")
@@ -70,7 +73,7 @@ def _ranked_ties(views: DataFrame, seen: DataFrame) -> DataFrame:
     """
     moves = goods_arrivals(views).where("source IS NOT NULL")
     both_ways = project(moves, "weight", "stack(2, source, target, target, source) AS (anchor, goodsId)")
-    links = stack(both_ways, project(seen, "goodsId", anchor="0L", weight="1L"))
+    links = union(both_ways, project(seen, "goodsId", anchor="0L", weight="1L"))
     links = materialize(summarize(links, "anchor", "goodsId", weight="sum(weight)"))
     # Discounting half a move and adding ten to the total keeps one chance move from looking certain.
     strength = "IF(anchor = 0, 0.1D, 1D) * (weight - 0.5D) / (total + 10)"

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import extend, project, summarize
 from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.times import DAY, HOUR, epoch_second
-from tillhouse.model import LINES, ORDERS, UNPAID
 from tillhouse.models import DEFAULT_CUTOFF
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import LINES, ORDERS, UNPAID
 from tillhouse.sinks.scratch import materialize_measured
 
 _ORDER_CODES = ("orderSrc", "payType", "deliverType", "orderType", "isInvoice", "isFromCart")

@@ -1,68 +1,74 @@
-"""Classifying short texts, most of them Chinese and so without spaces between words."""
-
-from collections.abc import Sequence
+"""Classifying short texts. Most are Chinese and so have no spaces, which is why the features are runs of characters."""
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project
+from tillhouse.frames import extend, project, summarize
 from tillhouse.functions.times import epoch_second
 from tillhouse.models import DEFAULT_CUTOFF
+from tillhouse.operators.keyed import join_skewed, latest
 from tillhouse.plans.shop_data import ShopData
 from tillhouse.sinks.scratch import materialize_measured
 
 _HASHED_FEATURES = 2**16
 _SMOOTHING = 0.05
+# Each piece of a name is taken to have this many counter-examples, so that one seen once or twice says little.
+_DOUBT = 3
 
 
-def with_class_chances(examples: DataFrame, gram_lengths: Sequence[int]) -> DataFrame:
-    """Train on the rows marked ``train``, and give the others ``chances``: a probability per label.
+def review_complaint_model(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How much each review from ``cutoff`` on reads like a complaint, so that support can take those first.
 
-    The model is naive Bayes on the character n-grams of the whole ``text``. They are hashed, so its
-    size depends only on the number of classes. ``label`` is a number, one of a few.
+    Naive Bayes learns from the earlier reviews, where one or two stars mark a complaint. It sees the
+    whole text and nothing else. The features are hashed, so the model does not grow with the data.
     """
-    examples, seen = materialize_measured(examples, labels="sort_array(collect_set(IF(train, label, NULL)))")
-    labels = f"CAST(array({', '.join(map(str, seen['labels']))}) AS array<bigint>)"
-    if len(seen["labels"]) < 2:
-        return extend(examples.where("NOT train"), chances=f"map_from_entries(transform({labels}, one -> (one, 1D)))")
-
-    text = "lower(coalesce(text, ''))"
-    grams = ", ".join(f"regexp_extract_all({text}, '(?s)(?=(.{{{length}}})).', 1)" for length in gram_lengths)
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    featured = hashing.transform(extend(examples, grams=f"concat({grams})"))
-    training = project(featured.where("train"), "features", label=f"array_position({labels}, label) - 1")
-    model = NaiveBayes(smoothing=_SMOOTHING, predictionCol="").fit(training)
-    scored = model.transform(featured.where("NOT train")).withColumn("chances", vector_to_array("probability"))
-    return project(scored, *examples.columns, chances=f"map_from_arrays({labels}, chances)")
-
-
-def review_complaint_model(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """How much each review from ``cutoff`` on reads like the earlier ones with one or two stars."""
-    examples = project(
+    reviews = project(
         ShopData(spark, data_dir).reviews().where("starScore BETWEEN 1 AND 5"),
         "msg_id",
-        text="comments",
-        label="bigint(starScore <= 2)",
+        "comments",
+        complaint="starScore <= 2",
         train=f"timestamp < {epoch_second(cutoff) * 1000}",
     )
-    scored = with_class_chances(examples, gram_lengths=(1, 2, 3))
-    return project(scored, "msg_id", complaint="label = 1", score="coalesce(chances[1L], 0)")
+    reviews, seen = materialize_measured(reviews, base_rate="coalesce(avg(IF(train, int(complaint), NULL)), 0)")
+    if seen["base_rate"] in (0, 1):
+        return project(reviews.where("NOT train"), "msg_id", "complaint", score=f"{seen['base_rate']}D")
+
+    hashing = HashingTF(inputCol="runs", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    featured = hashing.transform(extend(reviews, runs=_character_runs("comments", 1, 2, 3), label="double(complaint)"))
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(featured.where("train"))
+    scored = model.transform(featured.where("NOT train"))
+    return scored.select("msg_id", "complaint", vector_to_array("probability")[1].alias("score"))
 
 
 def goods_category_suggest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """A top-level category, guessed from the name, for each goods whose category path is broken.
 
+    Each pair of characters votes for the category in which it is commonest, with the fourth power
+    of that category's share. One telling noun then outweighs any number of brand letters and model
+    numbers. The empty piece, which every name has, makes the largest category the last resort.
+
     One in ``folds`` of the other goods is held out of training and returned too, to measure accuracy.
     """
-    examples = project(
-        ShopData(spark, data_dir).goods_by_top_category(),
-        "goodsId",
-        text="goodsName",
-        label="goodsFirstCatId",
-        train=f"goodsFirstCatId IS NOT NULL AND goodsId % {folds} != 0",
+    actual = "goodsFirstCatId"
+    trains = f"({actual} IS NOT NULL AND goodsId % {folds} != 0)"
+    goods = ShopData(spark, data_dir).goods_by_top_category()
+    pieces = extend(goods, piece=f"explode(array_union({_character_runs('goodsName', 2)}, array('')))")
+    # Whole-number weights add up alike in any order, so that equal names get equal suggestions.
+    votes = summarize(
+        summarize(pieces.where(trains), "piece", actual, names="count(*)"),
+        "piece",
+        suggested_cat=f"max(struct(names, {actual})).{actual}",
+        weight=f"bigint(1e9 * pow(max(names) / (sum(names) + {_DOUBT}), 4))",
     )
-    likeliest = "array_max(transform(map_entries(chances), entry -> struct(entry.value, entry.key))).key"
-    scored = with_class_chances(examples, gram_lengths=(2,))
-    return project(scored, "goodsId", goodsFirstCatId="label", suggested_cat=likeliest)
+    cast = join_skewed(pieces.where(f"NOT {trains}"), votes, ["piece"], "left")
+    polls = summarize(cast, "goodsId", actual, "suggested_cat", weight="sum(weight)")
+    return latest(polls, ["goodsId"], "weight", "suggested_cat").drop("weight")
+
+
+def _character_runs(text: str, *lengths: int) -> str:
+    """An array of all overlapping runs of the given lengths, in lower case."""
+    lower = f"lower(coalesce({text}, ''))"
+    runs = (f"regexp_extract_all({lower}, '(?s)(?=(.{{{length}}})).', 1)" for length in lengths)
+    return f"concat({', '.join(runs)})"

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.operators.keyed import join_skewed, top
 from tillhouse.sinks.scratch import materialize, materialize_measured
 
@@ -79,7 +79,7 @@ class Baskets:
             levels.append(level)
             # A larger set would have one frequent subset on this level for each of its items.
             if seen["sets"] < len(levels) + 2:
-                return project(stack(*levels), "together", items="sort_array(items)")
+                return project(union(*levels), "together", items="sort_array(items)")
             occurrences = join_skewed(occurrences, level, ["items"], "semi")
 
     def _large(self) -> DataFrame:
@@ -112,7 +112,7 @@ class Baskets:
         lowest = materialize(extend(lowest, leader="min(item) OVER (PARTITION BY class_id)"))
         leaders = lowest.where("rank = 1")
         across = shared_baskets(self._proposals(large.join(leaders, "item", "semi")), large)
-        links = stack(_both_ways(across), project(leaders, "item", "together", other="item"))
+        links = union(_both_ways(across), project(leaders, "item", "together", other="item"))
         reached = join_skewed(links, project(lowest, other="leader", partner="item"), ["other"])
         best = top(reached, ["item"], "together DESC, partner", limit + 1, "rank").select("item", "partner")
         by_class = best.join(leaders, "item").select("class_id", "partner")
@@ -136,7 +136,7 @@ def _pairs_within(members: DataFrame) -> DataFrame:
 
 
 def _added(*counts: DataFrame) -> DataFrame:
-    return summarize(stack(*counts), "a", "b", together="sum(together)")
+    return summarize(union(*counts), "a", "b", together="sum(together)")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from math import log
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.sinks.scratch import materialize, materialize_measured
 
@@ -21,7 +21,7 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     marked = extend(join_skewed(nodes, existing, ["tree", "parent"], "left"), is_root="is_root IS NULL")
     selves = project(marked, "tree", "node", "is_root", ancestor="node", distance="0")
     children = project(nodes.where("parent != node"), "tree", "node", ancestor="parent", distance="1")
-    paths, reach = stack(selves, join_skewed(children, selves.drop("node", "distance"), ["tree", "ancestor"])), 1
+    paths, reach = union(selves, join_skewed(children, selves.drop("node", "distance"), ["tree", "ancestor"])), 1
     while True:
         paths, seen = materialize_measured(paths, farthest="max(distance)")
         if seen["farthest"] != reach:
@@ -29,7 +29,7 @@ def ancestors(nodes: DataFrame) -> DataFrame:
         frontier = project(paths.where(f"distance = {reach}"), "tree", "node", via="ancestor")
         onward = project(paths, "tree", "ancestor", "is_root", via="node", distance=f"distance + {reach}")
         longer = join_skewed(frontier, onward, ["tree", "via"]).drop("via")
-        paths = summarize(stack(paths, longer), "tree", "node", "ancestor", "is_root", distance="min(distance)")
+        paths = summarize(union(paths, longer), "tree", "node", "ancestor", "is_root", distance="min(distance)")
         reach *= 2
 
 
@@ -74,7 +74,7 @@ def walk_shares(
     outgoing = join_skewed(edges, summarize(edges, "source", total="sum(weight)", degree="count(*)"), ["source"])
     moves = project(outgoing, "target", "degree", node="source", chance=f"{damping}D * weight / total")
     steps, seen = materialize_measured(
-        stack(moves, project(nodes, "node", target="node")),
+        union(moves, project(nodes, "node", target="node")),
         nodes="count_if(chance IS NULL)",
         has_hub=f"any(degree > {hub_degree})",
     )

@@ -12,7 +12,7 @@ from math import isqrt
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.operators.keyed import join_skewed
 
 STRETCH_ROWS_SETTING = "spark.tillhouse.minStretchRows"
@@ -25,14 +25,16 @@ def position_stretch(rows: DataFrame, position: str = "seq") -> str | None:
     """A stretch that cuts the range of ``position`` into about sqrt(n) equal parts.
 
     That balances the rows in a stretch against the number of stretches. None means that all rows
-    together are few enough for one window.
+    together are few enough for one window. The width comes from the middle half of the positions,
+    so that neither snapshots at position 0 nor a stray value can stretch it.
     """
-    count, low, high = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
+    quartiles = f"approx_percentile(nullif({position}, 0), array(0.25, 0.75), 100)"
+    count, middle = rows.selectExpr("count(*)", quartiles).first()
     min_rows = int(rows.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(_DEFAULT_STRETCH_ROWS)))
-    if count <= min_rows:
+    if count <= min_rows or middle is None:
         return None
     parts = count // max(isqrt(count), min_rows) + 1
-    return f"({position} div {(high - low) // parts + 1})"
+    return f"({position} div {2 * (middle[1] - middle[0]) // parts + 1})"
 
 
 def with_neighbours(
@@ -98,7 +100,7 @@ def accumulated_at(
     marks = project(points, *moments, _asked="true")
     values = project(events, *moments, **{name: sql for name, (_, sql) in measures.items()})
     sums = {name: f"{how}({name})" for name, (how, _) in measures.items()}
-    timeline = summarize(stack(marks, values), *moments, _asked="max(_asked)", **sums)
+    timeline = summarize(union(marks, values), *moments, _asked="max(_asked)", **sums)
     running = with_running(timeline, keys, "at", stretch, **{name: (how, name) for name, (how, _) in measures.items()})
     return join_skewed(points, running.where("_asked").drop("_asked"), moments, "left")
 

@@ -20,7 +20,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     every other, propose nothing. Candidates are verified against the whole sets.
     """
     ranked = _rarest_first(members, min_size)
-    tried = join_skewed(_candidates(ranked, Fraction(str(threshold))), project(ranked, "element", small="owner"), ["small"])
+    candidates = _candidates(ranked, Fraction(str(threshold)))
+    tried = join_skewed(candidates, project(ranked, "element", small="owner"), ["small"])
     held = tried.join(project(ranked, "element", large="owner"), ["large", "element"], "semi")
     return project(
         summarize(held, "small", "large", "needed", "sizes", shared="count(*)").where("shared >= needed"),

@@ -50,7 +50,7 @@ def _chain(periods: DataFrame, partition: Sequence[str], state: str) -> DataFram
 
 def busy_keys(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with many versions, each with a grid that cuts its range of positions into slices."""
-    spans = summarize(periods, *keys, _versions="count(*)", _low="min(seq)", _high="max(seq)")
+    spans = summarize(periods, *keys, _versions="count(*)", _low="min(valid_to)", _high="max(seq)")
     slices = f"least(_versions div {_VERSIONS_PER_SLICE}, {_MAX_SLICES})"
     grid = f"struct(_low AS low, _high AS high, (_high - _low) div {slices} + 1 AS width)"
     return project(spans.where(f"_versions > {QUIET_VERSIONS}"), *keys, _grid=grid)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from tillhouse.frames import extend
 from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.times import format_second
-from tillhouse.model import GOODS, GOODS_CATS, ORG, SHOPS, WIDE_CART
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.plans.lookups import Lookup, with_category_path, with_client_place, with_shop_path
 from tillhouse.plans.screening import screened_messages
+from tillhouse.schemas import GOODS, GOODS_CATS, ORG, SHOPS, WIDE_CART
 
 CART_DIMENSIONS = (GOODS, GOODS_CATS, SHOPS, ORG)
 

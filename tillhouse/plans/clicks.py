@@ -8,10 +8,10 @@ from tillhouse.frames import compute_once, extend, project, shape
 from tillhouse.functions.text import literal, literals
 from tillhouse.functions.times import HOUR, format_second
 from tillhouse.functions.urls import url_decoded, url_host, url_query
-from tillhouse.model import WIDE_CLICK
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.plans.lookups import with_client_place
 from tillhouse.plans.screening import screened_messages
+from tillhouse.schemas import WIDE_CLICK
 from tillhouse.sources.access_log import EXTENDED_HEADERS, parse_lines, split_lines
 
 # The query parameters whose values are URLs themselves.
@@ -80,4 +80,5 @@ def query_parameters(hits: DataFrame, name: str | None = None) -> DataFrame:
     piece = "element_at(pieces, CAST(array_position(names, param_name) AS int))"
     encoded = extend(parameters, encoded=f"substr({piece}, length(param_name) + 2)")
     decoded = project(encoded, "msg_id", "param_name", param_value=url_decoded("encoded"))
-    return extend(decoded, target_host=f"IF(param_name IN ({literals(URL_PARAMETERS)}), {url_host('param_value')}, NULL)")
+    holds_url = f"param_name IN ({literals(URL_PARAMETERS)})"
+    return extend(decoded, target_host=f"IF({holds_url}, {url_host('param_value')}, NULL)")

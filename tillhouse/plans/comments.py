@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.times import format_second
-from tillhouse.model import GOODS, WIDE_COMMENT
 from tillhouse.plans.lookups import Lookup, id_or_zero, text_or_empty
 from tillhouse.plans.screening import screened_messages
+from tillhouse.schemas import GOODS, WIDE_COMMENT
 
 
 def screen_comments(reviews: DataFrame, lookup: Lookup, time_zone: str = "UTC") -> DataFrame:

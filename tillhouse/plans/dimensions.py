@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from tillhouse.frames import compute_once, extend, project, shape
 from tillhouse.functions.numbers import plain_id, typed
 from tillhouse.functions.text import choose, literal, literals
-from tillhouse.model import (
+from tillhouse.operators.keyed import latest
+from tillhouse.plans.screening import screened_records
+from tillhouse.schemas import (
     DIMENSION_CHANGE,
     DIMENSION_KEY,
     DIMENSION_VALUES,
@@ -17,12 +19,10 @@ from tillhouse.model import (
     Dimension,
     columns,
 )
-from tillhouse.operators.keyed import latest
-from tillhouse.plans.screening import screened_records
 from tillhouse.sources.changes import (
     CHANGE_EVENTS,
     field_by_table,
-    route,
+    is_of,
     row_key,
     sound_records,
     typed_fields,
@@ -49,11 +49,12 @@ def dimension_changes(records: DataFrame, dimensions: Sequence[Dimension] = DIME
     return shape(sound_records(records, dimensions), DIMENSION_CHANGE, **_change_columns(dimensions))
 
 
-def screen_dimension_changes(records: DataFrame, *kept: str) -> DataFrame:
-    """``dimension_changes`` with the unsound records as rejects, and any ``kept`` columns."""
-    routed = route(records, DIMENSIONS, CHANGE_EVENTS)
-    judged = extend(with_soundness(routed, DIMENSIONS), reason="IF(sound, NULL, 'number')")
-    return screened_records(judged, [*DIMENSION_CHANGE, *kept], **_change_columns(DIMENSIONS))
+def screen_dimension_changes(feed: DataFrame) -> DataFrame:
+    """``dimension_changes`` of decoded messages, with ``msg_id``. Unsound and undecodable ones are rejects."""
+    wanted = feed.where(f"{is_of(DIMENSIONS, CHANGE_EVENTS)} OR reason IS NOT NULL")
+    judged = extend(with_soundness(wanted, DIMENSIONS), reason="coalesce(reason, IF(sound, NULL, 'number'))")
+    origin = {"position": "coalesce(seq, msg_id)", "raw": "raw"}
+    return screened_records(judged, [*DIMENSION_CHANGE, "msg_id"], **_change_columns(DIMENSIONS), **origin)
 
 
 def current_rows(changes: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from tillhouse.frames import project
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.times import parse_time_text
-from tillhouse.model import LINES, ORDERS, SourceTable
 from tillhouse.operators.keyed import earliest
+from tillhouse.schemas import LINES, ORDERS, SourceTable
 from tillhouse.sources.changes import CHANGE_EVENTS, field_text, sound_records, typed_fields
 
 LINE_AMOUNT = "try_multiply({goodsNum}, {goodsPrice})".format(**typed_fields(LINES, money=MONEY))

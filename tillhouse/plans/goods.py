@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.frames import compute_once, extend
 from tillhouse.functions.numbers import integer, plain_id
-from tillhouse.model import GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS, WIDE_GOODS
 from tillhouse.plans.lookups import (
     CATEGORY_HOPS,
     SHOP_HOPS,
@@ -15,6 +14,7 @@ from tillhouse.plans.lookups import (
     with_shop_path,
 )
 from tillhouse.plans.screening import screened_records
+from tillhouse.schemas import GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS, WIDE_GOODS
 from tillhouse.sources.changes import field_text, route
 
 GOODS_DIMENSIONS = (GOODS_CATS, SHOPS, ORG, SHOP_CATS)

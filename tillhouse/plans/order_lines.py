@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend
 from tillhouse.functions.numbers import plain_id
-from tillhouse.model import GOODS, GOODS_CATS, LINES, ORG, SHOPS, WIDE_LINE, Dimension
 from tillhouse.operators.keyed import latest
 from tillhouse.plans.facts import LINE_AMOUNT
 from tillhouse.plans.lookups import (
@@ -20,6 +19,7 @@ from tillhouse.plans.lookups import (
     with_shop_path,
 )
 from tillhouse.plans.screening import accepted, screened_records
+from tillhouse.schemas import GOODS, GOODS_CATS, LINES, ORG, SHOPS, WIDE_LINE, Dimension
 from tillhouse.sources.changes import route, typed_fields, with_soundness
 
 GOODS_REFERENCE = plain_id("cols['goodsId']")

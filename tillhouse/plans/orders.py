@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import compute_once, extend
-from tillhouse.model import ORDERS
 from tillhouse.plans.screening import screened_records
+from tillhouse.schemas import ORDERS
 from tillhouse.sources.changes import route, typed_fields, with_soundness
 
 

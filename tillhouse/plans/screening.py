@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import shape
-from tillhouse.model import CHANGE_RECORD, ddl
+from tillhouse.schemas import CHANGE_RECORD, ddl
 
 REJECT = {"position": "bigint", "reason": "string", "raw": "string", "record": f"struct<{ddl(CHANGE_RECORD)}>"}
 
@@ -24,7 +24,7 @@ def screened_records(rows: DataFrame, layout: Iterable[str], /, **computed: str)
     reject = {
         "position": "seq",
         "raw": "CAST(NULL AS string)",
-        "record": f"IF(reason IS NULL, NULL, struct({', '.join(CHANGE_RECORD)}))",
+        "record": f"IF(reason IS NULL OR seq IS NULL, NULL, struct({', '.join(CHANGE_RECORD)}))",
     }
     return shape(rows, [*layout, *REJECT], **reject | computed)
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import project, stack
+from tillhouse.frames import project, union
 from tillhouse.functions.text import literal
-from tillhouse.model import DIMENSIONS, GOODS, GOODS_CATS, ORDERS, WIDE_LINE, Dimension, SourceTable
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import position_stretch
 from tillhouse.operators.ranges import RangeIndex
@@ -15,6 +14,7 @@ from tillhouse.plans.dimensions import current_rows, dimension_changes, own_layo
 from tillhouse.plans.facts import first_inserts, typed_changes
 from tillhouse.plans.lookups import DimensionHistory, Lookup, lookup_in, place_index, with_category_path
 from tillhouse.plans.order_lines import current_wide_lines, line_dimensions, screen_lines
+from tillhouse.schemas import DIMENSIONS, GOODS, GOODS_CATS, ORDERS, WIDE_LINE, Dimension, SourceTable
 from tillhouse.sinks.scratch import materialize_by
 from tillhouse.sources.access_log import goods_views, hits
 from tillhouse.sources.changes import CHANGE_EVENTS
@@ -82,11 +82,11 @@ class ShopData:
         return self.placed(ORDERS, "created", *fields).where("created IS NOT NULL")
 
     def snapshots(self, *dimensions: Dimension) -> DataFrame:
-        return stack(*(snapshot_rows(self.table(each.snapshot_name), each) for each in dimensions or DIMENSIONS))
+        return union(*(snapshot_rows(self.table(each.snapshot_name), each) for each in dimensions or DIMENSIONS))
 
     def dimension_changes(self, *dimensions: Dimension) -> DataFrame:
         """The snapshots at position 0 and all changes since. Naming no dimension means all five."""
-        return stack(self.snapshots(*dimensions), dimension_changes(self.log(), dimensions or DIMENSIONS))
+        return union(self.snapshots(*dimensions), dimension_changes(self.log(), dimensions or DIMENSIONS))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """One current dimension under its own field names."""

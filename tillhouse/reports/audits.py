@@ -4,18 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import differences, extend, project, stack, summarize
+from tillhouse.frames import differences, extend, project, summarize, union
 from tillhouse.functions.numbers import plain_id
-from tillhouse.model import DIMENSION_KEY, DIMENSION_VALUES, GOODS, GOODS_CATS, LINES, ORDERS, ORG, SHOP_CATS, SHOPS
 from tillhouse.plans.clicks import status_and_time_columns
 from tillhouse.plans.dimensions import current_rows, decode_dump
 from tillhouse.plans.goods import judge_goods, shop_category_columns, with_shop_categories
 from tillhouse.plans.lookups import lookup_in, with_category_path
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import DIMENSION_KEY, DIMENSION_VALUES, GOODS, GOODS_CATS, LINES, ORDERS, ORG, SHOP_CATS, SHOPS
 
 
 def dim_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current dimension rows whose references make facts lose attributes or get rejected."""
+    """The current dimension rows whose references make facts lose attributes or get rejected.
+
+    A goods may lack its shop or category, or have a path of fewer or more than three levels. A shop may lack
+    its organisation, and a tree node the parent that it names. ``ref`` is the reference checked.
+    """
     tables = ShopData(spark, data_dir).dimension_tables()
     lookup = lookup_in(tables)
 
@@ -34,11 +38,14 @@ def dim_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for tree in (GOODS_CATS, SHOP_CATS, ORG):
         children = lookup(tables[tree.name].where("parentId NOT IN ('', '0')"), tree, plain_id("parentId"), "found")
         checks.append(findings(children, "IF(found IS NULL, 'no_parent', NULL)", "parentId"))
-    return stack(*checks)
+    return union(*checks)
 
 
 def dim_cache_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys at which a dump of the serving store differs from the true current dimensions."""
+    """The keys at which a dump of the serving store differs from the true current dimensions.
+
+    A key is ``missing`` from the dump, ``extra`` in it, ``unreadable`` there, or ``stale`` in some field.
+    """
     shop, values = ShopData(spark, data_dir), f"struct({', '.join(DIMENSION_VALUES)})"
     truth = project(current_rows(shop.dimension_changes()), "dim_name", dim_key="string(dim_key)", truth=values)
     dump = project(decode_dump(shop.table("dim_cache")), *DIMENSION_KEY, "status", "id", cached=values)
@@ -50,7 +57,10 @@ def dim_cache_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that lack a header or lines, or whose lines do not add up to the header's amount."""
+    """The orders that lack a header or lines, or whose lines do not add up to the header's amount.
+
+    Current rows are compared as exact decimals, and a difference counts from one cent.
+    """
     shop = ShopData(spark, data_dir)
     lines = summarize(shop.current(LINES, "orderId", "amount"), "orderId", lines="count(*)", line_money="sum(amount)")
     headers = extend(shop.current(ORDERS, "goodsMoney"), has_header="true")
@@ -80,7 +90,7 @@ def legacy_output_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs = {name: (new[name], legacy[name]) for name in new}
         return differences(rows, [f"'{job}' AS job", f"{position} AS position"], pairs, "new_value", "legacy_value")
 
-    return stack(
+    return union(
         compare("dwd_click_log", shop.hits(), "msg_id", status_and_time_columns),
         compare("dwd_goods", goods.select("seq", "shelf1", "shelf2").distinct(), "seq", shop_category_columns),
     )

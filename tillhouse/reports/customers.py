@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import extend, project, shape, summarize
 from tillhouse.functions.numbers import MONEY, total
 from tillhouse.functions.times import day_of, week_of
-from tillhouse.model import ORDERS, SOFT_DELETED
 from tillhouse.operators.graphs import linked_groups
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.operators.ordered import with_running
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import ORDERS, SOFT_DELETED
 from tillhouse.sinks.scratch import materialize, materialize_measured
 
 
@@ -32,7 +32,10 @@ def buyer_measures(shop: ShopData) -> tuple[DataFrame, int]:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's recency, frequency and spending, scored 1 to 5 by the share of buyers who do worse."""
+    """Each buyer's recency, frequency and spending, scored 1 to 5 by the share of buyers who do worse.
+
+    Recency is measured from the last day on which anyone bought. Equal values get equal scores.
+    """
     buyers, count = buyer_measures(ShopData(spark, data_dir))
     merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
     cells = ", ".join(f"'{name}', CAST({sql} AS {MONEY})" for name, sql in merits.items())
@@ -47,7 +50,11 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each week's new buyers, how many order again in each later week."""
+    """For each week's new buyers, how many order again in each later week.
+
+    A buyer's cohort is the week of their first placed order. Weeks without orders are listed with zeros, up
+    to the last week of the data.
+    """
     orders = ShopData(spark, data_dir).dated_orders("userId", "realTotalMoney")
     weekly = summarize(orders, "userId", f"{week_of('created')} AS week", amount="sum(realTotalMoney)")
     cohorts = extend(weekly, cohort_week="min(week) OVER (PARTITION BY userId)")
@@ -62,7 +69,11 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that share cart devices, directly or through other accounts."""
+    """The groups of accounts that share cart devices, directly or through other accounts.
+
+    Such groups are households or account rings. Each is named after its first account in text order, and an
+    account without links is a group of one.
+    """
     adds = ShopData(spark, data_dir).cart_adds().where("userId != ''")
     uses = materialize(project(adds, node="userId", mark="nullif(guid, '')").distinct())
     rooted = join_skewed(uses, linked_groups(uses.where("mark IS NOT NULL")), ["node"], "left")

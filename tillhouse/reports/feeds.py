@@ -2,20 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import compute_once, extend, project, shape, stack, summarize
+from tillhouse.frames import compute_once, extend, project, shape, summarize, union
 from tillhouse.functions.numbers import DECIMAL_TEXT, integer
 from tillhouse.functions.text import matches
 from tillhouse.functions.times import MINUTE, day_of
-from tillhouse.model import SOURCE_TABLES
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.operators.ordered import with_neighbours, with_running
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.changes import is_of, keyed_changes, with_soundness
 
 
 def change_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, redeliveries and unsound records per day, table and event type."""
+    """Records, redeliveries and unsound records per day, table and event type.
+
+    Names are taken as written, so that a misspelt table or event type shows as a row of its own. Only source
+    tables can be unsound; for the others the count is null.
+    """
     groups = ("commit_day", "src_table", "event_type")
     judged = with_soundness(ShopData(spark, data_dir).log(), SOURCE_TABLES)
     log = extend(judged, commit_day=day_of("unix_seconds(commit_time)"))
@@ -31,18 +35,26 @@ def change_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost or doubled changes: inserts of rows that exist, other changes of rows that don't."""
+    """Signs of lost or doubled changes: inserts of rows that exist, other changes of rows that don't.
+
+    An odd change still applies, so only the first of several updates without an insert is listed.
+    Redeliveries are no anomaly.
+    """
     shop, keys = ShopData(spark, data_dir), ["src_table", "row_key"]
     changes = keyed_changes(shop.log(), SOURCE_TABLES).select(*keys, "seq", "event_type").distinct()
     snapshots = project(shop.snapshots(), "seq", src_table="dim_name", row_key="dim_key", event_type="'insert'")
-    steps = with_neighbours(stack(changes, snapshots), keys, "seq", "struct(seq, event_type)", shop.log_stretch())
+    steps = with_neighbours(union(changes, snapshots), keys, "seq", "struct(seq, event_type)", shop.log_stretch())
     odd = steps.where("(event_type = 'insert') = coalesce(previous.event_type != 'delete', false)")
     anomaly = "concat(event_type, IF(event_type = 'insert', '_existing', '_missing'))"
     return project(odd, "seq", *keys, anomaly=anomaly, previous_seq="nullif(previous.seq, 0)")
 
 
 def change_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every field in inserts and updates, to catch columns that come, go or change type."""
+    """A profile of every field in inserts and updates, to catch columns that come, go or change type.
+
+    Per table and field it counts the records with and without the field, sorts the values into five kinds,
+    and gives the first and last position at which the field was seen.
+    """
     log = ShopData(spark, data_dir).log().where("event_type IN ('insert', 'update')")
     records = log.select("seq", "src_table", "cols").dropDuplicates(["seq"])
     # One extra entry without a name per record counts the table's records in the same pass.
@@ -67,9 +79,13 @@ def change_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how often out of order events arrive, per topic and day of arrival."""
+    """How late and how often out of order events arrive, per topic and day of arrival.
+
+    Use it to choose how long a consumer should wait. An event is out of order if one with a later time of its
+    own arrived strictly before it.
+    """
     shop = ShopData(spark, data_dir)
-    events = stack(
+    events = union(
         project(shop.hits(), "received_at", topic="'access_log'", millis="second * 1000"),
         project(shop.cart_adds(), "received_at", topic="'cart_events'", millis="addTime"),
         project(shop.reviews(), "received_at", topic="'comment_events'", millis="timestamp"),

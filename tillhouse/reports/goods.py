@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, shape, stack, summarize
+from tillhouse.frames import extend, project, shape, summarize, union
 from tillhouse.functions.numbers import integer
 from tillhouse.functions.times import DAY, HOUR
-from tillhouse.model import GOODS, LINES
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.graphs import walk_shares
 from tillhouse.operators.keyed import join_skewed
@@ -13,11 +12,15 @@ from tillhouse.operators.ordered import accumulated_at, with_neighbours, with_ru
 from tillhouse.operators.similarity import similar_sets
 from tillhouse.plans.sessions import BURST, IDLE_SECONDS
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import GOODS, LINES
 from tillhouse.sinks.scratch import materialize
 
 
 def goods_low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken runs of changes in which a goods' stock stood at or below its warning level."""
+    """The unbroken runs of changes in which a goods' stock stood at or below its warning level.
+
+    A restock or a delete ends a spell. Records without usable stock numbers are passed over.
+    """
     shop = ShopData(spark, data_dir)
     changes = project(
         shop.changes(GOODS, "commit_time", "cols"),
@@ -46,10 +49,14 @@ def goods_low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_effect(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
-    """Every price change with the units sold in the ``hours`` before it and from it on."""
+    """Every price change with the units sold in the ``hours`` before it and from it on.
+
+    Placed lines count by their commit time. The periods of changes that are close together overlap, and a
+    line then counts for each.
+    """
     shop = ShopData(spark, data_dir)
     logged = shop.changes(GOODS, "shopPrice", "committed")
-    prices = stack(
+    prices = union(
         extend(logged, shopPrice="IF(event_type = 'delete', NULL, double(shopPrice))").drop("event_type").distinct(),
         project(shop.snapshots(GOODS), "seq", "shopPrice", goodsId="dim_key"),
     )
@@ -76,7 +83,11 @@ def price_change_effect(spark: SparkSession, data_dir: str, hours: int = 72) ->
 
 
 def goods_bought_together(spark: SparkSession, data_dir: str, partners: int = 5, min_baskets: int = 2) -> DataFrame:
-    """For each goods, the others that are most often in the same order, with confidence and lift."""
+    """For each goods, the others that are most often in the same order, with confidence and lift.
+
+    A basket is the distinct goods of an order's current lines. Confidence is the share of the goods' baskets
+    that hold the other too, and lift compares that with the other's share of all baskets.
+    """
     baskets = _baskets(spark, data_dir, min_baskets)
     supports = baskets.supports()
     pairs = baskets.top_partners(partners).join(supports, "item")
@@ -92,7 +103,10 @@ def goods_bought_together(spark: SparkSession, data_dir: str, partners: int = 5,
 
 
 def frequent_goods_bundles(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """Every set of two or more goods that at least ``min_baskets`` orders hold."""
+    """Every set of two or more goods that at least ``min_baskets`` orders hold.
+
+    These are candidates for bundles. A set is ``maximal`` if no larger listed set contains it.
+    """
     bundles = _baskets(spark, data_dir, min_baskets).frequent_sets()
     contained = project(bundles, items="explode(transform(items, item -> array_remove(items, item)))", maximal="false")
     return project(
@@ -107,7 +121,11 @@ def frequent_goods_bundles(spark: SparkSession, data_dir: str, min_baskets: int
 def approx_similar_goods(
     spark: SparkSession, data_dir: str, threshold: float = 0.4, min_audience: int = 5
 ) -> DataFrame:
-    """The pairs of goods that largely the same signed-in shoppers view. No qualifying pair is missed."""
+    """The pairs of goods that largely the same signed-in shoppers view. No qualifying pair is missed.
+
+    They can be shown as substitutes. Similarity is the number of shoppers who viewed both, divided by the
+    number who viewed either.
+    """
     audiences = project(ShopData(spark, data_dir).signed_in_views(), owner="goodsId", element="userId")
     return similar_sets(audiences, threshold, min_audience).toDF("goods_a", "goods_b", "shared_users", "similarity")
 
@@ -122,10 +140,14 @@ def goods_arrivals(views: DataFrame) -> DataFrame:
 def goods_navigation_rank(
     spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """How central each goods is in signed-in shoppers' moves from one goods page to the next."""
+    """How central each goods is in signed-in shoppers' moves from one goods page to the next.
+
+    A move is two consecutive views of different goods within thirty minutes. The score is PageRank over the
+    moves, to within the relative error ``tolerance``.
+    """
     arrivals = materialize(goods_arrivals(ShopData(spark, data_dir).signed_in_views()))
     moves = arrivals.where("source IS NOT NULL")
-    ends = stack(
+    ends = union(
         project(arrivals, node="target", came="IF(source IS NULL, 0, weight)", went="0L"),
         project(moves, node="source", went="weight"),
     )

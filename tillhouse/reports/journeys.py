@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.numbers import MONEY, plain_id, total
 from tillhouse.functions.text import literal
 from tillhouse.functions.times import DAY, HOUR, day_of
 from tillhouse.functions.urls import url_host
-from tillhouse.model import LINES, ORDERS
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.operators.ordered import accumulated_at
 from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
 from tillhouse.plans.screening import accepted
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import LINES, ORDERS
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.access_log import SHOP_HOST
 
@@ -20,7 +20,11 @@ _JOURNEY = ("userId", "goodsId")
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
-    """For each signed-in cart add, the user's first order of that goods within ``hours``, if any."""
+    """For each signed-in cart add, the user's first order of that goods within ``hours``, if any.
+
+    An add without such an order is abandoned. Orders count as they were placed, by their ``createTime``, and
+    one order can serve several adds.
+    """
     shop = ShopData(spark, data_dir)
     # Time runs backwards here, so that the events up to an add are the orders from it on.
     adds = project(
@@ -48,7 +52,11 @@ def cart_abandonment(spark: SparkSession, data_dir: str, hours: int = 24) -> Dat
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
-    """Per day of a user's first view of a goods: how many went on to cart, order and pay in ``hours``."""
+    """Per day of a user's first view of a goods: how many went on to cart, order and pay in ``hours``.
+
+    Each stage must follow the one before it, for the same user and goods. An order is paid if it is so in its
+    current state.
+    """
     shop, deadline = ShopData(spark, data_dir), f"started + {hours * HOUR}"
     viewed = materialize(summarize(shop.signed_in_views(), *_JOURNEY, started="min(second)"))
 
@@ -68,7 +76,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str, hours: int = 168) -> Dat
     timely_purchases = join_skewed(purchases, carted, _JOURNEY).where(f"created BETWEEN added AND {deadline}")
     ordered = summarize(timely_purchases, *_JOURNEY, "started", paid="max(paid)")
 
-    stages = stack(extend(viewed, stage="1"), extend(carted, stage="2"), extend(ordered, stage="3"))
+    stages = union(extend(viewed, stage="1"), extend(carted, stage="2"), extend(ordered, stage="3"))
     daily = summarize(
         stages,
         f"{day_of('started')} AS start_day",
@@ -83,7 +91,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str, hours: int = 168) -> Dat
 def order_referer_attribution(
     spark: SparkSession, data_dir: str, hours: int = 168, shop_host: str = SHOP_HOST
 ) -> DataFrame:
-    """For each order, the outside sites that first and last sent its buyer in the ``hours`` before."""
+    """For each order, the outside sites that first and last sent its buyer in the ``hours`` before.
+
+    A touch is a signed-in hit whose referer is on another host. Resent lines are one touch, and at equal
+    times the host that sorts first is credited.
+    """
     shop, span = ShopData(spark, data_dir), hours * HOUR
     referred = project(shop.hits(like="u%"), "userId", "second", host=f"lower({url_host('referer')})")
     outside = referred.where(f"userId IS NOT NULL AND host != {literal(shop_host)}").distinct()
@@ -114,7 +126,10 @@ def order_referer_attribution(
 
 
 def cart_province_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cart adds by the shopper's province and the shop's. Empty text stands for unknown."""
+    """Cart adds by the shopper's province and the shop's. Empty text stands for unknown.
+
+    Adds are widened as in ``dwd_cart``. Only positive counts go into the units and their value.
+    """
     shop = ShopData(spark, data_dir)
     carts = accepted(screen_carts(shop.cart_adds(), shop.lookup(*CART_DIMENSIONS), shop.places()))
     flows = summarize(

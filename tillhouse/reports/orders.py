@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape, summarize
 from tillhouse.functions.times import day_of
-from tillhouse.model import CANCELLED, IN_DELIVERY, ORDERS, RECEIVED, REFUSED
 from tillhouse.operators.ordered import with_neighbours
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import CANCELLED, IN_DELIVERY, ORDERS, RECEIVED, REFUSED
 from tillhouse.sinks.scratch import materialize_measured
 
 _MILESTONES = {
@@ -19,7 +19,10 @@ _MILESTONES = {
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order with the time at which it first reached each milestone."""
+    """One row per order with the time at which it first reached each milestone.
+
+    A later step back clears no milestone. Deleted orders stay, marked as such.
+    """
     changes = ShopData(spark, data_dir).changes(ORDERS, "commit_time", "isPay", "orderStatus")
     reached = {
         name: f"min_by(commit_time, IF(event_type != 'delete' AND {shown}, seq, NULL))"
@@ -37,7 +40,11 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often orders go from one status to another, and how long they stayed before."""
+    """How often orders go from one status to another, and how long they stayed before.
+
+    A stay runs from the first record of an unbroken run in one status to the record that ends the run. It can
+    be negative, because commit times do not always rise.
+    """
     shop = ShopData(spark, data_dir)
     stretch, state = shop.log_stretch(), "struct(orderStatus, committed)"
     records = shop.changes(ORDERS, "orderStatus", "committed", events=["insert", "update"]).drop("event_type")

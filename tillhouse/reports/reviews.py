@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import compute_once, extend, project, summarize
-from tillhouse.functions.documents import json_list
+from tillhouse.functions.json_text import json_list
 from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.times import parse_time_text
-from tillhouse.model import GOODS, LINES, ORDERS, RECEIVED
 from tillhouse.operators.keyed import join_skewed, latest
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import GOODS, LINES, ORDERS, RECEIVED
 from tillhouse.sinks.scratch import materialize
 
 
@@ -27,7 +27,11 @@ def with_purchase_doubt(reviews: DataFrame, shop: ShopData) -> DataFrame:
 
 
 def review_purchase_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's verdict. Only the first review of a line that its author received is verified."""
+    """Each review's verdict. Only the first review of a line that its author received is verified.
+
+    The others name the first check that failed: the cited line, its goods, its order, the order's user, or
+    receipt before the review. Later reviews of a verified line are a ``repeat``.
+    """
     shop = ShopData(spark, data_dir)
     checked = with_purchase_doubt(shop.reviews(), shop)
     checked = materialize(checked.select("msg_id", "timestamp", "ogId", "orderId", "doubt"))
@@ -37,7 +41,10 @@ def review_purchase_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goods_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each goods' stars and media, counting only the last word of each buyer on each line."""
+    """Each goods' stars and media, counting only the last word of each buyer on each line.
+
+    Stars outside 1 to 5 and goods that no longer exist are left out. A broken list of media counts as none.
+    """
     shop = ShopData(spark, data_dir)
     rated = compute_once(shop.reviews().where("starScore BETWEEN 1 AND 5"), media=json_list("assetsViedoJSON"))
     opinions = project(

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import extend, project, shape, stack, summarize
+from tillhouse.frames import extend, project, shape, summarize, union
 from tillhouse.functions.numbers import plain_id, total
 from tillhouse.functions.times import day_of, week_of
-from tillhouse.model import GOODS, LINES, ORDERS, ORG, RECEIVED, SHOPS, SOFT_DELETED
 from tillhouse.operators.graphs import ancestors
 from tillhouse.operators.keyed import join_skewed, top
 from tillhouse.plans.dimensions import tree_nodes
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import GOODS, LINES, ORDERS, ORG, RECEIVED, SHOPS, SOFT_DELETED
 from tillhouse.sinks.scratch import materialize, write_table
 
 _CATEGORY_LEVELS = ("goodsFirstCatId", "goodsSecondCatId", "goodsThirdCatId")
 
 
 def order_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers, revenue, payments and refunds per day of creation, channel and payment type."""
+    """Orders, buyers, revenue, payments and refunds per day of creation, channel and payment type.
+
+    Each order counts once, in its current state, unless it is soft-deleted. Orders without a real creation
+    time share a null day.
+    """
     fields = ("created", "orderSrc", "payType", "userId", "realTotalMoney", "isPay", "isRefund", "dataFlag")
     return summarize(
         ShopData(spark, data_dir).current(ORDERS, *fields).where(f"dataFlag != {SOFT_DELETED}"),
@@ -36,7 +40,11 @@ def order_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales at each of the three category levels and overall, each with its share of the level above."""
+    """Sales at each of the three category levels and overall, each with its share of the level above.
+
+    Lines count under the categories that they were sold in, so a category that has moved appears under each
+    of its parents.
+    """
     lines = ShopData(spark, data_dir).wide_lines(*_CATEGORY_LEVELS, "orderId", "goodsNum", "amount")
     levels = lines.rollup(*_CATEGORY_LEVELS).agg(
         F.count("*").alias("lines"),
@@ -88,7 +96,11 @@ def region_sales_cube(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def top_goods_per_category(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The goods of each top-level category that sold the most units."""
+    """The goods of each top-level category that sold the most units.
+
+    Ties go to the lower id. The name is that on the goods' newest line, and the share is of all the
+    category's units, listed or not.
+    """
     category = "goodsFirstCatId"
     lines = ShopData(spark, data_dir).wide_lines(category, "goodsId", "goodsName", "goodsNum", "amount")
     measures = {"goodsName": "max_by(goodsName, ogId)", "units": "sum(goodsNum)", "amount": total("amount")}
@@ -99,11 +111,15 @@ def top_goods_per_category(spark: SparkSession, data_dir: str, places: int = 10)
 
 
 def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current shop's catalogue, views, cart adds, sales and ratings."""
+    """Each current shop's catalogue, views, cart adds, sales and ratings.
+
+    An event belongs to the shop that has its goods today. Events are totalled per goods before the join, so
+    that a best seller is one row in it.
+    """
     shop = ShopData(spark, data_dir)
     tables = shop.dimension_tables(GOODS, SHOPS)
     rated = shop.reviews().where("starScore BETWEEN 1 AND 5")
-    events = stack(
+    events = union(
         project(shop.goods_views(), "goodsId", views="1"),
         project(shop.cart_adds(), goodsId=plain_id("goodsId"), cart_adds="1"),
         project(shop.current(LINES, "goodsId", "goodsNum", "amount"), "goodsId", units="goodsNum", amount="amount"),
@@ -128,7 +144,7 @@ def shop_commission_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = shop.wide_lines("orderId", "shopId", "amount").where("amount > 0")
     sold = materialize(summarize(lines, "orderId", "shopId", amount="sum(amount)"))
     fees = materialize(received.join(summarize(sold, "orderId", whole="sum(amount)"), "orderId", "left"))
-    shares = stack(
+    shares = union(
         extend(join_skewed(sold, fees, ["orderId"]), share="double(amount) / double(whole)"),
         extend(fees.where("whole IS NULL"), shopId="0L", share="1D"),
     )
@@ -137,7 +153,11 @@ def shop_commission_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def org_subtree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organisation's own sales and those of everything below it, at any depth."""
+    """Each organisation's own sales and those of everything below it, at any depth.
+
+    A line belongs to the area that its shop had at the time, and the tree is today's. An order counts once
+    per organisation, also in a cycle.
+    """
     shop = ShopData(spark, data_dir)
     orgs = shop.dimension_tables(ORG)[ORG.name]
     above = project(ancestors(tree_nodes(orgs)), "distance", areaId="node", orgId="ancestor")

@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.times import day_of, week_of
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.plans.lookups import with_client_place
@@ -35,9 +35,13 @@ def reach_between(summaries: DataFrame, first_day: str, last_day: str) -> DataFr
 
 
 def approx_visitor_reach(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Daily and trailing seven-day visitors per province and overall, from summaries kept in ``target``."""
+    """Daily and trailing seven-day visitors per province and overall, from summaries kept in ``target``.
+
+    Distinct counts cannot be added up, but their sketches can. ``reach_between`` answers any other range of
+    days from the same summaries, without the log.
+    """
     provinces = write_table(visitor_summaries(ShopData(spark, data_dir)), target)
-    daily = stack(provinces, summarize(provinces, "visit_day", hits="sum(hits)", sketch="hll_union_agg(sketch)"))
+    daily = union(provinces, summarize(provinces, "visit_day", hits="sum(hits)", sketch="hll_union_agg(sketch)"))
     weekly = summarize(
         extend(daily, age="explode(sequence(0, 6))"),
         "visit_day + age AS visit_day",
@@ -50,7 +54,10 @@ def approx_visitor_reach(spark: SparkSession, data_dir: str, target: str | None
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the 90th and 99th percentiles of order value per week and channel."""
+    """The median and the 90th and 99th percentiles of order value per week and channel.
+
+    Each is the value of a placed order whose rank is off by at most a ten-thousandth of the group.
+    """
     weekly = summarize(
         ShopData(spark, data_dir).dated_orders("orderSrc", "realTotalMoney"),
         f"{week_of('created')} AS week_start",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import compute_once, extend, project, stack, summarize
+from tillhouse.frames import compute_once, extend, project, summarize, union
 from tillhouse.functions.numbers import floor_div, integer
 from tillhouse.functions.text import literal, lower_ascii
 from tillhouse.functions.times import HOUR, MINUTE, hour_of, week_of
@@ -17,7 +17,11 @@ from tillhouse.sources.access_log import SHOP_HOST
 
 
 def traffic_hourly_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, visitors, addresses, bytes and errors per hour and client province."""
+    """Requests, visitors, addresses, bytes and errors per hour and client province.
+
+    Hits are totalled per client before their address is located, so that a crawler is one row per hour in the
+    lookup.
+    """
     shop = ShopData(spark, data_dir)
     clients = summarize(
         shop.hits(),
@@ -43,7 +47,11 @@ def traffic_hourly_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_source_quality(spark: SparkSession, data_dir: str, shop_host: str = SHOP_HOST) -> DataFrame:
-    """Sessions, bounces and depth by the site and the campaign that a session's first hit came from."""
+    """Sessions, bounces and depth by the site and the campaign that a session's first hit came from.
+
+    A session without a referer is ``direct``, and one from the shop itself ``internal``. It bounces if it
+    never asks for a second path.
+    """
     parts = fragments(
         ShopData(spark, data_dir).hits(),
         entry="min(struct(second, msg_id, referer, query))",
@@ -95,14 +103,17 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     outer = project(linked, "stack(2, origin, opening, closing, leaving) AS (from_section, to_section)")
 
-    moves = stack(inner, outer.where("to_section IS NOT NULL"))
+    moves = union(inner, outer.where("to_section IS NOT NULL"))
     counted = materialize(summarize(moves, "from_section", "to_section", moves="count(*)"))
     shares = join_skewed(counted, summarize(counted, "from_section", all_moves="sum(moves)"), ["from_section"])
     return project(shares, *counted.columns, share="moves / all_moves")
 
 
 def top_search_terms(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """Each week's search terms with the most visitors."""
+    """Each week's search terms with the most visitors.
+
+    A term is the search page's parameter ``kw``, with ASCII letters in lower case and its spaces tidied.
+    """
     searches = ShopData(spark, data_dir).hits(like="% /search?%").where("path = '/search'")
     term = f"trim(regexp_replace({lower_ascii(query_parameter('query', 'kw'))}, ' +', ' '))"
     counted = summarize(
@@ -117,7 +128,11 @@ def top_search_terms(spark: SparkSession, data_dir: str, places: int = 20) -> Da
 
 
 def scraper_bursts(spark: SparkSession, data_dir: str, min_hits: int = 30) -> DataFrame:
-    """The addresses that sent at least ``min_hits`` requests within any sixty seconds."""
+    """The addresses that sent at least ``min_hits`` requests within any sixty seconds.
+
+    They are candidates for rate limiting. The sixty seconds slide, so a burst across a clock minute is found,
+    and a crawler that spreads its requests thinly is not.
+    """
     requests = materialize(project(ShopData(spark, data_dir).hits(), "second", "path", ip="address"))
     # Each hour of an address is a window of its own, and gets a copy of the minute before it.
     own_hour, next_hour = floor_div("second", HOUR), floor_div(f"second + {MINUTE - 1}", HOUR)

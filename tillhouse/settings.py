@@ -4,7 +4,7 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from tillhouse.model import DIMENSIONS, SOURCE_TABLES
+from tillhouse.schemas import DIMENSIONS, SOURCE_TABLES
 
 TOPICS = ("change_log", "access_log", "cart_events", "comment_events")
 LOOKUP_TABLES = ("ip_ranges", *(dimension.snapshot_name for dimension in DIMENSIONS))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import empty, project
-from tillhouse.model import Columns, ddl
+from tillhouse.schemas import Columns, ddl
 from tillhouse.sinks.commits import CommitLog, Part
 from tillhouse.sinks.folder import Folder
 

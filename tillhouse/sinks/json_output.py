@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import empty, project
-from tillhouse.functions.documents import json_line
-from tillhouse.model import Columns, ddl
+from tillhouse.functions.json_text import json_line
+from tillhouse.schemas import Columns, ddl
 from tillhouse.settings import Endpoint
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.folder import Folder, WorkFolder

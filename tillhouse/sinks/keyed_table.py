@@ -6,9 +6,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import empty, extend, project, stack, summarize
-from tillhouse.model import Columns, ddl
+from tillhouse.frames import empty, extend, project, summarize, union
 from tillhouse.operators.keyed import earliest, join_skewed
+from tillhouse.schemas import Columns, ddl
 from tillhouse.sinks.commits import BatchId, Commit, CommitLog, Part
 from tillhouse.sinks.folder import Folder
 
@@ -107,7 +107,7 @@ class KeyedTable:
 
     def revise(self, old: DataFrame, new: DataFrame, batch: BatchId | None = None, **notes: int) -> None:
         """Upsert the ``new`` rows and delete those ``old`` ones whose keys are not among them."""
-        self.merge(stack(extend(old, deleted="true"), extend(new, deleted="false")), batch, **notes)
+        self.merge(union(extend(old, deleted="true"), extend(new, deleted="false")), batch, **notes)
 
     def replace(self, rows: DataFrame, **notes: int) -> None:
         """Make ``rows``, which must have one row per key, the whole table."""
@@ -118,13 +118,13 @@ class KeyedTable:
     def net_effect(self, rows: DataFrame) -> DataFrame:
         """What merging ``rows`` would do: live rows before with ``weight`` -1, and after with 1."""
         before = self._reduce(self._matching(rows.select(*self.keys)))
-        after = self._reduce(stack(before, self._stamped(rows)))
-        return stack(extend(self._live(before), weight="-1"), extend(self._live(after), weight="1"))
+        after = self._reduce(union(before, self._stamped(rows)))
+        return union(extend(self._live(before), weight="-1"), extend(self._live(after), weight="1"))
 
     def plus(self, deltas: DataFrame, count: str) -> DataFrame:
         """Rows to merge that add ``deltas`` to the stored sums. A row goes when ``count`` is 0."""
         sums = {name: f"sum({name})" for name in self.layout if name not in self.keys}
-        added = summarize(stack(self.lookup(deltas.select(*self.keys)), deltas), *self.keys, **sums)
+        added = summarize(union(self.lookup(deltas.select(*self.keys)), deltas), *self.keys, **sums)
         return extend(added, deleted=f"{count} = 0")
 
     def _typed(self, names: Sequence[str]) -> dict[str, str]:

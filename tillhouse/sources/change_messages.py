@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.protobuf.functions import from_protobuf
 
 from tillhouse.frames import compute_once, extend, project
-from tillhouse.functions.documents import as_sent, json_object, may_hold_fraction, quote_numbers
+from tillhouse.functions.json_text import as_sent, json_object, may_hold_fraction, quote_numbers
 from tillhouse.functions.numbers import integer
 from tillhouse.settings import BinaryEncoding
 from tillhouse.sinks.folder import Folder

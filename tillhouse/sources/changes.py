@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.frames import compute_once, extend
 from tillhouse.functions.numbers import DECIMAL_TEXT, integer, number_pattern
 from tillhouse.functions.text import choose, literal, literals, matches
-from tillhouse.model import SOURCE_TABLES, SourceTable
+from tillhouse.schemas import SOURCE_TABLES, SourceTable
 
 CHANGE_EVENTS = ("insert", "update", "delete")
 
@@ -27,14 +27,20 @@ def with_standard_names(records: DataFrame, source_tables: Mapping[str, str]) ->
     return extend(records, src_table=choose("src_table", names))
 
 
-def is_of(tables: Iterable[SourceTable]) -> str:
-    """Whether a record belongs to one of ``tables``. Names match exactly."""
-    return f"src_table IN ({literals(table.name for table in tables)})"
+def as_decoded(records: DataFrame) -> DataFrame:
+    """Records that needed no decoding, with the further columns of those that came as messages."""
+    return extend(records, msg_id="CAST(NULL AS bigint)", reason="CAST(NULL AS string)", raw="CAST(NULL AS string)")
+
+
+def is_of(tables: Iterable[SourceTable], events: Sequence[str] = ()) -> str:
+    """Whether a record is of one of ``tables`` and, if any are named, of ``events``. Names match exactly."""
+    of_tables = f"src_table IN ({literals(table.name for table in tables)})"
+    return f"({of_tables} AND event_type IN ({literals(events)}))" if events else of_tables
 
 
 def route(records: DataFrame, tables: Iterable[SourceTable], events: Sequence[str] = ()) -> DataFrame:
-    """The records of ``tables`` and, if any are named, of ``events``."""
-    return records.where(f"{is_of(tables)} AND event_type IN ({literals(events)})" if events else is_of(tables))
+    """The records for which ``is_of`` holds."""
+    return records.where(is_of(tables, events))
 
 
 def field_by_table(fields: Mapping[str, str]) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import compute_once, project
-from tillhouse.functions.documents import as_sent, json_object, may_hold_fraction, quote_numbers
+from tillhouse.functions.json_text import as_sent, json_object, may_hold_fraction, quote_numbers
 from tillhouse.functions.numbers import integer
 from tillhouse.functions.times import parse_epoch_millis
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import project
-from tillhouse.model import CHANGE_RECORD, DIMENSIONS, columns, ddl
+from tillhouse.schemas import CHANGE_RECORD, DIMENSIONS, columns, ddl
 from tillhouse.settings import Endpoint
 
 MESSAGE = columns("msg_id bigint, received_at timestamp, body string")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import project
-from tillhouse.model import Columns, ddl
+from tillhouse.schemas import Columns, ddl
 from tillhouse.settings import Endpoint
 
 _OFFSET_BITS = 48

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape
-from tillhouse.functions.documents import json_line
-from tillhouse.model import DIMENSIONS, GOODS, LINES, ORDERS, SOURCE_TABLES
+from tillhouse.functions.json_text import json_line
 from tillhouse.plans.dimensions import dimension_changes
 from tillhouse.plans.goods import with_own_fields
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import DIMENSIONS, GOODS, LINES, ORDERS, SOURCE_TABLES
 from tillhouse.sources.changes import CHANGE_EVENTS, route, row_key, sound_records, typed_fields
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, shape
-from tillhouse.model import DIMENSION_ROW, GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS, Dimension
 from tillhouse.plans.dimensions import dimension_changes, own_layout
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import DIMENSION_ROW, GOODS, GOODS_CATS, ORG, SHOP_CATS, SHOPS, Dimension
 from tillhouse.streaming.warehouse import Warehouse
 
 

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.places import city_of, ipv4_number, province_of
-from tillhouse.model import GOODS, GOODS_CATS, LINES, ORG, SHOP_CATS, SHOPS
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.plans.carts import CART_DIMENSIONS, GOODS_DETAILS, with_goods_details
 from tillhouse.plans.goods import CATEGORY_REFERENCE, SHOP_REFERENCE, shop_category_columns, with_shop_categories
 from tillhouse.plans.lookups import CATEGORY_HOPS, SHOP_HOPS, hop_columns, with_category_path, with_shop_path
 from tillhouse.plans.order_lines import GOODS_REFERENCE
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.schemas import GOODS, GOODS_CATS, LINES, ORG, SHOP_CATS, SHOPS
 from tillhouse.sources.changes import route
 
 _GOODS_ROW = {
@@ -74,9 +74,13 @@ def lookup_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_ip_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client address of clicks and carts with its range and place, null where none covers it."""
+    """Every client address of clicks and carts with its range and place, null where none covers it.
+
+    Addresses are counted first, so that a crawler's is looked up once. Where ranges overlap, the one that
+    starts last wins.
+    """
     shop = ShopData(spark, data_dir)
-    seen = stack(project(shop.hits(), ip="address", hit="1"), project(shop.cart_adds(), "ip", cart_add="1"))
+    seen = union(project(shop.hits(), ip="address", hit="1"), project(shop.cart_adds(), "ip", cart_add="1"))
     addresses = summarize(seen.where("ip IS NOT NULL"), "ip", hits="count(hit)", cart_adds="count(cart_add)")
     ranges = RangeIndex.of(shop.table("ip_ranges"), "ip_start", "ip_end", "struct(ip_start, place)")
     located = ranges.attach(extend(addresses, ip_number=ipv4_number("ip")), "ip_number", "found")
@@ -84,6 +88,10 @@ def lookup_ip_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_province_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address ranges with their location text split into province and city."""
+    """The address ranges with their location text split into province and city.
+
+    The text is cut at the suffix for provinces or, failing that, at the one for cities. A place without a
+    second part has an empty city.
+    """
     ranges = ShopData(spark, data_dir).table("ip_ranges")
     return project(ranges, "ip_start", "ip_end", province=province_of("place"), city=city_of("place"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack
+from tillhouse.frames import extend, project, union
 from tillhouse.functions.times import format_second, log_month_name, log_offset_minutes
 from tillhouse.functions.urls import url_host
 from tillhouse.plans.clicks import EXTENDED_FIELDS, extended_requests, published_fields, query_parameters
@@ -18,7 +18,7 @@ def source_text_stream(spark: SparkSession, data_dir: str, root: str | None = No
     """Archive the click, cart and review topics as they arrive, and return the archive."""
     warehouse = Warehouse.over(spark, data_dir, root)
     topics = ("access_log", "cart_events", "comment_events")
-    messages = stack(*(extend(warehouse.topic(topic).toDF(*MESSAGE), topic=f"'{topic}'") for topic in topics))
+    messages = union(*(extend(warehouse.topic(topic).toDF(*MESSAGE), topic=f"'{topic}'") for topic in topics))
     archive, position = warehouse.path("raw_messages"), warehouse.path("positions/raw_messages")
     writer = messages.writeStream.trigger(availableNow=True).option("checkpointLocation", position)
     writer.start(archive, "parquet").awaitTermination()
@@ -47,7 +47,11 @@ def parse_access_log_extended(spark: SparkSession, data_dir: str, fields: Sequen
 
 
 def url_query_params(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Every hit's decoded query parameters, or only the one called ``name``."""
+    """Every hit's decoded query parameters, or only the one called ``name``.
+
+    The last of a repeated name wins, and a value with a broken escape is null. ``target_host`` is set for the
+    parameters that hold URLs.
+    """
     return query_parameters(ShopData(spark, data_dir).hits(like="%?%"), name)
 
 
@@ -65,7 +69,7 @@ def format_log_time(spark: SparkSession, data_dir: str, time_zone: str = "UTC")
 def format_epoch_millis(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """The time of every cart add and review, in milliseconds and as text in ``time_zone``."""
     shop = ShopData(spark, data_dir)
-    events = stack(
+    events = union(
         project(shop.cart_adds(), "'cart_events' AS topic", "msg_id", millis="addTime"),
         project(shop.reviews(), "'comment_events' AS topic", "msg_id", millis="timestamp"),
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, stack, summarize
-from tillhouse.model import DIMENSIONS
+from tillhouse.frames import extend, summarize, union
+from tillhouse.schemas import DIMENSIONS
 from tillhouse.settings import TOPICS, Endpoint
 from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.scratch import scratch_path
@@ -52,11 +52,14 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     outputs = {f"dim_{dimension.name}": warehouse.dimensions.read(dimension.name) for dimension in DIMENSIONS}
     outputs["order_detail_current"] = warehouse.lines.read()
     outputs |= {job.name: job.output.lines() for job in enabled_jobs(warehouse) if isinstance(job, DetailJob)}
-    return stack(*(summarize(rows, output_name=f"'{name}'", row_count="count(*)") for name, rows in outputs.items()))
+    return union(*(summarize(rows, output_name=f"'{name}'", row_count="count(*)") for name, rows in outputs.items()))
 
 
 def warehouse_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the warehouse on the first half of every input, stop, restart on the rest, and count rows."""
+    """Run the warehouse on the first half of every input, stop, restart on the rest, and count rows.
+
+    This is a recovery drill: the twelve outputs must hold what one uninterrupted run would have written.
+    """
     waiting, inbox = (Folder(spark, scratch_path(spark, label)) for label in ("waiting", "inbox"))
     for topic in TOPICS:
         rows = read_table(spark, data_dir, topic)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend
-from tillhouse.model import columns
 from tillhouse.operators.keyed import first_sightings
 from tillhouse.plans.screening import REJECT, screened_messages
+from tillhouse.schemas import columns
 from tillhouse.sources.events import parse_carts
 from tillhouse.streaming.job import DetailJob
 from tillhouse.streaming.warehouse import Warehouse
@@ -19,7 +19,6 @@ class CartDedupJob(DetailJob):
 
     name = "cart_adds_once"
     layout = columns("goodsId string, userId string, count int, guid string, addTime bigint, ip string")
-    output_mode = "update"
     uses_state_store = True
 
     def stream(self) -> DataFrame:
@@ -34,5 +33,9 @@ class CartDedupJob(DetailJob):
 
 
 def stream_cart_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cart add once, however often and however late it was resent."""
+    """Every cart add once, however often and however late it was resent.
+
+    Two messages are the same add if their six fields are equal once parsed, whatever their key order, spacing
+    or quoting of numbers.
+    """
     return CartDedupJob(Warehouse.over(spark, data_dir)).catch_up().adds()

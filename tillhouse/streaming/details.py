@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, shape, stack
-from tillhouse.functions.documents import json_line
+from tillhouse.frames import extend, project, shape, union
+from tillhouse.functions.json_text import json_line
 from tillhouse.functions.numbers import plain_id
-from tillhouse.model import (
+from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
+from tillhouse.plans.clicks import screen_clicks
+from tillhouse.plans.comments import screen_comments
+from tillhouse.plans.goods import GOODS_DIMENSIONS, SHELF_REFERENCES, SHOP_REFERENCE, screen_goods
+from tillhouse.plans.lookups import Lookup
+from tillhouse.plans.order_lines import GOODS_REFERENCE, line_dimensions, screen_lines
+from tillhouse.plans.orders import screen_orders
+from tillhouse.plans.screening import accepted, screened_messages
+from tillhouse.schemas import (
     CHANGE_RECORD,
     GOODS,
     LINES,
@@ -19,14 +27,6 @@ from tillhouse.model import (
     WIDE_LINE,
     columns,
 )
-from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
-from tillhouse.plans.clicks import screen_clicks
-from tillhouse.plans.comments import screen_comments
-from tillhouse.plans.goods import GOODS_DIMENSIONS, SHELF_REFERENCES, SHOP_REFERENCE, screen_goods
-from tillhouse.plans.lookups import Lookup
-from tillhouse.plans.order_lines import GOODS_REFERENCE, line_dimensions, screen_lines
-from tillhouse.plans.orders import screen_orders
-from tillhouse.plans.screening import accepted, screened_messages
 from tillhouse.settings import Endpoint
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sources.changes import route
@@ -179,21 +179,33 @@ class DecodeJob(DetailJob):
             field_names=f"{entries}.key",
             field_values=f"{entries}.value",
         )
-        return stack(decoded, project(self.quarantine.read(), msg_id="position", valid="false"))
+        return union(decoded, project(self.quarantine.read(), msg_id="position", valid="false"))
 
 
 def dwd_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inserted order as a typed record of 51 fields."""
+    """Every inserted order as a typed record of 51 fields.
+
+    Updates and deletes are left out, because consumers add these records up. Repeated inserts all pass. A
+    record with any bad number is quarantined, while text passes unchecked.
+    """
     return OrderJob(Warehouse.over(spark, data_dir)).catch_up().output.read()
 
 
 def dwd_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inserted order line with its goods, categories, shop, city and region of that moment."""
+    """Every inserted order line with its goods, categories, shop, city and region of that moment.
+
+    Later renames and moves revise nothing. A line whose goods or any category level did not exist at its
+    position is quarantined. A missing shop, city or region gives zeros and empty text from there on.
+    """
     return OrderLineJob(Warehouse.over(spark, data_dir)).catch_up().output.read()
 
 
 def order_detail_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of wide order lines after all inserts, updates and deletes."""
+    """The keyed table of wide order lines after all inserts, updates and deletes.
+
+    The run that publishes the new lines writes this table too. A delete needs only the key, any other event
+    type overwrites the line, and a rejected record leaves the earlier row in place.
+    """
     return shape(OrderLineJob(Warehouse.over(spark, data_dir)).catch_up().warehouse.lines.read(), WIDE_LINE)
 
 
@@ -201,36 +213,59 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one run of the line job wrote to each of its two sinks, named in the column ``sink``."""
     job = OrderLineJob(Warehouse.over(spark, data_dir)).catch_up()
     sinks = {"dwd_order_detail": job.output.read(), "order_detail_current": job.warehouse.lines.read()}
-    return stack(*(shape(rows, ["sink", *WIDE_LINE], sink=f"'{name}'") for name, rows in sinks.items()))
+    return union(*(shape(rows, ["sink", *WIDE_LINE], sink=f"'{name}'") for name, rows in sinks.items()))
 
 
 def dwd_goods(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
-    """Every goods change with its shop, categories, city and region of that moment."""
+    """Every goods change with its shop, categories, city and region of that moment.
+
+    Deletes and redeliveries are published like inserts. A record needs a numeric id and three category
+    levels; its other fields pass as the text that was logged.
+    """
     return GoodsJob(Warehouse.over(spark, data_dir, legacy=legacy)).catch_up().output.read()
 
 
 def dwd_cart(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
-    """Every cart add with its goods, categories, shop and the client's location."""
+    """Every cart add with its goods, categories, shop and the client's location.
+
+    The dimensions are synced first, so the price is today's. If any lookup misses, the add is kept with all
+    added fields empty.
+    """
     return CartJob(_synced(spark, data_dir, time_zone)).catch_up().output.read()
 
 
 def dwd_comments(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
-    """Every review with its goods' name and shop."""
+    """Every review with its goods' name and shop.
+
+    The dimensions are synced first. A review of unknown goods is kept, with an empty name and shop 0.
+    """
     return CommentJob(_synced(spark, data_dir, time_zone)).catch_up().output.read()
 
 
 def sink_json_stream(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
-    """The exact JSON line that consumers receive for each review."""
+    """The exact JSON line that consumers receive for each review.
+
+    All detail outputs share this form: keys in code point order, no white space, null fields left out, and
+    only quotes, backslashes and control characters escaped.
+    """
     return TracedCommentJob(_synced(spark, data_dir, time_zone)).catch_up().ledger.read()
 
 
 def dwd_click_log(spark: SparkSession, data_dir: str, time_zone: str = "UTC", legacy: bool = False) -> DataFrame:
-    """Every hit of the access log with its province, city and normalised time."""
+    """Every hit of the access log with its province, city and normalised time.
+
+    Lines of another format or with an impossible time are quarantined. A lone dash becomes null, or 0 for the
+    bytes.
+    """
     return ClickJob(Warehouse.over(spark, data_dir, time_zone=time_zone, legacy=legacy)).catch_up().output.read()
 
 
 def source_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog's JSON messages as change records, with those that cannot be decoded marked."""
+    """The backlog's JSON messages as change records, with those that cannot be decoded marked.
+
+    A message needs an integer position, a table and an event type. Its columns, if any, must be an object,
+    and are returned as two lists sorted by name.
+    """
     inputs = {"change_messages": Endpoint(f"{data_dir}/change_backlog.parquet")}
     return DecodeJob(Warehouse.over(spark, data_dir, inputs=inputs)).catch_up().outcomes()
 

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import project, shape, stack
-from tillhouse.model import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES, DIMENSIONS
+from tillhouse.frames import project, shape
 from tillhouse.plans.dimensions import screen_dimension_changes
-from tillhouse.plans.screening import accepted, screened_messages
+from tillhouse.plans.screening import accepted
+from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES
 from tillhouse.settings import Endpoint
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.scratch import scratch_path
-from tillhouse.sources.changes import is_of
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.job import Job, cached
 from tillhouse.streaming.warehouse import Warehouse
@@ -26,7 +25,7 @@ class DimensionSync(Job):
 
     def stream(self) -> DataFrame:
         self.warehouse.ensure_dimensions()
-        return self.warehouse.change_stream().where(f"{is_of(DIMENSIONS)} OR reason IS NOT NULL")
+        return screen_dimension_changes(self.warehouse.change_stream())
 
     def position_path(self) -> str:
         """Each load of the tables has its own, so that changes newer than a load are applied again."""
@@ -35,11 +34,9 @@ class DimensionSync(Job):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         table = self.warehouse.dimensions
         with cached(rows):
-            screened = screen_dimension_changes(rows.drop("reason", "raw"), "msg_id")
-            undecodable = screened_messages(rows.where("reason IS NOT NULL"))
-            self.set_aside(stack(screened, undecodable), batch)
+            self.set_aside(rows, batch)
             # The snapshot already reflects the log up to its own position, deletes included.
-            table.merge(accepted(screened).where(f"seq > {table.head.notes['position']}"), batch)
+            table.merge(accepted(rows).where(f"seq > {table.head.notes['position']}"), batch)
 
     def catch_up_and_report(self) -> DataFrame:
         """Process the new input and list the rows that it added, removed or changed."""
@@ -54,20 +51,32 @@ class DimensionSync(Job):
 
 
 def dim_bootstrap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the five dimension tables from the source's snapshots, replacing what ``root`` held."""
+    """Load the five dimension tables from the source's snapshots, replacing what ``root`` held.
+
+    The result has the stored rows of all five in one layout, null where a dimension lacks a column. Null
+    numbers load as 0, except in the category tables, whose parents and levels are text.
+    """
     warehouse = Warehouse.over(spark, data_dir, root)
     warehouse.load_dimensions()
     return shape(warehouse.dimensions.read(), DIMENSION_ROW)
 
 
 def dim_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The five dimension tables after the change log has been applied to their snapshots."""
+    """The five dimension tables after the change log has been applied to their snapshots.
+
+    An insert or update sets the key's whole row and a delete removes it. The highest position wins, so a
+    redelivered insert does not bring a deleted row back. Unsound records are quarantined.
+    """
     job = DimensionSync(Warehouse.over(spark, data_dir, root)).catch_up()
     return shape(job.warehouse.dimensions.read(), DIMENSION_ROW)
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a stopped dimension sync changes when it resumes on the backlog that arrived meanwhile."""
+    """What a stopped dimension sync changes when it resumes on the backlog that arrived meanwhile.
+
+    The sync first reads the log and stops. The backlog's messages then reach its second input, and it goes on
+    from its saved position. Replays of old records change nothing and are not listed.
+    """
     inbox = scratch_path(spark, "inbox")
     warehouse = Warehouse.over(spark, data_dir, inputs={"change_messages": Endpoint(f"{inbox}/*")})
     DimensionSync(warehouse).catch_up()

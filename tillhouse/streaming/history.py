@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend, stack
+from tillhouse.frames import extend, union
 from tillhouse.functions.text import literals
-from tillhouse.model import DIMENSION_KEY, DIMENSION_ROW, Dimension, columns
 from tillhouse.operators.ordered import position_stretch
 from tillhouse.plans.dimensions import dimension_changes
 from tillhouse.plans.lookups import DimensionHistory, Lookup
+from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, Dimension, columns
 from tillhouse.sinks.commits import BatchId
 from tillhouse.streaming.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ class StoredHistory:
         """Add the dimension changes among ``records``."""
         changes = dimension_changes(records, self._dimensions)
         if not self._table.head.version:
-            changes = stack(self._snapshots(), changes)
+            changes = union(self._snapshots(), changes)
         self._table.merge(changes.withColumnRenamed("deleted", "removed"), batch)
 
     def changes(self, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
@@ -42,7 +42,7 @@ class StoredHistory:
     def lookup(self, **chosen: DataFrame) -> Lookup:
         """A lookup as of each fact's ``seq``, in the ``chosen`` changes of some dimensions and all of the others."""
         others = (self._table.read(dimension.name) for dimension in self._dimensions if dimension.name not in chosen)
-        changes = stack(*chosen.values(), *others).withColumnRenamed("removed", "deleted")
+        changes = union(*chosen.values(), *others).withColumnRenamed("removed", "deleted")
         return DimensionHistory.of(changes, self._dimensions, position_stretch(changes)).at("seq")
 
     def _snapshots(self) -> DataFrame:

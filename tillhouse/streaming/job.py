@@ -1,26 +1,34 @@
 """What all streaming jobs share: saved positions, quarantine and restarts."""
 
 import logging
+import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import ClassVar, Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model import Columns
+from tillhouse.schemas import Columns
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.keyed_table import KeyedTable
 from tillhouse.sinks.scratch import scratch_scope
 from tillhouse.streaming.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
+_starting = threading.Lock()
+
 _POLL_SECONDS = 0.05
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows the heap, so it goes to RocksDB, which saves only what a batch has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # For a stream's own copy of the session. A batch fans out to a few folders, which is not worth a
 # sort, and is cached for a few seconds, which is not worth compression.
 _BATCH_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": 8, "spark.sql.inMemoryColumnarStorage.compressed": False}
@@ -36,12 +44,11 @@ class Job(ABC):
     Attributes:
         name: The job's name in the settings, and that of its output.
         after: A job that catches up first when both are run to the end of their inputs.
-        uses_state_store: Whether ``stream`` has stateful operators.
+        uses_state_store: Whether ``stream`` aggregates. A batch then holds the groups that have changed.
     """
 
     name: ClassVar[str]
     after: ClassVar[str | None] = None
-    output_mode: ClassVar[str] = "append"
     uses_state_store: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
@@ -71,8 +78,9 @@ class Job(ABC):
     def start(self, follow: bool = False) -> StreamingQuery:
         """Go on from the saved position, up to the input's present end or, with ``follow``, for good."""
         trigger = {"processingTime": f"{self.settings.trigger_seconds} seconds"} if follow else {"availableNow": True}
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with _state_on_disk(self.warehouse.spark) if self.uses_state_store else nullcontext():
+        mode = "update" if self.uses_state_store else "append"
+        writer = self.stream().writeStream.outputMode(mode).foreachBatch(self._on_batch)
+        with _session_defaults(self.warehouse.spark, _STATE_SETTINGS if self.uses_state_store else {}):
             return writer.trigger(**trigger).start(checkpointLocation=self.position_path())
 
     def catch_up(self) -> Self:
@@ -115,16 +123,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with its state in RocksDB rather than on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session has not chosen, just long enough for a starting query to copy them."""
+    with _starting:
+        unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+        for setting in unset:
+            spark.conf.set(setting, defaults[setting])
+        try:
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
 
 
 def run_jobs(jobs: Sequence[Job], follow: bool = False) -> None:

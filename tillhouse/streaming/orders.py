@@ -7,14 +7,14 @@ touches, and revise what they have written.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, shape, stack, summarize
+from tillhouse.frames import extend, project, shape, summarize, union
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.times import MINUTE, day_of, hour_of
-from tillhouse.model import CANCELLED, LINES, ORDERS, UNPAID, columns
 from tillhouse.operators.keyed import earliest, join_skewed
 from tillhouse.plans.facts import typed_changes
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted
+from tillhouse.schemas import CANCELLED, LINES, ORDERS, UNPAID, columns
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.changes import CHANGE_EVENTS
@@ -61,7 +61,7 @@ class OrderTimeoutJob(Job):
 
     def stream(self) -> DataFrame:
         ticks = project(self.warehouse.change_stream().where("reason IS NULL"), committed="unix_seconds(commit_time)")
-        return stack(self._placings_and_closings(self.warehouse.change_records(ORDERS)), ticks)
+        return union(self._placings_and_closings(self.warehouse.change_records(ORDERS)), ticks)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         allowed = self.settings.payment_minutes * MINUTE
@@ -70,8 +70,8 @@ class OrderTimeoutJob(Job):
             since = self.table.head.notes.get("clock", 0)
             clock = max(since, rows.selectExpr("coalesce(max(committed), 0)").first()[0])
             due = self._events.keys_where(f"committed >= {since - allowed} AND committed < {clock - allowed}")
-            touched = stack(due, new).select("orderId")
-            timed_out = self._timed_out(stack(self._events.lookup(touched), new), allowed, clock)
+            touched = union(due, new).select("orderId")
+            timed_out = self._timed_out(union(self._events.lookup(touched), new), allowed, clock)
             self.table.revise(self.table.lookup(touched), timed_out, batch, clock=clock)
             self._events.merge(new, batch)
 
@@ -122,14 +122,14 @@ class LineOrderJoinJob(Job):
         inserts = self.warehouse.change_records(ORDERS, LINES).where("event_type = 'insert'")
         lines = typed_changes(inserts, LINES, "orderId", "goodsId", "amount", "commit_time")
         orders = typed_changes(inserts, ORDERS, "committed", *self._header)
-        return stack(lines.withColumnRenamed("commit_time", "line_time"), orders)
+        return union(lines.withColumnRenamed("commit_time", "line_time"), orders)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
             new_orders, new_lines = rows.where("ogId IS NULL"), rows.where("ogId IS NOT NULL")
             self._orders.merge(new_orders, batch)
             stored = (self.table.lookup(new_lines.select("ogId")), self.table.lookup(new_orders.select("orderId")))
-            lines = materialize(earliest(stack(new_lines, *stored).select("seq", *self._line), ["ogId"], "seq"))
+            lines = materialize(earliest(union(new_lines, *stored).select("seq", *self._line), ["ogId"], "seq"))
             self.table.merge(self._joined(lines, self._orders.lookup(lines.select("orderId"))), batch)
 
     def _joined(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ class OrderDashboardJob(Job):
         buyer_day = ("order_day", "orderSrc", "userId")
         stored = project(self._buyers.lookup(deltas.select(*buyer_day)), *self._buyers.keys, stored="orders")
         hours = summarize(
-            stack(stored, deltas),
+            union(stored, deltas),
             *self._buyers.keys,
             before="count(stored) > 0",
             after="sum(coalesce(stored, orders)) > 0",
@@ -231,26 +231,44 @@ class NetSalesJob(Job):
 
 
 def order_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order that exists at the end of the log, in its latest state."""
+    """Every order that exists at the end of the log, in its latest state.
+
+    Unlike ``dwd_order`` this applies updates and deletes. An update without an insert creates the order, and
+    an unsound record is quarantined and changes nothing.
+    """
     return CurrentOrdersJob(Warehouse.over(spark, data_dir)).catch_up().table.read()
 
 
 def stream_order_timeout(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
-    """The orders that were not paid, cancelled or deleted within ``minutes`` of being placed."""
+    """The orders that were not paid, cancelled or deleted within ``minutes`` of being placed.
+
+    Only orders that were placed unpaid are watched, and only deadlines that the log has passed count.
+    ``outcome`` tells what the first closing change was, or ``open`` if none has come.
+    """
     return OrderTimeoutJob(Warehouse.over(spark, data_dir, payment_minutes=minutes)).catch_up().table.read()
 
 
 def stream_order_line_join(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
-    """Every placed line, with its order's buyer and channel if that came within ``minutes`` of it."""
+    """Every placed line, with its order's buyer and channel if that came within ``minutes`` of it.
+
+    Either may come first. A line without such an order is kept, with ``matched`` false.
+    """
     job = LineOrderJoinJob(Warehouse.over(spark, data_dir, order_wait_minutes=minutes))
     return job.catch_up().table.read().drop("seq")
 
 
 def stream_order_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and amount per hour and channel, and for the day up to that hour."""
+    """Orders, buyers and amount per hour and channel, and for the day up to that hour.
+
+    An order counts once, as it was placed, in the hour of its ``createTime``. A buyer counts once per hour
+    and once per day.
+    """
     return OrderDashboardJob(Warehouse.over(spark, data_dir)).catch_up().dashboard()
 
 
 def stream_goods_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each goods' sales after all updates and deletes of its lines."""
+    """Each goods' sales after all updates and deletes of its lines.
+
+    An update moves a line's contribution, to another goods if need be. A goods without lines has no row.
+    """
     return extend(NetSalesJob(Warehouse.over(spark, data_dir)).catch_up().table.read(), amount="double(amount)")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack, summarize
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.times import HOUR, MINUTE, day_of
-from tillhouse.model import columns
 from tillhouse.operators.keyed import first_sightings, top
 from tillhouse.plans.sessions import IDLE_SECONDS, fragments, with_session
+from tillhouse.schemas import columns
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.scratch import materialize, materialize_measured
 from tillhouse.sources.access_log import goods_views, hits
@@ -41,7 +41,7 @@ class VisitorSessionsJob(Job):
         recent = self.table.keys_where(f"ended >= {seen['earliest'] - IDLE_SECONDS}")
         nearby = self.table.lookup(recent.join(new.select("visitor"), "visitor", "semi").select(*self.table.keys))
         sessions = summarize(
-            with_session(stack(nearby, new)),
+            with_session(union(nearby, new)),
             "visitor",
             "session",
             started="min(started)",
@@ -70,7 +70,6 @@ class ErrorAlertsJob(Job):
     """Keeps the sliding hours in which too many requests failed. Late hits may withdraw an alert."""
 
     name = "error_alerts"
-    output_mode = "update"
     uses_state_store = True
 
     def __init__(self, warehouse: Warehouse):
@@ -93,7 +92,6 @@ class TrendingGoodsJob(Job):
     """Keeps each day's ten goods whose audience grew most. A batch re-ranks its days and the next."""
 
     name = "trending_goods"
-    output_mode = "update"
     uses_state_store = True
     places = 10
 
@@ -114,7 +112,7 @@ class TrendingGoodsJob(Job):
         gained = materialize(summarize(rows, *self._audiences.keys, visitors="count(*)"))
         days = project(gained, view_day="explode(array(view_day, view_day + 1))").distinct()
         stored = self._audiences.lookup(project(days, view_day="explode(array(view_day - 1, view_day))"))
-        audiences = summarize(stack(stored, gained), *self._audiences.keys, visitors="sum(visitors)")
+        audiences = summarize(union(stored, gained), *self._audiences.keys, visitors="sum(visitors)")
         self.table.revise(self.table.lookup(days), self._ranking(audiences).join(days, "view_day", "semi"), batch)
         self._audiences.merge(self._audiences.plus(gained, "visitors"), batch)
 
@@ -126,16 +124,25 @@ class TrendingGoodsJob(Job):
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's sessions, which end after more than thirty idle minutes."""
+    """Each visitor's sessions, which end after more than thirty idle minutes.
+
+    Sessions run across midnight and have no greatest length. A late hit can extend one or join two.
+    """
     return VisitorSessionsJob(Warehouse.over(spark, data_dir)).catch_up().sessions()
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, min_errors: int = 3, min_rate: float = 0.1) -> DataFrame:
-    """The hours, starting every fifteen minutes, in which server errors reached both thresholds."""
+    """The hours, starting every fifteen minutes, in which server errors reached both thresholds.
+
+    A hit counts in the four windows that hold its logged time, however late it arrives.
+    """
     warehouse = Warehouse.over(spark, data_dir, alert_min_errors=min_errors, alert_min_rate=min_rate)
     return ErrorAlertsJob(warehouse).catch_up().table.read()
 
 
 def stream_trending_goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten goods that gained the most visitors over the day before."""
+    """Each day's ten goods that gained the most visitors over the day before.
+
+    Only goods that gained at all are ranked, and ties go to the lower id.
+    """
     return TrendingGoodsJob(Warehouse.over(spark, data_dir)).catch_up().table.read()

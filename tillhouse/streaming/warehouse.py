@@ -6,8 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, stack
-from tillhouse.model import (
+from tillhouse.frames import extend, project, union
+from tillhouse.operators.ranges import RangeIndex
+from tillhouse.plans.dimensions import own_layout, snapshot_rows
+from tillhouse.plans.lookups import Lookup, lookup_in, place_index
+from tillhouse.plans.screening import REJECT
+from tillhouse.schemas import (
     CHANGE_RECORD,
     DIMENSION_KEY,
     DIMENSION_ROW,
@@ -20,17 +24,13 @@ from tillhouse.model import (
     SourceTable,
     columns,
 )
-from tillhouse.operators.ranges import RangeIndex
-from tillhouse.plans.dimensions import snapshot_rows
-from tillhouse.plans.lookups import Lookup, lookup_in, place_index
-from tillhouse.plans.screening import REJECT
 from tillhouse.settings import Settings
 from tillhouse.sinks.commits import BatchId, commit_logs
 from tillhouse.sinks.json_output import JsonOutput, publish
 from tillhouse.sinks.keyed_table import KeyedTable
 from tillhouse.sinks.scratch import materialize, scratch_path
 from tillhouse.sources.change_messages import decode_binary, decode_json
-from tillhouse.sources.changes import route, with_standard_names
+from tillhouse.sources.changes import as_decoded, route, with_standard_names
 from tillhouse.sources.tables import LAYOUTS, read_input
 from tillhouse.sources.topics import read_topic
 
@@ -66,9 +66,8 @@ class Warehouse:
         """All change records with their ``msg_id``. Undecodable messages have a ``reason`` and no table."""
         streams = [self.decoded_change_messages()] if "change_messages" in self.settings.inputs else []
         if "change_log" in self.settings.inputs or not streams:
-            nulls = {"msg_id": "CAST(NULL AS bigint)", "reason": "CAST(NULL AS string)", "raw": "CAST(NULL AS string)"}
-            streams.append(extend(self.topic("change_log"), **nulls))
-        return with_standard_names(stack(*streams), self.settings.source_tables)
+            streams.append(as_decoded(self.topic("change_log")))
+        return with_standard_names(union(*streams), self.settings.source_tables)
 
     def places(self) -> RangeIndex:
         return place_index(read_input(self.spark, "ip_ranges", self.settings.input("ip_ranges")))
@@ -80,7 +79,7 @@ class Warehouse:
             table = read_input(self.spark, dimension.snapshot_name, self.settings.input(dimension.snapshot_name))
             return snapshot_rows(table, dimension, self.settings.snapshot_position)
 
-        return stack(*map(load, dimensions))
+        return union(*map(load, dimensions))
 
     def table(self, name: str, layout: Columns, keys: Sequence[str], **options: str) -> KeyedTable:
         small = self.settings.narrow_above_bytes
@@ -116,6 +115,10 @@ class Warehouse:
         layout = WIDE_LINE | columns("seq bigint, revision int")
         return self.table("order_detail_current", layout, ["ogId"], order="seq DESC, revision DESC")
 
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """One stored dimension table under its own field names."""
+        return own_layout(self.dimensions.read(dimension.name), dimension)
+
     def load_dimensions(self) -> None:
         """Replace the dimension tables by the source's snapshots."""
         self.replace_dimensions(self.source_snapshots(), self.settings.snapshot_position)
