@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_shop
 from tillhouse.operators.ordered import STRETCH_ROWS_SETTING
 
+# The tests run thousands of tiny jobs, whose time goes into compiling, describing plans and making files.
+LESS_OVERHEAD = {
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config(map=LESS_OVERHEAD)
         .config(STRETCH_ROWS_SETTING, "100")
         .getOrCreate()
     )

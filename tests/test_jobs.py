@@ -6,16 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shop import Shop, moment, write_rows
-from tests.support import rows
+from tests.support import assert_meets_specification, rows
+from tillhouse.frames import shape
 from tillhouse.maintenance.carts import dwd_cart_backfill
-from tillhouse.maintenance.dimensions import dim_point_in_time
+from tillhouse.maintenance.dimensions import dim_point_in_time, encode_dimension
 from tillhouse.maintenance.feeds import cdc_latest_per_key
 from tillhouse.maintenance.order_lines import replay_rejects, restate
+from tillhouse.plans.dimensions import decode_dump
 from tillhouse.plans.order_lines import line_dimensions
 from tillhouse.plans.shop_data import ShopData
-from tillhouse.schemas import GOODS
+from tillhouse.schemas import DIMENSION_ROW, GOODS
 from tillhouse.settings import Endpoint
-from tillhouse.streaming.details import CommentJob, OrderJob, OrderLineJob, dwd_click_log, dwd_goods
+from tillhouse.streaming.details import CommentJob, GoodsJob, OrderJob, OrderLineJob, dwd_click_log, dwd_goods
 from tillhouse.streaming.dimensions import DimensionSync, dim_bootstrap, dim_sync
 from tillhouse.streaming.orders import OrderTimeoutJob
 from tillhouse.streaming.warehouse import Warehouse
@@ -86,6 +88,30 @@ def test_legacy_mode_keeps_the_three_old_faults(spark, tmp_path):
     assert rows(dwd_goods(spark, folder, legacy=True).select("shopCatId1", "shopCatName2")) == [("22", "Top shelf")]
 
 
+def test_goods_can_be_published_with_their_event_type(spark, tmp_path):
+    shop = Shop.with_catalogue()
+    shop.goods("delete", 7)
+    job = GoodsJob(Warehouse.over(spark, shop.write(tmp_path), goods_event_type=True)).catch_up()
+    assert rows(job.output.read().select("goodsId", "eventType")) == [(7, "delete")]
+
+
+def test_the_sync_quarantines_messages_that_it_cannot_decode_or_use(spark, tmp_path):
+    shop = Shop.with_catalogue()
+    shop.message("change_backlog", '{"seq":')
+    shop.message("change_backlog", {"seq": 40, "tableName": "shops", "eventType": "update", "columns": {"shopId": 5}})
+    inputs = {"change_messages": Endpoint(f"{shop.write(tmp_path)}/change_backlog.parquet")}
+    rejects = DimensionSync(Warehouse.over(spark, str(tmp_path), inputs=inputs)).catch_up().quarantine.read()
+    assert rows(rejects.select("position", "reason", "raw", "record.src_table")) == [
+        (1, "json", '{"seq":', None),
+        (40, "number", None, "shops"),
+    ]
+
+
+def test_exported_dimensions_come_back_unchanged(spark, awkward_dir):
+    imported = decode_dump(encode_dimension(spark, awkward_dir)).where("status = 'ok' AND id = dim_key")
+    assert_meets_specification(shape(imported, DIMENSION_ROW, dim_key="bigint(id)"), "dim_sync", awkward_dir)
+
+
 def test_an_order_times_out_on_other_records_and_can_be_cleared_late(spark, tmp_path):
     feed = Feed(spark, tmp_path, "change_log")
 

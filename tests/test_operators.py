@@ -14,7 +14,7 @@ from tillhouse.operators.graphs import ancestors, linked_groups, walk_shares
 from tillhouse.operators.ordered import accumulated_at, with_neighbours, with_running
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.operators.similarity import similar_sets
-from tillhouse.operators.temporal import Timeline, busy_keys, versions
+from tillhouse.operators.temporal import Timeline, busy_keys, versions, without_repeats
 from tillhouse.sinks.scratch import materialize
 
 
@@ -84,6 +84,16 @@ def test_timeline_gives_the_row_of_each_position(spark, series, sliced):
     assert [(key, at, value) for key, start, end, value in rows(pieces) for at in range(start, end or 2100)] == expected
 
 
+@pytest.mark.parametrize("stretch", [None, "seq div 200"])
+def test_leaving_out_repeats_keeps_the_versions_and_each_key_s_last_change(spark, series, stretch):
+    layout = ("key", "at AS seq", "value = -3 AS deleted", "value = 3 AS rare")
+    changes = series_frame(spark, series * 2).selectExpr(*layout)
+    kept = without_repeats(changes, ["key"], ["rare"], stretch)
+    assert kept.count() < 0.7 * len(series)
+    assert rows(versions(kept, ["key"], ["rare"], stretch)) == rows(versions(changes, ["key"], ["rare"], None))
+    assert rows(summarize(kept, "key", last="max(seq)")) == rows(summarize(changes, "key", last="max(seq)"))
+
+
 def test_the_last_starting_range_wins(spark, chance):
     ranges = [(start, start + chance.choice([-1, 0, 7, 9000])) for start in chance.sample(range(-50, 60000), 60)]
     numbers = sorted({max(edge + step, 0) for span in ranges for edge in span for step in (-1, 0, 1)})

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import rows
 from tillhouse.schemas import columns
+from tillhouse.settings import Endpoint
 from tillhouse.sinks import scratch
 from tillhouse.sinks.commits import BatchId, CommitLog
 from tillhouse.sinks.daily_table import DailyTable
@@ -41,6 +42,16 @@ def test_shuffled_and_repeated_changes_end_like_a_dictionary(spark, tmp_path):
     assert len(CommitLog(Folder(spark, str(tmp_path))).obsolete_folders()) == 8
 
 
+@pytest.mark.parametrize("clusters", [3, 100])
+def test_lookups_find_keys_that_lie_far_apart(spark, tmp_path, clusters):
+    stored = [(key * 10**6 + step, 1, "x", False) for key in range(-100, 100) for step in range(3)]
+    wanted = [(key * 10**6 + 1,) for key in range(-clusters, clusters, 2)]
+    table = open_table(spark, tmp_path)
+    table.merge(changes(spark, stored))
+    found = table.lookup(spark.createDataFrame([*wanted, (None,), (7,)], "key bigint"))
+    assert rows(found.select("key")) == wanted
+
+
 def test_a_batch_applies_once_per_stream(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.merge(changes(spark, [(1, 1, "first", False)]), BatchId("a", 0))
@@ -53,11 +64,11 @@ def test_readers_see_neither_later_nor_failed_writes(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert rows(table.read()) == []
     table.replace(changes(spark, [(1, 1, "old", False)]))
-    earlier = table.read()
+    earlier, pinned = table.read(), table.pinned()
     table.replace(changes(spark, [(2, 1, "new", False)]))
     with pytest.raises(Exception, match="made-up failure"):
         table.merge(spark.range(3).selectExpr("id AS key", "9 AS seq", "raise_error('made-up failure') AS value"))
-    assert rows(earlier) == [(1, 1, "old")]
+    assert rows(earlier) == rows(pinned.read()) == [(1, 1, "old")]
     assert rows(open_table(spark, tmp_path).read()) == [(2, 1, "new")]
 
 
@@ -91,6 +102,14 @@ def test_publishing_routes_rows_and_can_be_repeated(spark, tmp_path):
     assert not any((tmp_path / "staging").iterdir())
 
 
+def test_published_lines_are_forwarded(spark, tmp_path):
+    stand_in_for_a_topic = Endpoint("lines", "text", {"path": str(tmp_path / "copy")})
+    output = JsonOutput(spark, str(tmp_path / "output"), {"id": "bigint"}, stand_in_for_a_topic)
+    for number in (0, 1, 1):
+        publish(spark.range(number, number + 1), {"true": output}, BatchId("s", number), str(tmp_path / "staging"))
+    assert rows(spark.read.text(str(tmp_path / "copy"))) == rows(output.lines()) == [('{"id":0}',), ('{"id":1}',)]
+
+
 def test_a_scope_removes_only_its_own_scratch_data(spark):
     outside = scratch.materialize(spark.range(2))
     with scratch.scratch_scope(spark):

@@ -104,8 +104,8 @@ def test_soundness_depends_on_neither_field_order_nor_text_fields(spark):
     listed = spark.createDataFrame(
         records, "seq bigint, src_table string, event_type string, entries array<struct<name:string,text:string>>"
     )
-    judged = with_soundness(extend(listed, cols="map_from_entries(entries)"), SOURCE_TABLES)
-    assert rows(judged.select("seq", "sound")) == expected
+    checked = with_soundness(extend(listed, cols="map_from_entries(entries)"), SOURCE_TABLES)
+    assert rows(checked.select("seq", "sound")) == expected
 
 
 def test_damaged_lines_are_split_as_one_pattern_would_split_them(spark):

@@ -57,7 +57,7 @@ def as_sent(value: str, quoted_value: str) -> str:
     return f"IF({quoted_value} IS NULL OR left({value}, 1) IN ('{{', '['), {value}, {quoted_value})"
 
 
-def json_line(columns: Iterable[str]) -> str:
-    """The wire form of a row: one JSON object with sorted keys and without its null fields."""
-    fields = ", ".join(f"`{name}`" for name in sorted(columns))
+def json_line(columns: Iterable[str], /, **computed: str) -> str:
+    """The wire form of ``columns``, each either ``computed`` or kept: a JSON object with sorted keys and no nulls."""
+    fields = ", ".join(f"{computed.get(name, f'`{name}`')} AS `{name}`" for name in sorted(columns))
     return f"to_json(struct({fields}), map('ignoreNullFields', 'true'))"

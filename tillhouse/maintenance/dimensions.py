@@ -7,7 +7,7 @@ from tillhouse.functions.times import epoch_second
 from tillhouse.operators.graphs import ancestors
 from tillhouse.operators.ordered import with_running
 from tillhouse.operators.temporal import versions
-from tillhouse.plans.dimensions import DUMP_ROW, current_rows, decode_dump, own_layout, tree_nodes
+from tillhouse.plans.dimensions import DUMP_ROW, current_rows, decode_dump, encode_dump, own_layout, tree_nodes
 from tillhouse.plans.lookups import (
     CATEGORY_HOPS,
     SHOP_HOPS,
@@ -105,6 +105,15 @@ def dim_point_in_time(
     return shape(warehouse.dimensions.read(), DIMENSION_ROW)
 
 
+def encode_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export the current dimensions as one JSON document per key, to load or repair a key-value store.
+
+    The table has the form that ``decode_dimension`` imports, in a folder per dimension.
+    """
+    rows = current_rows(ShopData(spark, data_dir).dimension_changes())
+    return write_table(encode_dump(rows), target, partition_by=["dim_name"])
+
+
 def decode_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import a key-value dump of the dimensions as typed rows, in a folder per status and dimension.
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, summarize, union
+from tillhouse.frames import extend, summarize, union
+from tillhouse.operators.keyed import latest
 from tillhouse.plans.dimensions import screen_dimension_changes
-from tillhouse.plans.goods import judge_goods
+from tillhouse.plans.goods import check_goods
 from tillhouse.plans.order_lines import screen_lines
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import rejected, screened_messages, screened_records
@@ -21,16 +22,10 @@ def cdc_latest_per_key(spark: SparkSession, data_dir: str, target: str | None =
 
     The table holds the records whole, in a folder per source table. The result leaves out ``cols``.
     """
-    changes = keyed_changes(ShopData(spark, data_dir).log(), SOURCE_TABLES)
-    kept = summarize(
-        changes,
-        "src_table",
-        "row_key",
-        last="max_by(struct(seq, event_type, commit_time, cols), seq)",
-        changes="count(DISTINCT seq)",
-        first_seq="min(seq)",
-    )
-    compacted = project(kept, "src_table", "row_key", "last.*", "changes", "first_seq")
+    changes, keys = keyed_changes(ShopData(spark, data_dir).log(), SOURCE_TABLES), ["src_table", "row_key"]
+    # Counted apart, so that only the records that may be kept are shuffled with all their fields.
+    counts = summarize(changes, *keys, changes="count(DISTINCT seq)", first_seq="min(seq)")
+    compacted = latest(changes, keys, "seq").join(counts, keys)
     return write_table(compacted, target, partition_by=["src_table"]).drop("cols")
 
 
@@ -45,7 +40,7 @@ def warehouse_rejects(spark: SparkSession, data_dir: str, target: str | None = N
         "dim_sync": screen_dimension_changes(as_decoded(log)),
         "dwd_order": screen_orders(log),
         "order_detail_current": screen_lines(log, lookup, fields=[]),
-        "dwd_goods": screened_records(judge_goods(log, lookup), []),
+        "dwd_goods": screened_records(check_goods(log, lookup), []),
         "dwd_cart": screened_messages(parse_carts(shop.table("cart_events"))),
         "dwd_comments": screened_messages(parse_reviews(shop.table("comment_events"))),
         "dwd_click_log": screened_messages(parse_lines(shop.table("access_log"))),

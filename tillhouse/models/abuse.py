@@ -33,11 +33,11 @@ _ROBOT_SIGNS = {
     "least(20 * cart_adds / hits, 1)": -2.0,
 }
 
-# How likely each kind of link between two reviewers is to mean collusion rather than chance.
+# How likely each kind of link between two accounts is to mean collusion rather than chance.
 _LINK_WEIGHTS = {"device": 0.5, "purchase": 0.6, "timing": 0.3, "wording": 0.5}
 _MIN_WORDING_LENGTH = 8
-# Shared wording or timing is chance on a popular goods, unless it covers this share of its reviewers.
-_MIN_SHARE_OF_REVIEWERS = 0.1
+# Shared wording or timing is chance on a popular goods, unless it covers this share of its raters.
+_MIN_SHARE_OF_RATERS = 0.1
 
 
 def bot_traffic_score(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -119,8 +119,8 @@ def _shared_clues(shop: ShopData) -> DataFrame:
 
     traced = clues.where("mark.trace IS NOT NULL")
     shared = summarize(traced, "goodsId", "mark", accounts="count(*)").where("accounts > 1")
-    sized = join_skewed(shared, summarize(clues, "goodsId", reviewers="count(DISTINCT userId)"), ["goodsId"])
-    telling = sized.where(f"mark.kind IN ('device', 'purchase') OR accounts >= {_MIN_SHARE_OF_REVIEWERS} * reviewers")
+    sized = join_skewed(shared, summarize(clues, "goodsId", raters="count(DISTINCT userId)"), ["goodsId"])
+    telling = sized.where(f"mark.kind IN ('device', 'purchase') OR accounts >= {_MIN_SHARE_OF_RATERS} * raters")
     return materialize(join_skewed(clues, telling.select("mark"), ["mark"]))
 
 

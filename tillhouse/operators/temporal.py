@@ -24,7 +24,7 @@ def versions(changes: DataFrame, keys: Sequence[str], values: Sequence[str], str
     Copies and changes that alter nothing start none. Periods of absence are kept, with ``deleted``
     set; ``initial`` marks a key's first period.
     """
-    state = f"struct(IF(deleted, NULL, struct({', '.join(values)})) AS state)"
+    state = _state(values)
     distinct = changes.select(*keys, "seq", "deleted", *values).distinct()
     periods = extend(distinct, valid_to="CAST(NULL AS bigint)", initial="true")
     if stretch is None:
@@ -36,6 +36,22 @@ def versions(changes: DataFrame, keys: Sequence[str], values: Sequence[str], str
     return _chain(ends_together, [*keys, "_stretch"], state).drop("_place", "_stretch")
 
 
+def without_repeats(changes: DataFrame, keys: Sequence[str], values: Sequence[str], stretch: str | None) -> DataFrame:
+    """Fewer ``changes`` that give the same ``versions``: most of those that alter nothing are left out.
+
+    A key's last change always stays, so that one which turns up late cannot pass for the newest.
+    """
+    partition = [*keys, stretch] if stretch else keys
+    window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY seq)"
+    repeat = f"lag({_state(values)}) {window} <=> {_state(values)} AND lead(seq) {window} IS NOT NULL"
+    return extend(changes.distinct() if stretch else changes, _repeat=repeat).where("NOT _repeat").drop("_repeat")
+
+
+def _state(values: Sequence[str]) -> str:
+    """What a change leaves behind, as a value that is never null."""
+    return f"struct(IF(deleted, NULL, struct({', '.join(values)})) AS state)"
+
+
 def _chain(periods: DataFrame, partition: Sequence[str], state: str) -> DataFrame:
     """Link up the loose ends within each partition, dropping periods that merely continue the one before."""
     window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY seq)"

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import compute_once, extend, project, shape
+from tillhouse.functions.json_text import json_line
 from tillhouse.functions.numbers import plain_id, typed
 from tillhouse.functions.text import choose, literal, literals
 from tillhouse.operators.keyed import latest
@@ -16,6 +17,7 @@ from tillhouse.schemas import (
     DIMENSIONS,
     GOODS_CATS,
     SHOP_CATS,
+    Columns,
     Dimension,
     columns,
 )
@@ -52,9 +54,9 @@ def dimension_changes(records: DataFrame, dimensions: Sequence[Dimension] = DIME
 def screen_dimension_changes(feed: DataFrame) -> DataFrame:
     """``dimension_changes`` of decoded messages, with ``msg_id``. Unsound and undecodable ones are rejects."""
     wanted = feed.where(f"{is_of(DIMENSIONS, CHANGE_EVENTS)} OR reason IS NOT NULL")
-    judged = extend(with_soundness(wanted, DIMENSIONS), reason="coalesce(reason, IF(sound, NULL, 'number'))")
+    checked = extend(with_soundness(wanted, DIMENSIONS), reason="coalesce(reason, IF(sound, NULL, 'number'))")
     origin = {"position": "coalesce(seq, msg_id)", "raw": "raw"}
-    return screened_records(judged, [*DIMENSION_CHANGE, "msg_id"], **_change_columns(DIMENSIONS), **origin)
+    return screened_records(checked, [*DIMENSION_CHANGE, "msg_id"], **_change_columns(DIMENSIONS), **origin)
 
 
 def current_rows(changes: DataFrame) -> DataFrame:
@@ -64,9 +66,7 @@ def current_rows(changes: DataFrame) -> DataFrame:
 
 def own_layout(rows: DataFrame, dimension: Dimension, *kept: str) -> DataFrame:
     """One dimension's rows under its own field names and types."""
-    sources = {dimension.key: "dim_key", dimension.name_field: "name"}
-    fields = [f"CAST({sources.get(name, name)} AS {sql_type}) AS {name}" for name, sql_type in dimension.fields.items()]
-    return project(rows, *fields, *kept)
+    return shape(rows, [*dimension.fields, *kept], **_own_fields(dimension, dimension.fields))
 
 
 def tree_nodes(rows: DataFrame) -> DataFrame:
@@ -74,6 +74,15 @@ def tree_nodes(rows: DataFrame) -> DataFrame:
     return project(rows, tree="dim_name", node="dim_key", parent=plain_id("parentId"))
 
 
+def encode_dump(rows: DataFrame) -> DataFrame:
+    """Dimension rows as ``(dim_name, dim_key, doc)``: the inverse of ``decode_dump``."""
+    docs = {}
+    for dimension in DIMENSIONS:
+        fields = _own_fields(dimension, _document_types(dimension))
+        docs[dimension.name] = json_line(fields, **fields)
+    return project(rows, "dim_name", dim_key="string(dim_key)", doc=choose("dim_name", docs))
+
+
 def decode_dump(dump: DataFrame) -> DataFrame:
     """Typed rows from ``(dim_name, dim_key, doc)``, where ``doc`` is a row as JSON.
 
@@ -85,7 +94,7 @@ def decode_dump(dump: DataFrame) -> DataFrame:
     known = dump.where(f"dim_name IN ({literals(dimension.name for dimension in DIMENSIONS)})")
     numbers, usable, values = {}, {}, {}
     for dimension in DIMENSIONS:
-        types = dict(dimension.fields) | ({"catId": "string"} if dimension in (GOODS_CATS, SHOP_CATS) else {})
+        types = _document_types(dimension)
         own = {f"_{name}": typed(f"json.{name}", sql_type) for name, sql_type in types.items() if sql_type != "string"}
         read = {name: f"_{name}" if f"_{name}" in own else f"json.{name}" for name in types}
         numbers |= own
@@ -96,13 +105,24 @@ def decode_dump(dump: DataFrame) -> DataFrame:
         }
         values[dimension.name] = _by_role(dimension, fields)
     status = f"CASE WHEN doc IS NULL THEN 'default' WHEN {choose('dim_name', usable)} THEN 'ok' ELSE 'rejected' END"
-    judged = compute_once(compute_once(with_json_fields(known, "doc", names), **numbers), status=status)
+    checked = compute_once(compute_once(with_json_fields(known, "doc", names), **numbers), status=status)
     decoded = _common_layout(values, "dim_name", key_type="string")
     reject = {
         "reason": "IF(status = 'rejected', IF(json IS NULL, 'json', 'number'), NULL)",
         "raw": "IF(status = 'rejected', doc, NULL)",
     }
-    return shape(judged, [*DUMP_ROW, *reject], id=decoded.pop("dim_key"), **decoded, **reject)
+    return shape(checked, [*DUMP_ROW, *reject], id=decoded.pop("dim_key"), **decoded, **reject)
+
+
+def _document_types(dimension: Dimension) -> Columns:
+    """A dimension's fields as the key-value store has them. There a category's id is text too."""
+    return {**dimension.fields, "catId": "string"} if dimension in (GOODS_CATS, SHOP_CATS) else dimension.fields
+
+
+def _own_fields(dimension: Dimension, types: Columns) -> dict[str, str]:
+    """Expressions over the common layout for a dimension's own fields."""
+    sources = {dimension.key: "dim_key", dimension.name_field: "name"}
+    return {name: f"CAST({sources.get(name, name)} AS {sql_type})" for name, sql_type in types.items()}
 
 
 def _change_columns(dimensions: Sequence[Dimension]) -> dict[str, str]:

@@ -31,7 +31,7 @@ _OWN_FIELDS = tuple(
 )
 
 
-def judge_goods(records: DataFrame, lookup: Lookup) -> DataFrame:
+def check_goods(records: DataFrame, lookup: Lookup) -> DataFrame:
     """Goods records of any event type with their category path, ``goodsId`` and ``reason``."""
     goods = extend(route(records, [GOODS]), goodsId=integer("cols['goodsId']"))
     placed = with_category_path(goods, lookup, CATEGORY_REFERENCE)
@@ -60,7 +60,8 @@ def shop_category_columns(legacy: bool = False) -> dict[str, str]:
 
 
 def screen_goods(records: DataFrame, lookup: Lookup, legacy: bool = False) -> DataFrame:
-    """Every goods record as 50 fields and its ``event_type``."""
-    found = with_shop_path(judge_goods(records, lookup), lookup, SHOP_REFERENCE)
+    """Every goods record as 50 fields and its ``eventType``."""
+    found = with_shop_path(check_goods(records, lookup), lookup, SHOP_REFERENCE)
     whole = with_own_fields(with_shop_categories(found, lookup))
-    return screened_records(whole, [*WIDE_GOODS, "event_type"], **_HOP_COLUMNS, **shop_category_columns(legacy))
+    looked_up = _HOP_COLUMNS | shop_category_columns(legacy)
+    return screened_records(whole, [*WIDE_GOODS, "eventType"], **looked_up, eventType="event_type")

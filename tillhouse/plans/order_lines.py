@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend
+from tillhouse.frames import compute_once, extend
 from tillhouse.functions.numbers import plain_id
 from tillhouse.operators.keyed import latest
 from tillhouse.plans.facts import LINE_AMOUNT
@@ -24,6 +24,7 @@ from tillhouse.sources.changes import route, typed_fields, with_soundness
 
 GOODS_REFERENCE = plain_id("cols['goodsId']")
 
+_OWN_COLUMNS = {**typed_fields(LINES), "amount": LINE_AMOUNT}
 _GOODS_COLUMNS = {"goodsName": "goods.name", **hop_columns(CATEGORY_HOPS)}
 _SHOP_COLUMNS = {
     **hop_columns(SHOP_HOPS, defaults=True),
@@ -57,8 +58,9 @@ def screen_lines(records: DataFrame, lookup: Lookup, fields: Iterable[str] = WID
     """
     lines = with_soundness(route(records, [LINES]), [LINES])
     reason = "CASE WHEN NOT sound THEN 'number' WHEN event_type != 'delete' THEN missing END"
-    judged = extend(widen_lines(lines, lookup, GOODS_REFERENCE, fields), reason=reason)
-    return screened_records(judged, [*fields, "seq", "event_type"], **typed_fields(LINES), amount=LINE_AMOUNT)
+    checked = extend(widen_lines(lines, lookup, GOODS_REFERENCE, fields), reason=reason)
+    typed = compute_once(checked, **{name: _OWN_COLUMNS[name] for name in fields if name in _OWN_COLUMNS})
+    return screened_records(typed, [*fields, "seq", "event_type"])
 
 
 def current_wide_lines(screened: DataFrame) -> DataFrame:

@@ -16,5 +16,5 @@ def screen_orders(records: DataFrame, events: Sequence[str] = ("insert",)) -> Da
     Only inserts pass by default, because consumers that add up orders would count every update.
     """
     typed = compute_once(with_soundness(route(records, [ORDERS], events), [ORDERS]), **typed_fields(ORDERS))
-    judged = extend(typed, reason="IF(sound, NULL, 'number')")
-    return screened_records(judged, [*ORDERS.fields, "seq", "deleted"], deleted="event_type = 'delete'")
+    checked = extend(typed, reason="IF(sound, NULL, 'number')")
+    return screened_records(checked, [*ORDERS.fields, "seq", "deleted"], deleted="event_type = 'delete'")

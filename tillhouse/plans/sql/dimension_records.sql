@@ -13,5 +13,5 @@ SELECT src_table AS dim_name, row_key AS dim_key,
        CASE src_table WHEN 'goods_cats' THEN cols['cat_level'] END AS cat_level,
        CASE src_table WHEN 'shop_cats' THEN cols['catSort'] END AS catSort,
        seq, event_type = 'delete' AS deleted, msg_id
-FROM judged_records
+FROM checked_records
 WHERE sound AND event_type IN ('insert', 'update', 'delete') AND src_table NOT IN ('orders', 'order_goods')

@@ -8,7 +8,7 @@ from tillhouse.frames import differences, extend, project, summarize, union
 from tillhouse.functions.numbers import plain_id
 from tillhouse.plans.clicks import status_and_time_columns
 from tillhouse.plans.dimensions import current_rows, decode_dump
-from tillhouse.plans.goods import judge_goods, shop_category_columns, with_shop_categories
+from tillhouse.plans.goods import check_goods, shop_category_columns, with_shop_categories
 from tillhouse.plans.lookups import lookup_in, with_category_path
 from tillhouse.plans.shop_data import ShopData
 from tillhouse.schemas import DIMENSION_KEY, DIMENSION_VALUES, GOODS, GOODS_CATS, LINES, ORDERS, ORG, SHOP_CATS, SHOPS
@@ -83,7 +83,7 @@ def legacy_output_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = ShopData(spark, data_dir)
     lookup = shop.history(GOODS_CATS, SHOP_CATS).at("seq")
-    goods = with_shop_categories(judge_goods(shop.log(), lookup).where("reason IS NULL"), lookup)
+    goods = with_shop_categories(check_goods(shop.log(), lookup).where("reason IS NULL"), lookup)
 
     def compare(job: str, rows: DataFrame, position: str, fields: Callable[..., dict[str, str]]) -> DataFrame:
         new, legacy = fields(legacy=False), fields(legacy=True)

@@ -21,8 +21,8 @@ def change_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables can be unsound; for the others the count is null.
     """
     groups = ("commit_day", "src_table", "event_type")
-    judged = with_soundness(ShopData(spark, data_dir).log(), SOURCE_TABLES)
-    log = extend(judged, commit_day=day_of("unix_seconds(commit_time)"))
+    checked = with_soundness(ShopData(spark, data_dir).log(), SOURCE_TABLES)
+    log = extend(checked, commit_day=day_of("unix_seconds(commit_time)"))
     return summarize(
         summarize(log, *groups, "seq", "sound", copies="count(*)"),
         *groups,

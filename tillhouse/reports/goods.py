@@ -132,7 +132,8 @@ def approx_similar_goods(
 
 def goods_arrivals(views: DataFrame) -> DataFrame:
     """How often shoppers came to a ``target`` goods straight from a ``source`` goods, or from none."""
-    steps = with_neighbours(views, ["userId"], "second, msg_id", "struct(goodsId, second)", BURST, f"second div {DAY}")
+    stretches = (BURST, f"second div {HOUR}")
+    steps = with_neighbours(views, ["userId"], "second, msg_id", "struct(goodsId, second)", *stretches)
     moved = f"previous.goodsId != goodsId AND second - previous.second <= {IDLE_SECONDS}"
     return summarize(steps, f"IF({moved}, previous.goodsId, NULL) AS source", "goodsId AS target", weight="count(*)")
 

@@ -61,6 +61,7 @@ class Settings:
         snapshot_position: The log position at which the snapshots were taken.
         time_zone: The zone in which event times are written out.
         legacy: Keep three faults that older consumers may rely on; see ``legacy_output_diff``.
+        goods_event_type: Add the field ``eventType`` to the goods output, so that deletes can be told apart.
         trigger_seconds: How often a running job takes new input and saves its progress.
         retries: How often a failed job is restarted before the run gives up.
         narrow_above_bytes: The stored size from which a batch reads only the rows that it names.
@@ -80,6 +81,7 @@ class Settings:
     snapshot_position: int = 0
     time_zone: str = "UTC"
     legacy: bool = False
+    goods_event_type: bool = False
     trigger_seconds: float = 5
     retries: int = 5
     retry_delay_seconds: float = 5

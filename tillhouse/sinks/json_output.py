@@ -38,8 +38,8 @@ class JsonOutput:
     def adopt(self, staged: str, batch: BatchId) -> None:
         """Publish a finished folder of lines as ``batch``."""
         if self._forward:
-            lines = self._spark.read.text(staged)
-            lines.write.save(format=self._forward.format, topic=self._forward.location, **self._forward.options)
+            writer = self._spark.read.text(staged).write.mode("append")
+            writer.save(format=self._forward.format, topic=self._forward.location, **self._forward.options)
         self._folder.adopt(staged, str(batch))
 
     def _load(self, file_format: str, layout: Columns) -> DataFrame:

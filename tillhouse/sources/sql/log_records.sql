@@ -1 +1 @@
-SELECT * EXCLUDE (msg_id) FROM judged_records WHERE msg_id IS NULL
+SELECT * EXCLUDE (msg_id) FROM checked_records WHERE msg_id IS NULL

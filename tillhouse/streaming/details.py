@@ -81,6 +81,8 @@ class GoodsJob(DetailJob):
     layout = WIDE_GOODS
 
     def __init__(self, warehouse: Warehouse):
+        if warehouse.settings.goods_event_type:
+            self.layout = {**WIDE_GOODS, "eventType": "string"}
         super().__init__(warehouse)
         self._history = StoredHistory(warehouse, self.name, GOODS_DIMENSIONS)
 

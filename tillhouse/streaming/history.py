@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from tillhouse.frames import extend, union
 from tillhouse.functions.text import literals
 from tillhouse.operators.ordered import position_stretch
+from tillhouse.operators.temporal import without_repeats
 from tillhouse.plans.dimensions import dimension_changes
 from tillhouse.plans.lookups import DimensionHistory, Lookup
-from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, Dimension, columns
+from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES, Dimension, columns
 from tillhouse.sinks.commits import BatchId
 from tillhouse.streaming.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ _LAYOUT = DIMENSION_ROW | columns("seq bigint, removed boolean")
 
 
 class StoredHistory:
-    """All changes of some dimensions that one job has seen, beginning with the snapshots.
+    """The changes of some dimensions that one job has seen, beginning with the snapshots.
 
     Reading the shared dimension tables would make a fact's attributes depend on which job happens
     to be ahead. With its own history a job gives every fact, even one that is redelivered days
@@ -29,11 +30,12 @@ class StoredHistory:
         self._table = warehouse.table(f"state/{job}/history", _LAYOUT, [*DIMENSION_KEY, "seq"], section="dim_name")
 
     def record(self, records: DataFrame, batch: BatchId) -> None:
-        """Add the dimension changes among ``records``."""
+        """Add the dimension changes among ``records``. A best seller's endless stock updates are not kept."""
         changes = dimension_changes(records, self._dimensions)
         if not self._table.head.version:
             changes = union(self._snapshots(), changes)
-        self._table.merge(changes.withColumnRenamed("deleted", "removed"), batch)
+        kept = without_repeats(changes, list(DIMENSION_KEY), list(DIMENSION_VALUES), position_stretch(records))
+        self._table.merge(kept.withColumnRenamed("deleted", "removed"), batch)
 
     def changes(self, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
         """The stored changes of a dimension that are needed to resolve ``references`` in ``facts``."""
@@ -43,7 +45,8 @@ class StoredHistory:
         """A lookup as of each fact's ``seq``, in the ``chosen`` changes of some dimensions and all of the others."""
         others = (self._table.read(dimension.name) for dimension in self._dimensions if dimension.name not in chosen)
         changes = union(*chosen.values(), *others).withColumnRenamed("removed", "deleted")
-        return DimensionHistory.of(changes, self._dimensions, position_stretch(changes)).at("seq")
+        stretch = None if self._table.is_small() else position_stretch(changes)
+        return DimensionHistory.of(changes, self._dimensions, stretch).at("seq")
 
     def _snapshots(self) -> DataFrame:
         """The warehouse's own load if it has one, since the source may have moved on."""

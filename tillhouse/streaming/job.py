@@ -100,7 +100,7 @@ class Job(ABC):
 class DetailJob(Job):
     """A job that appends accepted rows to the JSON output of its name and quarantines the others."""
 
-    layout: ClassVar[Columns]
+    layout: Columns
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

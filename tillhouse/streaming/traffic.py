@@ -84,8 +84,8 @@ class ErrorAlertsJob(Job):
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         alarming = f"errors >= {self.settings.alert_min_errors} AND errors >= {self.settings.alert_min_rate}BD * hits"
-        judged = extend(rows, window_start="window.start", error_rate="errors / hits", deleted=f"NOT ({alarming})")
-        self.table.merge(judged, batch)
+        checked = extend(rows, window_start="window.start", error_rate="errors / hits", deleted=f"NOT ({alarming})")
+        self.table.merge(checked, batch)
 
 
 class TrendingGoodsJob(Job):
