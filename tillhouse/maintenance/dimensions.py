@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape
-from tillhouse.functions.times import epoch_second
 from tillhouse.operators.graphs import ancestors
 from tillhouse.operators.ordered import with_running
 from tillhouse.operators.temporal import versions
@@ -99,8 +98,7 @@ def dim_point_in_time(
     source really passed through, even where commit times are out of order.
     """
     shop, warehouse = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, root)
-    committed = shop.log().where(f"commit_time <= timestamp_seconds({epoch_second(moment)})")
-    cut = committed.selectExpr("coalesce(max(seq), 0)").first()[0]
+    cut = shop.position_at(moment)
     warehouse.replace_dimensions(current_rows(shop.dimension_changes().where(f"seq <= {cut}")), cut)
     return shape(warehouse.dimensions.read(), DIMENSION_ROW)
 

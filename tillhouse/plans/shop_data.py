@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import project, union
 from tillhouse.functions.text import literal
+from tillhouse.functions.times import epoch_second
 from tillhouse.operators.keyed import latest
 from tillhouse.operators.ordered import position_stretch
 from tillhouse.operators.ranges import RangeIndex
@@ -44,6 +45,11 @@ class ShopData:
         """How to cut the log's order into stretches for the operators of ``ordered``."""
         return position_stretch(self.log())
 
+    def position_at(self, moment: str | None = None) -> int:
+        """The last log position that was committed by an ISO time, or at all; 0 if there is none."""
+        log = self.log().where(f"commit_time <= timestamp_seconds({epoch_second(moment)})") if moment else self.log()
+        return log.selectExpr("coalesce(max(seq), 0)").first()[0]
+
     def hits(self, like: str | None = None) -> DataFrame:
         """The hits, or those whose line is ``like`` a pattern: a cheap test that spares parsing the others."""
         lines = self.table("access_log")

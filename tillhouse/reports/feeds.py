@@ -92,7 +92,7 @@ def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     distinct = summarize(events, "topic", "received_at", "millis", events="count(*)")
     # Events that arrive together are sorted by their own time, so none of them overtakes another.
-    stretch = f"unix_seconds(received_at) div {MINUTE}"
+    stretch = f"unix_seconds(received_at) div {5 * MINUTE}"
     seen = with_running(distinct, ["topic"], "received_at, millis", stretch, newest=("max", "millis"))
     return summarize(
         extend(seen, delay="unix_millis(received_at) - millis"),

@@ -1,5 +1,7 @@
 """The six jobs that publish wide detail records, and the one that publishes decoded changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape, union
@@ -8,11 +10,13 @@ from tillhouse.functions.numbers import plain_id
 from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
 from tillhouse.plans.clicks import screen_clicks
 from tillhouse.plans.comments import screen_comments
+from tillhouse.plans.dimensions import current_rows
 from tillhouse.plans.goods import GOODS_DIMENSIONS, SHELF_REFERENCES, SHOP_REFERENCE, screen_goods
 from tillhouse.plans.lookups import Lookup
 from tillhouse.plans.order_lines import GOODS_REFERENCE, line_dimensions, screen_lines
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted, screened_messages
+from tillhouse.plans.shop_data import ShopData
 from tillhouse.schemas import (
     CHANGE_RECORD,
     GOODS,
@@ -25,6 +29,7 @@ from tillhouse.schemas import (
     WIDE_COMMENT,
     WIDE_GOODS,
     WIDE_LINE,
+    Dimension,
     columns,
 )
 from tillhouse.settings import Endpoint
@@ -230,18 +235,19 @@ def dwd_goods(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataF
 def dwd_cart(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Every cart add with its goods, categories, shop and the client's location.
 
-    The dimensions are synced first, so the price is today's. If any lookup misses, the add is kept with all
+    The dimensions are the current ones, so the price is today's. If any lookup misses, the add is kept with all
     added fields empty.
     """
-    return CartJob(_synced(spark, data_dir, time_zone)).catch_up().output.read()
+    warehouse = _with_current(CART_DIMENSIONS, spark, data_dir, time_zone)
+    return CartJob(warehouse).catch_up().output.read()
 
 
 def dwd_comments(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Every review with its goods' name and shop.
 
-    The dimensions are synced first. A review of unknown goods is kept, with an empty name and shop 0.
+    The goods are the current ones. A review of unknown goods is kept, with an empty name and shop 0.
     """
-    return CommentJob(_synced(spark, data_dir, time_zone)).catch_up().output.read()
+    return CommentJob(_with_current([GOODS], spark, data_dir, time_zone)).catch_up().output.read()
 
 
 def sink_json_stream(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
@@ -250,7 +256,7 @@ def sink_json_stream(spark: SparkSession, data_dir: str, time_zone: str = "UTC")
     All detail outputs share this form: keys in code point order, no white space, null fields left out, and
     only quotes, backslashes and control characters escaped.
     """
-    return TracedCommentJob(_synced(spark, data_dir, time_zone)).catch_up().ledger.read()
+    return TracedCommentJob(_with_current([GOODS], spark, data_dir, time_zone)).catch_up().ledger.read()
 
 
 def dwd_click_log(spark: SparkSession, data_dir: str, time_zone: str = "UTC", legacy: bool = False) -> DataFrame:
@@ -272,5 +278,8 @@ def source_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return DecodeJob(Warehouse.over(spark, data_dir, inputs=inputs)).catch_up().outcomes()
 
 
-def _synced(spark: SparkSession, data_dir: str, time_zone: str) -> Warehouse:
-    return DimensionSync(Warehouse.over(spark, data_dir, time_zone=time_zone)).catch_up().warehouse
+def _with_current(dimensions: Sequence[Dimension], spark: SparkSession, data_dir: str, time_zone: str) -> Warehouse:
+    """A warehouse whose stored ``dimensions`` stand where the sync would have left them at the log's end."""
+    shop, warehouse = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, time_zone=time_zone)
+    warehouse.replace_dimensions(current_rows(shop.dimension_changes(*dimensions)), shop.position_at())
+    return warehouse
