@@ -10,7 +10,8 @@ INTEGER_TEXT = r"[+-]?[0-9]+"
 DECIMAL_TEXT = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 PLAIN_ID = r"0|-?[1-9][0-9]*"
 
-# Money is summed in this type, so that totals do not depend on the order of addition.
+# Reports hold money in this type, so that totals do not depend on the order of addition. Digits
+# beyond a millionth are rounded. The detail outputs use doubles and keep them.
 MONEY = "decimal(38,6)"
 
 _INTEGER_BITS = {"int": 32, "bigint": 64}

@@ -11,6 +11,7 @@ from tillhouse.operators.keyed import earliest, join_skewed
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sinks.commits import BatchId, Commit, CommitLog, Part
 from tillhouse.sinks.folder import Folder
+from tillhouse.sinks.scratch import materialize
 
 _PARTS_PER_LEVEL = 8
 # How wanted values of each type are grouped into ranges for Parquet's statistics, and how many ranges a scan takes.
@@ -79,8 +80,8 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, section: str | None = None) -> DataFrame:
         """The live rows that equal a row of ``wanted`` in all of its columns.
 
-        Other rows are dropped during the scan and never shuffled. The first column's values are
-        pushed down to the files, so put the one first that follows time most closely.
+        If ``wanted`` is small enough for Spark to broadcast, other rows are never shuffled. Its first
+        column is pushed down to the files, so put the one first that follows time most closely.
         """
         if not self.head.parts:
             return empty(self._spark, self.layout)
@@ -146,9 +147,13 @@ class KeyedTable:
 
     def _matching(self, wanted: DataFrame, section: str | None = None) -> DataFrame:
         rows, lead = self._scan(self.head.parts, section), wanted.columns[0]
-        if self.layout[lead] in _CLUSTERS and not self.is_small(section):
+        if self.is_small(section):
+            return self._among(rows, wanted)
+        # Once stored, the keys have a size that Spark can see, and the matches can be used without another scan.
+        wanted = materialize(wanted.distinct())
+        if self.layout[lead] in _CLUSTERS:
             rows = rows.where(_covering(wanted, lead, self.layout[lead]))
-        return self._among(rows, wanted)
+        return materialize(self._among(rows, wanted))
 
     def _among(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         distinct = project(wanted, **self._typed(wanted.columns)).distinct()

@@ -56,7 +56,7 @@ class OrderTimeoutJob(Job):
         self.table = warehouse.table(
             self.name, order | columns("deadline timestamp, outcome string, closed_at timestamp"), ["orderId"]
         )
-        event = order | columns("seq bigint, committed bigint, event_type string, orderStatus int, closing string")
+        event = order | columns("seq bigint, committed bigint, event_type string, due bigint, closing string")
         self._events = self.state("events", event, ["orderId", "seq"])
 
     def stream(self) -> DataFrame:
@@ -64,29 +64,29 @@ class OrderTimeoutJob(Job):
         return union(self._placings_and_closings(self.warehouse.change_records(ORDERS)), ticks)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        allowed = self.settings.payment_minutes * MINUTE
         with cached(rows):
             new = rows.where("orderId IS NOT NULL")
             since = self.table.head.notes.get("clock", 0)
             clock = max(since, rows.selectExpr("coalesce(max(committed), 0)").first()[0])
-            due = self._events.keys_where(f"committed >= {since - allowed} AND committed < {clock - allowed}")
+            due = self._events.keys_where(f"due >= {since} AND due < {clock}")
             touched = union(due, new).select("orderId")
-            timed_out = self._timed_out(union(self._events.lookup(touched), new), allowed, clock)
+            timed_out = self._timed_out(union(self._events.lookup(touched), new), clock)
             self.table.revise(self.table.lookup(touched), timed_out, batch, clock=clock)
             self._events.merge(new, batch)
 
-    @staticmethod
-    def _placings_and_closings(records: DataFrame) -> DataFrame:
+    def _placings_and_closings(self, records: DataFrame) -> DataFrame:
+        """The inserts, with the second at which an unpaid one is ``due``, and the changes that close an order."""
         changes = typed_changes(records, ORDERS, "userId", "realTotalMoney", "committed", "orderStatus", "isPay")
         closing = f"""CASE WHEN event_type = 'delete' THEN 'deleted' WHEN isPay = 1 THEN 'paid_late'
                            WHEN orderStatus = {CANCELLED} THEN 'cancelled' END"""
-        return extend(changes, closing=closing).where("event_type = 'insert' OR closing IS NOT NULL")
+        allowed = self.settings.payment_minutes * MINUTE
+        due = f"IF(event_type = 'insert' AND orderStatus = {UNPAID}, committed + {allowed}, NULL)"
+        return extend(changes, due=due, closing=closing).where("event_type = 'insert' OR closing IS NOT NULL")
 
     @staticmethod
-    def _timed_out(events: DataFrame, allowed: int, clock: int) -> DataFrame:
+    def _timed_out(events: DataFrame, clock: int) -> DataFrame:
         placed = earliest(events.where("event_type = 'insert'"), ["orderId"], "seq")
-        watched = placed.where(f"orderStatus = {UNPAID} AND committed + {allowed} < {clock}")
-        watched = project(watched, "orderId", "userId", "realTotalMoney", placed="seq", due=f"committed + {allowed}")
+        watched = project(placed.where(f"due < {clock}"), "orderId", "userId", "realTotalMoney", "due", placed="seq")
         followed = summarize(
             join_skewed(events.select("orderId", "seq", "committed", "closing"), watched, ["orderId"]),
             *watched.columns,

@@ -28,7 +28,7 @@ from tillhouse.settings import Settings
 from tillhouse.sinks.commits import BatchId, commit_logs
 from tillhouse.sinks.json_output import JsonOutput, publish
 from tillhouse.sinks.keyed_table import KeyedTable
-from tillhouse.sinks.scratch import materialize, scratch_path
+from tillhouse.sinks.scratch import scratch_path
 from tillhouse.sources.change_messages import decode_binary, decode_json
 from tillhouse.sources.changes import as_decoded, route, with_standard_names
 from tillhouse.sources.tables import LAYOUTS, read_input
@@ -155,4 +155,4 @@ class Warehouse:
         if table.is_small(dimension.name):
             return table.read(dimension.name)
         keys = project(facts, dim_key=f"explode(array({', '.join(references)}))")
-        return materialize(table.lookup(materialize(keys.distinct()), dimension.name))
+        return table.lookup(keys, dimension.name)
