@@ -183,8 +183,9 @@ def test_planted_review_rings_are_found_among_honest_buyers(spark, tmp_path):
     # The accounts and their reviews are made up for the test.
     shop = Shop.with_catalogue()
     for user in range(100, 130):
-        shop.cart(0, userId=str(user), guid=f"own-{user}")
+        shop.cart(0, userId=str(user), guid=f"household-{user // 2}")
         shop.review(user * 90, userId=str(user), comments=f"honest opinion {user % 15}")
+        shop.review(user * 90, userId=str(user), goodsId=str(20 + user % 10), comments="Arrived as described")
     for user in ("1", "2"):
         shop.cart(0, userId=user, guid="shared")
         shop.review(int(user) * DAY, userId=user, goodsId="8", comments=f"praise {user}")

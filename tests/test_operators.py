@@ -10,8 +10,9 @@ import pytest
 from tests.support import rows
 from tillhouse.frames import summarize
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.graphs import ancestors, linked_groups, walk_shares
+from tillhouse.operators.graphs import ancestors, linked_groups
 from tillhouse.operators.ordered import accumulated_at, with_neighbours, with_running
+from tillhouse.operators.pagerank import walk_shares
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.operators.similarity import similar_sets
 from tillhouse.operators.temporal import Timeline, busy_keys, versions, without_repeats
@@ -138,6 +139,14 @@ def test_walk_shares_match_the_exact_solution(spark, chance, hub_degree):
     assert [share for _, share in found] == pytest.approx(exact, rel=0.001)
 
 
+def test_walk_shares_settle_on_a_long_chain_and_without_edges(spark):
+    nodes = spark.range(200).toDF("node")
+    chain = spark.range(199).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    visits = np.cumsum(0.85 ** np.arange(200))
+    for edges, exact in ((chain, visits / visits.sum()), (chain.where("false"), np.full(200, 1 / 200))):
+        assert [share for _, share in rows(walk_shares(nodes, edges, 0.85, 0.001))] == pytest.approx(exact, rel=0.001)
+
+
 @pytest.fixture
 def basket_sets(chance):
     ordinary = [{0, *chance.sample(range(14), chance.randint(0, 4))} for _ in range(40)]

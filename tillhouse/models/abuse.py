@@ -6,7 +6,7 @@ is returned beside the score for whoever has to act on it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, summarize, union
+from tillhouse.frames import compute_once, extend, project, summarize, union
 from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.text import literal
 from tillhouse.functions.times import HOUR, MINUTE
@@ -14,8 +14,9 @@ from tillhouse.operators.graphs import linked_groups
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.plans.lookups import with_client_place
 from tillhouse.plans.shop_data import ShopData
+from tillhouse.reports.customers import device_groups
 from tillhouse.reports.reviews import with_purchase_doubt
-from tillhouse.sinks.scratch import materialize
+from tillhouse.sinks.scratch import materialize, materialize_measured
 
 # Words by which crawlers and HTTP libraries name themselves in the agent field.
 _ROBOT_AGENT = r"(?i)bot\b|crawl|spider|scrape|curl/|wget/|python-|headless"
@@ -35,9 +36,12 @@ _ROBOT_SIGNS = {
 
 # How likely each kind of link between two accounts is to mean collusion rather than chance.
 _LINK_WEIGHTS = {"device": 0.5, "purchase": 0.6, "timing": 0.3, "wording": 0.5}
+_PUNCTUATION = r"[^\p{L}\p{N}]+"
 _MIN_WORDING_LENGTH = 8
-# Shared wording or timing is chance on a popular goods, unless it covers this share of its raters.
-_MIN_SHARE_OF_RATERS = 0.1
+# Accounts also match by chance: on a best seller, in a stock phrase or on a public device. A match counts
+# if it covers this share of the goods' raters, and this many times the share that it has on other goods.
+_MIN_SHARE = 0.1
+_MIN_LIFT = 3
 
 
 def bot_traffic_score(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -82,11 +86,11 @@ def bot_traffic_score(spark: SparkSession, data_dir: str, threshold: float = 0.5
 def review_fraud_rings(spark: SparkSession, data_dir: str, min_accounts: int = 2) -> DataFrame:
     """The accounts that push ratings together, one row each, with their ring's evidence and score.
 
-    Two accounts are linked if they rate the same goods in the same direction and also share a
-    device, the cited purchase, the wording, or the hour of reviews that no purchase backs. A ring is
-    a chain of such links. Its score rises with its kinds of evidence, its size and its unbacked reviews.
+    Two accounts are linked if they rate the same goods in the same direction and also share a group
+    of devices, the cited purchase, the wording, or the hour of reviews that no purchase backs. A ring
+    is a chain of such links. Its score rises with its kinds of evidence, its size and its unbacked reviews.
     """
-    clues = _shared_clues(ShopData(spark, data_dir))
+    clues = materialize(_telling(_clues(ShopData(spark, data_dir))))
     roots = linked_groups(project(clues, "mark", node="userId"))
     members = extend(join_skewed(clues, roots.toDF("userId", "root"), ["userId"], "left"), ring_id="nvl(root, userId)")
     rings = summarize(
@@ -105,27 +109,34 @@ def review_fraud_rings(spark: SparkSession, data_dir: str, min_accounts: int = 2
     return join_skewed(members.select("ring_id", "userId").distinct(), scored, ["ring_id"])
 
 
-def _shared_clues(shop: ShopData) -> DataFrame:
-    """One row per account and ``mark`` that it shares with another account."""
+def _clues(shop: ShopData) -> DataFrame:
+    """One row per account and ``mark``: a goods, a direction, and one kind of trace that its reviews leave."""
     rated = shop.reviews().where("starScore IN (1, 2, 4, 5) AND userId != '' AND goodsId != ''")
-    reviews = join_skewed(with_purchase_doubt(rated, shop), _most_shared_devices(shop), ["userId"], "left")
-    wording = f"lower(regexp_replace(comments, {literal(r'[^\p{L}\p{N}]+')}, ''))"
-    traces = f"""stack(4, 'device', guid, 'purchase', string(IF(orderId IS NULL, NULL, ogId)),
-                          'wording', IF(length({wording}) >= {_MIN_WORDING_LENGTH}, md5({wording}), NULL),
+    worded = compute_once(rated, words=f"lower(regexp_replace(comments, {literal(_PUNCTUATION)}, ''))")
+    worded = extend(worded, wording=f"IF(length(words) >= {_MIN_WORDING_LENGTH}, md5(words), NULL)")
+    reviews = join_skewed(with_purchase_doubt(worded, shop), device_groups(shop.cart_adds()), ["userId"], "left")
+    traces = f"""stack(4, 'device', group_id,
+                          'purchase', string(IF(orderId IS NULL, NULL, ogId)),
+                          'wording', wording,
                           'timing', IF(doubt IS NULL, NULL, string(timestamp div {HOUR * 1000}))) AS (kind, trace)"""
-    listed = project(reviews, "userId", "goodsId", "doubt", traces, intent="IF(starScore > 3, 'inflate', 'attack')")
-    mark = "struct(goodsId, intent, kind, trace) AS mark"
-    clues = materialize(summarize(listed, "userId", "goodsId", "intent", mark, unbacked="any(doubt IS NOT NULL)"))
-
-    traced = clues.where("mark.trace IS NOT NULL")
-    shared = summarize(traced, "goodsId", "mark", accounts="count(*)").where("accounts > 1")
-    sized = join_skewed(shared, summarize(clues, "goodsId", raters="count(DISTINCT userId)"), ["goodsId"])
-    telling = sized.where(f"mark.kind IN ('device', 'purchase') OR accounts >= {_MIN_SHARE_OF_RATERS} * raters")
-    return materialize(join_skewed(clues, telling.select("mark"), ["mark"]))
+    return summarize(
+        project(reviews, "*", traces, intent="IF(starScore > 3, 'inflate', 'attack')"),
+        "userId",
+        "goodsId",
+        "intent",
+        "struct(goodsId, intent, kind, trace) AS mark",
+        unbacked="any(doubt IS NOT NULL)",
+    )
 
 
-def _most_shared_devices(shop: ShopData) -> DataFrame:
-    """Each account's device with the most accounts on it. One per account keeps the join linear."""
-    uses = materialize(shop.cart_adds().where("userId != '' AND guid != ''").select("userId", "guid").distinct())
-    crowded = join_skewed(uses, summarize(uses, "guid", accounts="count(*)").where("accounts > 1"), ["guid"])
-    return summarize(crowded, "userId", guid="max(struct(accounts, guid)).guid")
+def _telling(clues: DataFrame) -> DataFrame:
+    """The clues whose mark is shared by more accounts than chance would explain."""
+    clues, seen = materialize_measured(clues, ratings="count(DISTINCT userId, goodsId)")
+    traced = clues.where("mark.trace IS NOT NULL")
+    marks = summarize(traced, "goodsId", "mark", "mark.kind AS kind", "mark.trace AS trace", accounts="count(*)")
+    goods = summarize(clues, "goodsId", raters="count(DISTINCT userId)")
+    traces = summarize(marks, "kind", "trace", everywhere="sum(accounts)")
+    compared = join_skewed(join_skewed(marks.where("accounts > 1"), goods, ["goodsId"]), traces, ["kind", "trace"])
+    usual_share = f"try_divide(everywhere - accounts, {seen['ratings']} - raters)"
+    unusual = f"accounts / raters >= greatest({_MIN_SHARE}D, {_MIN_LIFT} * {usual_share})"
+    return join_skewed(clues, compared.where(f"kind = 'purchase' OR {unusual}").select("mark"), ["mark"])

@@ -1,15 +1,11 @@
 """Graph algorithms as repeated joins. Every pass is written out, so lineage never grows."""
 
-from math import log
-
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend, project, summarize, union
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.sinks.scratch import materialize, materialize_measured
 
-_WALK_STEPS_PER_WRITE = 8
-
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """``(tree, node, ancestor, distance, is_root)`` for rows of ``(tree, node, parent)``.
@@ -57,48 +53,3 @@ def _contract(links: DataFrame) -> DataFrame:
         raised = join_skewed(links, project(lowest, "lowest", root="end"), ["root"]).select("node", "lowest").distinct()
         both = join_skewed(raised, summarize(raised, "node", root="min(lowest)"), ["node"])
         links = project(both, node="IF(lowest = root, node, lowest)", root="root")
-
-
-def walk_shares(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float, hub_degree: int = 100_000
-) -> DataFrame:
-    """``(node, share)``: PageRank over ``(source, target, weight)``, each share within ``tolerance``.
-
-    The shares are proportional to the solution of x = 1 + Ax, where A holds the damped transition
-    probabilities. A residual of at most e(1 + x/L) everywhere puts x within 2e of it, L being a
-    bound on the mean length of the walks that reach a node, so the loop ends on a proven error.
-
-    A step takes one shuffle, because its sums arrive partitioned for the next join. If any node has
-    more than ``hub_degree`` edges, each step pays for a second one that lets Spark split them up.
-    """
-    outgoing = join_skewed(edges, summarize(edges, "source", total="sum(weight)", degree="count(*)"), ["source"])
-    moves = project(outgoing, "target", "degree", node="source", chance=f"{damping}D * weight / total")
-    steps, seen = materialize_measured(
-        union(moves, project(nodes, "node", target="node")),
-        nodes="count_if(chance IS NULL)",
-        has_hub=f"any(degree > {hub_degree})",
-    )
-    count, has_hub = seen["nodes"], seen["has_hub"]
-    visits = project(steps.where("chance IS NULL"), "node", visits="1D")
-    if not count:
-        return project(visits, "node", share="visits")
-    walk_length = 2 * (log(count / (1 - damping)) / -log(damping) + 1 / (1 - damping))
-    while True:
-        for _ in range(_WALK_STEPS_PER_WRITE):
-            known = visits.select("node", "visits").hint("shuffle_hash")
-            visits = summarize(
-                join_skewed(steps, known, ["node"]) if has_hub else steps.join(known, "node"),
-                "target AS node",
-                before="sum(IF(chance IS NULL, visits, 0))",
-                visits="1 + sum(coalesce(chance, 0) * visits)",
-            )
-        visits, seen = materialize_measured(
-            visits,
-            residual=f"max(abs(visits - before) / (1 + before / {walk_length}D))",
-            gain="avg(visits - before)",
-            total="sum(visits)",
-        )
-        if seen["residual"] <= tolerance / 5:
-            return project(visits, "node", share=f"visits / {seen['total']}D")
-        # Most of the error is a common factor, which plain steps would remove only slowly.
-        visits = extend(visits, visits=f"1 + (visits - 1) / {1 - seen['gain']}D")

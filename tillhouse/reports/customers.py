@@ -74,8 +74,12 @@ def user_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Such groups are households or account rings. Each is named after its first account in text order, and an
     account without links is a group of one.
     """
-    adds = ShopData(spark, data_dir).cart_adds().where("userId != ''")
-    uses = materialize(project(adds, node="userId", mark="nullif(guid, '')").distinct())
+    return device_groups(ShopData(spark, data_dir).cart_adds())
+
+
+def device_groups(adds: DataFrame) -> DataFrame:
+    """Each account among the cart ``adds`` with its group's name, accounts and devices."""
+    uses = materialize(project(adds.where("userId != ''"), node="userId", mark="nullif(guid, '')").distinct())
     rooted = join_skewed(uses, linked_groups(uses.where("mark IS NOT NULL")), ["node"], "left")
     grouped = project(rooted, "mark", userId="node", group_id="coalesce(root, node)")
     sizes = summarize(grouped, "group_id", group_users="count(DISTINCT userId)", group_devices="count(DISTINCT mark)")

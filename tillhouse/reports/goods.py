@@ -6,9 +6,9 @@ from tillhouse.frames import extend, project, shape, summarize, union
 from tillhouse.functions.numbers import integer
 from tillhouse.functions.times import DAY, HOUR
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.graphs import walk_shares
 from tillhouse.operators.keyed import join_skewed
 from tillhouse.operators.ordered import accumulated_at, with_neighbours, with_running
+from tillhouse.operators.pagerank import walk_shares
 from tillhouse.operators.similarity import similar_sets
 from tillhouse.plans.sessions import BURST, IDLE_SECONDS
 from tillhouse.plans.shop_data import ShopData
