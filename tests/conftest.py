@@ -57,5 +57,5 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """In turn, a folder full of odd rows and one that is large enough to judge an estimate or a model by."""
+    """In turn, a folder full of odd rows and one that is large enough to measure an estimate or a model on."""
     return request.getfixturevalue(request.param)

@@ -67,6 +67,18 @@ def test_lines_get_the_dimensions_of_their_own_position(spark, tmp_path):
     assert rows(rejects) == [(padded, "goods", "4"), (short_path, "category", "2")]
 
 
+def test_a_redelivered_change_does_not_hide_a_later_return_to_its_values(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "change_log")
+    feed.shop.goods("update", 7, goodsName="Urn")
+    feed.shop.goods("update", 7, goodsName="Pot")
+    OrderLineJob(feed.deliver()).catch_up()
+    feed.shop.tables["change_log"].append(feed.shop.tables["change_log"][0])
+    feed.shop.goods("update", 7, goodsName="Urn")
+    feed.shop.line("insert", 1)
+    feed.shop.goods("update", 7, goodsName="Jug")
+    assert rows(OrderLineJob(feed.deliver()).catch_up().output.read().select("goodsName")) == [("Urn",)]
+
+
 def test_each_batch_of_reviews_sees_the_newest_goods(spark, tmp_path):
     feed = Feed(spark, tmp_path, "change_log", "comment_events", time_zone="Asia/Shanghai")
     feed.shop.review(0)

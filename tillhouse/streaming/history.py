@@ -34,8 +34,10 @@ class StoredHistory:
         changes = dimension_changes(records, self._dimensions)
         if not self._table.head.version:
             changes = union(self._snapshots(), changes)
-        kept = without_repeats(changes, list(DIMENSION_KEY), list(DIMENSION_VALUES), position_stretch(records))
-        self._table.merge(kept.withColumnRenamed("deleted", "removed"), batch)
+        seen = self._table.head.notes.get("position", -1)
+        kept = without_repeats(changes, list(DIMENSION_KEY), list(DIMENSION_VALUES), position_stretch(records), seen)
+        position = records.selectExpr(f"greatest(max(seq), {seen})").first()[0]
+        self._table.merge(kept.withColumnRenamed("deleted", "removed"), batch, position=position)
 
     def changes(self, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
         """The stored changes of a dimension that are needed to resolve ``references`` in ``facts``."""
