@@ -52,6 +52,9 @@ def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 
 def attach_skewed(many: DataFrame, other: DataFrame, reference: str, key: str) -> DataFrame:
-    """A left ``join_skewed`` on two integer expressions: ``reference`` and ``other``'s ``key``."""
+    """A left ``join_skewed`` on two integer expressions: ``reference`` and ``other``'s ``key``.
+
+    Their complements stand in for the hash as the second join key.
+    """
     condition = F.expr(f"_reference = {key} AND ~_reference = ~({key})")
     return project(many, "*", _reference=reference).join(other, condition, "left").drop("_reference")
