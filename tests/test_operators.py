@@ -103,6 +103,13 @@ def test_the_last_starting_range_wins(spark, chance):
     assert rows(found) == [(n, max((low for low, high in ranges if low <= n <= high), default=None)) for n in numbers]
 
 
+def test_heaps_of_overlapping_ranges_leave_few_to_look_through(spark):
+    ranges = spark.range(300).selectExpr("id * 4096 AS low", "2000 * 4096 - 1 AS high")
+    index = RangeIndex.of(ranges, "low", "high", "low")
+    assert rows(summarize(index.blocks, longest="max(size(_ranges))")) == [(1,)]
+    assert rows(index.attach(spark.sql("SELECT 5000L AS n"), "n", "found")) == [(5000, 4096)]
+
+
 def test_ancestors_follow_long_chains_and_stop_in_cycles(spark):
     parents = {node: node - 1 for node in range(1, 20)} | {30: 31, 31: 32, 32: 31, 40: 40, 50: None}
     expected = []

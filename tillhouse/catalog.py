@@ -26,6 +26,7 @@ _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 @cache
 def queries() -> dict[str, Query]:
+    """All queries of the library, by name."""
     found = {}
     for entry in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
         for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
@@ -36,6 +37,7 @@ def queries() -> dict[str, Query]:
 
 
 def has_specification(name: str) -> bool:
+    """Whether SQL can state the query's result exactly."""
     return name in _sql_files()
 
 

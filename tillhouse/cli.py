@@ -17,6 +17,7 @@ from tillhouse.streaming.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default that of the process."""
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)

@@ -29,7 +29,11 @@ class RangeIndex:
         first, last = _block(f"greatest({start}, 0)"), _block(f"least({end}, {_LARGEST})")
         entries = extend(usable, _range=f"struct({start} AS low, {end} AS high, {value} AS value)")
         filed = project(entries, "_range", _block=f"explode(sequence({first}, {last}))")
-        return cls(summarize(filed, "_block", _ranges="sort_array(collect_list(_range), false)"))
+        blocks = summarize(filed, "_block", _ranges="sort_array(collect_list(_range), false)")
+        # A range that covers a whole block hides all those that start before it.
+        low, high = f"shiftleft(_block, {_BLOCK_BITS})", f"shiftleft(_block + 1, {_BLOCK_BITS}) - 1"
+        covers = f"array_position(transform(_ranges, range -> range.low <= {low} AND range.high >= {high}), true)"
+        return cls(extend(blocks, _ranges=f"slice(_ranges, 1, int(coalesce(nullif({covers}, 0), size(_ranges))))"))
 
     def stored(self) -> "RangeIndex":
         """The same index, built once for many lookups."""

@@ -93,6 +93,7 @@ def with_shop_path(facts: DataFrame, lookup: Lookup, shop: str) -> DataFrame:
 
 
 def id_or_zero(row: str, field: str = "id") -> str:
+    """A number of a row that was looked up, or 0 on a miss."""
     return f"IF({row} IS NULL, 0, {row}.{field})"
 
 

@@ -30,8 +30,10 @@ def screened_records(rows: DataFrame, layout: Iterable[str], /, **computed: str)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The accepted rows, with only the output's columns."""
     return screened.where("reason IS NULL").drop(*REJECT)
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The rejects, as the quarantine stores them."""
     return screened.where("reason IS NOT NULL").select(*REJECT)

@@ -36,9 +36,11 @@ class ShopData:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """An input table as it is."""
         return read_table(self.spark, self.folder, name)
 
     def log(self) -> DataFrame:
+        """All change records, sound or not."""
         return self.table("change_log")
 
     def log_stretch(self) -> str | None:
@@ -56,22 +58,28 @@ class ShopData:
         return hits(lines.where(f"log_line LIKE {literal(like)}") if like else lines)
 
     def goods_views(self) -> DataFrame:
+        """The hits that show a goods page."""
         return goods_views(self.table("access_log"))
 
     def signed_in_views(self) -> DataFrame:
+        """Which user viewed which goods at which second."""
         views = goods_views(self.table("access_log").where("log_line LIKE 'u%'"))
         return views.where("userId IS NOT NULL").select("msg_id", "userId", "goodsId", "second")
 
     def cart_adds(self) -> DataFrame:
+        """The usable cart messages, parsed."""
         return parse_carts(self.table("cart_events")).where("reason IS NULL")
 
     def reviews(self) -> DataFrame:
+        """The usable review messages, parsed."""
         return parse_reviews(self.table("comment_events")).where("reason IS NULL")
 
     def places(self) -> RangeIndex:
+        """The index from client addresses to province and city."""
         return place_index(self.table("ip_ranges"))
 
     def changes(self, table: SourceTable, *fields: str, events: Sequence[str] = CHANGE_EVENTS) -> DataFrame:
+        """A table's sound records of ``events``, redeliveries included."""
         return typed_changes(self.log(), table, *fields, events=events)
 
     def current(self, table: SourceTable, *fields: str) -> DataFrame:
@@ -88,6 +96,7 @@ class ShopData:
         return self.placed(ORDERS, "created", *fields).where("created IS NOT NULL")
 
     def snapshots(self, *dimensions: Dimension) -> DataFrame:
+        """The snapshots as changes at position 0. Naming no dimension means all five."""
         return union(*(snapshot_rows(self.table(each.snapshot_name), each) for each in dimensions or DIMENSIONS))
 
     def dimension_changes(self, *dimensions: Dimension) -> DataFrame:
@@ -104,9 +113,11 @@ class ShopData:
         return materialize_by(rows, "dim_name", [each.name for each in dimensions or DIMENSIONS])[1]
 
     def lookup(self, *dimensions: Dimension) -> Lookup:
+        """A lookup in the current dimensions."""
         return lookup_in(self.dimension_tables(*dimensions))
 
     def history(self, *dimensions: Dimension) -> DimensionHistory:
+        """Every version of the named dimensions, for lookups at past positions."""
         return DimensionHistory.of(self.dimension_changes(*dimensions), dimensions, self.log_stretch())
 
     def goods_by_top_category(self) -> DataFrame:

@@ -96,6 +96,7 @@ class Settings:
         _require_known("source table", self.source_tables, [table.name for table in SOURCE_TABLES])
 
     def input(self, name: str) -> Endpoint:
+        """Where an input is read from. Only the inputs that are used have to be given."""
         if name not in self.inputs:
             raise ValueError(f"the settings name no input {name!r}")
         return self.inputs[name]

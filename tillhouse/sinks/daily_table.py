@@ -27,6 +27,7 @@ class DailyTable:
         }
 
     def read(self) -> DataFrame:
+        """The rows of all stored days."""
         paths = self.folders().values()
         if not paths:
             return empty(self._spark, self._layout)

@@ -17,6 +17,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def holds(self, name: str) -> bool:
+        """Whether the entry ``name`` exists. The empty name is the folder itself."""
         return self._files.exists(self._hadoop_path(self / name))
 
     def names(self, name: str = "") -> list[str]:
@@ -38,6 +39,7 @@ class Folder:
         return {entry: self.size(f"{name}/{entry}") for entry in self.names(name) if "=" in entry}
 
     def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self / name))
         try:
             return bytes(stream.readAllBytes())

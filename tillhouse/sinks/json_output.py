@@ -33,6 +33,7 @@ class JsonOutput:
         return self._load("text", {"value": "string"})
 
     def holds(self, batch: BatchId) -> bool:
+        """Whether the batch has been published."""
         return self._folder.holds(str(batch))
 
     def adopt(self, staged: str, batch: BatchId) -> None:

@@ -54,6 +54,7 @@ class KeyedTable:
 
     @property
     def head(self) -> Commit:
+        """The version that a read would show now."""
         return self._pinned or self._log.head()
 
     def pinned(self) -> Self:
@@ -63,6 +64,7 @@ class KeyedTable:
         return view
 
     def is_small(self, section: str | None = None) -> bool:
+        """Whether the table, or one section of it, is within ``small_bytes``."""
         return sum(self._sizes(self.head.parts, section).values()) <= self._small_bytes
 
     def read(self, section: str | None = None) -> DataFrame:

@@ -37,6 +37,7 @@ JOBS: dict[str, type[Job]] = {
 
 
 def enabled_jobs(warehouse: Warehouse) -> list[Job]:
+    """The jobs that the settings name, in their order."""
     if unknown := set(warehouse.settings.jobs) - JOBS.keys():
         raise ValueError(f"unknown jobs {sorted(unknown)}; expected some of {', '.join(JOBS)}")
     return [JOBS[name](warehouse) for name in warehouse.settings.jobs]

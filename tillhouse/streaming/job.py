@@ -110,6 +110,7 @@ class DetailJob(Job):
         self.publish(rows, batch)
 
     def publish(self, screened: DataFrame, batch: BatchId, condition: str = "true") -> None:
+        """Quarantine the rejects, and publish the other rows that meet ``condition``."""
         self.warehouse.publish(screened, {"reason IS NOT NULL": self.quarantine, condition: self.output}, batch)
 
 

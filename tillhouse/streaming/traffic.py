@@ -54,6 +54,7 @@ class VisitorSessionsJob(Job):
         self.table.revise(nearby, sessions, batch)
 
     def sessions(self) -> DataFrame:
+        """The stored sessions, with their times as timestamps and their first and last paths."""
         return project(
             self.table.read(),
             "visitor",

@@ -37,6 +37,8 @@ from tillhouse.sources.topics import read_topic
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The names in the settings, resolved to streams and tables. Nothing is read or written until asked for."""
+
     spark: SparkSession
     settings: Settings
 
@@ -46,12 +48,15 @@ class Warehouse:
         return cls(spark, Settings.for_folder(data_dir, root or scratch_path(spark, "warehouse"), **settings))
 
     def path(self, name: str) -> str:
+        """Where an output lies: under the root, unless the settings say otherwise."""
         return self.settings.outputs.get(name, f"{self.settings.root}/{name}")
 
     def topic(self, name: str) -> DataFrame:
+        """An input as a stream."""
         return read_topic(self.spark, self.settings.input(name), LAYOUTS[name])
 
     def decoded_change_messages(self) -> DataFrame:
+        """The change topic's messages as records. Those that cannot be decoded have a ``reason``."""
         encoding = self.settings.binary_encoding
         if encoding is None:
             return decode_json(self.topic("change_messages"))
@@ -70,6 +75,7 @@ class Warehouse:
         return with_standard_names(union(*streams), self.settings.source_tables)
 
     def places(self) -> RangeIndex:
+        """The index from client addresses to province and city."""
         return place_index(read_input(self.spark, "ip_ranges", self.settings.input("ip_ranges")))
 
     def source_snapshots(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
@@ -82,16 +88,20 @@ class Warehouse:
         return union(*map(load, dimensions))
 
     def table(self, name: str, layout: Columns, keys: Sequence[str], **options: str) -> KeyedTable:
+        """The keyed table ``name``, which is empty until something is written to it."""
         small = self.settings.narrow_above_bytes
         return KeyedTable(self.spark, self.path(name), layout, keys, small_bytes=small, **options)
 
     def output(self, name: str, layout: Columns) -> JsonOutput:
+        """The JSON output ``name``."""
         return JsonOutput(self.spark, self.path(name), layout, self.settings.forward.get(name))
 
     def quarantine(self, job: str) -> JsonOutput:
+        """The input that a job has rejected."""
         return self.output(f"rejects/{job}", REJECT)
 
     def publish(self, rows: DataFrame, routes: dict[str, JsonOutput], batch: BatchId) -> None:
+        """Append each row to the output of the first condition that it meets, once per batch."""
         publish(rows, routes, batch, self.path("staging"))
 
     def obsolete_folders(self) -> list[str]:
