@@ -1,4 +1,4 @@
-"""The library's queries and their SQL specifications, by name.
+"""The warehouse's queries and their SQL specifications, by name.
 
 A query is a public function whose first two parameters are ``spark`` and ``data_dir``.
 
@@ -11,25 +11,26 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tillhouse
-
 Query = Callable[..., DataFrame]
 
+_PACKAGES = ("sources", "plans", "stages", "streaming", "maintenance", "reports", "models")
+_ROOT = Path(__file__).parent
 _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 @cache
 def queries() -> dict[str, Query]:
-    """All queries of the library, by name."""
+    """All queries of the warehouse, by name."""
     found = {}
-    for entry in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_folder and _needs_nothing_else(function) and not name.startswith("_"):
                 found[name] = function
@@ -62,6 +63,12 @@ def with_definitions(sql: str) -> str:
     return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM (\n{sql})"
 
 
+def _modules() -> Iterator[ModuleType]:
+    for package in _PACKAGES:
+        for entry in pkgutil.iter_modules([str(_ROOT / package)], f"tillhouse.{package}."):
+            yield importlib.import_module(entry.name)
+
+
 def _needs_nothing_else(function: Query) -> bool:
     others = list(inspect.signature(function).parameters.values())[2:]
     return all(parameter.default is not parameter.empty for parameter in others)
@@ -69,4 +76,5 @@ def _needs_nothing_else(function: Query) -> bool:
 
 @cache
 def _sql_files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(tillhouse.__path__[0]).rglob("*.sql")}
+    paths = (path for package in _PACKAGES for path in (_ROOT / package).glob("sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}

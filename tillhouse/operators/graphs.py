@@ -36,11 +36,14 @@ def linked_groups(marks: DataFrame) -> DataFrame:
     no row. Each mark links its nodes to its least one, not to each other. ``marks`` is read twice.
     """
     leaders = summarize(marks, "mark", root="min(node)")
-    return _contract(join_skewed(marks, leaders, ["mark"]).where("node != root").select("node", "root"))
+    return connected_components(join_skewed(marks, leaders, ["mark"]).where("node != root").select("node", "root"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star (Kiveris et al., 2014) until every component is a star."""
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each node with the least node of its component, for links ``(node, root)`` with ``root < node``.
+
+    Alternates large-star and small-star (Kiveris et al., 2014) until every component is a star.
+    """
     while True:
         links = materialize(links.distinct())
         ends = project(links, "explode(array(node, root)) AS end", "root")

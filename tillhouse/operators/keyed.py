@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import extend, project, summarize
 
+ROWS_PER_SALT_SETTING = "spark.tillhouse.rowsPerSalt"
+_DEFAULT_ROWS_PER_SALT = 20_000
+_MOST_SALTED_KEYS = 10_000
+_MOST_SALTS = 10_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's row that comes last by the expressions ``order``."""
@@ -51,6 +56,27 @@ def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "_spread"], how).drop("_spread")
 
 
+def join_salted(many: DataFrame, other: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the rows of a hot key over tasks by the expressions ``spread``.
+
+    Adaptive execution goes by compressed size and so overlooks a flood of identical rows. This join
+    counts rows instead, for which it reads ``many`` twice, and repeats a key's rows of ``other`` once
+    per salt. Only the hottest keys are broadcast; any further ones are left to ``join_skewed``.
+    """
+    rows_per_salt = int(many.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+    key = f"xxhash64({', '.join(keys)})"
+    sizes = summarize(many, f"{key} AS _key", _rows="count(*)").where(f"_rows > {rows_per_salt}")
+    hottest = sizes.orderBy(F.desc("_rows"), "_key").limit(_MOST_SALTED_KEYS)
+    salts = F.broadcast(project(hottest, "_key", _salts=f"least(_rows DIV {rows_per_salt} + 1, {_MOST_SALTS})"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return project(project(side, "*", _key=key).join(salts, "_key", "left"), "*", _salt=salt).drop("_key", "_salts")
+
+    dealt = salted(many, f"pmod(xxhash64({spread}), coalesce(_salts, 1))")
+    repeated = salted(other, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return join_skewed(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_skewed(many: DataFrame, other: DataFrame, reference: str, key: str) -> DataFrame:
     """A left ``join_skewed`` on two integer expressions: ``reference`` and ``other``'s ``key``.
 
