@@ -29,7 +29,9 @@ def as_text(values: pa.Array) -> pa.Array:
 
 def lower_ascii(texts: pa.Array) -> pa.Array:
     """Texts with A to Z, and no other letter, in lower case."""
-    return as_bytes(pc.ascii_lower(as_bytes(texts).view(pa.large_string())))
+    # Arrow's ascii_lower misreads an array whose offsets do not start at zero, as those of a cast slice do.
+    data, offsets = unpack(texts)
+    return pack(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
 
 
 def unpack(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,9 +50,21 @@ def pack(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def cut(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The raw bytes of each span of ``items``. Spans may overlap."""
-    return pack(items[ranges(starts, ends - starts)], offsets_of(ends - starts))
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of features as a string of half-precision numbers."""
+    return pack(matrix.astype("<f2").ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).cast(pa.binary())
+
+
+def unpack_rows(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix that ``pack_rows`` was given."""
+    return unpack(rows)[0].view("<f2").reshape(len(rows), width).astype(np.float64)
+
+
+def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span of ``data``. Spans may overlap."""
+    raw = data.tobytes()
+    spans = zip(starts.tolist(), ends.tolist(), strict=True)
+    return pa.array([raw[start:end] for start, end in spans], pa.large_binary())
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -83,6 +97,11 @@ def changes(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def first_appearances(codes: np.ndarray) -> np.ndarray:
+    """Whether each dictionary code is new. Arrow hands codes out in order, so a new one raises their maximum."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spans in order, with overlapping ones united. Spans that only touch stay apart."""
     order = np.argsort(starts)
@@ -94,7 +113,7 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Whether each of ``size`` positions lies in one of the spans."""
-    starts, ends = merge_spans(starts, ends)
+    starts, ends = merge_spans(starts[starts < ends], ends[starts < ends])
     edges = np.zeros(size + 1, np.int8)
     edges[starts] += 1
     edges[ends] -= 1
@@ -156,6 +175,31 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+class Removal:
+    """The maximal runs that spans cover in flat lists with the given ``offsets``. No span may cross lists."""
+
+    def __init__(self, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray):
+        starts, ends = merge_spans(starts, ends)
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        opens = changes(owners) | (starts > np.roll(ends, 1))
+        self._starts, self._ends, self._owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
+        self._offsets, self._run_offsets = offsets, np.searchsorted(self._starts, offsets)
+
+    def sizes(self) -> np.ndarray:
+        """How many items each list loses."""
+        return sums(self._ends - self._starts, self._run_offsets)
+
+    def spans(self) -> pa.ListArray:
+        """Each list's runs, as ``start`` and ``end`` within it."""
+        bases = self._offsets[self._owners]
+        return pa.ListArray.from_arrays(self._run_offsets, struct_of(start=self._starts - bases, end=self._ends - bases))
+
+    def rest(self, data: np.ndarray) -> pa.Array:
+        """The bytes that remain of each list."""
+        kept = data[~covered(self._starts, self._ends, len(data))]
+        return pack(kept, offsets_of(np.diff(self._offsets) - self.sizes()))
+
+
 class Words:
     """The words of a batch of texts: runs of bytes other than space and U+0009 to U+000D.
 

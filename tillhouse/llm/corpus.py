@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,23 @@ def total(rows: DataFrame, expression: str) -> int:
     return summarize(rows, total=f"coalesce(sum({expression}), 0)").first().total
 
 
+def sum_counts(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | int]], shape: tuple[int, ...]
+) -> np.ndarray:
+    """A table of fixed ``shape``, into whose flat cells ``count`` puts its counts for each batch of ``rows``."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(math.prod(shape), np.int64)
+        for batch in batches:
+            np.add.at(counts, *count(batch))
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts != 0]})
+
+    summed = summarize(rows.mapInArrow(per_task, "cell bigint, n bigint"), "cell", n="sum(n)").toArrow()
+    table = np.zeros(shape, np.int64)
+    table.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    return table
+
+
 def bucket_count(spark: SparkSession, size: float, per_bucket: int) -> int:
     """So many buckets that none is expected to exceed ``per_bucket`` and every core gets some."""
     return max(2 * spark.sparkContext.defaultParallelism, math.ceil(size / per_bucket))
@@ -102,11 +120,14 @@ def attach(docs: DataFrame, facts: DataFrame, output: str) -> DataFrame:
     return joined.drop(own, their, output).withColumnRenamed(packed, output)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a column ``label`` of 0, 1 or null. Of a document's conflicting labels the greater counts."""
-    usable = project(labels, doc_id=IDENTITY["doc_id"], label=f"try_cast(`{label}` AS int)").where("label IN (0, 1)")
-    known = store(summarize(usable.where("doc_id IS NOT NULL"), "doc_id", label="max(label)"))
-    return lookup(docs, known, ["doc_id"], "digest", "left")
+def label_sample(labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """``(doc_id, label)`` for a fixed pseudo-random choice of at most ``limit`` ids, ready to be broadcast.
+
+    Null ids and labels other than 0 and 1 are ignored. Of an id's conflicting labels the greater counts.
+    """
+    typed = project(labels, doc_id=IDENTITY["doc_id"], label=f"try_cast(`{label}` AS int)")
+    known = summarize(typed.where("doc_id IS NOT NULL AND label IN (0, 1)"), "doc_id", label="max(label)")
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(limit))
 
 
 @contextmanager

@@ -6,7 +6,7 @@ partition. Any such thresholds find every link, so each fingerprint takes those
 the least work. It then probes an index of all fingerprints, and the candidates are verified.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, combinations
 from math import comb
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend, project, summarize, union
-from tillhouse.llm.corpus import lookup, store
+from tillhouse.llm.corpus import lookup, store, sum_counts
 from tillhouse.operators.keyed import join_skewed
 
 BITS = 64
@@ -143,11 +143,11 @@ def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataF
 
 
 def _bit_correlation(fingerprints: DataFrame) -> np.ndarray:
-    def together(values: np.ndarray) -> np.ndarray:
-        bits = np.column_stack([bits_of(values), np.ones(len(values))])
-        return bits.T @ bits
+    def together(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        bits = np.column_stack([bits_of(batch["fingerprint"].to_numpy()), np.ones(len(batch))])
+        return np.arange((BITS + 1) ** 2), (bits.T @ bits).astype(np.int64).ravel()
 
-    counts = _summed(fingerprints, together, (BITS + 1, BITS + 1))
+    counts = sum_counts(fingerprints, together, (BITS + 1, BITS + 1))
     both = counts[:BITS, :BITS] / max(counts[BITS, BITS], 1)
     covariance = both - np.outer(both.diagonal(), both.diagonal())
     spread = np.sqrt(covariance.diagonal()).clip(1e-9)
@@ -155,23 +155,12 @@ def _bit_correlation(fingerprints: DataFrame) -> np.ndarray:
 
 
 def _histograms(fingerprints: DataFrame, partitions: Sequence[Sequence[int]]) -> np.ndarray:
-    def count(values: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(own, minlength=1 << _HISTOGRAM_BITS) for own in _group_values(values, partitions)])
+    def count(batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
+        groups = enumerate(_group_values(batch["fingerprint"].to_numpy(), partitions))
+        return np.concatenate([own + np.int64(number << _HISTOGRAM_BITS) for number, own in groups]), 1
 
-    return _summed(fingerprints, count, count(np.empty(0, np.int64)).shape)
-
-
-def _summed(fingerprints: DataFrame, count: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """A table of counts of fixed ``shape``, added up over all fingerprints."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum((count(batch["fingerprint"].to_numpy()) for batch in batches), np.zeros(shape)).ravel()
-        yield pa.record_batch({"cell": np.arange(counts.size), "n": counts.astype(np.int64)})
-
-    cells = summarize(fingerprints.mapInArrow(per_task, "cell bigint, n bigint"), "cell", n="sum(n)").toArrow()
-    counts = np.zeros(shape, np.int64)
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return counts
+    group_count = sum(-(-len(partition) // _HISTOGRAM_BITS) for partition in partitions)
+    return sum_counts(fingerprints, count, (group_count, 1 << _HISTOGRAM_BITS))
 
 
 def _group_values(fingerprints: np.ndarray, partitions: Sequence[Sequence[int]]) -> Iterator[np.ndarray]:

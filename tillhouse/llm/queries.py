@@ -5,11 +5,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project
+from tillhouse.llm.class_model import ClassModel
+from tillhouse.llm.corpus import in_fold
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.lines import drop_common_lines
 from tillhouse.llm.packing import bucket_pieces, decompose
+from tillhouse.llm.passages import remove_repeated_passages
+from tillhouse.llm.quality import QualityModel
 from tillhouse.llm.repetition import measure_repetition
 from tillhouse.llm.simhash import group_near_duplicates
+from tillhouse.llm.suffixes import remove_later_copies
+from tillhouse.llm.toxicity import ToxicityModel
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -22,6 +28,13 @@ def specification(name: str) -> str:
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learnt without the labels of a held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    model = QualityModel.train(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    return project(model.score(docs), "doc_id", "quality.*", predicted="CAST(quality.kept AS int)", held_out=held_out)
+
+
 def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens as unpadded sequences of up to 2048, one row per piece, with a checksum of its ids."""
     pieces = extend(decompose(read_corpus_table(spark, data_dir)), ids_crc32="crc32(ids)").drop("ids")
@@ -29,6 +42,46 @@ def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(bucket_pieces(pieces), *layout)
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram model of all documents but a held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
+    model = ClassModel.train(docs.where(f"NOT {held_out}"))
+    return project(
+        model.score(docs),
+        "doc_id",
+        held_out=held_out,
+        n_tokens="fluency.n_tokens",
+        n_known="fluency.n_known",
+        train_tokens=f"{model.train_tokens}L",
+        **{name: f"fluency.{name}" for name in ("base_score", "score", "perplexity")},
+    )
+
+
+def compression_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt without the labels of a held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    model = ToxicityModel.train(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    return project(model.score(docs), "doc_id", f"{held_out} AS held_out", "toxicity.*")
+
+
+def seed_extend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all copies of repeated passages of 35 or more words are removed."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir))
+    return project(cleaned, "doc_id", "passages.n_words", "passages.n_removed", kept_sha256="sha2(passages.text, 256)")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when the 50-byte strings that an earlier document has are removed."""
+    return project(
+        remove_later_copies(read_corpus_table(spark, data_dir)),
+        "doc_id",
+        "copies.n_bytes",
+        "copies.n_removed",
+        n_spans="CAST(size(copies.spans) AS bigint)",
+        kept_sha256="sha2(copies.kept, 256)",
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group under links of up to two bits."""
     return project(

@@ -10,7 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import ROLLING_BASE, Words, covered, offsets_of, pack, scramble, struct_of, sums, unpack
+from tillhouse.llm.arrays import (
+    ROLLING_BASE,
+    Words,
+    covered,
+    first_appearances,
+    offsets_of,
+    pack,
+    scramble,
+    struct_of,
+    sums,
+    unpack,
+)
 from tillhouse.llm.corpus import per_text
 
 SYMBOLS = b"#*$%&|<>"
@@ -122,13 +133,11 @@ def _repeats(words: Words, ids: np.ndarray, longest: int) -> Iterator[_Repeats]:
         fits = starts + n <= text_ends[starts]
         starts = starts[fits]
         hashes = hashes[fits] * ROLLING_BASE + word_hashes[starts + n - 1]
-        # Codes are handed out in order of first appearance, so a first occurrence raises their maximum.
         codes = pc.dictionary_encode(pa.array(hashes)).indices.to_numpy()
-        is_later = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
         copies = np.bincount(codes)[codes] - 1
         repeated = copies > 0
         starts, hashes = starts[repeated], hashes[repeated]
-        yield _Repeats(n, starts, is_later[repeated], copies[repeated])
+        yield _Repeats(n, starts, ~first_appearances(codes)[repeated], copies[repeated])
 
 
 def _top_ngram_chars(repeats: _Repeats, words: Words, chars: np.ndarray) -> np.ndarray:
