@@ -58,7 +58,7 @@ def drop_common_lines(
     common = store(counted.where(f"documents >= {min_documents}").select("key", *["first"] * keep_first))
     lost = f"IF({_DOCUMENT_ORDER} = first, slice(places, 2, size(places)), places)" if keep_first else "places"
     confirmed = lookup(suspects, common, ["key"], "doc_id, digest")
-    dropped = store(summarize(confirmed, *IDENTITY, places=f"flatten(collect_list({lost}))"))
+    dropped = store(summarize(confirmed, *IDENTITY, places=f"flatten(collect_set({lost}))"))
     return _without_lines(attach(docs, dropped, found := unused_name(docs, "_dropped")), found, output)
 
 
