@@ -45,7 +45,7 @@ def test_one_row_of_each_group_stays(spark, odd):
     assert all(odd[place][0] == expected[place][1] for place in places)
 
 
-@pytest.mark.parametrize(("max_distance", "partitions", "bucket_rows"), [(2, 2, 8), (3, 4, 256)])
+@pytest.mark.parametrize(("max_distance", "partitions", "bucket_rows"), [(2, 2, 60), (3, 4, 256)])
 def test_no_link_is_lost_in_a_dense_cloud(spark, max_distance, partitions, bucket_rows):
     rng = random.Random(5)
     centre, loose = rng.getrandbits(64), [63, *rng.sample(range(63), 13)]

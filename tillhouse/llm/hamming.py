@@ -74,12 +74,13 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, partitions: int, buck
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if not masks:
             return union(*links, _verified(probes, entries, max_distance))
-        links.append(_verified(probes, lookup(entries, crowded, _BUCKET, "fingerprint", "anti"), max_distance))
+        links.append(store(_verified(probes, lookup(entries, crowded, _BUCKET, "fingerprint", "anti"), max_distance)))
         finer = ", ".join(f"{mask}L, {_array(_finer_masks(mask, max_distance + 1))}" for mask in masks)
-        probes, entries = (
-            extend(store(lookup(side, crowded, _BUCKET, "fingerprint", "semi")), mask=f"explode(map({finer})[mask])")
-            for side in (probes, entries)
-        )
+        probes, entries = (store(lookup(side, crowded, _BUCKET, "fingerprint", "semi")) for side in (probes, entries))
+        # A probe that has flipped some bits has fewer to spare, and so needs fewer parts to find a clean one.
+        parts = f"{max_distance + 1} - bit_count(fingerprint ^ target)"
+        probes = extend(probes, mask=f"explode(slice(map({finer})[mask], 1, {parts}))")
+        entries = extend(entries, mask=f"explode(map({finer})[mask])")
 
 
 def correlated_partitions(correlation: np.ndarray, count: int) -> list[list[int]]:
