@@ -8,7 +8,7 @@ import json
 import random
 from decimal import Decimal
 
-from tests.shop import Shop, log_line, time_text
+from tests.shop import Shop, binary_change, log_line, time_text
 from tillhouse.schemas import DIMENSIONS
 
 _DAY = 24 * 60
@@ -57,6 +57,7 @@ class _Generator:
         self.dump()
         self.hits()
         self.events()
+        self.binary_topic()
         return self.shop
 
     def minute(self) -> int:
@@ -218,3 +219,8 @@ class _Generator:
             damaged = [None, "", "null", f"[{first}]", first[:-1], first + first, first.replace('"', "'")]
             for body in (*bodies, *damaged, f' {first[:-1]}, "goodsId": "3"}} ', first.replace(": 17", ": -17")):
                 self.shop.message(topic, body, self.minute())
+
+    def binary_topic(self) -> None:
+        for _, table, event, cols, _ in self.shop.tables["change_log"][:400]:
+            body = binary_change(table, event, cols)
+            self.shop.message("change_binary", self.pick([body] * 30 + [body[:-1], b"", b"\xff", None]))

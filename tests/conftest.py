@@ -42,12 +42,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """In turn, a folder full of odd rows and one that is large enough to measure an estimate or a model on."""
     return request.getfixturevalue(request.param)
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

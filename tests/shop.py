@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(11,2)": pa.decimal128(11, 2),
     "map<string,string>": pa.map_(pa.string(), pa.string()),
@@ -53,6 +54,19 @@ def log_line(
     return f'{user} {address} - [{logged:%d/%b/%Y:%H:%M:%S %z}] "{request}" {status} {size} "{referer}" "{agent}"'
 
 
+def wire_field(number: int, content: bytes | str) -> bytes:
+    """A length-delimited field of a Protocol Buffers message, of less than 16 kB."""
+    data = content.encode() if isinstance(content, str) else content
+    length = [len(data)] if len(data) < 128 else [len(data) & 127 | 128, len(data) >> 7]
+    return bytes([number << 3 | 2, *length]) + data
+
+
+def binary_change(table: str, event: str, cols: dict | None) -> bytes:
+    """A message of the shop's binary change topic. Null columns are left out."""
+    entries = (wire_field(1, name) + wire_field(2, text) for name, text in (cols or {}).items() if text is not None)
+    return wire_field(2, table) + wire_field(3, event) + b"".join(wire_field(4, entry) for entry in entries)
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[sql_type]) for name, sql_type in LAYOUTS[table].items()])
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -97,7 +111,7 @@ class Shop:
         known = {"goodsId": goods_id, "goodsName": "Kettle", "shopId": 5, "goodsCatId": 3, "shopPrice": 20}
         return self.change("goods", event, minute, **known | fields)
 
-    def message(self, topic: str, content: str | dict | None, minute: float = 0) -> int:
+    def message(self, topic: str, content: str | bytes | dict | None, minute: float = 0) -> int:
         text = json.dumps(content, ensure_ascii=False) if isinstance(content, dict) else content
         msg_id = len(self.tables[topic]) + 1
         self.tables[topic].append((msg_id, moment(minute), text))

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.shop import Shop
 from tests.support import rows
 from tillhouse import catalog
 from tillhouse.cli import main
-from tillhouse.settings import LOOKUP_TABLES, TOPICS, Settings
+from tillhouse.settings import LOOKUP_TABLES, TOPICS, Endpoint, Settings
 from tillhouse.streaming import app
 
 PROJECT = Path(__file__).parents[1]
@@ -44,9 +45,11 @@ def test_a_warehouse_is_run_repaired_and_tidied_from_a_settings_file(tillhouse,
     tillhouse("run", settings, "--once")
     assert {"dim_goods 2", "dwd_order_detail 1", "order_detail_current 1"} <= set(tillhouse("status", settings))
     assert tillhouse("replay", settings) == ["recovered 1"]
-    assert len(list((tmp_path / "lines").glob("batch-*"))) == 2
+    assert len(list((tmp_path / "lines").glob("*/batch-*"))) == 2
     assert tillhouse("restate", settings) == ["goodsName 1"]
     assert tillhouse("obsolete", settings) == []
+    assert tillhouse("export", settings, "order_detail_current", tmp_path / "export", "--since", 1) == ["2"]
+    assert pq.read_table(tmp_path / "export")["goodsName"].to_pylist() == ["Urn"]
 
     tillhouse("bootstrap", settings)
     assert "dim_goods 1" in tillhouse("status", settings)
@@ -74,6 +77,8 @@ def test_the_example_settings_name_every_input():
 def test_misspelt_settings_are_refused():
     with pytest.raises(ValueError, match="unknown source table 'order'"):
         Settings("root", {}, source_tables={"order": "shop_orders"})
+    with pytest.raises(ValueError, match="unknown JSON output to forward 'dwd_order_timeout'"):
+        Settings("root", {}, forward={"dwd_order_timeout": Endpoint("topic", "kafka")})
 
 
 def test_the_documentation_names_every_query_and_job():

@@ -4,10 +4,14 @@ from collections import Counter
 
 import pytest
 
+from tests.shop import Shop
 from tillhouse.frames import project, summarize
-from tillhouse.operators.keyed import attach_skewed, join_skewed, latest
+from tillhouse.operators.keyed import ROWS_PER_SALT_SETTING, attach_skewed, join_skewed, latest
 from tillhouse.operators.ordered import position_stretch, with_neighbours, with_running
 from tillhouse.operators.temporal import Timeline, busy_keys, versions
+from tillhouse.plans.carts import CART_DIMENSIONS, with_goods_details
+from tillhouse.plans.lookups import goods_paths_in
+from tillhouse.plans.shop_data import ShopData
 from tillhouse.sinks.scratch import materialize
 
 ROWS = 60_000
@@ -53,6 +57,16 @@ def test_our_joins_let_spark_split_it(log):
     assert largest_share(attach_skewed(log, counts.toDF("id", "changes"), "key", "id")) < 0.2
 
 
+def test_a_flood_of_cart_adds_is_salted_without_adaptive_execution(spark, tmp_path):
+    session = spark.newSession()
+    for setting, value in {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", ROWS_PER_SALT_SETTING: "1000"}.items():
+        session.conf.set(setting, value)
+    tables = ShopData(session, Shop.with_catalogue().write(tmp_path)).dimension_tables(*CART_DIMENSIONS)
+    carts = project(session.range(ROWS), msg_id="id", goodsId="string(IF(id % 2 = 0, 7, id + 7))")
+    widened = with_goods_details(carts, goods_paths_in(tables, "msg_id"))
+    assert largest_share(widened.where("complete = (goodsId = '7')").select("msg_id")) < 0.2
+
+
 def test_ordered_scans_spread_it(log):
     stretch = position_stretch(log)
     assert largest_share(with_neighbours(log, ["key"], "seq", "struct(value)", stretch)) < 0.2

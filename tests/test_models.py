@@ -10,9 +10,10 @@ import pytest
 from tests.shop import Shop
 from tests.support import assert_same_rows, rows, sql_rows
 from tillhouse.models.abuse import bot_traffic_score, review_fraud_rings
-from tillhouse.models.customers import customer_segments, recommend_goods
+from tillhouse.models.customers import best_unseen, customer_segments, recommend_goods
 from tillhouse.models.orders import category_demand_forecast, order_payment_risk
 from tillhouse.models.texts import goods_category_suggest, review_complaint_model
+from tillhouse.sinks.scratch import materialize
 
 CUTOFF = date(2024, 3, 11)
 DAY = 24 * 60
@@ -198,3 +199,42 @@ def test_planted_review_rings_are_found_among_honest_buyers(spark, tmp_path):
         *[("1", user, "inflate", "device,wording") for user in "123"],
         *[("4", user, "attack", "timing") for user in "45"],
     ]
+
+
+def test_a_ring_is_found_however_popular_its_goods(spark, tmp_path):
+    # The accounts and their reviews are made up for the test.
+    shop, rings = Shop(), {}
+    for goods, honest in (("1", 30), ("2", 100), ("3", 10_000)):
+        for user in range(honest):
+            words = "good" if user % 4 == 0 else f"honest opinion {goods} {user}"
+            shop.review(user * 47 % (40 * DAY), userId=f"{goods}-{user}", goodsId=goods, comments=words)
+        rings[goods] = [f"ring-{goods}-{user}" for user in range(8)]
+        for user in rings[goods]:
+            shop.cart(0, userId=user, guid=f"device-{goods}")
+            shop.review(60 * int(goods), userId=user, goodsId=goods, comments=f"Wow {goods}")
+    found = review_fraud_rings(spark, shop.write(tmp_path)).select("ring_id", "userId")
+    assert rows(found) == [(ring[0], user) for ring in rings.values() for user in ring]
+
+
+def test_heavy_shoppers_fetch_few_ties_and_get_the_exact_ranking(spark):
+    ties = [
+        (anchor, place, (anchor + 7 * place) % 401 + 1, (1 + anchor / 999) / place / (10 if anchor == 0 else 1))
+        for anchor in range(402)
+        for place in range(1, 401)
+    ]
+    seen = {user: set(np.random.default_rng(user).choice(401, 100 * user, replace=False) + 1) for user in range(1, 5)}
+    views = [(user, int(goods)) for user, own in seen.items() for goods in own]
+    best, fetched = best_unseen(
+        spark.createDataFrame(views, "userId bigint, goodsId bigint"),
+        materialize(spark.createDataFrame(ties, "anchor bigint, place bigint, goodsId bigint, strength double")),
+        places=10,
+    )
+    expected = []
+    for user, own in seen.items():
+        offers = sorted((strength, goods) for anchor, _, goods, strength in ties if anchor in own or not anchor)
+        scores = {goods: strength for strength, goods in offers if goods not in own}
+        ranked = sorted(scores, key=lambda goods: (-scores[goods], goods))[:10]
+        expected += [(user, rank, goods, scores[goods]) for rank, goods in enumerate(ranked, 1)]
+    assert rows(best) == expected
+    # Only the last shopper, who has seen all goods but one, has to be followed to the end.
+    assert fetched <= 20 * 603 + 401 * 400

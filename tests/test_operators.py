@@ -9,13 +9,13 @@ import pytest
 
 from tests.support import rows
 from tillhouse.frames import summarize
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, block_pairs
 from tillhouse.operators.graphs import ancestors, linked_groups
 from tillhouse.operators.ordered import accumulated_at, with_neighbours, with_running
 from tillhouse.operators.pagerank import walk_shares
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.operators.similarity import similar_sets
-from tillhouse.operators.temporal import Timeline, busy_keys, versions, without_repeats
+from tillhouse.operators.temporal import Timeline, busy_keys, versions
 from tillhouse.sinks.scratch import materialize
 
 
@@ -85,16 +85,6 @@ def test_timeline_gives_the_row_of_each_position(spark, series, sliced):
     assert [(key, at, value) for key, start, end, value in rows(pieces) for at in range(start, end or 2100)] == expected
 
 
-@pytest.mark.parametrize("stretch", [None, "seq div 200"])
-def test_leaving_out_repeats_keeps_the_versions_and_each_key_s_last_change(spark, series, stretch):
-    layout = ("key", "at AS seq", "value = -3 AS deleted", "value = 3 AS rare")
-    changes = series_frame(spark, series * 2).selectExpr(*layout)
-    kept = without_repeats(changes, ["key"], ["rare"], stretch)
-    assert kept.count() < 0.7 * len(series)
-    assert rows(versions(kept, ["key"], ["rare"], stretch)) == rows(versions(changes, ["key"], ["rare"], None))
-    assert rows(summarize(kept, "key", last="max(seq)")) == rows(summarize(changes, "key", last="max(seq)"))
-
-
 def test_the_last_starting_range_wins(spark, chance):
     ranges = [(start, start + chance.choice([-1, 0, 7, 9000])) for start in chance.sample(range(-50, 60000), 60)]
     numbers = sorted({max(edge + step, 0) for span in ranges for edge in span for step in (-1, 0, 1)})
@@ -195,6 +185,20 @@ def test_two_huge_baskets_are_not_paired_up(spark):
     assert rows(summarize(partners, "other", items="count(*)")) == [(0, 49_999), (1, 49_999), (2, 2)]
 
 
+def test_overlapping_large_baskets_are_counted_exactly(spark, chance):
+    sets = [set(chance.sample(range(700), 300)) for _ in range(20)]
+    together = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
+    found = baskets_of(spark, sets, 9, small=64).frequent_pairs()
+    assert rows(found) == sorted((*pair, count) for pair, count in together.items() if count >= 9)
+
+
+def test_no_task_pairs_a_whole_basket(spark):
+    basket = spark.range(3000).selectExpr("id AS item", "1 AS basket", "3000 AS size", "false AS spared")
+    per_task = [count for _, count in rows(summarize(block_pairs(basket), "spark_partition_id()", pairs="count(*)"))]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_similar_sets_are_exact(spark, chance, threshold):
     sets = {owner: {99, *chance.sample(range(18), chance.randint(2, 15))} for owner in range(60)}

@@ -12,10 +12,11 @@ from tillhouse.settings import TOPICS, Endpoint, Settings
 from tillhouse.sinks.commits import CommitLog
 from tillhouse.sinks.json_output import JsonOutput
 from tillhouse.streaming import app
+from tillhouse.streaming.details import OrderLineJob
 from tillhouse.streaming.warehouse import Warehouse
 
 INSTALMENTS = 3
-# These two look facts up at a log position, and so need the log in order. The others get it shuffled.
+# What these two append cannot be taken back, so their instalments follow the log's order. The others' are shuffled.
 NEED_ORDER = ("dwd_order_detail", "dwd_goods")
 
 RESULTS = {
@@ -26,7 +27,10 @@ RESULTS = {
     "stream_order_timeout": ("dwd_order_timeout", lambda job: job.table.read()),
     "stream_order_line_join": ("order_line_join", lambda job: job.table.read().drop("seq")),
     "stream_order_dashboard": ("order_dashboard", lambda job: job.dashboard()),
-    "stream_goods_net_sales": ("goods_net_sales", lambda job: job.table.read()),
+    "stream_goods_net_sales": ("goods_net_sales", lambda job: job.totals()),
+    "stream_user_profile": ("user_profiles", lambda job: job.table.read()),
+    "dim_change_feed": ("dim_change_feed", lambda job: job.output.read()),
+    "order_detail_change_feed": ("dwd_order_detail", lambda job: job.store.feed.read().drop("repair")),
     "stream_cart_dedup": ("cart_adds_once", lambda job: job.adds()),
     "stream_visitor_sessions": ("visitor_sessions", lambda job: job.sessions()),
     "stream_error_alerts": ("error_alerts", lambda job: job.table.read()),
@@ -67,10 +71,14 @@ def warehouse(spark, awkward_dir, tmp_path_factory):
         jobs=[name for name in app.JOBS if name not in (*NEED_ORDER, "change_records")],
         retry_delay_seconds=0,
         narrow_above_bytes=0,
+        line_feed=True,
+        retries=10,
     )
     ordered_inputs = shuffled.inputs | {"change_log": Endpoint(str(folder / "ordered"))}
     ordered = replace(shuffled, jobs=NEED_ORDER, inputs=ordered_inputs)
+    repairing = replace(shuffled, jobs=["dwd_order_detail"], root=f"{shuffled.root}-repaired")
     in_order = in_order_with_late_copies(tables["change_log"])
+    warehouses = [Warehouse(spark, each) for each in (shuffled, ordered, repairing)]
     share = len(in_order) // INSTALMENTS + 1
 
     with pytest.MonkeyPatch.context() as patch:
@@ -80,9 +88,9 @@ def warehouse(spark, awkward_dir, tmp_path_factory):
             for topic in TOPICS:
                 write_rows(folder / topic / f"{number}.parquet", topic, tables[topic][number::INSTALMENTS])
             write_rows(folder / "ordered" / f"{number}.parquet", "change_log", in_order[number * share :][:share])
-            app.run_jobs([job for each in (shuffled, ordered) for job in app.enabled_jobs(Warehouse(spark, each))])
-    for each in (shuffled, ordered):
-        app.run(Warehouse(spark, each))
+            app.run_jobs([job for each in warehouses for job in app.enabled_jobs(each)])
+    for each in warehouses:
+        app.run(each)
     return Warehouse(spark, replace(shuffled, jobs=Settings.jobs))
 
 
@@ -92,6 +100,13 @@ def test_stored_result_is_that_of_a_clean_run(warehouse, awkward_dir, name):
     assert_meets_specification(read(app.JOBS[job](warehouse)), name, awkward_dir)
 
 
+def test_repairs_make_the_line_table_independent_of_the_order_of_arrival(spark, warehouse, awkward_dir):
+    job = OrderLineJob(Warehouse(spark, replace(warehouse.settings, root=f"{warehouse.settings.root}-repaired")))
+    assert_meets_specification(job.warehouse.lines.read().select(*WIDE_LINE), "order_detail_current", awkward_dir)
+    expected = sql_result(awkward_dir, "SELECT DISTINCT seq, reason FROM line_records WHERE reason IS NOT NULL")
+    assert_same_rows(job.store.rejects().select("position", "reason").distinct(), expected)
+
+
 def test_no_output_loses_or_doubles_rows(warehouse, awkward_dir):
     assert_meets_specification(app.row_counts(warehouse), "warehouse_app", awkward_dir)
 

@@ -13,9 +13,9 @@ from tests.support import rows
 from tillhouse.frames import extend
 from tillhouse.plans.dimensions import decode_dump
 from tillhouse.schemas import GOODS, SOURCE_TABLES
-from tillhouse.settings import BinaryEncoding, Endpoint
+from tillhouse.settings import Endpoint
 from tillhouse.sources.access_log import split_lines
-from tillhouse.sources.change_messages import decode_binary, decode_json
+from tillhouse.sources.change_messages import decode_json
 from tillhouse.sources.changes import with_soundness
 from tillhouse.sources.tables import MESSAGE, read_input
 from tillhouse.sources.topics import kafka_messages
@@ -23,48 +23,10 @@ from tillhouse.stages.messages import parse_access_log_extended, url_query_param
 from tillhouse.streaming.details import ClickJob
 from tillhouse.streaming.warehouse import Warehouse
 
-DESCRIPTOR = """
-file {
-  name: "row.proto" syntax: "proto3"
-  message_type {
-    name: "Row"
-    field { name: "offset" number: 1 type: TYPE_INT64 }
-    field { name: "source" number: 2 type: TYPE_STRING }
-    field { name: "kind" number: 3 type: TYPE_STRING }
-    field { name: "cells" number: 4 type: TYPE_MESSAGE label: LABEL_REPEATED type_name: ".Row.CellsEntry" }
-    nested_type {
-      name: "CellsEntry" options { map_entry: true }
-      field { name: "key" number: 1 type: TYPE_STRING }
-      field { name: "value" number: 2 type: TYPE_STRING }
-    }
-  }
-}
-"""
-
 
-def messages(spark, bodies, body_type="string"):
+def messages(spark, bodies):
     listed = [(number, None, body) for number, body in enumerate(bodies)]
-    return spark.createDataFrame(listed, f"msg_id bigint, received_at timestamp, body {body_type}")
-
-
-def test_binary_changes_survive_a_round_trip(spark, tmp_path):
-    pytest.importorskip("google.protobuf")
-    from google.protobuf import descriptor_pb2, message_factory, text_format
-
-    descriptors = text_format.Parse(DESCRIPTOR, descriptor_pb2.FileDescriptorSet())
-    (tmp_path / "row.desc").write_bytes(descriptors.SerializeToString())
-    row_type = message_factory.GetMessages(descriptors.file)["Row"]
-    whole = row_type(offset=2**62 + 1, source="goods", kind="insert", cells={"名": "😀"}).SerializeToString()
-    bare = row_type(offset=2, source="goods", kind="delete").SerializeToString()
-
-    encoding = BinaryEncoding(str(tmp_path / "row.desc"), "Row", "offset", "source", "kind", "cells")
-    decoded = decode_binary(messages(spark, [whole, bare, whole[:-2], b"\xff", None], "binary"), encoding)
-    assert [(row.seq, row.event_type, row.cols, row.reason) for row in decoded.orderBy("msg_id").collect()] == [
-        (2**62 + 1, "insert", {"名": "😀"}, None),
-        (2, "delete", {}, None),
-        *[(None, None, None, "envelope")] * 3,
-    ]
-    assert decoded.where("msg_id = 3").first().raw == "/w=="
+    return spark.createDataFrame(listed, "msg_id bigint, received_at timestamp, body string")
 
 
 def test_unquoted_numbers_keep_their_digits(spark):

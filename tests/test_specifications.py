@@ -8,18 +8,37 @@ from tests.support import assert_meets_specification, in_parallel
 from tillhouse import catalog
 
 SPECIFIED = [name for name in catalog.queries() if catalog.has_specification(name)]
-_UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+_UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|In(?:Pandas|Arrow)")
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().sparkPlan().toString()
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample_dir, awkward_dir):
+def written_plans(spark):
+    """The plans of all that is written while this module runs: micro-batches, tables and scratch data."""
+    plans, frames = [], type(spark.range(0))
+    writer = frames.write.fget
+
+    def recording_writer(frame):
+        plans.append(plan_of(frame))
+        return writer(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(recording_writer))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, awkward_dir, written_plans):
     """The folder, result and final plan of each selected case."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
 
     def run(case):
         name, data = case
         result = catalog.queries()[name](spark, folders[data])
-        return folders[data], result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return folders[data], result.toArrow(), plan_of(result)
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     return in_parallel(run, [(case["name"], case["data"]) for case in selected])
@@ -32,3 +51,10 @@ def test_query_meets_its_specification(runs, name, data):
     assert result.num_rows > 0
     assert_meets_specification(result, name, folder)
     assert not _UNSCALABLE.search(plan)
+
+
+def test_writes_and_micro_batches_have_scalable_plans(spark, awkward_dir, written_plans):
+    already = len(written_plans)
+    catalog.queries()["dwd_order_detail"](spark, awkward_dir)
+    assert any("Join" in plan for plan in written_plans[already:])
+    assert [plan for plan in written_plans if _UNSCALABLE.search(plan)] == []

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.frames import summarize
+from tillhouse.maintenance.archive import archive_outputs
+from tillhouse.maintenance.exports import EXPORTED, changes_since
 from tillhouse.maintenance.order_lines import replay_rejects, restate
 from tillhouse.settings import Settings
 from tillhouse.streaming import app
@@ -39,6 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     command("status", _status)
     command("replay", _replay)
     command("restate", _restate)
+    command("archive", _archive)
+    export = command("export", _export)
+    export.add_argument("table", choices=EXPORTED)
+    export.add_argument("output", help="a new folder for the changes as Parquet")
+    export.add_argument("--since", type=int, default=0, help="the version that the last export printed")
     command("obsolete", _obsolete)
     command("list", _list, takes_settings=False)
     query = command("query", _query, takes_settings=False)
@@ -77,6 +84,18 @@ def _restate(arguments: argparse.Namespace) -> None:
     _print_counts(summarize(restate(warehouse.lines, warehouse.whole_lookup()), "field", values="count(*)"))
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    """Fold the detail outputs' new JSON batches into typed tables by day."""
+    archive_outputs(_warehouse(arguments))
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    """Write a keyed table's upserts and deletes since a version, and print the version reached."""
+    changes, version = changes_since(_warehouse(arguments), arguments.table, arguments.since)
+    changes.write.parquet(arguments.output)
+    print(version)
+
+
 def _obsolete(arguments: argparse.Namespace) -> None:
     """List the folders that can be deleted once the reads now running have ended."""
     for folder in _warehouse(arguments).obsolete_folders():

@@ -10,10 +10,6 @@ INTEGER_TEXT = r"[+-]?[0-9]+"
 DECIMAL_TEXT = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 PLAIN_ID = r"0|-?[1-9][0-9]*"
 
-# Reports hold money in this type, so that totals do not depend on the order of addition. Digits
-# beyond a millionth are rounded. The detail outputs use doubles and keep them.
-MONEY = "decimal(38,6)"
-
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 
 
@@ -57,6 +53,9 @@ def floor_div(number: str, divisor: int) -> str:
     return f"((({number}) - pmod({number}, {divisor})) div {divisor})"
 
 
-def total(amount: str) -> str:
-    """Aggregate: the exact sum of a money expression as a double, 0 if there is nothing to add."""
-    return f"CAST(coalesce(sum({amount}), 0) AS double)"
+def double_text(number: str) -> str:
+    """The shortest decimal that reads back as the double. Java 17 prints 2e23 with needless digits."""
+    tries = [f"format_string('%.{digits}e', {number})" for digits in (14, 15, 16)]
+    shortest = f"CASE {' '.join(f'WHEN double({text}) = {number} THEN {text}' for text in tries)} END"
+    scientific = rf"regexp_replace({shortest}, '(\\.\\d+?)0*e\\+?(-?)0*', '$1E$2')"
+    return f"IF(contains(string({number}), 'E'), {scientific}, string({number}))"

@@ -1,9 +1,10 @@
-"""Housekeeping for the input feeds: log compaction and the dead-letter table."""
+"""Housekeeping for the input feeds: log compaction, the audit trail and the dead-letter table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, summarize, union
-from tillhouse.operators.keyed import latest
+from tillhouse.frames import extend, project, summarize, union
+from tillhouse.operators.keyed import earliest, latest
+from tillhouse.operators.ordered import with_neighbours
 from tillhouse.plans.dimensions import screen_dimension_changes
 from tillhouse.plans.goods import check_goods
 from tillhouse.plans.order_lines import screen_lines
@@ -29,6 +30,34 @@ def cdc_latest_per_key(spark: SparkSession, data_dir: str, target: str | None =
     return write_table(compacted, target, partition_by=["src_table"]).drop("cols")
 
 
+def change_field_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Which field changed from what to what, in a folder per source table.
+
+    Each insert or update is compared with its key's preceding change, unless that was a delete. All fields
+    count, as exact text, and an absent one is null.
+    """
+    shop, keys = ShopData(spark, data_dir), ["src_table", "row_key"]
+    changes = earliest(keyed_changes(shop.log(), SOURCE_TABLES), ["seq"], "event_type")
+    neighboured = with_neighbours(changes, keys, "seq", "struct(seq, event_type, cols)", shop.log_stretch())
+    old, new = "map_entries(previous.cols)", "map_entries(cols)"
+    fields = project(
+        neighboured.where("event_type != 'delete' AND previous.event_type != 'delete'"),
+        "*",
+        field=f"explode(array_union(array_except({old}, {new}).key, array_except({new}, {old}).key))",
+    )
+    trail = project(
+        fields,
+        "seq",
+        "field",
+        *keys,
+        previous_seq="previous.seq",
+        changed_at="commit_time",
+        old_value="previous.cols[field]",
+        new_value="cols[field]",
+    )
+    return write_table(trail.where("NOT (old_value <=> new_value)"), target, partition_by=["src_table"])
+
+
 def warehouse_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Everything that the core jobs reject, with the reason, in a folder per job.
 

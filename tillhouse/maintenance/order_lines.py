@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import differences, extend, project, shape
+from tillhouse.functions.numbers import double_text
 from tillhouse.functions.text import literal
 from tillhouse.operators.keyed import earliest
 from tillhouse.plans.lookups import Lookup
@@ -62,7 +63,8 @@ def restate(table: KeyedTable, lookup: Lookup) -> DataFrame:
 
 def as_cells(lines: DataFrame, family: str = "detail") -> DataFrame:
     """Wide lines as the text cells of a wide-column store. A null value has no cell."""
-    cells = ", ".join(f"'{name}', CAST({name} AS string)" for name in WIDE_LINE)
+    texts = {name: double_text(name) if kind == "double" else f"string({name})" for name, kind in WIDE_LINE.items()}
+    cells = ", ".join(f"'{name}', {text}" for name, text in texts.items())
     unpivoted = project(
         lines,
         "CAST(ogId AS string) AS rowKey",
@@ -89,7 +91,7 @@ def order_detail_restatement(spark: SparkSession, data_dir: str, root: str | Non
     """
     shop, table = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, root).lines
     if not table.head.version:
-        table.replace(extend(shop.wide_lines(), revision="0"))
+        table.replace(extend(shop.wide_lines(), revision="0", repair="NULL"))
     return restate(table, shop.lookup(*line_dimensions()))
 
 

@@ -37,11 +37,10 @@ _ROBOT_SIGNS = {
 # How likely each kind of link between two accounts is to mean collusion rather than chance.
 _LINK_WEIGHTS = {"device": 0.5, "purchase": 0.6, "timing": 0.3, "wording": 0.5}
 _PUNCTUATION = r"[^\p{L}\p{N}]+"
-_MIN_WORDING_LENGTH = 8
-# Accounts also match by chance: on a best seller, in a stock phrase or on a public device. A match counts
-# if it covers this share of the goods' raters, and this many times the share that it has on other goods.
-_MIN_SHARE = 0.1
-_MIN_LIFT = 3
+# Accounts also match by chance: on a best seller, in a stock phrase or on a public device. This many further
+# accounts are expected on any trace, and a match counts if chance would give it on fewer goods than this share.
+_LEAST_EXPECTED = 0.01
+_MAX_CHANCE = 0.05
 
 
 def bot_traffic_score(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -87,10 +86,11 @@ def review_fraud_rings(spark: SparkSession, data_dir: str, min_accounts: int = 2
     """The accounts that push ratings together, one row each, with their ring's evidence and score.
 
     Two accounts are linked if they rate the same goods in the same direction and also share a group
-    of devices, the cited purchase, the wording, or the hour of reviews that no purchase backs. A ring
-    is a chain of such links. Its score rises with its kinds of evidence, its size and its unbacked reviews.
+    of devices, the cited purchase, the wording, or the hour of reviews that no purchase backs, and if
+    chance does not explain it. A ring is a chain of such links. Its score rises with its kinds of evidence,
+    its size and its unbacked reviews.
     """
-    clues = materialize(_telling(_clues(ShopData(spark, data_dir))))
+    clues = materialize(_without_bystanders(materialize(_telling(_clues(ShopData(spark, data_dir))))))
     roots = linked_groups(project(clues, "mark", node="userId"))
     members = extend(join_skewed(clues, roots.toDF("userId", "root"), ["userId"], "left"), ring_id="nvl(root, userId)")
     rings = summarize(
@@ -113,7 +113,7 @@ def _clues(shop: ShopData) -> DataFrame:
     """One row per account and ``mark``: a goods, a direction, and one kind of trace that its reviews leave."""
     rated = shop.reviews().where("starScore IN (1, 2, 4, 5) AND userId != '' AND goodsId != ''")
     worded = compute_once(rated, words=f"lower(regexp_replace(comments, {literal(_PUNCTUATION)}, ''))")
-    worded = extend(worded, wording=f"IF(length(words) >= {_MIN_WORDING_LENGTH}, md5(words), NULL)")
+    worded = extend(worded, wording="md5(nullif(words, ''))")
     reviews = join_skewed(with_purchase_doubt(worded, shop), device_groups(shop.cart_adds()), ["userId"], "left")
     traces = f"""stack(4, 'device', group_id,
                           'purchase', string(IF(orderId IS NULL, NULL, ogId)),
@@ -126,17 +126,42 @@ def _clues(shop: ShopData) -> DataFrame:
         "intent",
         "struct(goodsId, intent, kind, trace) AS mark",
         unbacked="any(doubt IS NOT NULL)",
+        # The chance that a stranger hits on the same words, at one bit per byte.
+        obviousness="max(IF(kind = 'wording', pow(0.5, octet_length(words)), 0))",
     )
 
 
 def _telling(clues: DataFrame) -> DataFrame:
-    """The clues whose mark is shared by more accounts than chance would explain."""
-    clues, seen = materialize_measured(clues, ratings="count(DISTINCT userId, goodsId)")
-    traced = clues.where("mark.trace IS NOT NULL")
-    marks = summarize(traced, "goodsId", "mark", "mark.kind AS kind", "mark.trace AS trace", accounts="count(*)")
-    goods = summarize(clues, "goodsId", raters="count(DISTINCT userId)")
-    traces = summarize(marks, "kind", "trace", everywhere="sum(accounts)")
-    compared = join_skewed(join_skewed(marks.where("accounts > 1"), goods, ["goodsId"]), traces, ["kind", "trace"])
-    usual_share = f"try_divide(everywhere - accounts, {seen['ratings']} - raters)"
-    unusual = f"accounts / raters >= greatest({_MIN_SHARE}D, {_MIN_LIFT} * {usual_share})"
-    return join_skewed(clues, compared.where(f"kind = 'purchase' OR {unusual}").select("mark"), ["mark"])
+    """The clues whose mark is shared by more accounts than chance would explain.
+
+    Beside its first account, a mark is expected to have as many as the goods' other marks of its kind
+    have, or as its trace's spread among all other accounts would give. The surplus is judged against a
+    geometric distribution, which allows for rush hours and catchphrases. Marks of exactly the same
+    accounts add up their surprise, which must outweigh the number of marks that had the opportunity.
+    """
+    clues, seen = materialize_measured(clues, accounts="greatest(count(DISTINCT userId), 1)")
+    traced = extend(clues.where("mark.trace IS NOT NULL"), kind="mark.kind", trace="mark.trace")
+    party = "struct(goodsId, intent, count(*) AS size, bit_xor(xxhash64(userId)) AS members)"
+    keys = ("goodsId", "intent", "kind", "trace", "mark")
+    marks = materialize(summarize(traced, *keys, accounts="count(*)", party=party, obviousness="max(obviousness)"))
+    shared = marks.where("accounts > 1")
+    for context in (
+        summarize(clues, "goodsId", raters="count(DISTINCT userId)"),
+        summarize(marks, "goodsId", "kind", peers="count(*)", all_extra="sum(accounts - 1)"),
+        summarize(traced, "kind", "trace", everywhere="count(DISTINCT userId)"),
+    ):
+        shared = join_skewed(shared, context, [name for name in keys if name in context.columns])
+    like_peers = "(all_extra - accounts + 1) / greatest(peers - 1, 1)"
+    like_elsewhere = f"(raters - 1) * greatest((everywhere - accounts) / {seen['accounts']}, obviousness)"
+    expected = f"greatest({_LEAST_EXPECTED}D, {like_peers}, {like_elsewhere})"
+    surprise = f"sum((accounts - 1) * log1p(1 / {expected})) OVER (PARTITION BY party)"
+    judged = extend(shared, chance=f"max(peers) OVER (PARTITION BY party) * exp(-{surprise})")
+    return join_skewed(clues, judged.where(f"kind = 'purchase' OR chance < {_MAX_CHANCE}").select("mark"), ["mark"])
+
+
+def _without_bystanders(clues: DataFrame) -> DataFrame:
+    """Leave out accounts that merely wrote in the same hour as a larger group which other evidence links."""
+    linked = summarize(clues, "userId", "goodsId", linked="any(mark.kind != 'timing')")
+    clues = join_skewed(clues, linked, ["userId", "goodsId"])
+    explained = summarize(clues, "mark", explained="avg(int(linked)) > 0.5")
+    return join_skewed(clues, explained, ["mark"]).where("linked OR NOT explained")

@@ -50,20 +50,41 @@ def _best_clustering(points: DataFrame, segments: int, variance: float) -> KMean
 def recommend_goods(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, places: int = 10) -> DataFrame:
     """For each signed-in shopper, the best goods that they had not viewed before ``cutoff``.
 
-    A goods scores by its strongest tie to any goods that the shopper has viewed. Someone who has
-    viewed n goods finds their best unseen ones among the first ``places`` + n ties of each, so
-    fetching just those gives the exact ranking, even from a best seller that is tied to everything.
+    A goods scores by its strongest tie to any goods that the shopper has viewed.
     """
     views = materialize(ShopData(spark, data_dir).signed_in_views().where(f"second < {epoch_second(cutoff)}"))
-    seen = views.select("userId", "goodsId").distinct()
-    ties = _ranked_ties(views, seen)
+    seen = materialize(views.select("userId", "goodsId").distinct())
+    best, _ = best_unseen(seen, _ranked_ties(views, seen), places)
+    return best
+
+
+def best_unseen(seen: DataFrame, ties: DataFrame, places: int) -> tuple[DataFrame, int]:
+    """Each shopper's best goods by the ranked ``ties`` of what they have ``seen``, and how many ties were fetched.
+
+    Ties are fetched in passes of doubling depth, and an anchor is followed further only while its ties
+    could still reach the shopper's list. Someone who has seen n goods never needs more than n +
+    ``places`` of an anchor, even of a best seller that is tied to everything.
+    """
     shoppers = summarize(seen, "userId", needed=f"count(*) + {places}")
     anchors = union(join_skewed(seen.toDF("userId", "anchor"), shoppers, ["userId"]), extend(shoppers, anchor="0L"))
-    depths = join_skewed(anchors, summarize(ties, "anchor", known="count(*)"), ["anchor"])
-    wanted = project(depths, "userId", "anchor", place="explode(sequence(1, least(needed, known)))")
-    scores = summarize(join_skewed(wanted, ties, ["anchor", "place"]), "userId", "goodsId", score="max(strength)")
-    best = top(scores.join(seen, seen.columns, "anti"), ["userId"], "score DESC, goodsId", places, "rec_rank")
-    return best.select("userId", "rec_rank", "goodsId", "score")
+    kept, done, depth, fetched = [], 0, places, 0
+    while True:
+        stretch = ties.where(f"place > {done} AND place <= {depth}")
+        offers, counts = materialize_measured(
+            join_skewed(anchors, stretch, ["anchor"]).where("place <= needed"), fetched="count(*)"
+        )
+        fetched += counts["fetched"]
+        unseen = project(offers.join(seen, seen.columns, "anti"), "userId", "goodsId", score="strength")
+        scores = summarize(union(unseen, *kept), "userId", "goodsId", score="max(score)")
+        best = materialize(top(scores, ["userId"], "score DESC, goodsId", places, "rec_rank"))
+        bars = project(best.where(f"rec_rank = {places}"), "userId", bar="score")
+        deepest = join_skewed(offers.where(f"place = {depth} AND place < needed"), bars, ["userId"], "left")
+        anchors, counts = materialize_measured(
+            deepest.where("bar IS NULL OR strength >= bar").select(*anchors.columns), open="count(*)"
+        )
+        if not counts["open"]:
+            return best.select("userId", "rec_rank", "goodsId", "score"), fetched
+        kept, done, depth = [best], depth, 2 * depth
 
 
 def _ranked_ties(views: DataFrame, seen: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Exact co-occurrence counts for items in baskets, without pairing up the items of huge baskets.
+"""Exact co-occurrence counts for items in baskets of any size.
 
 Pairs are listed outright only in small baskets, where an item has a bounded number of partners.
 For the large ones a prefix filter applies: two items that share n baskets also share one that is
-not among the n - 1 largest of either. So the largest baskets propose no pairs, and are only
-consulted to complete the counts of other proposals.
+not among the n - 1 largest of both. So items are not paired in a basket that is among the largest
+of both, and a lone wholesale order costs nothing. What remains of a large basket is cut into blocks
+of items, whose pairs are dealt over as many tasks as their number calls for.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from tillhouse.operators.keyed import join_skewed, top
 from tillhouse.sinks.scratch import materialize, materialize_measured
 
 SMALL_BASKET = 64
+_BLOCK_ITEMS = 256
+_PAIRS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,9 @@ class Baskets:
 
     def frequent_pairs(self) -> DataFrame:
         """``(a, b, together)`` with a < b for all pairs that share at least ``min_count`` baskets."""
-        return self._counted(self._proposals(self._large()))
+        if self.has_large:
+            return self._frequent_among(self._large(), self._small_pairs())
+        return self._small_pairs().where(f"together >= {self.min_count}")
 
     def top_partners(self, limit: int) -> DataFrame:
         """``(item, other, together, rank)``: each item's most frequent partners, lower items first."""
@@ -85,18 +90,26 @@ class Baskets:
     def _large(self) -> DataFrame:
         return self.members.where(f"size > {self.small}")
 
+    def _small_pairs(self) -> DataFrame:
+        small = self.members.where(f"size <= {self.small}")
+        pairs = project(small, "basket", a="item").join(project(small, "basket", b="item"), "basket")
+        return summarize(pairs.where("a < b"), "a", "b", together="count(*)")
+
     def _counted(self, proposals: DataFrame) -> DataFrame:
-        """Full counts for the pairs of small baskets and for ``proposals`` from the large ones."""
-        pairs = _pairs_within(self.members.where(f"size <= {self.small}"))
-        if self.has_large:
-            pairs = materialize(_added(pairs, project(proposals, "a", "b", together="0L")))
-            pairs = _added(pairs, shared_baskets(pairs, self._large()))
-        return pairs.where(f"together >= {self.min_count}")
+        """Full counts for the pairs of small baskets and for a few ``proposals`` per item from the large ones."""
+        pairs = materialize(_added(self._small_pairs(), project(proposals, "a", "b", together="0L")))
+        return _added(pairs, shared_baskets(pairs, self._large())).where(f"together >= {self.min_count}")
 
-    def _proposals(self, members: DataFrame) -> DataFrame:
-        """Pairs that may share ``min_count`` of the baskets in ``members``."""
+    def _frequent_among(self, members: DataFrame, *elsewhere: DataFrame) -> DataFrame:
+        """The frequent pairs by their counts in the large baskets of ``members`` and ``elsewhere``."""
         largest = top(members, ["item"], "size DESC, basket", self.min_count - 1, "rank")
-        return _pairs_within(members.join(largest, ["item", "basket"], "anti"))
+        spared = materialize(summarize(largest, "item", spared="collect_list(basket)"))
+        marked = extend(join_skewed(members, spared, ["item"], "left"), spared="array_contains(spared, basket) IS TRUE")
+        pairs = _added(extend(block_pairs(marked), together="1L"), *elsewhere)
+        for side in "ab":
+            pairs = join_skewed(pairs, spared.toDF(side, f"spared_{side}"), [side], "left")
+        together = "together + coalesce(array_size(array_intersect(spared_a, spared_b)), 0)"
+        return project(pairs, "a", "b", together=together).where(f"together >= {self.min_count}")
 
     def _best_proposals(self, limit: int) -> DataFrame:
         """The pairs that large baskets alone could bring into an item's first ``limit`` partners.
@@ -111,7 +124,7 @@ class Baskets:
         lowest = top(classes, ["class_id"], "item", limit + 1, "rank")
         lowest = materialize(extend(lowest, leader="min(item) OVER (PARTITION BY class_id)"))
         leaders = lowest.where("rank = 1")
-        across = shared_baskets(self._proposals(large.join(leaders, "item", "semi")), large)
+        across = self._frequent_among(large.join(leaders, "item", "semi"))
         links = union(_both_ways(across), project(leaders, "item", "together", other="item"))
         reached = join_skewed(links, project(lowest, other="leader", partner="item"), ["other"])
         best = top(reached, ["item"], "together DESC, partner", limit + 1, "rank").select("item", "partner")
@@ -130,9 +143,18 @@ def shared_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return summarize(join_skewed(tried, members, ["item", "basket"], "semi"), "a", "b", together="count(*)")
 
 
-def _pairs_within(members: DataFrame) -> DataFrame:
-    pairs = project(members, "basket", a="item").join(project(members, "basket", b="item"), "basket")
-    return summarize(pairs.where("a < b"), "a", "b", together="count(*)")
+def block_pairs(members: DataFrame) -> DataFrame:
+    """``(a, b)`` for every two items of a basket that are not both ``spared``, one pair of blocks at a time."""
+    members, seen = materialize_measured(members, pairs="coalesce(sum(IF(spared, 0, size)), 0)")
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, seen["pairs"] // _PAIRS_PER_TASK)
+    blocks = f"size div {_BLOCK_ITEMS} + 1"
+    own, every = f"pmod(xxhash64(item), {blocks})", f"explode(sequence(0L, {blocks} - 1))"
+    keys = ["basket", "one_block", "other_block"]
+    ones = project(members.where("NOT spared"), "basket", one="item", one_block=own, other_block=every)
+    paired = join_skewed(members, members.where("NOT spared").select("basket").distinct(), ["basket"], "semi")
+    others = project(paired, "basket", "spared", other="item", one_block=every, other_block=own)
+    pairs = ones.repartition(tasks, *keys).join(others.repartition(tasks, *keys), keys)
+    return project(pairs.where("spared OR one < other"), a="least(one, other)", b="greatest(one, other)")
 
 
 def _added(*counts: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from math import isqrt
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import extend, project, summarize, union
-from tillhouse.operators.keyed import join_skewed
+from tillhouse.frames import extend, project, quoted, summarize, union
+from tillhouse.operators.keyed import join_salted
 
 STRETCH_ROWS_SETTING = "spark.tillhouse.minStretchRows"
 _DEFAULT_STRETCH_ROWS = 50_000
@@ -94,7 +94,7 @@ def accumulated_at(
     """Add to each point the measures of its key's events up to and including the point.
 
     Both frames give their time in the column ``at``. This replaces a range join, which would pair
-    every point of a hot key with every one of its events. ``points`` is read twice.
+    every point of a hot key with every one of its events. ``points`` should be stored.
     """
     moments = [*keys, "at"]
     marks = project(points, *moments, _asked="true")
@@ -102,7 +102,7 @@ def accumulated_at(
     sums = {name: f"{how}({name})" for name, (how, _) in measures.items()}
     timeline = summarize(union(marks, values), *moments, _asked="max(_asked)", **sums)
     running = with_running(timeline, keys, "at", stretch, **{name: (how, name) for name, (how, _) in measures.items()})
-    return join_skewed(points, running.where("_asked").drop("_asked"), moments, "left")
+    return join_salted(points, running.where("_asked").drop("_asked"), moments, quoted(points.columns), "left")
 
 
 def _over(partition: Sequence[str], order: str = "", frame: str = "") -> str:

@@ -36,22 +36,6 @@ def versions(changes: DataFrame, keys: Sequence[str], values: Sequence[str], str
     return _chain(ends_together, [*keys, "_stretch"], state).drop("_place", "_stretch")
 
 
-def without_repeats(
-    changes: DataFrame, keys: Sequence[str], values: Sequence[str], stretch: str | None, complete_after: int = -1
-) -> DataFrame:
-    """Fewer ``changes`` that give the same ``versions``: most of those that alter nothing are left out.
-
-    Up to the position ``complete_after``, other changes may lie between the given ones, so none of
-    those makes its successor a repeat. A key's last change always stays, so that one which turns up
-    late cannot pass for the newest.
-    """
-    partition = [*keys, stretch] if stretch else keys
-    window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY seq)"
-    unchanged = f"lag({_state(values)}) {window} <=> {_state(values)}"
-    repeat = f"{unchanged} AND lag(seq) {window} > {complete_after} AND lead(seq) {window} IS NOT NULL"
-    return extend(changes.distinct() if stretch else changes, _repeat=repeat).where("NOT _repeat").drop("_repeat")
-
-
 def _state(values: Sequence[str]) -> str:
     """What a change leaves behind, as a value that is never null."""
     return f"struct(IF(deleted, NULL, struct({', '.join(values)})) AS state)"

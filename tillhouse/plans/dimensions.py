@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.frames import compute_once, extend, project, shape
 from tillhouse.functions.json_text import json_line
-from tillhouse.functions.numbers import plain_id, typed
+from tillhouse.functions.numbers import double_text, plain_id, typed
 from tillhouse.functions.text import choose, literal, literals
 from tillhouse.operators.keyed import latest
 from tillhouse.plans.screening import screened_records
@@ -15,6 +15,7 @@ from tillhouse.schemas import (
     DIMENSION_KEY,
     DIMENSION_VALUES,
     DIMENSIONS,
+    GOODS,
     GOODS_CATS,
     SHOP_CATS,
     Columns,
@@ -33,6 +34,7 @@ from tillhouse.sources.changes import (
 from tillhouse.sources.events import with_json_fields
 
 DUMP_ROW = columns("dim_name string, dim_key string, status string, id string") | DIMENSION_VALUES
+DOCUMENT_CHANGE = columns("seq bigint, dim_name string, dim_key string, action string, doc string")
 
 
 def snapshot_rows(table: DataFrame, dimension: Dimension, position: int = 0) -> DataFrame:
@@ -74,13 +76,22 @@ def tree_nodes(rows: DataFrame) -> DataFrame:
     return project(rows, tree="dim_name", node="dim_key", parent=plain_id("parentId"))
 
 
-def encode_dump(rows: DataFrame) -> DataFrame:
-    """Dimension rows as ``(dim_name, dim_key, doc)``: the inverse of ``decode_dump``."""
+def encode_dump(rows: DataFrame, *kept: str) -> DataFrame:
+    """Dimension rows as the ``kept`` columns and ``(dim_name, dim_key, doc)``: the inverse of ``decode_dump``."""
     docs = {}
     for dimension in DIMENSIONS:
         fields = _own_fields(dimension, _document_types(dimension))
         docs[dimension.name] = json_line(fields, **fields)
-    return project(rows, "dim_name", dim_key="string(dim_key)", doc=choose("dim_name", docs))
+    # The price is a goods' last field. Spark's JSON writer may give one with an exponent needless digits.
+    shortened = f"concat(regexp_replace({docs[GOODS.name]}, '[^:]*\\\\z', ''), {double_text('shopPrice')}, '}}')"
+    docs[GOODS.name] = f"IF(contains(string(shopPrice), 'E'), {shortened}, {docs[GOODS.name]})"
+    return project(rows, *kept, "dim_name", dim_key="string(dim_key)", doc=choose("dim_name", docs))
+
+
+def encode_changes(changes: DataFrame) -> DataFrame:
+    """Dimension changes as ``DOCUMENT_CHANGE``: what a key-value store has to set or delete."""
+    actions = {"action": "IF(deleted, 'delete', 'upsert')", "doc": "IF(deleted, NULL, doc)"}
+    return shape(encode_dump(changes, "seq", "deleted"), DOCUMENT_CHANGE, **actions)
 
 
 def decode_dump(dump: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import project
-from tillhouse.functions.numbers import MONEY
+from tillhouse.functions.money import money
 from tillhouse.functions.times import parse_time_text
 from tillhouse.operators.keyed import earliest
 from tillhouse.schemas import LINES, ORDERS, SourceTable
 from tillhouse.sources.changes import CHANGE_EVENTS, field_text, sound_records, typed_fields
 
-LINE_AMOUNT = "try_multiply({goodsNum}, {goodsPrice})".format(**typed_fields(LINES, money=MONEY))
+LINE_AMOUNT = money(field_text(LINES, "goodsPrice"), times=typed_fields(LINES)["goodsNum"])
 
 _DERIVED = {
     "amount": LINE_AMOUNT,
+    "order_amount": money(field_text(ORDERS, "realTotalMoney")),
+    "goods_amount": money(field_text(ORDERS, "goodsMoney")),
     "created": parse_time_text(field_text(ORDERS, "createTime")),
     "committed": "unix_seconds(commit_time)",
 }
@@ -25,11 +27,12 @@ def typed_changes(
 ) -> DataFrame:
     """``seq``, ``event_type``, the key and ``fields`` of a table's changes, redeliveries included.
 
-    Money comes as exact decimals. Besides the table's and the record's own, a field may be
-    ``committed`` (the commit time in seconds), ``created`` (an order's ``createTime`` in seconds,
-    null if it is no real time) or ``amount`` (a line's quantity times its price).
+    Besides the table's and the record's own, a field may be ``committed`` (the commit time in seconds),
+    ``created`` (an order's ``createTime`` in seconds, null if it is no real time), or one of three exact
+    amounts: a line's ``amount`` (quantity times price), and an order's ``order_amount`` (its
+    ``realTotalMoney``) and ``goods_amount`` (its ``goodsMoney``).
     """
-    known = typed_fields(table, MONEY) | _DERIVED
+    known = typed_fields(table) | _DERIVED
     sound = sound_records(records, [table], events)
     return project(sound, "seq", "event_type", **{name: known.get(name, name) for name in (table.key, *fields)})
 

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import project
+from tillhouse.frames import extend, project, quoted
 from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.places import city_of, ipv4_number, province_of
-from tillhouse.operators.keyed import attach_skewed
+from tillhouse.operators.keyed import attach_skewed, join_salted
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.operators.temporal import Timeline, busy_keys, versions
 from tillhouse.schemas import DIMENSION_KEY, DIMENSION_VALUES, GOODS_CATS, ORG, SHOPS, Dimension
@@ -40,6 +40,22 @@ def lookup_in(tables: Mapping[str, DataFrame]) -> Lookup:
     return lookup
 
 
+def goods_paths_in(tables: Mapping[str, DataFrame], spread: str) -> Lookup:
+    """``lookup_in`` for chains that start at goods too large to broadcast: the facts are shuffled only once.
+
+    The goods are joined with their paths first. The facts are read twice, to salt hot goods by ``spread``.
+    """
+    goods = project(tables[GOODS.name], _goods="dim_key", goods=_row(GOODS))
+    if SHOPS.name in tables:
+        goods = _with_goods_paths(goods, lookup_in(tables))
+    paths = project(goods, "_goods", _paths=f"struct({quoted(goods.drop('_goods').columns)})")
+
+    def attach(facts: DataFrame, reference: str) -> DataFrame:
+        return join_salted(extend(facts, _goods=reference), paths, ["_goods"], spread, "left").drop("_goods")
+
+    return _all_hops_at_once(attach)
+
+
 @dataclass(frozen=True)
 class DimensionHistory:
     """Every version of some dimensions."""
@@ -51,6 +67,13 @@ class DimensionHistory:
         """Work out and store the validity periods of ``changes``, which include the snapshots."""
         periods = versions(changes, list(DIMENSION_KEY), list(DIMENSION_VALUES), stretch)
         whole, parts = materialize_by(periods, "dim_name", [dimension.name for dimension in dimensions])
+        return cls.of_periods(whole, parts, dimensions)
+
+    @classmethod
+    def of_periods(
+        cls, whole: DataFrame, parts: Mapping[str, DataFrame], dimensions: Sequence[Dimension]
+    ) -> "DimensionHistory":
+        """From stored validity periods, given both as a ``whole`` and by dimension name."""
         busy = busy_keys(whole, list(DIMENSION_KEY))
         busy_dimensions = {row.dim_name for row in busy.select("dim_name").distinct().collect()}
         if busy_dimensions:
@@ -70,6 +93,18 @@ class DimensionHistory:
 
         return lookup
 
+    def goods_paths_at(self, position: str) -> Lookup:
+        """``at`` for chains that start at goods too large to broadcast: the facts are shuffled only once.
+
+        The goods' periods are joined with their paths first, and split wherever a row on them changes.
+        """
+        periods = self.timelines[GOODS.name].periods.where("NOT deleted")
+        pieces = _with_goods_paths(project(periods, "dim_key", "seq", "valid_to", goods=_row(GOODS)), self.during)
+        row = f"struct({quoted(pieces.drop('dim_key', 'seq', 'valid_to').columns)})"
+        stored = materialize(extend(pieces, deleted="false", initial="false"))
+        timeline = Timeline(stored, "dim_key", row, materialize(busy_keys(stored, ["dim_key"])))
+        return _all_hops_at_once(lambda facts, reference: timeline.at(facts, reference, position, "_paths"))
+
     def during(self, facts: DataFrame, dimension: Dimension, reference: str, alias: str) -> DataFrame:
         """A lookup for facts with a validity period, which splits it wherever the row changes."""
         return self.timelines[dimension.name].during(facts, reference, alias)
@@ -122,6 +157,19 @@ def with_client_place(facts: DataFrame, places: RangeIndex, address: str) -> Dat
     return places.attach(facts, ipv4_number(address), "client", default="struct('' AS province, '' AS city)")
 
 
+def _with_goods_paths(goods: DataFrame, lookup: Lookup) -> DataFrame:
+    return with_shop_path(with_category_path(goods, lookup, "goods.goodsCatId"), lookup, "goods.shopId")
+
+
+def _all_hops_at_once(attach: Callable[[DataFrame, str], DataFrame]) -> Lookup:
+    """A lookup in which the goods bring the rows of all later hops along, in the struct ``_paths``."""
+
+    def lookup(facts: DataFrame, dimension: Dimension, reference: str, _alias: str) -> DataFrame:
+        return attach(facts, reference).select("*", "_paths.*").drop("_paths") if dimension is GOODS else facts
+
+    return lookup
+
+
 def _row(dimension: Dimension) -> str:
     fields = [f"{plain_id(name)} AS parent" if name == "parentId" else name for name in dimension.attributes]
     return f"struct(dim_key AS id, name, {', '.join(fields)})"

@@ -1,2 +1,2 @@
 -- The current wide lines with their exact value.
-SELECT *, goodsNum * goodsPrice::DECIMAL(18, 6) AS value FROM order_detail_current
+SELECT *, goodsNum * goodsPrice::VARCHAR::DECIMAL(18, 9) AS value FROM order_detail_current

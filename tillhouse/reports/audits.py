@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import differences, extend, project, summarize, union
+from tillhouse.functions.money import as_double, differ_by, money_sum
 from tillhouse.functions.numbers import plain_id
 from tillhouse.plans.clicks import status_and_time_columns
 from tillhouse.plans.dimensions import current_rows, decode_dump
@@ -62,16 +63,16 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Current rows are compared as exact decimals, and a difference counts from one cent.
     """
     shop = ShopData(spark, data_dir)
-    lines = summarize(shop.current(LINES, "orderId", "amount"), "orderId", lines="count(*)", line_money="sum(amount)")
-    headers = extend(shop.current(ORDERS, "goodsMoney"), has_header="true")
+    lines = summarize(shop.current(LINES, "orderId", "amount"), "orderId", lines="count(*)", amount=money_sum("amount"))
+    headers = extend(shop.current(ORDERS, "goodsMoney", "goods_amount"), has_header="true")
     return project(
         lines.join(headers, "orderId", "full"),
         "orderId",
-        problem="""CASE WHEN has_header IS NULL THEN 'no_order' WHEN lines IS NULL THEN 'no_lines'
-                        WHEN abs(line_money - goodsMoney) >= 0.01 THEN 'amount' END""",
+        problem=f"""CASE WHEN has_header IS NULL THEN 'no_order' WHEN lines IS NULL THEN 'no_lines'
+                         WHEN {differ_by("amount", "goods_amount", "0.01")} THEN 'amount' END""",
         lines="coalesce(lines, 0)",
-        line_money="double(line_money)",
-        goodsMoney="double(goodsMoney)",
+        line_money=as_double("amount"),
+        goodsMoney="goodsMoney",
     ).where("problem IS NOT NULL")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape, summarize
-from tillhouse.functions.numbers import MONEY, total
+from tillhouse.functions.money import MONEY, as_double, money_sum, total
 from tillhouse.functions.times import day_of, week_of
 from tillhouse.operators.graphs import linked_groups
 from tillhouse.operators.keyed import join_skewed
@@ -14,21 +14,22 @@ from tillhouse.sinks.scratch import materialize, materialize_measured
 
 
 def buyer_measures(shop: ShopData) -> tuple[DataFrame, int]:
-    """Each buyer's ``recency_days``, ``frequency`` and ``monetary``, and the number of buyers.
+    """Each buyer's ``recency_days``, ``frequency``, ``monetary`` and exact ``spent``, and the number of buyers.
 
     Only paid orders that were neither refunded nor deleted count.
     """
-    orders = shop.current(ORDERS, "userId", "created", "realTotalMoney", "isPay", "isRefund", "dataFlag")
+    orders = shop.current(ORDERS, "userId", "created", "order_amount", "isPay", "isRefund", "dataFlag")
     buyers = summarize(
         orders.where(f"isPay = 1 AND isRefund = 0 AND dataFlag != {SOFT_DELETED} AND created IS NOT NULL"),
         "userId",
         last_day=f"max(unix_date({day_of('created')}))",
         frequency="count(*)",
-        monetary="coalesce(sum(realTotalMoney), 0)",
+        spent=money_sum("order_amount"),
     )
     buyers, seen = materialize_measured(buyers, buyers="count(*)", today="coalesce(max(last_day), 0)")
-    layout = ["userId", "recency_days", "frequency", "monetary"]
-    return shape(buyers, layout, recency_days=f"{seen['today']} - last_day"), seen["buyers"]
+    layout = ["userId", "recency_days", "frequency", "monetary", "spent"]
+    measured = shape(buyers, layout, recency_days=f"{seen['today']} - last_day", monetary=as_double("spent"))
+    return measured, seen["buyers"]
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +38,17 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     Recency is measured from the last day on which anyone bought. Equal values get equal scores.
     """
     buyers, count = buyer_measures(ShopData(spark, data_dir))
-    merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
-    cells = ", ".join(f"'{name}', CAST({sql} AS {MONEY})" for name, sql in merits.items())
-    listed = project(buyers, "*", f"stack({len(merits)}, {cells}) AS (measure, merit)")
+    # Sums that round to the same double are told apart by their exact amounts.
+    merits = {"r_score": ("-recency_days", "NULL"), "f_score": ("frequency", "NULL"), "m_score": ("monetary", "spent")}
+    cells = ", ".join(f"'{name}', double({merit}), CAST({exact} AS {MONEY})" for name, (merit, exact) in merits.items())
+    listed = project(buyers, "*", f"stack({len(merits)}, {cells}) AS (measure, rough, exact)")
+    listed = extend(listed, merit="struct(rough, exact)")
     # Only distinct values are ranked, in stretches of a logarithmic scale that suits any spread.
     ties = summarize(listed, "measure", "merit", tied="count(*)")
-    stretch = "floor(1000 * signum(merit) * log1p(abs(merit)))"
+    stretch = "floor(1000 * signum(merit.rough) * log1p(abs(merit.rough)))"
     ranks = with_running(ties, ["measure"], "merit", stretch, up_to=("sum", "tied"))
     scores = {name: f"int(max(IF(measure = '{name}', 1 + 5 * (up_to - tied) div {count}, NULL)))" for name in merits}
-    scored = summarize(join_skewed(listed, ranks, ["measure", "merit"]), *buyers.columns, **scores)
-    return extend(scored, monetary="double(monetary)")
+    return summarize(join_skewed(listed, ranks, ["measure", "merit"]), *buyers.drop("spent").columns, **scores)
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +57,8 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     A buyer's cohort is the week of their first placed order. Weeks without orders are listed with zeros, up
     to the last week of the data.
     """
-    orders = ShopData(spark, data_dir).dated_orders("userId", "realTotalMoney")
-    weekly = summarize(orders, "userId", f"{week_of('created')} AS week", amount="sum(realTotalMoney)")
+    orders = ShopData(spark, data_dir).dated_orders("userId", "order_amount")
+    weekly = summarize(orders, "userId", f"{week_of('created')} AS week", amount=money_sum("order_amount"))
     cohorts = extend(weekly, cohort_week="min(week) OVER (PARTITION BY userId)")
     active, seen = materialize_measured(
         summarize(cohorts, "cohort_week", "week", active_buyers="count(*)", amount=total("amount")),

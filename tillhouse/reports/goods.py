@@ -57,7 +57,7 @@ def price_change_effect(spark: SparkSession, data_dir: str, hours: int = 72) ->
     shop = ShopData(spark, data_dir)
     logged = shop.changes(GOODS, "shopPrice", "committed")
     prices = union(
-        extend(logged, shopPrice="IF(event_type = 'delete', NULL, double(shopPrice))").drop("event_type").distinct(),
+        extend(logged, shopPrice="IF(event_type = 'delete', NULL, shopPrice)").drop("event_type").distinct(),
         project(shop.snapshots(GOODS), "seq", "shopPrice", goodsId="dim_key"),
     )
     compared = with_neighbours(prices, ["goodsId"], "seq", "struct(shopPrice)", shop.log_stretch())

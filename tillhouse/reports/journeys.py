@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, summarize, union
-from tillhouse.functions.numbers import MONEY, plain_id, total
+from tillhouse.frames import compute_once, extend, project, summarize, union
+from tillhouse.functions.money import money_of_double, total
+from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.text import literal
 from tillhouse.functions.times import DAY, HOUR, day_of
 from tillhouse.functions.urls import url_host
@@ -117,7 +118,7 @@ def order_referer_attribution(
         seen,
         "orderId",
         "userId",
-        "double(realTotalMoney) AS realTotalMoney",
+        "realTotalMoney",
         touches="coalesce(sum(CASE mark WHEN 'order' THEN so_far WHEN 'before' THEN -so_far END), 0)",
         first_host="max(IF(mark = 'start', nearest.host, NULL))",
         last_host="max(IF(mark = 'order', nearest.host, NULL))",
@@ -133,12 +134,12 @@ def cart_province_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     carts = accepted(screen_carts(shop.cart_adds(), shop.lookup(*CART_DIMENSIONS), shop.places()))
     flows = summarize(
-        carts,
+        compute_once(carts, amount=money_of_double("goodsPrice", times="greatest(count, 0)")),
         "clientProvince",
         "shopProvinceId",
         adds="count(*)",
         devices="count(DISTINCT nullif(guid, ''))",
         units="sum(greatest(count, 0))",
-        cart_value=total(f"try_multiply(greatest(count, 0), try_cast(goodsPrice AS {MONEY}))"),
+        cart_value=total("amount"),
     )
     return extend(flows, add_share="adds / sum(adds) OVER (PARTITION BY clientProvince)")

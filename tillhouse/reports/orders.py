@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape, summarize
+from tillhouse.functions.money import as_double, money_sum, signed
 from tillhouse.functions.times import day_of
 from tillhouse.operators.ordered import with_neighbours
 from tillhouse.plans.shop_data import ShopData
@@ -69,23 +70,24 @@ def order_status_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     Orders are not repeated for each day. Each one's entries into and exits from a status are summed
     per day, and only those few totals are carried forward. No window holds more than a row per day.
     """
-    changes = ShopData(spark, data_dir).changes(ORDERS, "committed", "orderStatus", "realTotalMoney")
-    state = "struct(seq, IF(event_type = 'delete', NULL, orderStatus) AS status, realTotalMoney AS money)"
+    changes = ShopData(spark, data_dir).changes(ORDERS, "committed", "orderStatus", "order_amount")
+    state = "struct(seq, IF(event_type = 'delete', NULL, orderStatus) AS status, order_amount AS money)"
     daily = summarize(changes, "orderId", f"unix_date({day_of('committed')}) AS day", state=f"max({state})")
     by_order = "OVER (PARTITION BY orderId ORDER BY day)"
     standing = extend(extend(daily, state=f"max(state) {by_order}"), old=f"lag(state) {by_order}")
-    in_and_out = "stack(2, state.status, 1, state.money, old.status, -1, -old.money) AS (orderStatus, orders, amount)"
+    leaving = f"old.status, -1, {signed('old.money', '-1')}"
+    in_and_out = f"stack(2, state.status, 1, state.money, {leaving}) AS (orderStatus, orders, amount)"
     flows = project(standing, "day", in_and_out)
     flows, seen = materialize_measured(
-        summarize(flows, "day", "orderStatus", orders="sum(orders)", amount="sum(amount)"),
+        summarize(flows, "day", "orderStatus", orders="sum(orders)", amount=money_sum("amount")),
         last_day="coalesce(max(day), 0)",
     )
     by_status = "OVER (PARTITION BY orderStatus ORDER BY day)"
     levels = extend(
         flows.where("orderStatus IS NOT NULL"),
         orders=f"sum(orders) {by_status}",
-        amount=f"double(sum(amount) {by_status})",
+        amount=money_sum("amount", by_status),
         last_day=f"lead(day - 1, 1, {seen['last_day']}) {by_status}",
     )
-    days = extend(levels.where("orders > 0"), day="explode(sequence(day, last_day))")
+    days = extend(levels.where("orders > 0"), day="explode(sequence(day, last_day))", amount=as_double("amount"))
     return project(days, "date_from_unix_date(day) AS snapshot_day", "orderStatus", "orders", "amount")

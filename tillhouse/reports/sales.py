@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import extend, project, shape, summarize, union
-from tillhouse.functions.numbers import plain_id, total
+from tillhouse.functions.money import as_double, money_sum, total
+from tillhouse.functions.numbers import plain_id
 from tillhouse.functions.times import day_of, week_of
 from tillhouse.operators.graphs import ancestors
 from tillhouse.operators.keyed import join_skewed, top
@@ -22,7 +23,7 @@ def order_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Each order counts once, in its current state, unless it is soft-deleted. Orders without a real creation
     time share a null day.
     """
-    fields = ("created", "orderSrc", "payType", "userId", "realTotalMoney", "isPay", "isRefund", "dataFlag")
+    fields = ("created", "orderSrc", "payType", "userId", "order_amount", "isPay", "isRefund", "dataFlag")
     return summarize(
         ShopData(spark, data_dir).current(ORDERS, *fields).where(f"dataFlag != {SOFT_DELETED}"),
         f"{day_of('created')} AS order_day",
@@ -30,12 +31,12 @@ def order_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "payType",
         orders="count(*)",
         buyers="count(DISTINCT userId)",
-        amount=total("realTotalMoney"),
-        avg_amount=f"{total('realTotalMoney')} / count(*)",
+        amount=total("order_amount"),
+        avg_amount=f"{total('order_amount')} / count(*)",
         paid_orders="count_if(isPay = 1)",
-        paid_amount=total("IF(isPay = 1, realTotalMoney, NULL)"),
+        paid_amount=total("IF(isPay = 1, order_amount, NULL)"),
         refunded_orders="count_if(isRefund = 1)",
-        refunded_amount=total("IF(isRefund = 1, realTotalMoney, NULL)"),
+        refunded_amount=total("IF(isRefund = 1, order_amount, NULL)"),
     )
 
 
@@ -50,7 +51,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("lines"),
         F.count_distinct("orderId").alias("orders"),
         F.sum("goodsNum").alias("units"),
-        F.sum("amount").alias("amount"),
+        F.expr(total("amount")).alias("amount"),
     )
     levels = materialize(extend(levels.where("lines > 0"), path=f"array_compact(array({', '.join(_CATEGORY_LEVELS)}))"))
     children = extend(levels, parent="IF(size(path) > 0, slice(path, 1, size(path) - 1), NULL)")
@@ -58,8 +59,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         children.join(project(levels, parent="path", parent_amount="amount"), "parent", "left"),
         ["depth", *_CATEGORY_LEVELS, "lines", "orders", "units", "amount", "parent_share"],
         depth="size(path)",
-        amount="double(amount)",
-        parent_share="try_divide(double(amount), double(parent_amount))",
+        parent_share="try_divide(amount, parent_amount)",
     )
 
 
@@ -79,7 +79,7 @@ def region_sales_cube(spark: SparkSession, data_dir: str, target: str | None = N
         """stack(3, 'order', orderId, goodsNum, amount, 'buyer', userId, NULL, NULL, 'shop', shopId, NULL, NULL)
            AS (kind, member, units, amount)""",
     )
-    sums = {"units": "sum(units)", "amount": "sum(amount)"}
+    sums = {"units": "sum(units)", "amount": money_sum("amount")}
     cells = summarize(members, *axes, "kind", "member", **sums)
     for axis in axes:
         cells = extend(cells, **{axis: f"explode(array({axis}, NULL))"})
@@ -125,12 +125,13 @@ def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         project(shop.current(LINES, "goodsId", "goodsNum", "amount"), "goodsId", units="goodsNum", amount="amount"),
         project(rated, goodsId=plain_id("goodsId"), reviews="1", stars="starScore"),
     )
-    sums = {name: f"sum({name})" for name in events.columns if name != "goodsId"}
+    sums = {name: f"sum({name})" for name in events.columns if name != "goodsId"} | {"amount": money_sum("amount")}
     goods = project(tables[GOODS.name], "shopId", goodsId="dim_key")
     catalogue = goods.join(summarize(events, "goodsId", **sums), "goodsId", "left")
     shops = project(tables[SHOPS.name], shopId="dim_key", shopName="name")
     scored = shops.join(summarize(catalogue, "shopId", goods="count(*)", **sums), "shopId", "left").fillna(0)
-    return extend(scored, amount="double(amount)", avg_stars="try_divide(stars, reviews)").drop("stars")
+    amount = f"coalesce({as_double('amount')}, 0)"
+    return extend(scored, amount=amount, avg_stars="try_divide(stars, reviews)").drop("stars")
 
 
 def shop_commission_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,11 +142,11 @@ def shop_commission_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     orders = shop.current(ORDERS, "settlementId", "commissionFee", "orderStatus", "dataFlag")
     received = orders.where(f"orderStatus = {RECEIVED} AND dataFlag != {SOFT_DELETED}")
-    lines = shop.wide_lines("orderId", "shopId", "amount").where("amount > 0")
-    sold = materialize(summarize(lines, "orderId", "shopId", amount="sum(amount)"))
-    fees = materialize(received.join(summarize(sold, "orderId", whole="sum(amount)"), "orderId", "left"))
+    lines = shop.wide_lines("orderId", "shopId", "amount").where(f"{as_double('amount')} > 0")
+    sold = materialize(summarize(lines, "orderId", "shopId", amount=money_sum("amount")))
+    fees = materialize(received.join(summarize(sold, "orderId", whole=total("amount")), "orderId", "left"))
     shares = union(
-        extend(join_skewed(sold, fees, ["orderId"]), share="double(amount) / double(whole)"),
+        extend(join_skewed(sold, fees, ["orderId"]), share=f"{as_double('amount')} / whole"),
         extend(fees.where("whole IS NULL"), shopId="0L", share="1D"),
     )
     commission = "sum(commissionFee * share)"
@@ -161,7 +162,7 @@ def org_subtree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     orgs = shop.dimension_tables(ORG)[ORG.name]
     above = project(ancestors(tree_nodes(orgs)), "distance", areaId="node", orgId="ancestor")
-    sold = summarize(shop.wide_lines("areaId", "orderId", "amount"), "areaId", "orderId", amount="sum(amount)")
+    sold = summarize(shop.wide_lines("areaId", "orderId", "amount"), "areaId", "orderId", amount=money_sum("amount"))
     sales = summarize(
         join_skewed(sold, above, ["areaId"]),
         "orgId",

@@ -63,7 +63,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         f"{week_of('created')} AS week_start",
         "orderSrc",
         orders="count(*)",
-        quantiles=f"approx_percentile(double(realTotalMoney), array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
+        quantiles=f"approx_percentile(realTotalMoney, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
     )
     return extend(weekly, p50="quantiles[0]", p90="quantiles[1]", p99="quantiles[2]").drop("quantiles")
 

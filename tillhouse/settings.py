@@ -1,7 +1,7 @@
 """What a warehouse reads, where it writes and how its jobs behave."""
 
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from tillhouse.schemas import DIMENSIONS, SOURCE_TABLES
@@ -17,6 +17,8 @@ CORE_JOBS = (
     "dwd_comments",
     "dwd_click_log",
 )
+JSON_OUTPUTS = (*CORE_JOBS[1:], "change_records", "cart_adds_once", "dim_change_feed", "order_detail_change_feed")
+_QUARANTINES = tuple(f"rejects/{job}" for job in ("dim_sync", "order_current", *JSON_OUTPUTS[:-1]))
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,33 @@ class Endpoint:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def limits_batches(self) -> bool:
+        """Whether an option such as ``maxFilesPerTrigger`` cuts a backlog into several batches."""
+        return any(name.lower().startswith("max") and name.lower().endswith("pertrigger") for name in self.options)
+
 
 @dataclass(frozen=True)
 class BinaryEncoding:
     """The Protocol Buffers message that carries a change record, and the names of its fields.
 
-    ``descriptor_path`` is a file made by ``protoc --include_imports --descriptor_set_out``.
+    Attributes:
+        descriptor_path: A file made by ``protoc --include_imports --descriptor_set_out``. Without one,
+            the message is the shop's own.
+        decoder: ``connector`` parses in the JVM and needs spark-protobuf. ``python`` needs only the
+            ``protobuf`` package on the executors, but parses message by message and is much slower.
     """
 
-    descriptor_path: str
-    message: str
+    descriptor_path: str | None = None
+    message: str = "shop.RowChange"
     seq: str = "seq"
     table: str = "tableName"
     event: str = "eventType"
     columns: str = "columns"
+    decoder: str = "connector"
+
+    def __post_init__(self) -> None:
+        _require_known("decoder", [self.decoder], ("connector", "python"))
 
 
 @dataclass(frozen=True)
@@ -58,10 +73,13 @@ class Settings:
         forward: Kafka topics that get a copy of a JSON output.
         source_tables: The database's names for the source tables, where they differ from ours.
         binary_encoding: How ``change_messages`` are encoded; JSON if not given.
-        snapshot_position: The log position at which the snapshots were taken.
+        offsets_as_positions: Order ``change_messages`` by their offsets, for messages that carry no position.
+            They must then be the only source of changes, and come from one partition.
+        snapshot_position: The log position at which the snapshots were taken; -1 is before offset 0.
         time_zone: The zone in which event times are written out.
         legacy: Keep three faults that older consumers may rely on; see ``legacy_output_diff``.
         goods_event_type: Add the field ``eventType`` to the goods output, so that deletes can be told apart.
+        line_feed: Also append every change of the line table to the output ``order_detail_change_feed``.
         trigger_seconds: How often a running job takes new input and saves its progress.
         retries: How often a failed job is restarted before the run gives up.
         narrow_above_bytes: The stored size from which a batch reads only the rows that it names.
@@ -78,10 +96,12 @@ class Settings:
     forward: Mapping[str, Endpoint] = field(default_factory=dict)
     source_tables: Mapping[str, str] = field(default_factory=dict)
     binary_encoding: BinaryEncoding | None = None
+    offsets_as_positions: bool = False
     snapshot_position: int = 0
     time_zone: str = "UTC"
     legacy: bool = False
     goods_event_type: bool = False
+    line_feed: bool = False
     trigger_seconds: float = 5
     retries: int = 5
     retry_delay_seconds: float = 5
@@ -94,6 +114,16 @@ class Settings:
     def __post_init__(self) -> None:
         _require_known("input", self.inputs, (*TOPICS, "change_messages", *LOOKUP_TABLES))
         _require_known("source table", self.source_tables, [table.name for table in SOURCE_TABLES])
+        _require_known("JSON output to forward", self.forward, (*JSON_OUTPUTS, *_QUARANTINES))
+        if self.offsets_as_positions:
+            topic = self.input("change_messages")
+            several = "change_log" in self.inputs or (topic.format == "kafka" and "," in topic.location)
+            if several or topic.format == "text":
+                raise ValueError("offsets give a single order only if all changes come from one topic that has them")
+
+    def change_inputs(self) -> list[Endpoint]:
+        """The inputs that bring change records."""
+        return [self.inputs[name] for name in ("change_log", "change_messages") if name in self.inputs]
 
     def input(self, name: str) -> Endpoint:
         """Where an input is read from. Only the inputs that are used have to be given."""
@@ -105,6 +135,8 @@ class Settings:
     def for_folder(cls, data_dir: str, root: str, **overrides) -> "Settings":
         """Settings for inputs that lie in ``data_dir`` as ``<name>.parquet``."""
         inputs = {name: Endpoint(f"{data_dir}/{name}.parquet") for name in (*TOPICS, *LOOKUP_TABLES)}
+        if overrides.get("offsets_as_positions"):
+            del inputs["change_log"]
         return cls(root, inputs | overrides.pop("inputs", {}), **overrides)
 
     @classmethod
@@ -119,7 +151,7 @@ class Settings:
         return cls(**values)
 
 
-def _require_known(kind: str, names: Mapping[str, object], known: Sequence[str]) -> None:
+def _require_known(kind: str, names: Iterable[str], known: Sequence[str]) -> None:
     for name in names:
         if name not in known:
             raise ValueError(f"unknown {kind} {name!r}; expected one of {', '.join(known)}")

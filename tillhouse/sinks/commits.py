@@ -18,9 +18,6 @@ class BatchId:
     stream: str
     number: int
 
-    def __str__(self) -> str:
-        return f"batch-{self.number:010d}-{self.stream}"
-
 
 @dataclass(frozen=True)
 class Part:
@@ -43,6 +40,7 @@ class Commit:
     Attributes:
         parts: The folders that hold its rows.
         loaded: The folders of the last full load, which are kept even after they have been combined.
+        loaded_version: The version that that load made.
         batches: The last batch that each stream has written.
         notes: Whatever the writer has to remember together with the rows.
     """
@@ -50,6 +48,7 @@ class Commit:
     version: int = 0
     parts: list[Part] = field(default_factory=list)
     loaded: list[Part] = field(default_factory=list)
+    loaded_version: int = 0
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 

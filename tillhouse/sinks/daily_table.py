@@ -1,14 +1,16 @@
 """A table that is rebuilt one day at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import empty, project
+from tillhouse.frames import empty, project, shape
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sinks.commits import CommitLog, Part
 from tillhouse.sinks.folder import Folder
 
+_UNDATED = "unknown"
+
 
 class DailyTable:
     """Parquet with exactly one live folder per value of the date column ``day``."""
@@ -18,30 +20,47 @@ class DailyTable:
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
 
-    def folders(self) -> dict[str, str]:
-        """Each stored day's folder."""
+    @property
+    def progress(self) -> dict[str, int]:
+        """How far the writer had read its input when it made the present version."""
+        return self._log.head().batches
+
+    def folders(self) -> dict[str | None, str]:
+        """Each stored day's folder. Rows without a day are under None."""
         return {
-            entry.removeprefix("day="): self._folder / f"{part.folder}/{entry}"
+            _day_of(entry): self._folder / f"{part.folder}/{entry}"
             for part in self._log.head().parts
             for entry in part.sizes
         }
 
-    def read(self) -> DataFrame:
-        """The rows of all stored days."""
-        paths = self.folders().values()
+    def read(self, days: Collection[str | None] | None = None) -> DataFrame:
+        """The rows of some days, or of all."""
+        paths = [path for day, path in self.folders().items() if days is None or day in days]
         if not paths:
             return empty(self._spark, self._layout)
         return self._spark.read.schema(ddl(self._layout)).parquet(*paths)
 
-    def rebuild(self, rows: DataFrame, days: Sequence[str] | None = None) -> None:
+    def rebuild(
+        self, rows: DataFrame, days: Collection[str | None] | None = None, progress: dict[str, int] | None = None
+    ) -> None:
         """Replace ``days``, or all days, by ``rows`` in one step. A day without rows becomes empty."""
         head, name = self._log.head(), self._log.new_folder()
-        by_day = project(rows, *self._layout, day=f"CAST({self._day} AS string)").hint("rebalance", "day")
+        day = f"coalesce(CAST({self._day} AS string), '{_UNDATED}')"
+        by_day = shape(rows, [*self._layout, "day"], day=day).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(self._folder / name)
         parts = [Part(name, self._folder.partition_sizes(name))]
         if days is not None:
-            replaced = {*parts[0].sizes, *(f"day={day}" for day in days)}
+            replaced = {*map(_day_of, parts[0].sizes), *days}
             for part in head.parts:
-                if kept := {entry: size for entry, size in part.sizes.items() if entry not in replaced}:
+                if kept := {entry: size for entry, size in part.sizes.items() if _day_of(entry) not in replaced}:
                     parts.append(Part(part.folder, kept))
-        self._log.append(head, parts=parts)
+        self._log.append(head, parts=parts, batches=head.batches | (progress or {}))
+
+
+def days_in(rows: DataFrame, column: str) -> list[str | None]:
+    """The distinct days of a date column, of which the calendar has a bounded number."""
+    return [row.day for row in project(rows, day=f"CAST({column} AS string)").distinct().collect()]
+
+
+def _day_of(entry: str) -> str | None:
+    return None if entry == f"day={_UNDATED}" else entry.removeprefix("day=")

@@ -1,4 +1,4 @@
-"""Append-only outputs of JSON lines, with one folder per batch."""
+"""Append-only outputs of JSON lines, with one folder per batch and a thousand of those to a shelf."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,8 @@ from tillhouse.settings import Endpoint
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.folder import Folder, WorkFolder
 
+_BATCHES_PER_SHELF = 1000
+
 
 class JsonOutput:
     """Plain text files that any consumer can read. A batch's folder appears whole or not at all.
@@ -26,27 +28,46 @@ class JsonOutput:
 
     def read(self) -> DataFrame:
         """The published rows."""
-        return self._load("json", self.layout)
+        return self._load("json", self.layout, self._whole())
+
+    def read_after(self, progress: Mapping[str, int]) -> tuple[DataFrame, dict[str, int]]:
+        """The rows that have been published since an earlier call gave ``progress``, and the new progress.
+
+        That is the last batch of each stream; begin with an empty one. Older batches are not even listed.
+        """
+        reached, paths = dict(progress), []
+        for shelf in self._folder.names():
+            stream, _, first = shelf.rpartition("-from-")
+            done = progress.get(stream, -1)
+            if stream and int(first) + _BATCHES_PER_SHELF - 1 > done:
+                for name in self._folder.names(shelf):
+                    if (number := int(name.removeprefix("batch-"))) > done:
+                        paths.append(self._folder / f"{shelf}/{name}")
+                        reached[stream] = number
+        return self._load("json", self.layout, paths), reached
 
     def lines(self) -> DataFrame:
         """The published text, in the column ``value``."""
-        return self._load("text", {"value": "string"})
+        return self._load("text", {"value": "string"}, self._whole())
 
     def holds(self, batch: BatchId) -> bool:
         """Whether the batch has been published."""
-        return self._folder.holds(str(batch))
+        return self._folder.holds(_place_of(batch))
 
     def adopt(self, staged: str, batch: BatchId) -> None:
         """Publish a finished folder of lines as ``batch``."""
         if self._forward:
             writer = self._spark.read.text(staged).write.mode("append")
             writer.save(format=self._forward.format, topic=self._forward.location, **self._forward.options)
-        self._folder.adopt(staged, str(batch))
+        self._folder.adopt(staged, _place_of(batch))
 
-    def _load(self, file_format: str, layout: Columns) -> DataFrame:
-        if not self._folder.holds(""):
+    def _whole(self) -> list[str]:
+        return [self._folder.path] if self._folder.holds("") else []
+
+    def _load(self, file_format: str, layout: Columns, paths: list[str]) -> DataFrame:
+        if not paths:
             return empty(self._spark, layout)
-        return self._spark.read.load(self._folder.path, file_format, ddl(layout), recursiveFileLookup=True)
+        return self._spark.read.load(paths, file_format, ddl(layout), recursiveFileLookup=True)
 
 
 def publish(rows: DataFrame, routes: Mapping[str, JsonOutput], batch: BatchId, staging: str) -> None:
@@ -64,3 +85,8 @@ def publish(rows: DataFrame, routes: Mapping[str, JsonOutput], batch: BatchId, s
         for index, output in enumerate(outputs):
             if stage.holds(f"lines/route={index}") and not output.holds(batch):
                 output.adopt(stage / f"lines/route={index}", batch)
+
+
+def _place_of(batch: BatchId) -> str:
+    first = batch.number - batch.number % _BATCHES_PER_SHELF
+    return f"{batch.stream}-from-{first:010d}/batch-{batch.number:010d}"

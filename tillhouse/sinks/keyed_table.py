@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import empty, extend, project, summarize, union
+from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.operators.keyed import earliest, join_skewed
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sinks.commits import BatchId, Commit, CommitLog, Part
@@ -92,14 +93,18 @@ class KeyedTable:
         keys = self._matching(wanted, section).select(*self.keys)
         return self._among(self.lookup(keys, section), wanted)
 
-    def keys_where(self, condition: str) -> DataFrame:
-        """The keys of which any stored row, live or not, meets a condition that is pushed to the files."""
-        return self._scan(self.head.parts).where(condition).select(*self.keys)
+    def keys_where(self, condition: str, *further: str) -> DataFrame:
+        """The keys and ``further`` columns of stored rows, live or not, that meet a condition pushed to the files."""
+        return self._scan(self.head.parts).where(condition).select(*self.keys, *further)
+
+    def holds(self, batch: BatchId) -> bool:
+        """Whether the batch has been merged."""
+        return batch.number <= self.head.batches.get(batch.stream, -1)
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None, **notes: int) -> None:
         """Upsert ``rows``, or delete those whose column ``deleted`` is true. A batch applies once."""
         head = self.head
-        if batch and batch.number <= head.batches.get(batch.stream, -1):
+        if batch and self.holds(batch):
             return
         parts = [*head.parts, self._write(self._reduce(self._stamped(rows)))]
         while len(parts) >= _PARTS_PER_LEVEL and parts[-_PARTS_PER_LEVEL].level == parts[-1].level:
@@ -116,7 +121,7 @@ class KeyedTable:
         """Make ``rows``, which must have one row per key, the whole table."""
         head = self.head
         parts = [self._write(self._stamped(rows))]
-        self._log.append(head, parts=parts, loaded=parts, notes=notes)
+        self._log.append(head, parts=parts, loaded=parts, loaded_version=head.version + 1, notes=notes)
 
     def net_effect(self, rows: DataFrame) -> DataFrame:
         """What merging ``rows`` would do: live rows before with ``weight`` -1, and after with 1."""
@@ -126,7 +131,8 @@ class KeyedTable:
 
     def plus(self, deltas: DataFrame, count: str) -> DataFrame:
         """Rows to merge that add ``deltas`` to the stored sums. A row goes when ``count`` is 0."""
-        sums = {name: f"sum({name})" for name in self.layout if name not in self.keys}
+        values = {name: sql_type for name, sql_type in self.layout.items() if name not in self.keys}
+        sums = {name: money_sum(name) if sql_type == MONEY else f"sum({name})" for name, sql_type in values.items()}
         added = summarize(union(self.lookup(deltas.select(*self.keys)), deltas), *self.keys, **sums)
         return extend(added, deleted=f"{count} = 0")
 
@@ -186,14 +192,19 @@ class KeyedTable:
         return Part(name, self._folder.partition_sizes(name), level)
 
 
+def covering_spans(rows: DataFrame, cluster: str, low: str, high: str) -> list[tuple[str, str]]:
+    """A few ranges, as text, that cover ``low`` to ``high`` of all rows: one per ``cluster``, or else one in all."""
+    ends = {"first": f"string(min({low}))", "last": f"string(max({high}))"}
+    ranges = summarize(rows, cluster, **ends).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = [summarize(rows, **ends).first()]
+    return [(each["first"], each["last"]) for each in ranges if each["first"] is not None]
+
+
 def _covering(wanted: DataFrame, column: str, sql_type: str) -> str:
     """A condition that all wanted values of ``column`` meet and that Parquet can skip data by.
 
     It names a range per cluster of values, so that one late key does not drag in everything since.
     """
-    ends = {"low": f"string(min({column}))", "high": f"string(max({column}))"}
-    ranges = summarize(wanted, _CLUSTERS[sql_type].format(column), **ends).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        ranges = [summarize(wanted, **ends).first()]
-    terms = [f"{column} >= '{each.low}' AND {column} <= '{each.high}'" for each in ranges if each.low is not None]
-    return " OR ".join(terms) or "false"
+    spans = covering_spans(wanted, _CLUSTERS[sql_type].format(column), column, column)
+    return " OR ".join(f"{column} >= '{low}' AND {column} <= '{high}'" for low, high in spans) or "false"

@@ -1,26 +1,19 @@
-"""Decoding change records from the messages of the change topic."""
+"""Decoding change records from the JSON messages of the change topic."""
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.protobuf.functions import from_protobuf
-
-from tillhouse.frames import compute_once, extend, project
+from tillhouse.frames import compute_once, project
 from tillhouse.functions.json_text import as_sent, json_object, may_hold_fraction, quote_numbers
 from tillhouse.functions.numbers import integer
-from tillhouse.settings import BinaryEncoding
-from tillhouse.sinks.folder import Folder
 
 _ENVELOPE = {"seq": "string", "tableName": "string", "eventType": "string", "columns": "map<string,string>"}
-_DECODED = "seq bigint, src_table string, event_type string, cols map<string,string>"
-_CONNECTOR = "org.apache.spark.sql.protobuf.ProtobufDataToCatalyst"
 
 
-def decode_json(messages: DataFrame) -> DataFrame:
+def decode_json(messages: DataFrame, by_offset: bool = False) -> DataFrame:
     """Change records from JSON objects with ``seq``, ``tableName``, ``eventType`` and ``columns``.
 
+    With ``by_offset``, a message's own id is its position and ``seq`` is not needed.
+
     Most messages are parsed once. One whose ``columns`` gave no map is read again with that field
     as text, to tell a record without columns from one with something else in their place.
     """
@@ -40,37 +33,16 @@ def decode_json(messages: DataFrame) -> DataFrame:
     )
     entry = "struct(name, element_at(texts, int(array_position(names, name))))"
     decoded = f"""IF(loose.columns IS NOT NULL, NULL, struct(
-        {integer("envelope.seq")} AS seq,
+        {"msg_id" if by_offset else integer("envelope.seq")} AS seq,
         envelope.tableName AS src_table,
         envelope.eventType AS event_type,
         coalesce(map_from_entries(transform(array_distinct(names), name -> {entry})), envelope.columns) AS cols))"""
     reason = "IF(envelope IS NULL AND loose IS NULL, 'json', 'envelope')"
-    return _screen(compute_once(backwards, decoded=decoded), raw="body", reason=reason)
-
-
-def decode_binary(messages: DataFrame, encoding: BinaryEncoding) -> DataFrame:
-    """Change records from Protocol Buffers messages. A reject's raw content is in Base64.
-
-    Decoding stays in the JVM if the spark-protobuf connector is installed. Otherwise the executors
-    need the ``protobuf`` Python package.
-    """
-    spark = messages.sparkSession
-    folder, _, file_name = encoding.descriptor_path.rpartition("/")
-    descriptors = Folder(spark, folder or ".").read(file_name)
-    if _has_connector(spark):
-        message = from_protobuf(
-            "body", encoding.message, options={"mode": "PERMISSIVE"}, binaryDescriptorSet=descriptors
-        )
-        fields = (encoding.seq, encoding.table, encoding.event, encoding.columns)
-        struct = f"struct({', '.join(f'message.`{name}`' for name in fields)})"
-        records = extend(messages.withColumn("message", message), decoded=f"CAST({struct} AS struct<{_DECODED}>)")
-    else:
-        records = messages.withColumn("decoded", _decode_in_python(descriptors, encoding))
-    return _screen(records, raw="base64(body)", reason="'envelope'")
+    return screen_decoded(compute_once(backwards, decoded=decoded), raw="body", reason=reason)
 
 
-def _screen(records: DataFrame, raw: str, reason: str) -> DataFrame:
-    """Lay out decoded messages as change records, committed when they arrived."""
+def screen_decoded(records: DataFrame, raw: str, reason: str) -> DataFrame:
+    """Lay out the struct ``decoded`` of each message as a change record, committed when it arrived."""
     valid = "decoded.seq IS NOT NULL AND decoded.src_table IS NOT NULL AND decoded.event_type IS NOT NULL"
     return project(
         records,
@@ -80,37 +52,3 @@ def _screen(records: DataFrame, raw: str, reason: str) -> DataFrame:
         reason=f"IF({valid}, NULL, {reason})",
         raw=f"IF({valid}, NULL, {raw})",
     )
-
-
-def _has_connector(spark: SparkSession) -> bool:
-    return getattr(spark._jvm, "org.apache.spark.util.Utils").classIsLoadable(_CONNECTOR)
-
-
-def _decode_in_python(descriptors: bytes, encoding: BinaryEncoding) -> Column:
-    message_name, seq, table = encoding.message, encoding.seq, encoding.table
-    event, columns = encoding.event, encoding.columns
-    text = pa.string()
-    record_type = pa.struct({"seq": pa.int64(), "src_table": text, "event_type": text, "cols": pa.map_(text, text)})
-
-    @F.arrow_udf(_DECODED)
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-        from google.protobuf.message import DecodeError
-
-        pool = descriptor_pool.DescriptorPool()
-        for file in descriptor_pb2.FileDescriptorSet.FromString(descriptors).file:
-            pool.Add(file)
-        message_type = message_factory.GetMessageClass(pool.FindMessageTypeByName(message_name))
-
-        def record(body: bytes | None) -> tuple:
-            try:
-                sent = {field.name: value for field, value in message_type.FromString(body or b"").ListFields()}
-            except DecodeError:
-                sent = {}
-            cells = sent.get(columns, {})
-            return sent.get(seq), sent.get(table), sent.get(event), [(name, cells[name]) for name in cells]
-
-        for bodies in batches:
-            yield pa.array([record(body) for body in bodies.to_pylist()], record_type)
-
-    return decode("body")

@@ -15,6 +15,10 @@ from tillhouse.schemas import SOURCE_TABLES, SourceTable
 
 CHANGE_EVENTS = ("insert", "update", "delete")
 
+# A record's fields as two lists sorted by name, which unlike a map can be compared and grouped.
+_ENTRIES = "coalesce(sort_array(map_entries(cols)), array())"
+FIELD_LISTS = {"field_names": f"{_ENTRIES}.key", "field_values": f"{_ENTRIES}.value"}
+
 # Numbers that are short enough to fit their type whatever their digits are.
 _SURELY_FITS = {"int": r"[+-]?[0-9]{1,9}", "bigint": r"[+-]?[0-9]{1,18}", "double": DECIMAL_TEXT}
 
@@ -87,12 +91,9 @@ def field_text(table: SourceTable, name: str) -> str:
     return f"IF(get(map_keys(cols), {place}) = '{name}', get(map_values(cols), {place}), cols['{name}'])"
 
 
-def typed_fields(table: SourceTable, money: str = "double") -> dict[str, str]:
-    """Expressions for the fields of a sound record, with its decimal fields in the type ``money``."""
-    return {
-        name: f"try_cast({field_text(table, name)} AS {money if sql_type == 'double' else sql_type})"
-        for name, sql_type in table.fields.items()
-    }
+def typed_fields(table: SourceTable) -> dict[str, str]:
+    """Expressions for the fields of a sound record."""
+    return {name: f"try_cast({field_text(table, name)} AS {sql_type})" for name, sql_type in table.fields.items()}
 
 
 def _is_wide(table: SourceTable) -> bool:

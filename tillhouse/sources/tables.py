@@ -11,6 +11,7 @@ LAYOUTS = {
     "change_log": CHANGE_RECORD,
     "change_backlog": MESSAGE,
     "change_messages": MESSAGE,
+    "change_binary": MESSAGE | {"body": "binary"},
     "cart_events": MESSAGE,
     "comment_events": MESSAGE,
     "access_log": columns("msg_id bigint, received_at timestamp, log_line string"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import project
+from tillhouse.frames import extend, project
 from tillhouse.schemas import Columns, ddl
 from tillhouse.settings import Endpoint
 
@@ -31,6 +31,12 @@ def kafka_messages(records: DataFrame, layout: Columns) -> DataFrame:
     return _messages(records, layout, f"shiftleft(CAST(partition AS bigint), {_OFFSET_BITS}) + offset", "timestamp")
 
 
+def in_one_partition(messages: DataFrame) -> DataFrame:
+    """Kafka messages, with a check that fails the batch if the topic has more than one partition."""
+    refusal = "raise_error('the offsets of several partitions give no single order')"
+    return extend(messages, msg_id=f"IF(shiftright(msg_id, {_OFFSET_BITS}) = 0, msg_id, {refusal})")
+
+
 def _messages(rows: DataFrame, layout: Columns, msg_id: str, received_at: str) -> DataFrame:
     if "msg_id" not in layout:
         raise ValueError("encoded change records belong in the input 'change_messages'")

@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape
 from tillhouse.functions.json_text import json_line
+from tillhouse.functions.text import literal
 from tillhouse.plans.dimensions import dimension_changes
 from tillhouse.plans.goods import with_own_fields
 from tillhouse.plans.orders import screen_orders
 from tillhouse.plans.screening import accepted
 from tillhouse.plans.shop_data import ShopData
 from tillhouse.schemas import DIMENSIONS, GOODS, LINES, ORDERS, SOURCE_TABLES
-from tillhouse.sources.changes import CHANGE_EVENTS, route, row_key, sound_records, typed_fields
+from tillhouse.sources.changes import CHANGE_EVENTS, FIELD_LISTS, route, row_key, sound_records, typed_fields
 
 
 def cdc_route_table(spark: SparkSession, data_dir: str, table: str = LINES.name) -> DataFrame:
-    """The records of one source table, whose name must match exactly."""
-    chosen = {each.name: each for each in SOURCE_TABLES}[table]
-    return _headers(route(ShopData(spark, data_dir).log(), [chosen]))
+    """The records of any one table, whose name must match exactly."""
+    return _listed(ShopData(spark, data_dir).log().where(f"src_table = {literal(table)}"))
 
 
 def cdc_route_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the five dimension tables."""
-    return _headers(route(ShopData(spark, data_dir).log(), DIMENSIONS))
+    return _listed(route(ShopData(spark, data_dir).log(), DIMENSIONS))
 
 
 def cdc_inserts_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts of orders and lines, repeated ones included."""
-    return _headers(route(ShopData(spark, data_dir).log(), [ORDERS, LINES], ["insert"]))
+    return _listed(route(ShopData(spark, data_dir).log(), [ORDERS, LINES], ["insert"]))
 
 
 def cdc_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension records that ask for an upsert or a delete. Other event types are ignored."""
-    records = _headers(route(ShopData(spark, data_dir).log(), DIMENSIONS, CHANGE_EVENTS))
+    records = _listed(route(ShopData(spark, data_dir).log(), DIMENSIONS, CHANGE_EVENTS))
     return extend(records, action="IF(event_type = 'delete', 'delete', 'upsert')")
 
 
@@ -66,5 +66,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(accepted(screen_orders(ShopData(spark, data_dir).log())), "seq", message=json_line(ORDERS.fields))
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    return project(records, "seq", "src_table", "event_type", "commit_time", row_key=row_key(*SOURCE_TABLES))
+def _listed(records: DataFrame) -> DataFrame:
+    """Whole records, with their key as a number and their fields as two lists."""
+    header = ("seq", "src_table", "event_type", "commit_time")
+    return project(records, *header, row_key=row_key(*SOURCE_TABLES), **FIELD_LISTS)

@@ -1,3 +1 @@
-SELECT seq, src_table, event_type, committed AS commit_time, row_key
-FROM log_records
-WHERE src_table IN ('orders', 'order_goods') AND event_type = 'insert'
+SELECT * FROM listed_records WHERE src_table IN ('orders', 'order_goods') AND event_type = 'insert'

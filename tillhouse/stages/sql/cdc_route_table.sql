@@ -1 +1 @@
-SELECT seq, src_table, event_type, committed AS commit_time, row_key FROM log_records WHERE src_table = 'order_goods'
+SELECT * FROM listed_records WHERE src_table = 'order_goods'

@@ -8,7 +8,7 @@ from tillhouse.settings import TOPICS, Endpoint
 from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.scratch import scratch_path
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming import carts, details, dimensions, orders, traffic
+from tillhouse.streaming import carts, details, dimensions, orders, profiles, traffic
 from tillhouse.streaming.job import DetailJob, Job, run_jobs
 from tillhouse.streaming.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ JOBS: dict[str, type[Job]] = {
         details.CommentJob,
         details.ClickJob,
         details.DecodeJob,
+        dimensions.DimensionFeedJob,
         orders.CurrentOrdersJob,
         orders.OrderTimeoutJob,
         orders.LineOrderJoinJob,
@@ -32,6 +33,7 @@ JOBS: dict[str, type[Job]] = {
         traffic.VisitorSessionsJob,
         traffic.ErrorAlertsJob,
         traffic.TrendingGoodsJob,
+        profiles.UserProfileJob,
     )
 }
 

@@ -4,18 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import extend, project, shape, union
+from tillhouse.frames import project, shape, union
 from tillhouse.functions.json_text import json_line
 from tillhouse.functions.numbers import plain_id
+from tillhouse.functions.times import epoch_second
 from tillhouse.plans.carts import CART_DIMENSIONS, screen_carts
 from tillhouse.plans.clicks import screen_clicks
 from tillhouse.plans.comments import screen_comments
 from tillhouse.plans.dimensions import current_rows
 from tillhouse.plans.goods import GOODS_DIMENSIONS, SHELF_REFERENCES, SHOP_REFERENCE, screen_goods
-from tillhouse.plans.lookups import Lookup
 from tillhouse.plans.order_lines import GOODS_REFERENCE, line_dimensions, screen_lines
 from tillhouse.plans.orders import screen_orders
-from tillhouse.plans.screening import accepted, screened_messages
+from tillhouse.plans.screening import screened_messages
 from tillhouse.plans.shop_data import ShopData
 from tillhouse.schemas import (
     CHANGE_RECORD,
@@ -32,13 +32,15 @@ from tillhouse.schemas import (
     Dimension,
     columns,
 )
-from tillhouse.settings import Endpoint
+from tillhouse.settings import BinaryEncoding, Endpoint
 from tillhouse.sinks.commits import BatchId
-from tillhouse.sources.changes import route
+from tillhouse.sinks.scratch import scratch_path
+from tillhouse.sources.changes import FIELD_LISTS, is_of, route
 from tillhouse.sources.events import parse_carts, parse_reviews
 from tillhouse.streaming.dimensions import DimensionSync
-from tillhouse.streaming.history import StoredHistory
+from tillhouse.streaming.history import AsOfJob, Span
 from tillhouse.streaming.job import DetailJob, cached
+from tillhouse.streaming.line_store import LINE_CHANGE, SCREENED_FIELDS, LineStore, line_differences
 from tillhouse.streaming.warehouse import Warehouse
 
 
@@ -52,58 +54,48 @@ class OrderJob(DetailJob):
         return screen_orders(self.warehouse.change_records(ORDERS))
 
 
-class OrderLineJob(DetailJob):
+class OrderLineJob(AsOfJob):
     """Widens order lines once and writes them twice: inserts to the output, all to the keyed table."""
 
     name = "dwd_order_detail"
     layout = WIDE_LINE
+    facts, dimensions = LINES, line_dimensions()
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._history = StoredHistory(warehouse, self.name, line_dimensions())
+        self.store = LineStore(warehouse, self.name)
 
-    def stream(self) -> DataFrame:
-        return self.warehouse.change_records(LINES, *line_dimensions())
-
-    def process(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
-            self._history.record(rows, batch)
-            lookup = self._lookup_for(route(rows, [LINES]))
-            with cached(screen_lines(rows, lookup)) as screened:
-                self.publish(screened, batch, "event_type = 'insert'")
-                changes = extend(accepted(screened), deleted="event_type = 'delete'", revision="0")
-                self.warehouse.lines.merge(changes, batch)
+    def widen(self, records: DataFrame, span: Span, batch: BatchId) -> None:
+        with cached(self._screen(records, span)) as screened:
+            self.publish(screened, batch, "event_type = 'insert'")
+            self.store.apply(screened, self.history.late, lambda old: self._screen(old, *Span.each(old, "true")), batch)
 
-    def _lookup_for(self, lines: DataFrame) -> Lookup:
-        goods = self._history.changes(GOODS, lines, GOODS_REFERENCE)
-        return self._history.lookup(goods=goods, shops=self._history.changes(SHOPS, goods, "shopId"))
+    def _screen(self, records: DataFrame, span: Span) -> DataFrame:
+        goods = self.history.needed(GOODS, records, GOODS_REFERENCE)
+        history = self.history.within(span, goods=goods, shops=self.history.needed(SHOPS, goods, "shopId"))
+        lookup = history.at("seq") if self.history.periods.is_small(GOODS.name) else history.goods_paths_at("seq")
+        return screen_lines(records, lookup, SCREENED_FIELDS)
 
 
-class GoodsJob(DetailJob):
+class GoodsJob(AsOfJob):
     """Publishes every goods change, deletes included."""
 
     name = "dwd_goods"
     layout = WIDE_GOODS
+    facts, dimensions = GOODS, GOODS_DIMENSIONS
 
     def __init__(self, warehouse: Warehouse):
         if warehouse.settings.goods_event_type:
             self.layout = {**WIDE_GOODS, "eventType": "string"}
         super().__init__(warehouse)
-        self._history = StoredHistory(warehouse, self.name, GOODS_DIMENSIONS)
-
-    def stream(self) -> DataFrame:
-        return self.warehouse.change_records(GOODS, *GOODS_DIMENSIONS)
 
-    def process(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
-            self._history.record(rows, batch)
-            self.publish(screen_goods(rows, self._lookup_for(route(rows, [GOODS])), self.settings.legacy), batch)
-
-    def _lookup_for(self, goods: DataFrame) -> Lookup:
-        return self._history.lookup(
-            shops=self._history.changes(SHOPS, goods, SHOP_REFERENCE),
-            shop_cats=self._history.changes(SHOP_CATS, goods, *SHELF_REFERENCES.values()),
+    def widen(self, records: DataFrame, span: Span, batch: BatchId) -> None:
+        history = self.history.within(
+            span,
+            shops=self.history.needed(SHOPS, records, SHOP_REFERENCE),
+            shop_cats=self.history.needed(SHOP_CATS, records, *SHELF_REFERENCES.values()),
         )
+        self.publish(screen_goods(records, history.at("seq"), self.settings.legacy), batch)
 
 
 class CartJob(DetailJob):
@@ -119,8 +111,9 @@ class CartJob(DetailJob):
         return parse_carts(self.warehouse.topic("cart_events"))
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        lookup = self.warehouse.newest_lookup(CART_DIMENSIONS, rows, plain_id("goodsId"))
-        self.publish(screen_carts(rows, lookup, self._places, self.settings.time_zone), batch)
+        with cached(rows, unless=self.warehouse.dimensions.is_small(GOODS.name)):
+            lookup = self.warehouse.newest_lookup(CART_DIMENSIONS, rows, plain_id("goodsId"))
+            self.publish(screen_carts(rows, lookup, self._places, self.settings.time_zone), batch)
 
 
 class CommentJob(DetailJob):
@@ -135,8 +128,9 @@ class CommentJob(DetailJob):
         return parse_reviews(self.warehouse.topic("comment_events"))
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        lookup = self.warehouse.newest_lookup([GOODS], rows, plain_id("goodsId"))
-        self.publish(screen_comments(rows, lookup, self.settings.time_zone), batch)
+        with cached(rows, unless=self.warehouse.dimensions.is_small(GOODS.name)):
+            lookup = self.warehouse.newest_lookup([GOODS], rows, plain_id("goodsId"))
+            self.publish(screen_comments(rows, lookup, self.settings.time_zone), batch)
 
 
 class TracedCommentJob(CommentJob):
@@ -175,7 +169,6 @@ class DecodeJob(DetailJob):
 
     def outcomes(self) -> DataFrame:
         """One row per message: whether it could be decoded and, if so, to what."""
-        entries = "coalesce(sort_array(map_entries(cols)), array())"
         decoded = project(
             self.output.read(),
             "msg_id",
@@ -183,8 +176,7 @@ class DecodeJob(DetailJob):
             seq="seq",
             tableName="src_table",
             eventType="event_type",
-            field_names=f"{entries}.key",
-            field_values=f"{entries}.value",
+            **FIELD_LISTS,
         )
         return union(decoded, project(self.quarantine.read(), msg_id="position", valid="false"))
 
@@ -223,6 +215,31 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return union(*(shape(rows, ["sink", *WIDE_LINE], sink=f"'{name}'") for name, rows in sinks.items()))
 
 
+def order_detail_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upsert and delete of the keyed line table, for keeping an outside copy current.
+
+    Every accepted record gives one row, even if it alters nothing, and a redelivery gives none. A delete
+    carries only the line's id.
+    """
+    job = OrderLineJob(Warehouse.over(spark, data_dir, line_feed=True)).catch_up()
+    return shape(job.store.feed.read(), LINE_CHANGE)
+
+
+def late_dimension_repair(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-26 00:00:00") -> DataFrame:
+    """The stored lines that are added, removed or changed when a lagging dimension feed catches up.
+
+    This is a drill: the dimension records committed from ``cutoff`` on reach the line job only after all
+    others. The job notices that they are late and repairs its table.
+    """
+    log, inbox = ShopData(spark, data_dir).log(), scratch_path(spark, "inbox")
+    lagging = f"{is_of(OrderLineJob.dimensions)} AND commit_time >= timestamp_seconds({epoch_second(cutoff)})"
+    warehouse = Warehouse.over(spark, data_dir, inputs={"change_log": Endpoint(f"{inbox}/*")})
+    route(log, [LINES, *OrderLineJob.dimensions]).where(f"NOT ({lagging})").write.parquet(f"{inbox}/timely")
+    before = OrderLineJob(warehouse).catch_up().warehouse.lines.read()
+    log.where(lagging).write.parquet(f"{inbox}/late")
+    return line_differences(before, OrderLineJob(warehouse).catch_up().warehouse.lines.read())
+
+
 def dwd_goods(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     """Every goods change with its shop, categories, city and region of that moment.
 
@@ -278,6 +295,18 @@ def source_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return DecodeJob(Warehouse.over(spark, data_dir, inputs=inputs)).catch_up().outcomes()
 
 
+def source_change_binary(
+    spark: SparkSession, data_dir: str, descriptor_path: str | None = None, decoder: str = "python"
+) -> DataFrame:
+    """The binary change topic's messages as change records, with those that cannot be decoded marked.
+
+    The messages carry no position, so ``seq`` is their offset. One is valid if it is well-formed and names a
+    table and an event type. The columns are those of ``source_change_stream``.
+    """
+    warehouse = Warehouse.over_binary_topic(spark, data_dir, BinaryEncoding(descriptor_path, decoder=decoder))
+    return DecodeJob(warehouse).catch_up().outcomes()
+
+
 def _with_current(dimensions: Sequence[Dimension], spark: SparkSession, data_dir: str, time_zone: str) -> Warehouse:
     """A warehouse whose stored ``dimensions`` stand where the sync would have left them at the log's end."""
     shop, warehouse = ShopData(spark, data_dir), Warehouse.over(spark, data_dir, time_zone=time_zone)

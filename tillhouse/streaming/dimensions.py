@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import project, shape
-from tillhouse.plans.dimensions import screen_dimension_changes
-from tillhouse.plans.screening import accepted
+from tillhouse.frames import project, shape, summarize, union
+from tillhouse.operators.keyed import earliest
+from tillhouse.plans.dimensions import DOCUMENT_CHANGE, encode_changes, screen_dimension_changes
+from tillhouse.plans.screening import accepted, rejected
 from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES
-from tillhouse.settings import Endpoint
+from tillhouse.settings import BinaryEncoding, Endpoint
 from tillhouse.sinks.commits import BatchId
 from tillhouse.sinks.scratch import scratch_path
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.job import Job, cached
+from tillhouse.streaming.job import DetailJob, Job, cached
 from tillhouse.streaming.warehouse import Warehouse
 
 
@@ -34,6 +35,8 @@ class DimensionSync(Job):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         table = self.warehouse.dimensions
         with cached(rows):
+            if self.settings.offsets_as_positions:
+                _require_single_order(rows)
             self.set_aside(rows, batch)
             # The snapshot already reflects the log up to its own position, deletes included.
             table.merge(accepted(rows).where(f"seq > {table.head.notes['position']}"), batch)
@@ -50,6 +53,27 @@ class DimensionSync(Job):
         return project(differing, *keys, effect=effect, old_name="old.name", new_name="new.name", seq="seq")
 
 
+class DimensionFeedJob(DetailJob):
+    """Publishes each dimension change as the document to set or the key to delete, and a redelivery not again."""
+
+    name = "dim_change_feed"
+    layout = DOCUMENT_CHANGE
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._published = self.state("published", {"seq": "bigint"}, ["seq"])
+
+    def stream(self) -> DataFrame:
+        return screen_dimension_changes(self.warehouse.change_stream())
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            positions = accepted(rows).select("seq")
+            new = earliest(accepted(rows), ["seq"], "msg_id").join(self._published.lookup(positions), "seq", "anti")
+            self.publish(union(encode_changes(new), rejected(rows)), batch)
+            self._published.merge(positions, batch)
+
+
 def dim_bootstrap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the five dimension tables from the source's snapshots, replacing what ``root`` held.
 
@@ -71,6 +95,25 @@ def dim_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> Dat
     return shape(job.warehouse.dimensions.read(), DIMENSION_ROW)
 
 
+def topic_order_sync(spark: SparkSession, data_dir: str, root: str | None = None, decoder: str = "python") -> DataFrame:
+    """The five dimension tables after the binary change topic has been applied in the order of its offsets.
+
+    Its messages carry no position, so a resent record applies again and can undo a newer change.
+    ``last_offset`` is that of each row's winning message, and null for an untouched snapshot row.
+    """
+    job = DimensionSync(Warehouse.over_binary_topic(spark, data_dir, BinaryEncoding(decoder=decoder), root)).catch_up()
+    return project(job.warehouse.dimensions.read(), *DIMENSION_ROW, last_offset="msg_id")
+
+
+def dim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dimension upsert and delete, for keeping a key-value store current without full exports.
+
+    Every change gives one row, even if it alters nothing, and a redelivery gives none. An upsert carries the
+    row as the JSON document of ``encode_dimension``.
+    """
+    return DimensionFeedJob(Warehouse.over(spark, data_dir)).catch_up().output.read()
+
+
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a stopped dimension sync changes when it resumes on the backlog that arrived meanwhile.
 
@@ -82,3 +125,10 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     DimensionSync(warehouse).catch_up()
     read_table(spark, data_dir, "change_backlog").write.parquet(f"{inbox}/backlog")
     return DimensionSync(warehouse).catch_up_and_report()
+
+
+def _require_single_order(screened: DataFrame) -> None:
+    """Refuse a batch in which different changes have the same offset, as those of several partitions do."""
+    changes = accepted(screened).distinct()
+    if not summarize(changes, "seq", changes="count(*)").where("changes > 1").isEmpty():
+        raise ValueError("different changes share an offset, so the offsets give no single order")

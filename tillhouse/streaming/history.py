@@ -1,59 +1,207 @@
 """The dimension history that a job keeps for itself while it reads the change log."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.frames import extend, union
+from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.text import literals
+from tillhouse.operators.keyed import join_skewed, latest
 from tillhouse.operators.ordered import position_stretch
-from tillhouse.operators.temporal import without_repeats
+from tillhouse.operators.temporal import versions
 from tillhouse.plans.dimensions import dimension_changes
-from tillhouse.plans.lookups import DimensionHistory, Lookup
-from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES, Dimension, columns
+from tillhouse.plans.lookups import DimensionHistory
+from tillhouse.schemas import DIMENSION_KEY, DIMENSION_ROW, DIMENSION_VALUES, Dimension, SourceTable, columns
 from tillhouse.sinks.commits import BatchId
+from tillhouse.sinks.keyed_table import KeyedTable
+from tillhouse.sinks.scratch import materialize, materialize_measured
+from tillhouse.sources.changes import is_of
+from tillhouse.streaming.job import DetailJob, Job, cached
 from tillhouse.streaming.warehouse import Warehouse
 
-_LAYOUT = DIMENSION_ROW | columns("seq bigint, removed boolean")
+_KEY = list(DIMENSION_KEY)
+_PERIOD = DIMENSION_ROW | columns("seq bigint, valid_to bigint, removed boolean, initial boolean")
+# A journal entry comes from the log, or from the load of that number, which was taken at a position.
+_ENTRY = DIMENSION_ROW | columns("seq bigint, load bigint, taken bigint, removed boolean")
+_LATE = DIMENSION_KEY | columns("seq bigint, published bigint")
+_LOGGED = -1
+_BEFORE_ALL = -1
+
+
+class Span(NamedTuple):
+    """The first and last log position of some records. Without records, the first lies after the last."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def each(cls, records: DataFrame, *conditions: str) -> list["Span"]:
+        """The span of the records that meet each condition."""
+        ends = "struct(coalesce(min(IF({0}, seq, NULL)), {1}), coalesce(max(IF({0}, seq, NULL)), {2}))"
+        found = records.selectExpr(*(ends.format(condition, 2**63 - 1, _BEFORE_ALL) for condition in conditions))
+        return [cls(*span) for span in found.first()]
 
 
 class StoredHistory:
-    """The changes of some dimensions that one job has seen, beginning with the snapshots.
+    """The versions of some dimensions that one job has seen, beginning with the snapshots.
 
     Reading the shared dimension tables would make a fact's attributes depend on which job happens
     to be ahead. With its own history a job gives every fact, even one that is redelivered days
     later, the dimensions as of the fact's own position, wherever the batches were cut.
+
+    Attributes:
+        periods: One row per version. A change that alters nothing, such as a stock update, adds none.
+            It goes only to a journal, from which a key's periods are rebuilt if a change comes out of order.
+        late: The changes that came after facts beyond their position, with how far those were ``published``.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, dimensions: Sequence[Dimension]):
         self._warehouse, self._dimensions = warehouse, dimensions
-        self._table = warehouse.table(f"state/{job}/history", _LAYOUT, [*DIMENSION_KEY, "seq"], section="dim_name")
-
-    def record(self, records: DataFrame, batch: BatchId) -> None:
-        """Add the dimension changes among ``records``. A best seller's endless stock updates are not kept."""
-        changes = dimension_changes(records, self._dimensions)
-        if not self._table.head.version:
-            changes = union(self._snapshots(), changes)
-        seen = self._table.head.notes.get("position", -1)
-        kept = without_repeats(changes, list(DIMENSION_KEY), list(DIMENSION_VALUES), position_stretch(records), seen)
-        position = records.selectExpr(f"greatest(max(seq), {seen})").first()[0]
-        self._table.merge(kept.withColumnRenamed("deleted", "removed"), batch, position=position)
-
-    def changes(self, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
-        """The stored changes of a dimension that are needed to resolve ``references`` in ``facts``."""
-        return self._warehouse.needed_rows(self._table, dimension, facts, *references)
-
-    def lookup(self, **chosen: DataFrame) -> Lookup:
-        """A lookup as of each fact's ``seq``, in the ``chosen`` changes of some dimensions and all of the others."""
-        others = (self._table.read(dimension.name) for dimension in self._dimensions if dimension.name not in chosen)
-        changes = union(*chosen.values(), *others).withColumnRenamed("removed", "deleted")
-        stretch = None if self._table.is_small() else position_stretch(changes)
-        return DimensionHistory.of(changes, self._dimensions, stretch).at("seq")
-
-    def _snapshots(self) -> DataFrame:
+        self.periods = warehouse.table(f"state/{job}/periods", _PERIOD, [*_KEY, "seq"], section="dim_name")
+        self.late = warehouse.table(f"late_changes/{job}", _LATE, ["seq"])
+        self._journal = warehouse.table(f"state/{job}/changes", _ENTRY, ["seq", *_KEY, "load"])
+
+    def record(self, records: DataFrame, span: Span, batch: BatchId, last_fact: int = _BEFORE_ALL) -> None:
+        """Add the dimension changes among ``records``, which lie in ``span``, and any new load of the tables."""
+        if self._journal.holds(batch):
+            return
+        changes = extend(dimension_changes(records, self._dimensions), load=f"{_LOGGED}L", taken="seq")
+        loaded = self._warehouse.dimensions.pinned()
+        load, published = loaded.head.notes.get("load", 0), self._journal.head.notes.get("published", _BEFORE_ALL)
+        if not self._journal.head.version:
+            changes = union(extend(self._snapshots(loaded), load=f"{load}L", taken="seq"), changes)
+            taken = loaded.head.notes.get("position", self._warehouse.settings.snapshot_position)
+            self.periods.replace(_periods(changes, position_stretch(records)), position=max(taken, span.last))
+        else:
+            if load > self._journal.head.notes["load"]:
+                self._reload(loaded, published)
+            if span.first <= span.last:
+                self._add(changes, span, published, position_stretch(records), batch)
+        self._journal.merge(_stored(changes), batch, load=load, published=max(published, last_fact))
+
+    def needed(self, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
+        """The stored periods of a dimension that are needed to resolve ``references`` in ``facts``."""
+        return self._warehouse.needed_rows(self.periods, dimension, facts, *references)
+
+    def within(self, span: Span, **chosen: DataFrame) -> DimensionHistory:
+        """The periods that overlap ``span``: of the ``chosen`` ones of some dimensions, and of all of the others."""
+        overlap = f"seq <= {span.last} AND (valid_to IS NULL OR valid_to > {span.first})"
+        others = {each.name: self.periods.read(each.name) for each in self._dimensions if each.name not in chosen}
+        parts = {name: _as_changes(periods.where(overlap)) for name, periods in (chosen | others).items()}
+        return DimensionHistory.of_periods(union(*parts.values()), parts, self._dimensions)
+
+    def _add(self, changes: DataFrame, span: Span, published: int, stretch: str | None, batch: BatchId) -> None:
+        position, revisions = self.periods.head.notes["position"], []
+        if span.first <= max(position, published):
+            old = changes.where(f"seq <= {max(position, published)}").select(*self._journal.keys)
+            unseen, count = materialize_measured(
+                old.join(self._journal.lookup(old), self._journal.keys, "anti"),
+                all="count(*)",
+                late=f"count_if(seq < {published})",
+            )
+            if count["late"]:
+                self.late.merge(extend(unseen.where(f"seq < {published}"), published=f"{published}L"), batch)
+            if count["all"]:
+                disordered = unseen.select(*_KEY).distinct()
+                revisions.append(self._rebuilt(join_skewed(changes, disordered, _KEY, "semi")))
+                changes = join_skewed(changes, disordered, _KEY, "anti")
+        revisions.append(self._extended(changes.where(f"seq > {position}"), stretch))
+        self.periods.merge(union(*revisions), batch, position=max(position, span.last))
+
+    def _extended(self, changes: DataFrame, stretch: str | None) -> DataFrame:
+        """The periods that changes after all stored ones close and open."""
+        current = self.periods.lookup(changes.select("dim_key", "dim_name")).where("valid_to IS NULL")
+        known = project(current, *_KEY, "seq", was_initial="initial")
+        chained = _periods(union(_as_changes(current), changes), stretch).join(known, [*_KEY, "seq"], "left")
+        altered = chained.where("was_initial IS NULL OR valid_to IS NOT NULL")
+        return extend(altered, initial="coalesce(was_initial, initial)", deleted="false")
+
+    def _rebuilt(self, entries: DataFrame) -> DataFrame:
+        """All periods of the keys of new journal ``entries``, and tombstones for those that they had."""
+        keys = entries.select("dim_key", "dim_name")
+        known = materialize(union(_as_changes(self._journal.lookup(keys)), entries))
+        # As in the shared tables, a change that is newer than a load outranks the load's row.
+        logged = project(known.where(f"load = {_LOGGED}"), *_KEY, logged="seq")
+        compared = join_skewed(logged, known.where(f"load != {_LOGGED}"), _KEY)
+        outranked = compared.where("logged = seq OR logged > taken AND logged < seq").select(*self._journal.keys)
+        standing = latest(known.join(outranked.distinct(), self._journal.keys, "anti"), [*_KEY, "seq"], "load")
+        fresh = _periods(standing, position_stretch(known))
+        return union(extend(self.periods.lookup(keys), deleted="true"), extend(fresh, deleted="false"))
+
+    def _reload(self, loaded: KeyedTable, published: int) -> None:
+        """Let a new load of the tables, with its removals, count for all facts that are yet to be published."""
+        load, taken = loaded.head.notes["load"], loaded.head.notes["position"]
+        start, rows, batch = max(taken, published + 1), self._snapshots(loaded), BatchId("load", load)
+        gone = summarize(self.periods.read(), *_KEY, deleted="true").join(rows, _KEY, "anti")
+        entries = materialize(extend(union(rows, gone), seq=f"{start}L", load=f"{load}L", taken=f"{taken}L"))
+        self.periods.merge(self._rebuilt(entries), batch, position=max(self.periods.head.notes["position"], start))
+        self._journal.merge(_stored(entries), batch, load=load)
+
+    def _snapshots(self, loaded: KeyedTable) -> DataFrame:
         """The warehouse's own load if it has one, since the source may have moved on."""
-        loaded = self._warehouse.dimensions
         if not loaded.head.version:
             return self._warehouse.source_snapshots(self._dimensions)
         names = literals(dimension.name for dimension in self._dimensions)
-        return extend(loaded.read_loaded().where(f"dim_name IN ({names})"), deleted="false")
+        return extend(loaded.read_loaded().where(f"dim_name IN ({names})").drop("msg_id"), deleted="false")
+
+
+class AsOfJob(DetailJob):
+    """A job that widens the records of the table ``facts`` with ``dimensions`` as of each record's position.
+
+    An input that limits the size of batches cuts a backlog as it is stored, not in log order. The job
+    then reads the backlog's dimension changes ahead, so that its results do not depend on the cuts.
+    """
+
+    facts: ClassVar[SourceTable]
+    dimensions: ClassVar[Sequence[Dimension]]
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.history = StoredHistory(warehouse, self.name, self.dimensions)
+
+    def stream(self) -> DataFrame:
+        return self.warehouse.change_records(self.facts, *self.dimensions)
+
+    def start(self, follow: bool = False) -> StreamingQuery:
+        if any(source.limits_batches for source in self.settings.change_inputs()):
+            _ReadAhead(self).catch_up()
+        return super().start(follow)
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            changes, facts = Span.each(rows, is_of(self.dimensions), is_of([self.facts]))
+            self.history.record(rows, changes, batch, facts.last)
+            self.widen(rows.where(is_of([self.facts])), facts, batch)
+
+    @abstractmethod
+    def widen(self, records: DataFrame, span: Span, batch: BatchId) -> None:
+        """Write the results of a batch's facts, which lie in ``span``."""
+
+
+class _ReadAhead(Job):
+    def __init__(self, job: AsOfJob):
+        self.name, self._job = f"{job.name}_ahead", job
+        super().__init__(job.warehouse)
+
+    def stream(self) -> DataFrame:
+        return self.warehouse.change_records(*self._job.dimensions)
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            self._job.history.record(rows, *Span.each(rows, "true"), batch)
+
+
+def _periods(changes: DataFrame, stretch: str | None) -> DataFrame:
+    return _stored(versions(changes, _KEY, list(DIMENSION_VALUES), stretch))
+
+
+def _stored(changes: DataFrame) -> DataFrame:
+    """In a table ``deleted`` would drop the row, whereas a dimension row's deletion has to be kept."""
+    return changes.withColumnRenamed("deleted", "removed")
+
+
+def _as_changes(stored: DataFrame) -> DataFrame:
+    return stored.withColumnRenamed("removed", "deleted")

@@ -115,10 +115,10 @@ class DetailJob(Job):
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several writes. Lost blocks are computed again from the source."""
+def cached(rows: DataFrame, unless: bool = False) -> Iterator[DataFrame]:
+    """Keep a batch that is read several times. Lost blocks are computed again from the source."""
     try:
-        yield rows.persist()
+        yield rows if unless else rows.persist()
     finally:
         rows.unpersist()
 

@@ -8,7 +8,7 @@ touches, and revise what they have written.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, shape, summarize, union
-from tillhouse.functions.numbers import MONEY
+from tillhouse.functions.money import MONEY, as_double, money_sum, signed
 from tillhouse.functions.times import MINUTE, day_of, hour_of
 from tillhouse.operators.keyed import earliest, join_skewed
 from tillhouse.plans.facts import typed_changes
@@ -117,20 +117,24 @@ class LineOrderJoinJob(Job):
         )
         order = columns("orderId bigint, seq bigint, committed bigint") | self._header
         self._orders = self.state("orders", order, ["orderId"], order=_FIRST_WINS)
+        self._lines_by_order = self.state("lines", columns("orderId bigint, ogId bigint"), ["orderId", "ogId"])
 
     def stream(self) -> DataFrame:
         inserts = self.warehouse.change_records(ORDERS, LINES).where("event_type = 'insert'")
         lines = typed_changes(inserts, LINES, "orderId", "goodsId", "amount", "commit_time")
         orders = typed_changes(inserts, ORDERS, "committed", *self._header)
-        return union(lines.withColumnRenamed("commit_time", "line_time"), orders)
+        valued = extend(lines, amount=as_double("amount"), line_time="commit_time")
+        return union(valued.select("seq", *self._line), orders)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
             new_orders, new_lines = rows.where("ogId IS NULL"), rows.where("ogId IS NOT NULL")
             self._orders.merge(new_orders, batch)
-            stored = (self.table.lookup(new_lines.select("ogId")), self.table.lookup(new_orders.select("orderId")))
-            lines = materialize(earliest(union(new_lines, *stored).select("seq", *self._line), ["ogId"], "seq"))
+            waiting = self._lines_by_order.lookup(new_orders.select("orderId"))
+            stored = self.table.lookup(union(new_lines, waiting).select("ogId"))
+            lines = materialize(earliest(union(new_lines, stored).select("seq", *self._line), ["ogId"], "seq"))
             self.table.merge(self._joined(lines, self._orders.lookup(lines.select("orderId"))), batch)
+            self._lines_by_order.merge(new_lines, batch)
 
     def _joined(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         in_time = f"abs(committed - unix_seconds(line_time)) <= {self.settings.order_wait_minutes * MINUTE}"
@@ -154,19 +158,18 @@ class OrderDashboardJob(Job):
         self.table = warehouse.table(self.name, hour | sums | columns("buyers bigint, new_buyers bigint"), list(hour))
         self._buyers = self.state("buyers", {**hour, "userId": "bigint", **sums}, [*hour, "userId"])
         order = columns("orderId bigint, seq bigint, created bigint, orderSrc int, userId bigint")
-        self._orders = self.state("orders", order | {"realTotalMoney": MONEY}, ["orderId"], order=_FIRST_WINS)
+        self._orders = self.state("orders", order | {"order_amount": MONEY}, ["orderId"], order=_FIRST_WINS)
 
     def stream(self) -> DataFrame:
-        fields = ("created", "orderSrc", "userId", "realTotalMoney")
+        fields = ("created", "orderSrc", "userId", "order_amount")
         return typed_changes(self.warehouse.change_records(ORDERS), ORDERS, *fields, events=["insert"])
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
             effect = self._orders.net_effect(rows).where("created IS NOT NULL")
             hourly = extend(effect, order_day=day_of("created"), hour_start=hour_of("created"))
-            deltas = materialize(
-                summarize(hourly, *self._buyers.keys, orders="sum(weight)", amount="sum(weight * realTotalMoney)")
-            )
+            sums = {"orders": "sum(weight)", "amount": money_sum(signed("order_amount", "weight"))}
+            deltas = materialize(summarize(hourly, *self._buyers.keys, **sums))
             self.table.merge(self.table.plus(self._effect_on_totals(deltas), "orders"), batch)
             self._buyers.merge(self._buyers.plus(deltas, "orders"), batch)
             self._orders.merge(rows, batch)
@@ -180,7 +183,7 @@ class OrderDashboardJob(Job):
             before="count(stored) > 0",
             after="sum(coalesce(stored, orders)) > 0",
             orders="sum(orders)",
-            amount="sum(amount)",
+            amount=money_sum("amount"),
         )
 
         def opens_day(active: str) -> str:
@@ -193,15 +196,15 @@ class OrderDashboardJob(Job):
         """The hourly totals, each beside those of its day so far."""
         so_far = "OVER (PARTITION BY order_day, orderSrc ORDER BY hour_start)"
         return project(
-            self.table.read(),
+            extend(self.table.read(), day_amount=money_sum("amount", so_far)),
             "hour_start",
             "orderSrc",
             "orders",
             "buyers",
-            "double(amount) AS amount",
+            f"{as_double('amount')} AS amount",
             day_orders=f"sum(orders) {so_far}",
             day_buyers=f"sum(new_buyers) {so_far}",
-            day_amount=f"double(sum(amount) {so_far})",
+            day_amount=as_double("day_amount"),
         )
 
 
@@ -224,11 +227,15 @@ class NetSalesJob(Job):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
             effect = self._lines.net_effect(rows)
-            sums = {"lines": "sum(weight)", "units": "sum(weight * goodsNum)", "amount": "sum(weight * amount)"}
-            deltas = materialize(summarize(effect, "goodsId", **sums))
+            counts = {"lines": "sum(weight)", "units": "sum(weight * goodsNum)"}
+            deltas = materialize(summarize(effect, "goodsId", **counts, amount=money_sum(signed("amount", "weight"))))
             self.table.merge(self.table.plus(deltas, "lines"), batch)
             self._lines.merge(rows, batch)
 
+    def totals(self) -> DataFrame:
+        """The stored totals, with their exact amounts as doubles."""
+        return extend(self.table.read(), amount=as_double("amount"))
+
 
 def order_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that exists at the end of the log, in its latest state.
@@ -271,4 +278,4 @@ def stream_goods_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An update moves a line's contribution, to another goods if need be. A goods without lines has no row.
     """
-    return extend(NetSalesJob(Warehouse.over(spark, data_dir)).catch_up().table.read(), amount="double(amount)")
+    return NetSalesJob(Warehouse.over(spark, data_dir)).catch_up().totals()

@@ -1,14 +1,16 @@
 """Live tables about the site's traffic. No hit is dropped for being late; it revises the tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.frames import extend, project, summarize, union
-from tillhouse.functions.times import HOUR, MINUTE, day_of
+from tillhouse.functions.times import DAY, HOUR, MINUTE, day_of
 from tillhouse.operators.keyed import first_sightings, top
 from tillhouse.plans.sessions import IDLE_SECONDS, fragments, with_session
 from tillhouse.schemas import columns
 from tillhouse.sinks.commits import BatchId
-from tillhouse.sinks.scratch import materialize, materialize_measured
+from tillhouse.sinks.keyed_table import covering_spans
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.access_log import goods_views, hits
 from tillhouse.streaming.job import Job
 from tillhouse.streaming.warehouse import Warehouse
@@ -32,14 +34,9 @@ class VisitorSessionsJob(Job):
         return hits(self.warehouse.topic("access_log")).select("visitor", "second", "msg_id", "path", "goodsId")
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        new, seen = materialize_measured(
-            fragments(
-                rows, hits="count(*)", goods_views="count(goodsId)", first_hit=f"min({_HIT})", last_hit=f"max({_HIT})"
-            ),
-            earliest="coalesce(min(started), 0)",
-        )
-        recent = self.table.keys_where(f"ended >= {seen['earliest'] - IDLE_SECONDS}")
-        nearby = self.table.lookup(recent.join(new.select("visitor"), "visitor", "semi").select(*self.table.keys))
+        ends = {"first_hit": f"min({_HIT})", "last_hit": f"max({_HIT})"}
+        new = materialize(fragments(rows, hits="count(*)", goods_views="count(goodsId)", **ends))
+        nearby = self.table.lookup(self._keys_near(new))
         sessions = summarize(
             with_session(union(nearby, new)),
             "visitor",
@@ -53,6 +50,17 @@ class VisitorSessionsJob(Job):
         )
         self.table.revise(nearby, sessions, batch)
 
+    def _keys_near(self, new: DataFrame) -> DataFrame:
+        """The stored sessions that a new fragment of their own visitor reaches.
+
+        The files are searched only around the batch's own times, so one late hit does not drag in the days since.
+        """
+        reach = project(new, near="visitor", low=f"started - {IDLE_SECONDS}", high=f"ended + {IDLE_SECONDS}")
+        spans = covering_spans(reach, f"low div {DAY}", "low", "high") if self.table.head.parts else []
+        around = " OR ".join(f"ended >= {low} AND started <= {high}" for low, high in spans) or "false"
+        reached = F.expr("visitor = near AND ended >= low AND started <= high")
+        return self.table.keys_where(around, "ended").join(reach, reached, "semi").drop("ended")
+
     def sessions(self) -> DataFrame:
         """The stored sessions, with their times as timestamps and their first and last paths."""
         return project(
@@ -90,7 +98,11 @@ class ErrorAlertsJob(Job):
 
 
 class TrendingGoodsJob(Job):
-    """Keeps each day's ten goods whose audience grew most. A batch re-ranks its days and the next."""
+    """Keeps each day's ten goods whose audience grew most.
+
+    The goods of a batch compete with the stored ten. A day is ranked from scratch only when one of
+    its ten loses growth, because late views of the day before have come in.
+    """
 
     name = "trending_goods"
     uses_state_store = True
@@ -111,17 +123,24 @@ class TrendingGoodsJob(Job):
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         gained = materialize(summarize(rows, *self._audiences.keys, visitors="count(*)"))
-        days = project(gained, view_day="explode(array(view_day, view_day + 1))").distinct()
-        stored = self._audiences.lookup(project(days, view_day="explode(array(view_day - 1, view_day))"))
-        audiences = summarize(union(stored, gained), *self._audiences.keys, visitors="sum(visitors)")
-        self.table.revise(self.table.lookup(days), self._ranking(audiences).join(days, "view_day", "semi"), batch)
+        keys = self._audiences.keys
+        touched = project(gained, view_day="explode(array(view_day, view_day + 1))", goodsId="goodsId").distinct()
+        fresh = materialize(self._growth(touched, gained))
+        listed = self.table.lookup(fresh.select("view_day"))
+        shaken = listed.join(project(fresh, *keys, now="growth"), keys).where("now < growth").select("view_day")
+        others = union(listed.drop("trend_rank"), self._growth(shaken.distinct(), gained)).join(fresh, keys, "anti")
+        grown = union(fresh, others.distinct()).where("growth > 0")
+        self.table.revise(listed, top(grown, ["view_day"], "growth DESC, goodsId", self.places, "trend_rank"), batch)
         self._audiences.merge(self._audiences.plus(gained, "visitors"), batch)
 
-    def _ranking(self, audiences: DataFrame) -> DataFrame:
+    def _growth(self, wanted: DataFrame, gained: DataFrame) -> DataFrame:
+        """The audiences of the ``wanted`` days, or goods on days, once ``gained`` is added, with the day before."""
+        with_day_before = extend(wanted, view_day="explode(array(view_day - 1, view_day))")
+        stored = self._audiences.lookup(with_day_before)
+        audiences = summarize(union(stored, gained), *self._audiences.keys, visitors="sum(visitors)")
         day_before = "OVER (PARTITION BY goodsId ORDER BY view_day RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
         compared = extend(audiences, previous_visitors=f"coalesce(sum(visitors) {day_before}, 0)")
-        grown = extend(compared, growth="visitors - previous_visitors").where("growth > 0")
-        return top(grown, ["view_day"], "growth DESC, goodsId", self.places, "trend_rank")
+        return extend(compared, growth="visitors - previous_visitors").join(wanted, wanted.columns, "semi")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import extend, project, union
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.plans.dimensions import own_layout, snapshot_rows
-from tillhouse.plans.lookups import Lookup, lookup_in, place_index
+from tillhouse.plans.lookups import Lookup, goods_paths_in, lookup_in, place_index
 from tillhouse.plans.screening import REJECT
 from tillhouse.schemas import (
     CHANGE_RECORD,
@@ -24,15 +24,16 @@ from tillhouse.schemas import (
     SourceTable,
     columns,
 )
-from tillhouse.settings import Settings
+from tillhouse.settings import BinaryEncoding, Endpoint, Settings
 from tillhouse.sinks.commits import BatchId, commit_logs
 from tillhouse.sinks.json_output import JsonOutput, publish
 from tillhouse.sinks.keyed_table import KeyedTable
 from tillhouse.sinks.scratch import scratch_path
-from tillhouse.sources.change_messages import decode_binary, decode_json
+from tillhouse.sources.binary_changes import decode_binary
+from tillhouse.sources.change_messages import decode_json
 from tillhouse.sources.changes import as_decoded, route, with_standard_names
 from tillhouse.sources.tables import LAYOUTS, read_input
-from tillhouse.sources.topics import read_topic
+from tillhouse.sources.topics import in_one_partition, read_topic
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,15 @@ class Warehouse:
         """A warehouse fed from a folder of tables. Without a ``root`` it lasts for this application."""
         return cls(spark, Settings.for_folder(data_dir, root or scratch_path(spark, "warehouse"), **settings))
 
+    @classmethod
+    def over_binary_topic(
+        cls, spark: SparkSession, data_dir: str, encoding: BinaryEncoding, root: str | None = None
+    ) -> "Warehouse":
+        """A warehouse whose changes are a folder's binary messages, in the order of their offsets."""
+        inputs = {"change_messages": Endpoint(f"{data_dir}/change_binary.parquet")}
+        order = {"offsets_as_positions": True, "snapshot_position": -1}
+        return cls.over(spark, data_dir, root, inputs=inputs, binary_encoding=encoding, **order)
+
     def path(self, name: str) -> str:
         """Where an output lies: under the root, unless the settings say otherwise."""
         return self.settings.outputs.get(name, f"{self.settings.root}/{name}")
@@ -57,11 +67,12 @@ class Warehouse:
 
     def decoded_change_messages(self) -> DataFrame:
         """The change topic's messages as records. Those that cannot be decoded have a ``reason``."""
-        encoding = self.settings.binary_encoding
-        if encoding is None:
-            return decode_json(self.topic("change_messages"))
-        layout = LAYOUTS["change_messages"] | {"body": "binary"}
-        return decode_binary(read_topic(self.spark, self.settings.input("change_messages"), layout), encoding)
+        encoding, by_offset = self.settings.binary_encoding, self.settings.offsets_as_positions
+        source = self.settings.input("change_messages")
+        messages = read_topic(self.spark, source, LAYOUTS["change_binary" if encoding else "change_messages"])
+        if by_offset and source.format == "kafka":
+            messages = in_one_partition(messages)
+        return decode_binary(messages, encoding, by_offset) if encoding else decode_json(messages, by_offset)
 
     def change_records(self, *tables: SourceTable) -> DataFrame:
         """The stream of change records of ``tables``."""
@@ -121,9 +132,13 @@ class Warehouse:
 
     @cached_property
     def lines(self) -> KeyedTable:
-        """The current wide order lines. A restatement raises ``revision`` and so outlasts redeliveries."""
-        layout = WIDE_LINE | columns("seq bigint, revision int")
-        return self.table("order_detail_current", layout, ["ogId"], order="seq DESC, revision DESC")
+        """The current wide order lines.
+
+        A restatement raises ``revision`` and so outlasts redeliveries. A repair raises ``repair``, and so
+        can bring back a row of an earlier position.
+        """
+        layout = WIDE_LINE | columns("seq bigint, revision int, repair bigint")
+        return self.table("order_detail_current", layout, ["ogId"], order="repair DESC, seq DESC, revision DESC")
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """One stored dimension table under its own field names."""
@@ -149,13 +164,13 @@ class Warehouse:
         return lookup_in({dimension.name: stored.read(dimension.name) for dimension in DIMENSIONS})
 
     def newest_lookup(self, dimensions: Sequence[Dimension], facts: DataFrame, goods: str) -> Lookup:
-        """A lookup in the dimensions as they are now, for facts whose goods is the expression ``goods``."""
+        """A lookup in the dimensions as they are now, for cached messages whose goods is the expression ``goods``."""
         stored = self.dimensions.pinned()
         tables = {GOODS.name: self.needed_rows(stored, GOODS, facts, goods)}
         if SHOPS in dimensions:
             tables[SHOPS.name] = self.needed_rows(stored, SHOPS, tables[GOODS.name], "shopId")
         others = {each.name: stored.read(each.name) for each in dimensions if each.name not in tables}
-        return lookup_in(tables | others)
+        return lookup_in(tables | others) if stored.is_small(GOODS.name) else goods_paths_in(tables | others, "msg_id")
 
     def needed_rows(self, table: KeyedTable, dimension: Dimension, facts: DataFrame, *references: str) -> DataFrame:
         """A dimension's rows in ``table``: all if they are few, else those that ``references`` name in ``facts``.
