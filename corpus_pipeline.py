@@ -15,6 +15,7 @@ from tillhouse.llm.packing import bucket_pieces, decompose
 from tillhouse.llm.queries import read_corpus_table
 from tillhouse.llm.repetition import measure_repetition
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.sinks.scratch import scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of a folder's documents. Each stage is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        target = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), target)
     return docs

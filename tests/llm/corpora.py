@@ -54,7 +54,8 @@ def odd_corpus(seed: int = 1) -> list[Document]:
     ids = rng.sample(range(-5, 3 * len(texts)), len(texts))
     docs = list(zip(ids, texts, strict=True))
     twice, tie = (1000, f"{prose(rng, 70)}\n{notice}"), prose(rng, 50)
-    return [*docs, twice, twice, (1001, f"{tie} left"), (1001, f"right {tie}"), (None, original), (None, prose(rng, 40))]
+    docs += [twice, twice, (1001, f"{tie} left"), (1001, f"right {tie}")]
+    return [*docs, (None, original), (None, prose(rng, 40))]
 
 
 def frame(spark: SparkSession, docs: Sequence[Document], extras: bool = True) -> DataFrame:

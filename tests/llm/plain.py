@@ -57,7 +57,9 @@ def later_copies(docs: Sequence[Document], width: int) -> list[dict]:
     return found
 
 
-def common_lines(docs: Sequence[Document], min_documents: int, min_chars: int = 1, keep_first: bool = False) -> list[dict]:
+def common_lines(
+    docs: Sequence[Document], min_documents: int, min_chars: int = 1, keep_first: bool = False
+) -> list[dict]:
     def key(line: str) -> str:
         return lower(line.strip(" \t\n\v\f\r"))
 
@@ -88,7 +90,7 @@ def components(fingerprints: Sequence[int], max_distance: int) -> list[int]:
     """For each fingerprint, a number that it shares with all that it can reach."""
     groups = list(range(len(fingerprints)))
     for one, value in enumerate(fingerprints):
-        reached = {groups[other] for other in range(one + 1) if (value ^ fingerprints[other]).bit_count() <= max_distance}
+        reached = {groups[at] for at in range(one + 1) if (value ^ fingerprints[at]).bit_count() <= max_distance}
         groups = [one if group in reached else group for group in groups]
     return groups
 

@@ -49,7 +49,8 @@ def test_scores_of_odd_rows_follow_from_the_classes(session, odd):
     for (_, text), found in zip(odd, results(docs, model.score(docs)), strict=True):
         tokens = _tokens(text)
         score = sum(math.log10(chance(*pair)) for pair in pairwise([_END, *tokens]))
-        assert found == pytest.approx(_base(tokens, counts) | {"score": score, "perplexity": 10 ** (-score / len(tokens))})
+        modelled = {"score": score, "perplexity": 10 ** (-score / len(tokens))}
+        assert found == pytest.approx(_base(tokens, counts) | modelled)
 
 
 def test_exchange_finds_the_parts_of_speech(spark):

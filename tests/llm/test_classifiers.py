@@ -44,7 +44,8 @@ def test_metadata_teaches_the_content_view_junk_that_no_label_shows(spark):
 
     def trust_in_digits(rounds):
         model = QualityModel.train(docs, labels, metadata=["source"], rounds=rounds, confidence=0.9)
-        return model.score(docs).where("doc_id >= 300 AND source = 'farm'").selectExpr("avg(quality.content_score)").first()[0]
+        digits = model.score(docs).where("doc_id >= 300 AND source = 'farm'")
+        return digits.selectExpr("avg(quality.content_score)").first()[0]
 
     assert trust_in_digits(rounds=0) > 0.5
     assert trust_in_digits(rounds=2) < 0.1
@@ -59,7 +60,8 @@ def _as_digits(text):
 def test_every_odd_row_gets_a_probability(spark, odd, model, values):
     labels = [(doc_id, value, value) for (doc_id, _), value in zip(odd * 2, values * 30, strict=False)]
     docs = frame(spark, odd)
-    scores = [each["score"] for each in results(docs, model.train(docs, spark.createDataFrame(labels, _LABELS)).score(docs))]
+    trained = model.train(docs, spark.createDataFrame(labels, _LABELS))
+    scores = [each["score"] for each in results(docs, trained.score(docs))]
     assert all(0 <= score <= 1 for score in scores)
     if values == (1,):
         assert min(scores) > 0.9

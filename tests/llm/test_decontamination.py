@@ -22,7 +22,8 @@ def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path):
     texts = ["the red fox runs", "the red old fox runs", "red a b c fox runs the", "Fox, red; runs the", "the red runs"]
     PhraseIndex.build(frame(spark, list(enumerate(texts))), str(tmp_path / "index"))
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
-    phrases = spark.createDataFrame([(1, ["red", "fox", "runs"]), (2, ["the", "hen"])], "phrase int, terms array<string>")
+    wanted = [(1, ["red", "fox", "runs"]), (2, ["the", "hen"])]
+    phrases = spark.createDataFrame(wanted, "phrase int, terms array<string>")
 
     def search(slop):
         return rows(index.search(phrases, slop).select("phrase", "doc_id", "first", "last"))

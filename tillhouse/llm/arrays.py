@@ -192,7 +192,8 @@ class Removal:
     def spans(self) -> pa.ListArray:
         """Each list's runs, as ``start`` and ``end`` within it."""
         bases = self._offsets[self._owners]
-        return pa.ListArray.from_arrays(self._run_offsets, struct_of(start=self._starts - bases, end=self._ends - bases))
+        runs = struct_of(start=self._starts - bases, end=self._ends - bases)
+        return pa.ListArray.from_arrays(self._run_offsets, runs)
 
     def rest(self, data: np.ndarray) -> pa.Array:
         """The bytes that remain of each list."""

@@ -90,7 +90,7 @@ class Blocks:
         result_type: str,
         output: str,
     ) -> DataFrame:
-        """The input rows, and as ``output`` what ``describe`` makes of their texts and spans ``(block, start, end)``."""
+        """The input rows, with what ``describe`` makes of their texts and the spans ``(block, start, end)``."""
 
         def finish(block: Block, own: pa.Table) -> pa.Table:
             result = describe(block.texts, own["start"].to_numpy(), own["end"].to_numpy())

@@ -55,10 +55,10 @@ def per_text(measure: Callable[[pa.Array], pa.Array], sql_type: str, slice_bytes
     return F.arrow_udf(apply, sql_type)(F.expr(TEXT))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, target: str | None = None) -> DataFrame:
     """Compute ``rows`` now and keep them, compressed, in the shared folder. Their shuffle files are released."""
     spark = rows.sparkSession
-    target = scratch_path(spark, "corpus")
+    target = target or scratch_path(spark, "corpus")
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(target, compression="zstd")
     return spark.read.schema(rows.schema).parquet(target)

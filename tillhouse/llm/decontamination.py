@@ -54,6 +54,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = project(benchmark, item="CAST(item_id AS string)", digest=IDENTITY["digest"], text=TEXT)
     in_order = "sort_array(collect_set(struct(position, term))).term"
     worded = summarize(terms_of(items, "item", "digest"), "item", "digest", words=in_order)
-    placed = project(worded, "item", "words", first=f"explode(sequence(1, greatest(1, size(words) - {window_words - 1})))")
+    last_start = f"greatest(1, size(words) - {window_words - 1})"
+    placed = project(worded, "item", "words", first=f"explode(sequence(1, {last_start}))")
     terms = f"slice(words, first, {window_words})"
     return project(placed, "item", phrase=f"array_join({terms}, ' ')", terms=terms)

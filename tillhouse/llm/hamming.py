@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import extend, project, summarize, union
-from tillhouse.llm.corpus import lookup, store, sum_counts
+from tillhouse.llm.corpus import bucket_count, lookup, store, sum_counts
 from tillhouse.operators.keyed import join_skewed
 
 BITS = 64
 _HISTOGRAM_BITS = 8
+_ASKERS_PER_TASK = 200_000
 _BUCKET = ["mask", "key"]
 _PROBE = "fingerprint bigint, mask bigint, target bigint"
 
@@ -134,7 +135,9 @@ def _probes(fingerprints: DataFrame, estimator: Estimator, max_distance: int) ->
                     for flipped in combinations(partition, distance):
                         yield pa.record_batch({"fingerprint": asking, "mask": mask, "target": asking ^ _mask(flipped)})
 
-    return fingerprints.mapInArrow(enumerate_targets, _PROBE)
+    # Eight stored bytes become dozens of rows, so the files' own splits would make tasks far too large.
+    tasks = bucket_count(fingerprints.sparkSession, estimator.histograms[0].sum(), _ASKERS_PER_TASK)
+    return fingerprints.repartition(tasks, "fingerprint").mapInArrow(enumerate_targets, _PROBE)
 
 
 def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import extend, project, summarize, union
+from tillhouse.functions.text import lower_ascii
 from tillhouse.llm.corpus import identified, is_small, lookup, store
 from tillhouse.operators.keyed import join_skewed
 
 _SEPARATORS = r"[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _DOCUMENT = "struct(doc_id, digest)"
 _CANDIDATE = ("phrase", "length", "document", "start")
 
@@ -20,8 +20,8 @@ def terms_of(rows: DataFrame, *kept: str) -> DataFrame:
     A word is a run of digits, ASCII letters and characters beyond ASCII. Only A to Z are lowered.
     """
     words = project(rows, *kept, f"posexplode(array_remove(split(text, '{_SEPARATORS}'), '')) AS (position, word)")
-    is_ascii = "length(word) = octet_length(word)"
-    return project(words, *kept, "position", term=f"IF({is_ascii}, lower(word), translate(word, '{_UPPER}', '{_LOWER}'))")
+    lowered = f"IF(length(word) = octet_length(word), lower(word), {lower_ascii('word')})"
+    return project(words, *kept, "position", term=lowered)
 
 
 @dataclass(frozen=True)
