@@ -54,8 +54,8 @@ def test_a_late_view_does_not_rank_its_days_anew(spark, tmp_path):
     TrendingGoodsJob(feed.deliver()).catch_up()
     feed.shop.hit(0, "/goods/500", user="u1")
     job = TrendingGoodsJob(feed.deliver())
-    # One audience and the lists of two days are read, and those lists are withdrawn and written again.
-    assert cost_of_catching_up(job) == (1 + 20, 1 + 2 * 20)
+    # One audience is read twice and written once. Its day's ten are read, withdrawn and written again.
+    assert cost_of_catching_up(job) == (2 + 10, 1 + 2 * 10)
     assert job.table.read().where("day(view_day) = 4 AND trend_rank = 1").first().goodsId == 500
 
 
@@ -66,5 +66,6 @@ def test_a_late_order_finds_its_lines_by_key(spark, tmp_path):
     LineOrderJoinJob(feed.deliver()).catch_up()
     feed.shop.order("insert", 3)
     job = LineOrderJoinJob(feed.deliver())
-    assert cost_of_catching_up(job) == (4, 2)
+    # Read are two index entries, their lines and the order; written are the order and those lines.
+    assert cost_of_catching_up(job) == (2 + 2 + 1, 1 + 2)
     assert job.table.read().where("matched").count() == 2

@@ -20,7 +20,7 @@ from tillhouse.functions.places import city_of, ipv4_number, province_of
 from tillhouse.operators.keyed import attach_skewed, join_salted
 from tillhouse.operators.ranges import RangeIndex
 from tillhouse.operators.temporal import Timeline, busy_keys, versions
-from tillhouse.schemas import DIMENSION_KEY, DIMENSION_VALUES, GOODS_CATS, ORG, SHOPS, Dimension
+from tillhouse.schemas import DIMENSION_KEY, DIMENSION_VALUES, GOODS, GOODS_CATS, ORG, SHOPS, Dimension
 from tillhouse.sinks.scratch import materialize, materialize_by
 
 # lookup(facts, dimension, reference, alias) adds the row whose id is the expression ``reference``.
