@@ -10,8 +10,11 @@ into few overlapping *segments*, each a run of windows with one anchor.
 
 Identical segments are settled wherever they meet, first of all ahead of the shuffle, so a flood of
 copies shrinks to one per block. A bucket that is still crowded is dealt out again window by window.
+Overlapping segments can outweigh the corpus, so the buckets are matched in as many waves as keep one
+shuffle under half its size.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
@@ -27,12 +30,14 @@ from tillhouse.llm.corpus import bucket_count, lookup, store, total
 BUCKET_BYTES_SETTING = "spark.tillhouse.segmentBucketBytes"
 _DEFAULT_BUCKET_BYTES = 1 << 21
 _CROWDED_FACTOR = 4
+_LEAST_BUCKETS_PER_WAVE = 64
 _TEXT_BYTES_PER_ANCHOR_BUCKET = 1 << 25
 _SPLIT_BYTES = 1 << 18
 
 # A segment is the units from start to end of a block. What "detail" means is up to the matcher.
 # A row without text is a span that is settled: it is known to be removed.
 _SEGMENT = "block bigint, start bigint, end bigint, anchor bigint, detail bigint, text binary"
+_SPAN = ("block", "start", "end")
 
 
 class Segments(NamedTuple):
@@ -77,7 +82,7 @@ def repeated_spans(blocks: Blocks, matcher: Matcher) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
         for batch in batches:
-            waiting.append(pa.table(batch).drop_columns("bucket"))
+            waiting.append(pa.table(batch))
             if sum(table.nbytes for table in waiting[1:]) > _CROWDED_FACTOR * bucket_bytes:
                 settled, *waiting = _settle(matcher, pa.concat_tables(waiting))
                 yield from settled.to_batches()
@@ -86,8 +91,10 @@ def repeated_spans(blocks: Blocks, matcher: Matcher) -> DataFrame:
         block, offset = (distinct[name].to_numpy()[rows] for name in ("block", "start"))
         yield from pa.concat_tables([settled, _spans(block, offset + starts, offset + ends)]).to_batches()
 
-    found = store(_shared_segments(blocks, matcher))
-    bucket = f"pmod(anchor, {bucket_count(spark, total(found, 'length(text)'), bucket_bytes)})"
+    text_bytes = blocks.text_bytes()
+    found = store(_shared_segments(blocks, matcher, bucket_count(spark, text_bytes, _TEXT_BYTES_PER_ANCHOR_BUCKET)))
+    segment_bytes = total(found, "length(text)")
+    bucket = f"pmod(anchor, {bucket_count(spark, segment_bytes, bucket_bytes)})"
     pending = extend(found.where("text IS NOT NULL"), bucket=bucket)
     sizes = summarize(pending, "bucket", size="sum(length(text))")
     crowded = store(sizes.where(f"size > {_CROWDED_FACTOR * bucket_bytes}").select("bucket"))
@@ -95,8 +102,12 @@ def repeated_spans(blocks: Blocks, matcher: Matcher) -> DataFrame:
         inside, outside = (lookup(pending, crowded, ["bucket"], "block, start", how) for how in ("semi", "anti"))
         single = store(extend(inside.select(found.columns).mapInArrow(split, _SEGMENT), anchor="xxhash64(text)"))
         found, pending = union(found, single), union(extend(single.where("text IS NOT NULL"), bucket=bucket), outside)
-    matched = pending.groupBy("bucket").applyInArrow(match, _SEGMENT)
-    return store(union(found.where("text IS NULL"), matched).select("block", "start", "end"))
+    spans = [found.where("text IS NULL").select(*_SPAN)]
+    waves = math.ceil(segment_bytes / max(text_bytes / 2, _LEAST_BUCKETS_PER_WAVE * bucket_bytes))
+    for wave in range(waves):
+        buckets = pending.where(f"bucket % {waves} = {wave}").drop("anchor").groupBy("bucket")
+        spans.append(store(buckets.applyInArrow(match, _SEGMENT).select(*_SPAN)))
+    return union(*spans)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -132,9 +143,8 @@ def windows_of(segments: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray,
     return rows, skipped, offsets_of(lengths)[rows] + skipped
 
 
-def _shared_segments(blocks: Blocks, matcher: Matcher) -> DataFrame:
+def _shared_segments(blocks: Blocks, matcher: Matcher, buckets: int) -> DataFrame:
     """The segments, with their text, whose anchor occurs more than once in the corpus."""
-    buckets = bucket_count(blocks.stored.sparkSession, blocks.text_bytes(), _TEXT_BYTES_PER_ANCHOR_BUCKET)
     layout = "bucket bigint, block bigint, marks binary"
 
     def marks_of(anchors: np.ndarray) -> np.ndarray:
