@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import extend, project, summarize, union
 from tillhouse.functions.times import epoch_second
 from tillhouse.models import DEFAULT_CUTOFF
-from tillhouse.operators.keyed import join_skewed, top
+from tillhouse.operators.keyed import join_salted, join_skewed, top
 from tillhouse.operators.ordered import with_running
 from tillhouse.plans.shop_data import ShopData
 from tillhouse.reports.customers import buyer_measures
@@ -71,7 +71,7 @@ def best_unseen(seen: DataFrame, ties: DataFrame, places: int) -> tuple[DataFram
     while True:
         stretch = ties.where(f"place > {done} AND place <= {depth}")
         offers, counts = materialize_measured(
-            join_skewed(anchors, stretch, ["anchor"]).where("place <= needed"), fetched="count(*)"
+            join_salted(anchors, stretch, ["anchor"], "userId").where("place <= needed"), fetched="count(*)"
         )
         fetched += counts["fetched"]
         unseen = project(offers.join(seen, seen.columns, "anti"), "userId", "goodsId", score="strength")

@@ -57,7 +57,7 @@ def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 
 def join_salted(many: DataFrame, other: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that deals the rows of a hot key over tasks by the expressions ``spread``.
+    """An inner, left, semi or anti join that deals a hot key's rows over tasks by the expressions ``spread``.
 
     Adaptive execution goes by compressed size and so overlooks a flood of identical rows. This join
     counts rows instead, for which it reads ``many`` twice, and repeats a key's rows of ``other`` once
