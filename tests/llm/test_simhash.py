@@ -76,3 +76,10 @@ def test_correlated_bits_share_a_partition():
     bits = np.arange(64)
     partitions = correlated_partitions((bits[:, None] % 4 == bits % 4) * -0.9, 4)
     assert sorted(map(sorted, partitions)) == [list(range(first, 64, 4)) for first in range(4)]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    docs = frame(spark, [(3, "a b c d"), (1, "a b c d"), (2, "quite other words here"), (4, None)])
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4]

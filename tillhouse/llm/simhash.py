@@ -39,8 +39,31 @@ def group_near_duplicates(
     text has the least hash. Null ids come last; a group that has no others has a null ``component_id``.
     Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows get the same result.
     """
+    return attach(docs, store(_groups(docs, shingle_words, max_distance, partitions).drop("copies")), output)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of each group of ``group_near_duplicates``: its first document, once, even if the row is repeated.
+
+    Only the documents that lose a row are joined to the corpus, and only repeated rows are ranked.
+    """
+    groups = _groups(docs, shingle_words, max_distance)
+    losing = store(groups.where("NOT is_first OR copies > 1").select(*IDENTITY, "fingerprint", "is_first"))
+    near = unused_name(docs)
+    marked = attach(docs, losing, near)
+    untouched = marked.where(F.col(near).isNull()).drop(near)
+    if losing.where("is_first").isEmpty():
+        return untouched
+    repeated = marked.where(F.col(near).is_first)
+    rows = repeated.select(F.struct("*").dropFields(near).alias("row"), F.col(near).fingerprint.alias("fingerprint"))
+    return untouched.union(earliest(rows, ["fingerprint"], "xxhash64(CAST(row AS string))").select("row.*"))
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, partitions: int | None = None) -> DataFrame:
+    """Each document's fingerprint and place in its group, and its number of rows as ``copies``."""
     fingerprint = per_text(partial(fingerprints_of, shingle_words=shingle_words), "bigint", _SLICE_BYTES)
-    marked = store(identified(docs).select(*IDENTITY, fingerprint.alias("fingerprint")).distinct())
+    rows = identified(docs).select(*IDENTITY, fingerprint.alias("fingerprint"))
+    marked = store(summarize(rows, *IDENTITY, "fingerprint", copies="count(*)"))
     distinct = store(marked.select("fingerprint").distinct())
     links = store(near_pairs(distinct, max_distance, partitions or max_distance // 2 + 1))
     roots = connected_components(links.mapInArrow(_contract, "node bigint, root bigint"))
@@ -48,22 +71,14 @@ def group_near_duplicates(
     order = "struct(doc_id IS NULL AS anonymous, doc_id, digest)"
     members = store(extend(placed, root="coalesce(root, fingerprint)"))
     firsts = store(summarize(members, "root", first=f"min({order})"))
-    groups = project(
+    return project(
         lookup(members, firsts, ["root"], "doc_id, digest"),
         *IDENTITY,
         "fingerprint",
+        "copies",
         component_id="first.doc_id",
         is_first=f"{order} = first",
     )
-    return attach(docs, store(groups), output)
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each group of ``group_near_duplicates``: its first document, once, even if the row is repeated."""
-    near = unused_name(docs)
-    firsts = group_near_duplicates(docs, shingle_words, max_distance, output=near).where(F.col(near).is_first)
-    rows = firsts.select(F.struct("*").dropFields(near).alias("row"), F.col(near).fingerprint.alias("fingerprint"))
-    return earliest(rows, ["fingerprint"], "xxhash64(CAST(row AS string))").select("row.*")
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> pa.Array:
