@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import store, unused_name
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.lines import drop_common_lines
 from tillhouse.llm.packing import bucket_pieces, decompose
 from tillhouse.llm.queries import read_corpus_table
@@ -44,9 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item whole."""
-    found = unused_name(docs)
-    checked = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"), output=found)
-    return checked.where(~F.col(found).contaminated).drop(found)
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

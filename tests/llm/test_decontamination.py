@@ -3,7 +3,7 @@
 from tests.llm import plain
 from tests.llm.corpora import frame, results
 from tests.support import rows
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 from tillhouse.llm.phrase_index import PhraseIndex
 
 
@@ -18,6 +18,16 @@ def test_odd_rows_and_odd_items(session, odd):
     assert found[7]["items"] == ["10", "9"]
 
 
+def test_only_contaminated_rows_are_dropped(spark, odd):
+    items = [(1, " ".join(odd[7][1].split()[5:30])), (2, "two; words!"), (3, None)]
+    docs = frame(spark, odd)
+    kept = drop_contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    clean = [(place,) for place, found in enumerate(plain.contamination(odd, items)) if not found["contaminated"]]
+    assert kept.dtypes == docs.dtypes
+    assert sorted(rows(kept.select("place"))) == clean
+    assert len(clean) < len(odd)
+
+
 def test_phrase_and_proximity_search_in_a_stored_index(spark, tmp_path):
     texts = ["the red fox runs", "the red old fox runs", "red a b c fox runs the", "Fox, red; runs the", "the red runs"]
     PhraseIndex.build(frame(spark, list(enumerate(texts))), str(tmp_path / "index"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import project, summarize, union
-from tillhouse.llm.corpus import IDENTITY, TEXT, attach, lookup, store
+from tillhouse.llm.corpus import IDENTITY, TEXT, attach, lookup, store, unused_name
 from tillhouse.llm.phrase_index import PhraseIndex, terms_of
 
 
@@ -49,6 +49,20 @@ def find_contamination(
     return attach(docs, store(facts), output).withColumn(output, result)
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0, index: PhraseIndex | None = None
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, null texts and repeated rows included.
+
+    No words or items are counted, and only the documents with a match are joined to the corpus.
+    """
+    index = index or PhraseIndex.build(docs)
+    matches = index.search(_windows(benchmark, window_words).select("phrase", "terms").distinct(), slop)
+    contaminated = store(summarize(matches, *IDENTITY, matches="count(*)"))
+    found = unused_name(docs)
+    return attach(docs, contaminated, found).where(F.col(found).isNull()).drop(found)
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``(item, phrase, terms)`` for each window of each item."""
     items = project(benchmark, item="CAST(item_id AS string)", digest=IDENTITY["digest"], text=TEXT)
