@@ -154,7 +154,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into the ``slices`` of their column ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[part] for part in slices(batch["text"], limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, which would hold it through later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def fold(tables: Iterable[pa.Table], combine: Callable[[pa.Table], pa.Table], limit: int) -> Iterator[pa.Table]:

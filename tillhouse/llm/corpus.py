@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import project, quoted, summarize
-from tillhouse.llm.arrays import SLICE_BYTES, slices
+from tillhouse.llm.arrays import SLICE_BYTES, release_memory, slices
 from tillhouse.operators.keyed import join_salted
 from tillhouse.sinks.scratch import scratch_path
 
@@ -50,7 +50,9 @@ def per_text(measure: Callable[[pa.Array], pa.Array], sql_type: str, slice_bytes
     """A column that ``measure`` computes from the texts, a bounded slice of them at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(texts[part]) for part in slices(texts, slice_bytes)])
+        measured = pa.concat_arrays([measure(texts[part]) for part in slices(texts, slice_bytes)])
+        release_memory()
+        return measured
 
     return F.arrow_udf(apply, sql_type)(F.expr(TEXT))
 

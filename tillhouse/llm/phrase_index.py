@@ -28,19 +28,23 @@ def terms_of(rows: DataFrame, *kept: str) -> DataFrame:
 class PhraseIndex:
     """Stored ``postings``: one row ``(doc_id, digest, position, term)`` per word of the corpus.
 
-    The index is partitioned by document. Each file holds the posting lists of one part of the corpus,
-    term by term, so building it needs no shuffle and a frequent term is spread over all files.
+    The index is partitioned by document. Each file holds the postings of one part of the corpus, so
+    building it needs no shuffle and the list of a frequent term is spread over all files.
     """
 
     postings: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> "PhraseIndex":
-        """Index all words of all documents, among the scratch data or for good in the new folder ``path``."""
-        postings = extend(terms_of(identified(docs), "doc_id", "digest"), list="hash(term)")
-        by_term = postings.sortWithinPartitions("list").drop("list")
+        """Index all words of all documents, among the scratch data or for good in the new folder ``path``.
+
+        The files of a lasting index are ordered term by term. A scratch index streams its postings to disk
+        as they come: lists are fetched by joins on the term, and a sort would hold all words of a task at once.
+        """
+        postings = terms_of(identified(docs), "doc_id", "digest")
         if path is None:
-            return cls(store(by_term))
+            return cls(store(postings))
+        by_term = extend(postings, list="hash(term)").sortWithinPartitions("list").drop("list")
         by_term.write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 
