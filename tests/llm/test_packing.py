@@ -70,3 +70,13 @@ def test_lengths_follow_the_binary_digits():
 def test_the_longest_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         decompose(frame(spark, []), max_length=1000)
+
+
+def test_sequences_are_numbered_alike_on_any_number_of_partitions(spark, odd):
+    def numbered(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        sequences = bucket_pieces(decompose(frame(session, odd)), batch_tokens=4096)
+        return sequences.toArrow().sort_by("sequence_id").to_pylist()
+
+    assert numbered(2) == numbered(300)

@@ -72,12 +72,14 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19) -> DataFrame:
     within the bucket). All batches but a bucket's last hold ``batch_tokens`` tokens.
 
     A bucket is numbered in shards of bounded size, each of which starts where the counts of those
-    before it end, so no task sees a whole bucket.
+    before it end, so no task sees a whole bucket. Every bucket has enough shards for all shuffle
+    partitions. A shard is a range of the order, so the numbers do not depend on the cluster's size.
     """
-    stored = store(pieces)
-    shards = bucket_count(pieces.sparkSession, stored.count(), _PIECES_PER_SHARD)
+    spark, stored = pieces.sparkSession, store(pieces)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(partitions, bucket_count(spark, stored.count(), _PIECES_PER_SHARD))
     lot = "xxhash64(doc_id, digest, start)"
-    dealt = extend(stored, _shard=f"pmod({lot}, {shards})")
+    dealt = extend(stored, _shard=f"shiftright({lot}, {64 - (shards - 1).bit_length()})")
     sizes = summarize(dealt, "length", "_shard", size="count(*)")
     firsts = project(
         sizes,
